@@ -1,0 +1,48 @@
+"""Joining fitted statistics, such as medians per file or weights per class, back to the flows."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tapwarden.functions.ratios import or_zero
+from tapwarden.session import materialize_measured
+
+BROADCAST_LIMIT_BYTES = 128 * 2**20
+
+
+def table_bytes() -> Column:
+    """An aggregate that measures a table by the length of its rows as JSON."""
+    return or_zero(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+
+
+@dataclass(frozen=True)
+class SideTable:
+    """A materialized table of measured size, to be joined to a far larger one."""
+
+    rows: DataFrame
+    size_bytes: int
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "SideTable":
+        """Compute a table once and measure it."""
+        rows, measured = materialize_measured(table, size_bytes=table_bytes())
+        return cls(rows, measured["size_bytes"])
+
+    def select(self, *columns: Column | str) -> "SideTable":
+        """A projection that is no larger than this table."""
+        return SideTable(self.rows.select(*columns), self.size_bytes)
+
+    def attach(self, flows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+        """Join this table to the flows.
+
+        Up to ``BROADCAST_LIMIT_BYTES`` it is broadcast and the flows stay where they are. Beyond
+        that both sides are shuffled, and adaptive execution splits the partitions of hot keys.
+        Without join keys the table must have a single row, which every flow gets.
+        """
+        if not on:
+            values = {name: self.rows.select(name).scalar() for name in self.rows.columns}
+            return flows.withColumns(values)
+        strategy = "broadcast" if self.size_bytes <= BROADCAST_LIMIT_BYTES else "merge"
+        return flows.join(self.rows.hint(strategy), list(on), how)
