@@ -1,5 +1,6 @@
 """Moving many numeric columns in and out of one array column."""
 
+import json
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
@@ -27,8 +28,8 @@ def scatter(array: str, names: Sequence[str], without: Iterable[str] = ()) -> li
 
 
 def constants(values: Iterable[float | str | None], element_type: str = "double") -> Column:
-    """A literal array."""
-    return F.lit(list(values)).cast(f"array<{element_type}>")
+    """A literal array. As JSON it takes one call into the JVM, not one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
 def count_where(array: Column | str, condition: Callable[..., Column]) -> Column:
@@ -43,5 +44,4 @@ def count_nulls(array: Column | str) -> Column:
 
 def one_hot(index: Column, size: int) -> Column:
     """``size`` floats that are 1 at position ``index`` and 0 elsewhere."""
-    positions = F.sequence(F.lit(0), F.lit(size - 1))
-    return F.transform(positions, lambda position: (position == index).cast("float"))
+    return F.array(*[(index == position).cast("float") for position in range(size)])

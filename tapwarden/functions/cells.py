@@ -10,10 +10,14 @@ from tapwarden.schema import FLOW_TIME_FORMAT
 # The types a column can have, each fitting more cells than the one before.
 CELL_TYPES = ("empty", "integer", "double", "string")
 
+_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_DECIMAL = rf"\A *+{_NUMBER} *+\z"
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
-_DOUBLE = r"\A *+([+-]?([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?|NaN|-?Infinity) *+\z"
+_DOUBLE = rf"\A *+(?:{_NUMBER}|NaN|-?Infinity) *+\z"
 _NON_FINITE = r"(?i)\A *+[+-]?(nan|inf|infinity) *+\z"
-_NOT_IN_A_DECIMAL = r"[^0-9.eE+ -]"
+
+# Numbers that end in a comma, with no padding or exponent and too few digits to overflow.
+_PLAIN_NUMBERS = r"\A(?:-?+[0-9]{1,300}+(?:,|\.[0-9]*+,))*+\z"
 
 
 def is_finite(number: Column) -> Column:
@@ -29,16 +33,16 @@ def null_non_finite(numbers: Column) -> Column:
 def parse_numbers(cells: Column) -> Column:
     """An array of text cells as doubles, null unless a cell is a finite decimal number.
 
-    Spark's cast alone would also accept ``1d``, ``0x1p3`` or a tab-padded number. Nearly half of
-    all cells are a plain zero, which needs no parsing.
+    Spark's cast alone would also accept ``1d``, ``0x1p3`` or a tab-padded number. Most rows hold
+    only plain numbers, which one match can tell, so only the others are checked cell by cell.
     """
 
     def parse(cell: Column) -> Column:
-        return F.when(cell == "0", 0.0).when(
-            ~cell.rlike(_NOT_IN_A_DECIMAL), cell.try_cast("double")
-        )
+        return F.when(cell == "0", 0.0).when(cell.rlike(_DECIMAL), cell.try_cast("double"))
 
-    return null_non_finite(F.transform(cells, parse))
+    is_plain = F.concat_ws(",", cells, F.lit("")).rlike(_PLAIN_NUMBERS)
+    checked = null_non_finite(F.transform(cells, parse))
+    return F.when(is_plain, cells.try_cast("array<double>")).otherwise(checked)
 
 
 def spells_non_finite(cell: Column) -> Column:

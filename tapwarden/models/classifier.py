@@ -1,12 +1,18 @@
-"""What the jobs need from a trained model."""
+"""What the jobs need from a trained model, and the scoring that all models share."""
 
+from collections.abc import Callable
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapwarden.models.scaling import Scaling
 
+# Inputs are held within this, so that a model's sums stay finite for any finite feature.
+_LARGEST_INPUT = 1e300
+
 
 class Classifier(Protocol):
     """A model that scores batches and streams alike."""
@@ -22,8 +28,32 @@ class Classifier(Protocol):
         """Write the model's tables into a folder."""
 
 
-def with_prediction(scored: DataFrame) -> DataFrame:
-    """Add the likeliest class, the lowest on ties, as ``prediction``, and its ``confidence``."""
+def with_scores(
+    flows: DataFrame, scaling: Scaling, class_scores: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Score flows with a function from a matrix of inputs to a matrix of class scores.
+
+    ``probabilities`` is the softmax of the scores, ``prediction`` the likeliest class, the lowest
+    on ties, and ``confidence`` its probability. All three are null if a feature is.
+
+    Models are matrix products, which Spark has no function for, so they run on Arrow batches.
+    """
+    centers, spreads = np.array(scaling.centers), np.array(scaling.spreads)
+
+    @F.arrow_udf("array<double>")
+    def probabilities(features: pa.Array) -> pa.Array:
+        values = features.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(centers))
+        with np.errstate(over="ignore", invalid="ignore"):
+            inputs = ((values - centers) / spreads).clip(-_LARGEST_INPUT, _LARGEST_INPUT)
+            scores = class_scores(inputs)
+            odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        odds /= odds.sum(axis=1, keepdims=True)
+        offsets = np.arange(0, odds.size + 1, odds.shape[1], dtype=np.int32)
+        is_incomplete = pa.array(np.isnan(values).any(axis=1))
+        return pa.ListArray.from_arrays(offsets, odds.ravel(), mask=is_incomplete)
+
+    # Marked so that the optimizer does not run the model again for a filter on its result.
+    scored = flows.withColumn("probabilities", probabilities.asNondeterministic()("features"))
     best = F.array_max("probabilities")
     return scored.withColumns(
         {"prediction": F.array_position("probabilities", best) - 1, "confidence": best}

@@ -1,20 +1,19 @@
-"""The multinomial logistic detector, fitted and scored by MLlib and saved as plain tables."""
+"""The multinomial logistic detector, fitted by MLlib and saved as plain tables."""
 
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from itertools import count
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import DenseMatrix, DenseVector
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapwarden.functions.arrays import constants
-from tapwarden.models.classifier import with_prediction
+from tapwarden.models.classifier import with_scores
 from tapwarden.models.scaling import Scaling
 from tapwarden.models.training_set import TrainingSet, deal_out
 from tapwarden.operators.labels import MAX_CLASSES
@@ -57,26 +56,14 @@ class LinearModel:
         self.scaling.save(spark, folder)
 
     def score(self, flows: DataFrame) -> DataFrame:
-        """Add ``probabilities``, ``prediction`` and ``confidence``, all worked out in the JVM."""
-        vectors = flows.withColumn("input_vector", array_to_vector(self.scaling.inputs()))
-        scored = self._transformer.transform(vectors).drop("input_vector")
-        return with_prediction(scored.withColumn("probabilities", vector_to_array("probabilities")))
-
-    @cached_property
-    def _transformer(self) -> LogisticRegressionModel:
-        """MLlib's model for these coefficients. Only its JVM class can be built from numbers."""
-        classes, inputs = self.coefficients.shape
-        jvm_model = LogisticRegressionModel._new_java_obj(
-            "org.apache.spark.ml.classification.LogisticRegressionModel",
-            "detector",
-            DenseMatrix(classes, inputs, self.coefficients.ravel(), isTransposed=True),
-            DenseVector(self.intercepts),
-            classes,
-            True,
-        )
-        model = LogisticRegressionModel(jvm_model)
-        model.setFeaturesCol("input_vector").setProbabilityCol("probabilities")
-        return model.setRawPredictionCol("").setPredictionCol("")
+        """Add ``probabilities``, ``prediction`` and ``confidence``."""
+        intercepts, coefficients = self.intercepts, self.coefficients
+
+        def class_scores(inputs: np.ndarray) -> np.ndarray:
+            # Unlike BLAS, einsum sums in one order for all flows and classes, so ties stay ties.
+            return np.einsum("fi,ci->fc", inputs, coefficients) + intercepts
+
+        return with_scores(flows, self.scaling, class_scores)
 
 
 @dataclass(frozen=True)

@@ -210,7 +210,7 @@ def run_network(
     inputs: np.ndarray,
     noise: np.random.Generator | None = None,
 ) -> tuple[np.ndarray, Callable[[np.ndarray], Weights]]:
-    """The class probabilities for a row of inputs per flow, with dropout if there is ``noise``.
+    """The class scores for a row of inputs per flow, with dropout if there is ``noise``.
 
     The second result turns the gradient of the class scores into that of the weights.
     """
@@ -225,5 +225,4 @@ def run_network(
             gradient = backward(gradient, gradients)
         return gradients
 
-    odds = np.exp(signal - signal.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True), weight_gradients
+    return signal, weight_gradients

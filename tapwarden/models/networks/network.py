@@ -1,16 +1,15 @@
 """A trained network: its weights as a Parquet table, and scoring with them."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapwarden.models.classifier import with_prediction
+from tapwarden.models.classifier import with_scores
 from tapwarden.models.networks.kernels import Architecture, Convolutional, Recurrent, Weights
-from tapwarden.models.networks.tasks import score_batches
+from tapwarden.models.networks.tasks import class_scores
 from tapwarden.models.scaling import Scaling
 from tapwarden.sources.tables import local_table, table_path, write_table
 
@@ -63,14 +62,9 @@ class Network:
         self.scaling.save(spark, folder)
 
     def score(self, flows: DataFrame) -> DataFrame:
-        """Add ``probabilities``, ``prediction`` and ``confidence``, an Arrow batch at a time."""
-        architecture = self.architecture
-        weights = flows.sparkSession.sparkContext.broadcast(self.weights)
+        """Add ``probabilities``, ``prediction`` and ``confidence``.
 
-        @F.arrow_udf("array<double>")
-        def probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return score_batches(architecture, weights, batches)
-
-        # Marked so that the optimizer does not run the network again for a filter on its result.
-        once = probabilities.asNondeterministic()
-        return with_prediction(flows.withColumn("probabilities", once(self.scaling.inputs())))
+        They are worked out in double precision, so that no flow's result varies with its batch.
+        """
+        precise = {name: tensor.astype(np.float64) for name, tensor in self.weights.items()}
+        return with_scores(flows, self.scaling, partial(class_scores, self.architecture, precise))

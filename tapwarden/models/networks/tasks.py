@@ -50,9 +50,9 @@ def _one_row(**values: object) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([values])
 
 
-def _probabilities(architecture: Architecture, weights: Weights, inputs: np.ndarray) -> np.ndarray:
-    parts = np.split(inputs, range(_SCORING_ROWS, len(inputs), _SCORING_ROWS))
-    return np.concatenate([run_network(architecture, weights, part)[0] for part in parts])
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
 
 
 def _losses(probabilities: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -60,15 +60,10 @@ def _losses(probabilities: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return -np.log(of_true_class.clip(PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN))
 
 
-def score_batches(
-    architecture: Architecture, weights: Broadcast, batches: Iterable[pa.Array]
-) -> Iterator[pa.Array]:
-    """Class probabilities in double precision, so that no flow's result varies with its batch."""
-    precise = {name: tensor.astype(np.float64) for name, tensor in weights.value.items()}
-    for inputs in batches:
-        probabilities = _probabilities(architecture, precise, _matrix(inputs))
-        offsets = np.arange(0, probabilities.size + 1, probabilities.shape[1], dtype=np.int32)
-        yield pa.ListArray.from_arrays(offsets, probabilities.ravel())
+def class_scores(architecture: Architecture, weights: Weights, inputs: np.ndarray) -> np.ndarray:
+    """The class scores for a row of inputs per flow, a few flows at a time to stay in cache."""
+    parts = np.split(inputs, range(_SCORING_ROWS, len(inputs), _SCORING_ROWS))
+    return np.concatenate([run_network(architecture, weights, part)[0] for part in parts])
 
 
 def total_loss(
@@ -78,7 +73,7 @@ def total_loss(
     flows, loss, correct = 0, 0.0, 0
     for batch in batches:
         inputs, labels = _single_precision(batch["inputs"]), batch["label_idx"].to_numpy()
-        probabilities = _probabilities(architecture, weights.value, inputs)
+        probabilities = _softmax(class_scores(architecture, weights.value, inputs))
         flows += len(labels)
         loss += _losses(probabilities, labels).sum()
         correct += np.count_nonzero(probabilities.argmax(axis=1) == labels)
@@ -117,7 +112,8 @@ def train_block(job: Assignment, batches: Iterable[pa.RecordBatch]) -> Iterator[
     flows, loss, correct = len(labels), 0.0, 0
     mini_batches = np.split(noise.permutation(flows), range(job.batch_size, flows, job.batch_size))
     for step, rows in enumerate(mini_batches, job.steps_taken + 1):
-        probabilities, backward = run_network(job.architecture, weights, inputs[rows], noise)
+        scores, backward = run_network(job.architecture, weights, inputs[rows], noise)
+        probabilities = _softmax(scores)
         loss += _losses(probabilities, labels[rows]) @ row_weights[rows]
         correct += np.count_nonzero(probabilities.argmax(axis=1) == labels[rows])
         of_scores = probabilities - (labels[rows, None] == np.arange(probabilities.shape[1]))

@@ -15,9 +15,6 @@ MAX_FEATURES = 10_000
 _TABLE = "feature_scaling"
 _SCHEMA = "feature string, slot int, center double, spread double"
 
-# Inputs are held within this, so that a model's sums stay finite for any finite feature.
-_LARGEST_INPUT = 1e300
-
 
 @dataclass(frozen=True)
 class Scaling:
@@ -70,15 +67,12 @@ class Scaling:
         rows = zip(self.features, range(len(self.features)), self.centers, self.spreads)
         write_table(local_table(spark, list(rows), _SCHEMA), folder, _TABLE)
 
-    def inputs(self, values: Column | str = "features") -> Column:
-        """The model's inputs for an array of feature values in slot order."""
+    def inputs(self) -> Column:
+        """The model's inputs for the array ``features``."""
+        centers, spreads = constants(self.centers), constants(self.spreads)
 
-        def limited(scaled: Column) -> Column:
-            is_extreme = F.abs(scaled) > _LARGEST_INPUT
-            return F.when(is_extreme, F.signum(scaled) * _LARGEST_INPUT).otherwise(scaled)
+        def scaled(value: Column, slot: Column) -> Column:
+            # Adding zero turns the -0.0 that an infinite spread can give into 0.0.
+            return (value - F.get(centers, slot)) / F.get(spreads, slot) + 0.0
 
-        centred = F.zip_with(values, constants(self.centers), lambda value, center: value - center)
-        # Adding zero turns the -0.0 that an infinite spread can give into 0.0.
-        return F.zip_with(
-            centred, constants(self.spreads), lambda value, spread: limited(value / spread) + 0.0
-        )
+        return F.transform("features", scaled)

@@ -1,6 +1,5 @@
 """The rebalanced, weighted and scaled rows that a detector is fitted on."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,7 +10,7 @@ from tapwarden.models.scaling import Scaling
 from tapwarden.operators.labels import ClassDictionary
 from tapwarden.operators.sampling import copies_adding_floor, copies_up_to_floor, expand_copies
 from tapwarden.operators.weighting import attach_weights, class_weights
-from tapwarden.session import materialize, task_slots
+from tapwarden.session import materialize, tasks_for
 from tapwarden.settings import BalanceSettings
 from tapwarden.sources.tables import collect_bounded
 
@@ -23,8 +22,7 @@ def deal_out(rows: DataFrame, row_count: int, key: str, min_rows_per_task: int)
 
     Each pass pays for every task, so a small set gets few tasks.
     """
-    tasks = min(math.ceil(row_count / min_rows_per_task), task_slots(rows.sparkSession))
-    tasks = max(tasks, math.ceil(row_count / _MAX_ROWS_PER_TASK), 1)
+    tasks = tasks_for(rows.sparkSession, row_count, min_rows_per_task, _MAX_ROWS_PER_TASK)
     return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapwarden.functions.arrays import constants
 from tapwarden.functions.cells import CELL_TYPES, cell_type_no, is_blank
 from tapwarden.functions.ratios import or_zero
-from tapwarden.operators.lookup import SideTable
+from tapwarden.side_table import SideTable
 
 
 def _headers_and_bodies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

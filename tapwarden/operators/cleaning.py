@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tapwarden.functions.arrays import constants, count_nulls, count_where, gather, quoted, scatter
 from tapwarden.functions.cells import epoch_seconds, parse_numbers
-from tapwarden.operators.lookup import SideTable
 from tapwarden.operators.order_statistics import order_statistics, quantile_rank, upper_median_rank
 from tapwarden.schema import FLOW_TIME_FORMAT, HEADER_LABEL, MEASURES
+from tapwarden.side_table import SideTable
+
+_GLANCE_FLOWS = 200
 
 
 def trim_labels(flows: DataFrame) -> DataFrame:
@@ -94,6 +96,17 @@ def zero_measures(flows: DataFrame, names: Sequence[str] = MEASURES) -> list[str
     return [name for slot, name in enumerate(names) if slot not in used]
 
 
+def zero_text_measures(flows: DataFrame, names: Sequence[str] = MEASURES) -> list[str]:
+    """``zero_measures`` for flows that still have a text column per measure.
+
+    One value proves a measure useful, and a glance at some flows finds that for most. Only the
+    remaining columns are then read and parsed, in all flows.
+    """
+    glance = parse_measures(flows, names).select("measures").take(_GLANCE_FLOWS)
+    suspects = [name for no, name in enumerate(names) if not any(row[0][no] for row in glance)]
+    return zero_measures(parse_measures(flows, suspects), suspects)
+
+
 def outlier_caps(
     flows: DataFrame, quantile: float = 0.995, rank_error: float = 0.0
 ) -> list[float | None]:

@@ -9,9 +9,6 @@ from tapwarden.functions.ratios import percent
 from tapwarden.operators.labels import ClassDictionary
 from tapwarden.schema import BENIGN_CLASS, FLOOD_CLASSES
 
-# The documents that share these columns were stored together. A replayed batch has several writes.
-WRITE_KEYS = ("batch_id", "detection_time")
-
 
 def flag_detections(
     scored: DataFrame,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapwarden.functions.ratios import percent
 from tapwarden.operators.labels import ClassDictionary
-from tapwarden.operators.numbering import number_rows
+from tapwarden.operators.numbering import number_groups
 from tapwarden.schema import SPLITS
 
 SPLIT_COUNTS = [f"{split}_flows" for split in SPLITS]
@@ -18,7 +18,7 @@ def count_flows(flows: DataFrame, *keys: str) -> DataFrame:
 
 def class_distribution(flows: DataFrame) -> DataFrame:
     """Each label's ``flows``, its ``percentage`` of all flows and its ``class_rank`` by size."""
-    ranked = number_rows(count_flows(flows, "label"), [F.desc("flows"), "label"], "class_rank")
+    ranked = number_groups(count_flows(flows, "label"), [F.desc("flows"), "label"], "class_rank")
     total = ranked.agg(F.sum("flows")).scalar()
     share = percent(F.col("flows"), total).alias("percentage")
     return ranked.select("label", "flows", share, F.col("class_rank").cast("int"))
@@ -44,7 +44,7 @@ def label_spellings(raw: DataFrame) -> DataFrame:
         .groupBy("label")
         .agg(F.sum("flows").alias("flows"), F.count("*").alias("file_count"))
     )
-    numbered = number_rows(spellings, ["label"], "label_no", start=0)
+    numbered = number_groups(spellings, ["label"], "label_no", start=0)
     return numbered.select("label", F.col("label_no").cast("int"), "flows", "file_count")
 
 
@@ -78,7 +78,7 @@ def split_counts(flows: DataFrame) -> DataFrame:
 
 def split_distribution(flows: DataFrame) -> DataFrame:
     """``split_counts`` with a ``class_rank`` by size."""
-    ranked = number_rows(split_counts(flows), [F.desc("total_flows"), "label"], "class_rank")
+    ranked = number_groups(split_counts(flows), [F.desc("total_flows"), "label"], "class_rank")
     return ranked.withColumn("class_rank", F.col("class_rank").cast("int"))
 
 

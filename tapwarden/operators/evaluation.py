@@ -116,7 +116,7 @@ def class_metrics(pairs: DataFrame, classes: ClassDictionary, by: Sequence[str]
 
 
 def merge_unknown_labels(rows: DataFrame, classes: ClassDictionary) -> DataFrame:
-    """Give all labels outside the dictionary one index, so that junk cannot multiply the classes."""
+    """Give all labels outside the dictionary one index, so that junk cannot add classes."""
     index = F.col("label_idx")
     merged = F.when(~classes.contains(index), len(classes)).otherwise(index)
     return rows.withColumn("label_idx", merged)
@@ -190,6 +190,30 @@ def f1_side_by_side(
     return _for_every_class(wide.withColumnsRenamed(names), classes, ()).fillna(0.0)
 
 
+def explain_accuracy_gap(live: DataFrame, batch: DataFrame, classes: ClassDictionary) -> DataFrame:
+    """From the pair counts of a live run and of a batch, each class's part in their accuracy gap.
+
+    ``mix_points`` is what the live run loses because the class has another share of its flows, and
+    ``recall_points`` what it loses by recognising the class less often. Over all classes, the two
+    sum to batch minus live accuracy on the flows whose label is in the dictionary.
+    """
+    sides = live.withColumn("side", F.lit("live")).union(batch.withColumn("side", F.lit("batch")))
+    known = sides.where(classes.contains(F.col("label_idx")))
+    share = ratio("support", F.sum("support").over(Window.partitionBy("side")))
+    wide = (
+        _class_tallies(known, ["side"])
+        .withColumns({"share": share, **_class_scores()})
+        .groupBy("label_idx")
+        .pivot("side", ["live", "batch"])
+        .agg(F.max("share").alias("share"), F.max("recall").alias("recall"))
+    )
+    effects = {
+        "mix_points": F.expr("100 * (batch_share - live_share) * batch_recall"),
+        "recall_points": F.expr("100 * (batch_recall - live_recall) * live_share"),
+    }
+    return _for_every_class(wide, classes, ()).fillna(0.0).withColumns(effects)
+
+
 def confusion_matrix(
     pairs: DataFrame, classes: ClassDictionary, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapwarden.functions.arrays import constants
-from tapwarden.operators.lookup import SideTable
-from tapwarden.operators.numbering import number_rows
+from tapwarden.operators.numbering import number_groups
 from tapwarden.schema import BENIGN_LABEL, FLOOD_CLASSES, UNKNOWN_LABEL
+from tapwarden.side_table import SideTable
 from tapwarden.sources.tables import collect_bounded, local_table, read_table, write_table
 
 # Models keep numbers per class in memory, so their dictionary must be small.
@@ -28,14 +28,14 @@ def index_labels(flows: DataFrame, alphabetical: bool = False) -> DataFrame:
     labelled = flows.where(F.col("label").isNotNull())
     counts = labelled.groupBy(F.col("label").alias("label_name")).count()
     order = ["label_name"] if alphabetical else [F.desc("count"), "label_name"]
-    return number_rows(counts, order, "label_idx", start=0).select("label_idx", "label_name")
+    return number_groups(counts, order, "label_idx", start=0).select("label_idx", "label_name")
 
 
 def encode_labels(flows: DataFrame, mapping: DataFrame) -> DataFrame:
     """Add ``label_idx``. A null or unknown label gets the index after the mapping's last."""
-    indices = SideTable.of(mapping.select(F.col("label_name").alias("label"), "label_idx"))
-    unknown = F.lit(indices.rows.count())
-    return indices.attach(flows, ["label"]).withColumn("label_idx", F.coalesce("label_idx", unknown))
+    indices = mapping.select(F.col("label_name").alias("label"), "label_idx")
+    table = SideTable.of(indices, labels=F.count("*"))
+    return table.attach(flows, ["label"]).fillna({"label_idx": table.measured["labels"]})
 
 
 @dataclass(frozen=True)

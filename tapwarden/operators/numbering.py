@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapwarden.functions.arrays import constants
-from tapwarden.session import materialize
+from tapwarden.session import materialize, materialize_measured
+
+MAX_ROWS_IN_ONE_TASK = 100_000
 
 # monotonically_increasing_id counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -27,3 +29,14 @@ def number_rows(
     starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=start)
     within_range = F.col(name).bitwiseAND(2**_ROW_BITS - 1)
     return ranged.withColumn(name, F.get(constants(starts, "bigint"), range_no) + within_range)
+
+
+def number_groups(
+    groups: DataFrame, order_by: Sequence[Column | str], name: str, start: int = 1
+) -> DataFrame:
+    """``number_rows`` for a row per label or file. If they prove few, one task numbers them."""
+    stored, measured = materialize_measured(groups, rows=F.count("*"))
+    if measured["rows"] > MAX_ROWS_IN_ONE_TASK:
+        return number_rows(stored, order_by, name, start)
+    position = F.row_number().over(Window.orderBy(*order_by)).cast("bigint")
+    return stored.coalesce(1).withColumn(name, position + (start - 1))

@@ -1,31 +1,37 @@
-"""The k-th smallest value of many columns and groups at once, without sorting any group.
+"""The k-th smallest value of many columns and groups at once, without gathering any group.
 
-A first pass counts the values in coarse buckets. The running counts tell which bucket holds a
-wanted rank: its *bracket*. Each further pass counts only the values inside the open brackets, in
-finer buckets, until a bracket holds one distinct value or is as tight as the allowed error.
+Spark's exact percentile holds all values of a group in one task. Here a first pass builds a
+histogram per group and column, which tells the bucket that holds a wanted rank: its *bracket*. Each
+further pass counts only the values inside the open brackets, until a bracket holds one distinct
+value or is as tight as the allowed error. Two passes do for millions of values, three for billions.
 
-Every pass is a hash aggregate that is combined before its shuffle, and a window only ever sees the
-buckets of one histogram, so it does not matter how many rows a group has. The result does not
-depend on the order or partitioning of the rows, even with an allowed error.
+Only histograms of bounded size are shuffled, so it does not matter how many rows a group has. The
+result does not depend on the order or partitioning of the rows, even with an allowed error.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tapwarden.operators.lookup import SideTable, table_bytes
-from tapwarden.session import materialize_measured
+from tapwarden.functions.ratios import or_zero
+from tapwarden.operators import histograms
+from tapwarden.session import scan_tasks
+from tapwarden.side_table import SideTable
 
 Rank = Callable[[Column], Column]
 """Maps the number of values to the wanted position among them, counted from 1."""
 
-# A bracket with at most this many values is counted value by value; a larger one is cut in parts.
-MAX_EXACT_BRACKET = 1_000_000
-BRACKET_PARTS = 4_096
+# The buckets of a histogram over all values, and of one over the few values in a bracket.
+COARSE_BUCKETS = 4_096
+FINE_BUCKETS = 65_536
 
-_COARSE_BITS = 3
+# The histograms of more tasks than this are merged in two steps, so a hot group is shared out.
+MERGE_FAN_IN = 512
 
 _BRACKET_KEYS = ("target", "slot", "value_count", "missing_count", "rank")
 
@@ -57,91 +63,93 @@ def order_statistics(
 
     The result has a row per group with arrays by slot: ``value_count``, ``missing_count`` and one
     per name in ``ranks``. Null values are left out, and a rank under 1 gives null. Each result is
-    an observed value at most ``rank_error * value_count`` positions before the wanted one.
+    an observed value at most ``rank_error * value_count`` positions from the wanted one.
 
-    Values must be finite and group keys not null. ``df`` is read two or more times.
+    The arrays of a group must be equally long, and hold either bigints, or finite doubles and
+    nulls. Group keys must not be null. ``df`` is read in each pass, so it should be stored.
     """
-
-    def is_open(bracket: Column) -> Column:
-        too_far = bracket["rank"] - 1 > bracket["value_count"] * rank_error
-        return too_far & (bracket["low"] < bracket["high"])
-
     rows = df.select(*by, values.alias("values"))
-    brackets = _coarse_brackets(rows, by, list(ranks.values()))
+    in_two_steps = scan_tasks(rows) > MERGE_FAN_IN
+    wanted = _wanted_ranks(_count(rows, by, COARSE_BUCKETS, in_two_steps), list(ranks.values()))
+    brackets = _brackets(wanted, by, rank_error)
     while True:
-        gathered = F.collect_list(F.struct(*_BRACKET_KEYS, "size", "low", "high"))
-        groups, measured = materialize_measured(
+        gathered = F.collect_list(F.struct(*_BRACKET_KEYS, "low", "high"))
+        table = SideTable.of(
             brackets.groupBy(*by).agg(F.sort_array(gathered).alias("brackets")),
-            size_bytes=table_bytes(),
-            unfinished=F.count_if(F.exists("brackets", is_open)),
+            unfinished=F.count_if(F.exists("brackets", _is_open)),
         )
-        table = SideTable(groups, measured["size_bytes"])
-        if not measured["unfinished"]:
+        if not table.measured["unfinished"]:
             return table.select(*by, *_results(list(ranks)))
-        still_open = table.select(*by, F.filter("brackets", is_open).alias("brackets"))
-        closed = groups.select(*by, F.inline(F.filter("brackets", lambda each: ~is_open(each))))
-        brackets = closed.unionByName(_finer_brackets(still_open.attach(rows, by, "inner"), by))
+        inside = _values_in_open_brackets(rows, table, by)
+        finer = _count(inside, [*by, *_BRACKET_KEYS], FINE_BUCKETS, in_two_steps)
+        closed = F.inline(F.filter("brackets", lambda bracket: ~_is_open(bracket)))
+        brackets = table.rows.select(*by, closed).unionByName(_brackets(finer, by, rank_error))
+
+
+def _count(rows: DataFrame, keys: Sequence[str], buckets: int, in_two_steps: bool) -> DataFrame:
+    """One histogram for each key and each ``position`` in ``values``."""
+    array = rows.schema["values"].dataType.simpleString()
+    histogram = f"shift int, nulls bigint, lows {array}, highs {array}, ends array<bigint>"
+    added = StructType.fromDDL(f"position int, {histogram}")
+    schema = StructType([*(rows.schema[key] for key in keys), *added])
+    count, merge = (
+        partial(step, to_arrow_schema(schema), buckets)
+        for step in (histograms.count_values, histograms.merge_neighbours)
+    )
 
+    def merged(parts: DataFrame, *salt: Column) -> DataFrame:
+        together = parts.repartition(*keys, "position", *salt)
+        return together.sortWithinPartitions(*keys, "position").mapInArrow(merge, schema)
 
-def _leading_bits(value: Column) -> Column:
-    """A value rounded to a few significant bits by Veltkamp's splitting, which keeps the order.
+    parts = rows.mapInArrow(count, schema)
+    if in_two_steps:
+        parts = merged(parts, F.floor(F.spark_partition_id() / MERGE_FAN_IN))
+    return merged(parts)
 
-    That gives four buckets per power of two, and so about 16,000 over all doubles. The value is
-    scaled down first, or the largest doubles would overflow.
-    """
-    shrunk = value * 2.0**-53
-    stretched = shrunk * (2.0 ** (53 - _COARSE_BITS) + 1)
-    return stretched - (stretched - shrunk)
 
+def _wanted_ranks(counted: DataFrame, ranks: Sequence[Rank]) -> DataFrame:
+    """A copy of each histogram per ``target``, with the ``rank`` that it asks for."""
+    count = F.col("value_count")
+    wanted = F.array(*[F.least(rank(count).cast("bigint"), count) for rank in ranks])
+    return (
+        counted.withColumnsRenamed({"position": "slot", "nulls": "missing_count"})
+        .withColumn("value_count", or_zero(F.array_max("ends")))
+        .select("*", F.posexplode(wanted).alias("target", "rank"))
+    )
 
-def _bucket_aggregates() -> list[Column]:
-    value = F.col("value")
-    return [F.count(value).alias("size"), F.min(value).alias("low"), F.max(value).alias("high")]
 
+def _brackets(counted: DataFrame, by: Sequence[str], rank_error: float) -> DataFrame:
+    """The bucket that holds each ``rank``, which then counts from the bucket's start.
 
-def _coarse_brackets(rows: DataFrame, by: Sequence[str], ranks: Sequence[Rank]) -> DataFrame:
-    histogram = (
-        rows.select(*by, F.posexplode_outer("values").alias("slot", "value"))
-        .groupBy(*by, "slot", _leading_bits(F.col("value")).alias("bucket"))
-        .agg(*_bucket_aggregates(), F.count("*").alias("cells"))
-        .where(F.col("slot").isNotNull())
-    )
-    whole_slot = Window.partitionBy(*by, "slot")
-    counted = histogram.withColumns(
-        {
-            "value_count": F.sum("size").over(whole_slot),
-            "missing_count": F.sum(F.col("cells") - F.col("size")).over(whole_slot),
-        }
-    )
-    count = F.col("value_count")
-    wanted = F.array(*[F.least(rank(count).cast("bigint"), count) for rank in ranks])
-    return _buckets_at_rank(counted.select("*", F.posexplode(wanted).alias("target", "rank")), by)
-
-
-def _finer_brackets(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    part = F.floor((value - low) / (high - low) * BRACKET_PARTS)
-    bucket = F.when(F.col("size") <= MAX_EXACT_BRACKET, value).otherwise(part)
-    histogram = (
-        rows.select(*by, "values", F.inline_outer("brackets"))
-        .withColumn("value", F.get("values", F.col("slot")))
-        .where(value.between(low, high))
-        .groupBy(*by, *_BRACKET_KEYS, bucket.alias("bucket"))
-        .agg(*_bucket_aggregates())
+    A bracket closes on its lowest or its highest value if that is near enough.
+    """
+    rank, bucket = F.col("rank"), F.col("bucket")
+    before, slack = or_zero(F.get("ends", bucket - 1)), F.col("value_count") * rank_error
+    low, high = F.get("lows", bucket), F.get("highs", bucket)
+    to_low, to_high = rank - before - 1, F.get("ends", bucket) - rank
+    settled = F.when(to_low <= slack, low).when(to_high <= slack, high)
+    earlier_buckets = F.size(F.filter("ends", lambda end: end < rank))
+    return counted.withColumn("bucket", F.when(rank > 0, earlier_buckets)).select(
+        *by,
+        *_BRACKET_KEYS[:-1],
+        (rank - before).alias("rank"),
+        F.coalesce(settled, low).alias("low"),
+        F.coalesce(settled, high).alias("high"),
     )
-    return _buckets_at_rank(histogram, by)
 
 
-def _buckets_at_rank(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Keep the bucket that holds each wanted rank, and count the rank from the bucket's start."""
-    so_far = Window.partitionBy(*by, "slot", "target").orderBy("low")
-    before, size = F.col("before"), F.col("size")
-    holds_rank = F.greatest("rank", F.lit(1)).between(before + 1, before + size)
+def _is_open(bracket: Column) -> Column:
+    return ~bracket["low"].eqNullSafe(bracket["high"])
+
+
+def _values_in_open_brackets(rows: DataFrame, table: SideTable, by: Sequence[str]) -> DataFrame:
+    value = F.get("values", F.col("slot"))
     return (
-        histogram.withColumn("before", F.sum(size).over(so_far) - size)
-        .where(holds_rank | (F.col("value_count") == 0))
-        .withColumn("rank", F.col("rank") - before)
-        .select(*by, *_BRACKET_KEYS, "size", "low", "high")
+        table.select(*by, F.filter("brackets", _is_open).alias("brackets"))
+        .attach(rows, by, "inner")
+        .select(*by, "values", F.inline_outer("brackets"))
+        .where(value.between(F.col("low"), F.col("high")))
+        .select(*by, *_BRACKET_KEYS, F.array(value).alias("values"))
     )
 
 
@@ -149,9 +157,5 @@ def _results(names: Sequence[str]) -> list[Column]:
     def brackets_of(target: int) -> Column:
         return F.filter("brackets", lambda bracket: bracket["target"] == target)
 
-    def value_of(bracket: Column) -> Column:
-        return F.when(bracket["rank"] > 0, bracket["low"])
-
     counts = [brackets_of(0)[name].alias(name) for name in ("value_count", "missing_count")]
-    values = [F.transform(brackets_of(no), value_of).alias(name) for no, name in enumerate(names)]
-    return counts + values
+    return counts + [brackets_of(no)["low"].alias(name) for no, name in enumerate(names)]

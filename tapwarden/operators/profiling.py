@@ -10,9 +10,9 @@ from tapwarden.functions.arrays import constants, gather
 from tapwarden.functions.cells import epoch_seconds, parse_numbers, spells_non_finite
 from tapwarden.functions.ratios import or_zero
 from tapwarden.operators.cleaning import is_header_row, measure_medians
-from tapwarden.operators.lookup import SideTable
 from tapwarden.operators.order_statistics import order_statistics, quantile_rank
 from tapwarden.schema import MEASURES
+from tapwarden.side_table import SideTable
 from tapwarden.sources.stages import union_flows
 from tapwarden.sources.tables import local_table
 
@@ -31,25 +31,25 @@ def first_rows(flows: DataFrame, count: int = 5, by: str = "source_file") -> Dat
 
 def header_row_counts(raw: DataFrame) -> DataFrame:
     """``header_rows`` for each file whose header recurs as data, and their total."""
-    per_file = raw.where(is_header_row()).groupBy("source_file").agg(F.count("*").alias("header_rows"))
+    headers = raw.where(is_header_row())
+    per_file = headers.groupBy("source_file").agg(F.count("*").alias("header_rows"))
     return per_file.union(per_file.agg(F.lit(TOTAL), or_zero(F.sum("header_rows"))))
 
 
 def missing_cell_counts(flows: DataFrame, names: Sequence[str] = MEASURES) -> DataFrame:
-    """The missing text cells of each measure and of ``flow_time`` by cause, and a measures' total."""
+    """The missing cells by cause of each measure, of all measures, and of ``flow_time``."""
     columns = [*names, "flow_time"]
     time_value = epoch_seconds(F.col("flow_time")).cast("double")
     values = F.concat(parse_numbers(gather(names, "string")), F.array(time_value))
-    gaps = F.array_compact(F.transform(values, lambda value, slot: F.when(value.isNull(), slot)))
 
     slot, cell = F.col("slot"), F.get("cells", F.col("slot"))
     is_measure = slot < len(names)
     name = F.get(constants(columns, "string"), slot)
     counted_under = F.when(is_measure, F.array(name, F.lit(TOTAL))).otherwise(F.array(name))
     counts = (
-        flows.select(gather(columns, "string").alias("cells"), gaps.alias("gaps"))
-        .select("cells", F.explode_outer("gaps").alias("slot"))
-        .where(slot.isNotNull())
+        flows.select(gather(columns, "string").alias("cells"), values.alias("values"))
+        .select("cells", F.posexplode_outer("values").alias("slot", "value"))
+        .where(F.col("value").isNull())
         .select("slot", cell.alias("cell"), F.explode(counted_under).alias("column_name"))
         .groupBy("column_name")
         .agg(
@@ -64,8 +64,13 @@ def missing_cell_counts(flows: DataFrame, names: Sequence[str] = MEASURES) -> Da
         local_table(flows.sparkSession, rows, "column_name string")
         .join(counts, "column_name", "left")
         .fillna(0)
-        .withColumn("unreadable_cells", unreadable)
-        .select("column_name", "null_cells", "non_finite_cells", "unreadable_cells", "missing_cells")
+        .select(
+            "column_name",
+            "null_cells",
+            "non_finite_cells",
+            unreadable.alias("unreadable_cells"),
+            "missing_cells",
+        )
     )
 
 
@@ -91,7 +96,7 @@ def column_ranges(flows: DataFrame, names: Sequence[str] = MEASURES) -> DataFram
 def clipping_effects(
     flows: DataFrame, caps: Sequence[float | None], names: Sequence[str] = MEASURES
 ) -> DataFrame:
-    """Each measure's ``cap``, whether it applies, and how many values lie beyond it on each side."""
+    """Each measure's ``cap``, whether it applies, and the values beyond it on each side."""
     value, cap = F.col("value"), F.get(constants(caps), F.col("slot"))
     above = F.count_if((cap > 0) & (value > cap)).alias("above")
     below = F.count_if((cap > 0) & (value < -cap)).alias("below")

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from tapwarden.functions.draws import random_key, uniform
 from tapwarden.functions.ratios import or_zero
-from tapwarden.operators.lookup import SideTable
 from tapwarden.operators.numbering import number_rows
 from tapwarden.operators.order_statistics import Rank, order_statistics
 from tapwarden.schema import BENIGN_LABEL
 from tapwarden.settings import BENIGN_TARGET, SEED, RowBudget, SplitFractions
+from tapwarden.side_table import SideTable
 
 
 def _key_thresholds(
@@ -162,12 +162,12 @@ def _count_copies(
 
 
 def copies_adding_floor(flows: DataFrame, floor: int, seed: int = SEED) -> DataFrame:
-    """Add ``class_flows`` and ``copies``, so that each class under the floor gains that many rows."""
+    """Add ``class_flows`` and ``copies``. Each class under the floor gains that many rows."""
     return _count_copies(flows, floor, lambda _: F.lit(floor), seed)
 
 
 def copies_up_to_floor(flows: DataFrame, floor: int, seed: int = SEED) -> DataFrame:
-    """Add ``class_flows`` and ``copies``, so that each class under the floor reaches it exactly."""
+    """Add ``class_flows`` and ``copies``. Each class under the floor reaches it exactly."""
     return _count_copies(flows, floor, lambda size: floor - size, seed)
 
 

@@ -1,6 +1,5 @@
 """From a landing folder of CSV captures to a typed Parquet dataset per file, and their merge."""
 
-import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -10,17 +9,18 @@ from tapwarden.functions.arrays import constants, count_nulls
 from tapwarden.functions.cells import parse_numbers
 from tapwarden.functions.ratios import or_zero
 from tapwarden.operators.cleaning import impute_medians, is_header_row, trim_labels, unpack_measures
-from tapwarden.operators.lookup import SideTable
 from tapwarden.schema import MEASURES
-from tapwarden.session import materialize, run_together
+from tapwarden.session import materialize, run_together, tasks_for
+from tapwarden.side_table import SideTable
 from tapwarden.sources import captures, files
-from tapwarden.sources.stages import read_stage, write_stage
+from tapwarden.sources.stages import overwriter, read_stage, write_stage
 
 STANDARD_SCHEMA = "flow_id bigint, flow_time string, label string, " + ", ".join(
     f"{name} double" for name in MEASURES
 )
 
-_ROWS_PER_MERGED_FILE = 500_000
+# The fewest and the most rows of a file in the merged dataset.
+_MERGED_FILE_ROWS = (25_000, 500_000)
 
 
 def _numeric_columns() -> Column:
@@ -48,7 +48,7 @@ def _file_layouts(spark: SparkSession, landing: str) -> DataFrame:
     own_label = F.get(F.split("header", ","), captures.positions_of(["label"])[0])
     headers = captures.read_headers(spark, landing).withColumn("numeric", _numeric_columns())
     return headers.select(
-        "file_path",
+        "file_key",
         F.regexp_replace("file_path", r"\.csv\z", "").alias("file_stem"),
         F.size("columns").alias("column_count"),
         F.trim(own_label).alias("header_label"),
@@ -89,7 +89,7 @@ def _count_lines(lines: DataFrame) -> DataFrame:
 def _write_layout(flows: DataFrame, target: str, layout: Row) -> None:
     """Replace the datasets of the files that have this layout, and no others."""
     columns = unpack_measures(flows.where(F.col("layout") == layout.layout), layout.names)
-    writer = columns.drop("layout").write.mode("overwrite").partitionBy("file_stem")
+    writer = overwriter(columns.drop("layout")).partitionBy("file_stem")
     writer.option("partitionOverwriteMode", "dynamic").parquet(target)
 
 
@@ -157,7 +157,7 @@ def merge_ingested(report: DataFrame, source: str, target: str) -> DataFrame:
         .withColumn("source_file", F.concat("file_stem", F.lit(".csv")))
         .drop("file_stem")
     )
-    file_count = max(1, math.ceil(expected / _ROWS_PER_MERGED_FILE))
+    file_count = tasks_for(report.sparkSession, expected, *_MERGED_FILE_ROWS)
     merged = write_stage(flows.coalesce(file_count), target)
     if (found := merged.count()) != expected:
         raise RuntimeError(f"merged {found} rows, but the files' datasets have {expected}")

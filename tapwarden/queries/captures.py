@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapwarden.operators import capture_checks
 from tapwarden.operators.cleaning import pack_measures
-from tapwarden.operators.numbering import number_rows
+from tapwarden.operators.numbering import number_groups
 from tapwarden.plans import staged_preparation
 from tapwarden.plans.ingestion import ingest_captures, merge_ingested
 from tapwarden.queries import inputs
@@ -17,7 +17,7 @@ from tapwarden.sources.tables import read_table
 def list_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capture files of the landing folder, numbered in name order, with their sizes."""
     listing = list_captures(spark, inputs.landing_folder(spark, data_dir))
-    return number_rows(listing.select("file_path", "size_bytes"), ["file_path"], "file_no").select(
+    return number_groups(listing, ["file_path"], "file_no").select(
         "file_path",
         F.col("file_no").cast("int"),
         "size_bytes",

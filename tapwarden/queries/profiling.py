@@ -62,7 +62,7 @@ def stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     dropped, is_kept = run_together(
         spark,
         [
-            lambda: cleaning.zero_measures(cleaning.parse_measures(spread(labelled))),
+            lambda: cleaning.zero_text_measures(labelled),
             lambda: Thinning.fit(labelled).kept_exactly(labelled),
         ],
     )

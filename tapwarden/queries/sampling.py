@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tapwarden.operators import sampling
 from tapwarden.operators.distributions import class_distribution, count_flows
-from tapwarden.operators.lookup import SideTable
 from tapwarden.plans.artifacts import write_class_distribution
 from tapwarden.queries import inputs
 from tapwarden.session import new_run_folder
 from tapwarden.settings import CLASS_FLOOR, CLASS_SAMPLE
+from tapwarden.side_table import SideTable
 from tapwarden.sources.stages import write_splits, write_stage
 
 

@@ -1,13 +1,13 @@
 """Queries over ``stored_predictions`` and ``stored_alerts``, the stores of a detector run."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tapwarden.operators import detections
-from tapwarden.operators.detections import WRITE_KEYS
-from tapwarden.operators.lookup import SideTable
+from tapwarden.operators import detections, evaluation
+from tapwarden.operators.labels import ClassDictionary
+from tapwarden.schema import WRITE_KEYS
 from tapwarden.session import new_run_folder
-from tapwarden.sources.stores import ParquetStore
+from tapwarden.side_table import SideTable
+from tapwarden.sources.stores import ParquetStore, first_writes, latest_writes
 from tapwarden.sources.tables import read_table
 
 
@@ -19,6 +19,11 @@ def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_alerts")
 
 
+def _logistic_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores = read_table(spark, data_dir, "holdout_scores")
+    return scores.where("model_name = 'lr' AND split = 'test'")
+
+
 def alerts_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts each attack type raised, ranked."""
     return detections.alerts_by_label(_alerts(spark, data_dir))
@@ -51,17 +56,29 @@ def reconcile_alert_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of the stores, their accuracy, and its gap to the logistic model's on test."""
     totals = detections.result_counts(_predictions(spark, data_dir), _alerts(spark, data_dir))
-    scores = read_table(spark, data_dir, "holdout_scores")
-    on_test = scores.where("model_name = 'lr' AND split = 'test'")
+    on_test = _logistic_test_scores(spark, data_dir)
     return detections.accuracy_gap(totals, "correct_predictions", "predictions", on_test)
 
 
+def accuracy_gap_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the stored run's accuracy differs from that on test: by class mix or by recall."""
+    live = evaluation.pair_counts(_predictions(spark, data_dir))
+    on_test = evaluation.pair_counts(_logistic_test_scores(spark, data_dir))
+    return evaluation.explain_accuracy_gap(live, on_test, ClassDictionary.load(spark, data_dir))
+
+
 def upsert_replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each batch's first write into a table, apply its replays, and give the table."""
     documents = _predictions(spark, data_dir)
-    earliest = F.min("detection_time").alias("detection_time")
-    first_writes = SideTable.of(documents.groupBy("batch_id").agg(earliest))
+    firsts = SideTable.of(first_writes(documents))
     store = ParquetStore(new_run_folder(spark, "predictions"))
-    store.upsert_writes(first_writes.attach(documents, WRITE_KEYS, "semi"))
-    store.upsert_writes(first_writes.attach(documents, WRITE_KEYS, "anti"))
+    store.upsert_writes(firsts.attach(documents, WRITE_KEYS, "semi"))
+    store.upsert_writes(firsts.attach(documents, WRITE_KEYS, "anti"))
     return store.read(spark, documents.schema)
+
+
+def rebuild_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the alerts store should hold: the attacks in the latest write of each batch."""
+    documents = _predictions(spark, data_dir)
+    current = SideTable.of(latest_writes(documents)).attach(documents, WRITE_KEYS, "semi")
+    return detections.filter_alerts(current).select(*documents.columns)

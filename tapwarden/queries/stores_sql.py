@@ -57,3 +57,27 @@ LATEST_WRITES_SQL = """
 SELECT * FROM stored_predictions
 QUALIFY detection_time = max(detection_time) OVER (PARTITION BY batch_id)
 """
+
+CURRENT_ATTACKS_SQL = f"SELECT * FROM ({LATEST_WRITES_SQL}) WHERE is_attack"
+
+GAP_BY_CLASS_SQL = """
+WITH scores AS (
+    SELECT true AS is_live, label_idx, prediction FROM stored_predictions
+    UNION ALL
+    SELECT false, label_idx, prediction FROM holdout_scores
+    WHERE model_name = 'lr' AND split = 'test'
+),
+classes AS (
+    SELECT is_live, label_idx, count(*) / sum(count(*)) OVER (PARTITION BY is_live) AS share,
+           avg((prediction = label_idx)::INT) AS recall
+    FROM scores JOIN label_mapping USING (label_idx) GROUP BY is_live, label_idx
+)
+SELECT label_idx, label_name,
+       coalesce(l.share, 0) AS live_share, coalesce(l.recall, 0) AS live_recall,
+       coalesce(b.share, 0) AS batch_share, coalesce(b.recall, 0) AS batch_recall,
+       100 * (batch_share - live_share) * batch_recall AS mix_points,
+       100 * (batch_recall - live_recall) * live_share AS recall_points
+FROM label_mapping
+LEFT JOIN (FROM classes WHERE is_live) l USING (label_idx)
+LEFT JOIN (FROM classes WHERE NOT is_live) b USING (label_idx)
+"""

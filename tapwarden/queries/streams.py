@@ -73,6 +73,11 @@ def stream_score_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
     return _network_predictions(spark, data_dir, "cnn")
 
 
+def stream_score_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the stream with the saved recurrent network."""
+    return _network_predictions(spark, data_dir, "lstm")
+
+
 def stream_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows, attacks and accuracy for every five seconds of traffic."""
     scored = score_messages(_messages(spark, data_dir), load_model(spark, data_dir))

@@ -1,5 +1,6 @@
 """The Spark session, its shared scratch folder and helpers for running actions in it."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -8,15 +9,15 @@ from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_DEFAULTS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -25,8 +26,26 @@ _MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(name: str = "tapwarden", config: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The master and resources come from ``spark-submit`` or ``config``."""
-    return SparkSession.builder.appName(name).config(map=_DEFAULTS | (config or {})).getOrCreate()
+    """Start or join a session. Master and resources come from ``spark-submit`` or ``config``."""
+    builder = SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS | (config or {}))
+    return tune(builder.getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Fit a session to tables of 80 columns. No result changes, and nothing that is already set."""
+    settings = {
+        # The JVM only interprets a longer method, so Spark has to split the code for wide rows.
+        "spark.sql.codegen.hugeMethodLimit": 8000,
+        # A task writes to a few splits or files at once, instead of sorting its wide rows.
+        "spark.sql.maxConcurrentOutputFileWriters": 16,
+        # A store has a folder per batch, and by default each is listed by a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(16, task_slots(spark)),
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+    }
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,18 +87,33 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def tasks_for(spark: SparkSession, rows: int, min_rows: int, max_rows: int) -> int:
+    """Enough tasks to fill the cluster, as long as each gets between so many rows."""
+    worthwhile = min(math.ceil(rows / min_rows), task_slots(spark))
+    return max(worthwhile, math.ceil(rows / max_rows), 1)
+
+
 def scan_tasks(scan: DataFrame) -> int:
     """Into how many tasks a scan is split. Nothing is read to find that out."""
     return scan.select().rdd.getNumPartitions()
 
 
-def spread(scan: DataFrame, key: str = "flow_id") -> DataFrame:
-    """Deal a small scan out to all task slots by a unique key, before costly work on each row.
+def leaves_slots_idle(scan: DataFrame) -> bool:
+    """Whether a scan gives rows to at most half of the task slots.
 
-    A scan that has more splits than the cluster has slots is left as it is.
+    Spark cuts a small input into a split per slot, but a Parquet row group goes whole to one of
+    them. So in that case the splits that hold rows are counted.
     """
+    slots, tasks = task_slots(scan.sparkSession), scan_tasks(scan)
+    if slots / 2 < tasks <= slots:
+        tasks = scan.select(F.spark_partition_id()).distinct().count()
+    return tasks <= slots / 2
+
+
+def spread(scan: DataFrame, key: str = "flow_id") -> DataFrame:
+    """Deal a small scan out to all task slots by a unique key, before costly work on each row."""
     slots = task_slots(scan.sparkSession)
-    return scan if scan_tasks(scan) > slots else scan.repartition(slots, key)
+    return scan.repartition(slots, key) if leaves_slots_idle(scan) else scan
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,27 +13,22 @@ from tapwarden.session import materialize_measured
 BROADCAST_LIMIT_BYTES = 128 * 2**20
 
 
-def table_bytes() -> Column:
-    """An aggregate that measures a table by the length of its rows as JSON."""
-    return or_zero(F.sum(F.octet_length(F.to_json(F.struct("*")))))
-
-
 @dataclass(frozen=True)
 class SideTable:
     """A materialized table of measured size, to be joined to a far larger one."""
 
     rows: DataFrame
-    size_bytes: int
+    measured: dict[str, Any]
 
     @classmethod
-    def of(cls, table: DataFrame) -> "SideTable":
-        """Compute a table once and measure it."""
-        rows, measured = materialize_measured(table, size_bytes=table_bytes())
-        return cls(rows, measured["size_bytes"])
+    def of(cls, table: DataFrame, **aggregates: Column) -> "SideTable":
+        """Compute a table once. Its ``size_bytes`` and any aggregates are measured on the way."""
+        size_bytes = or_zero(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+        return cls(*materialize_measured(table, size_bytes=size_bytes, **aggregates))
 
     def select(self, *columns: Column | str) -> "SideTable":
         """A projection that is no larger than this table."""
-        return SideTable(self.rows.select(*columns), self.size_bytes)
+        return SideTable(self.rows.select(*columns), self.measured)
 
     def attach(self, flows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
         """Join this table to the flows.
@@ -44,5 +40,5 @@ class SideTable:
         if not on:
             values = {name: self.rows.select(name).scalar() for name in self.rows.columns}
             return flows.withColumns(values)
-        strategy = "broadcast" if self.size_bytes <= BROADCAST_LIMIT_BYTES else "merge"
-        return flows.join(self.rows.hint(strategy), list(on), how)
+        is_small = self.measured["size_bytes"] <= BROADCAST_LIMIT_BYTES
+        return flows.join(self.rows.hint("broadcast" if is_small else "merge"), list(on), how)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tapwarden.functions.arrays import constants
 from tapwarden.functions.cells import is_blank
-from tapwarden.operators.lookup import SideTable
 from tapwarden.schema import MEASURES
+from tapwarden.side_table import SideTable
 from tapwarden.sources import files, task_files
 
 TEXT_COLUMNS = ("flow_time", "label")
@@ -32,19 +32,20 @@ def source_path() -> Column:
 
 
 def _scan(spark: SparkSession, folder: str, source: str) -> DataFrame:
-    """The capture files as seen by a file source, with their names in ``file_path``."""
+    """The capture files as seen by a file source. ``file_key`` is a name with its URI escapes."""
     # A recursive lookup keeps Spark from taking a subfolder like day=1 for a partition.
     reader = spark.read.format(source).options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-    name = _unescaped("_metadata.file_name")
-    folder_path = "/" + files.qualified(spark, folder).split(":", 1)[1].strip("/") + "/"
-    is_top_level = source_path().endswith(F.concat(F.lit(folder_path), name))
-    return reader.load(folder).where(is_top_level).withColumn("file_path", name)
+    name = F.col("_metadata.file_name")
+    directly_within = F.concat(F.lit(f"{files.escaped_path(spark, folder)}/"), name)
+    is_top_level = F.col("_metadata.file_path").endswith(directly_within)
+    return reader.load(folder).where(is_top_level).withColumn("file_key", name)
 
 
 def list_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Each capture's name, ``location``, ``size_bytes`` and ``modified_at``. None is opened."""
     return _scan(spark, folder, "binaryFile").select(
-        "file_path",
+        "file_key",
+        _unescaped("file_key").alias("file_path"),
         source_path().alias("location"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
@@ -60,7 +61,7 @@ def _column_names(header: Column) -> Column:
 def read_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Each capture's ``header`` line and its ``columns``, from the first bytes of the file."""
     header = F.arrow_udf(task_files.first_lines, "string")("location")
-    headers = list_captures(spark, folder).select("file_path", header.alias("header"))
+    headers = list_captures(spark, folder).select("file_key", "file_path", header.alias("header"))
     return headers.withColumn("columns", _column_names(F.col("header")))
 
 
@@ -72,8 +73,8 @@ def positions_of(names: Sequence[str]) -> Column:
 
 def read_lines(spark: SparkSession, folder: str, layouts: SideTable) -> DataFrame:
     """Every ``line`` that is not blank, headers too, beside its file's row of ``layouts``."""
-    lines = _scan(spark, folder, "text").select("file_path", F.col("value").alias("line"))
-    return layouts.attach(lines.where(~is_blank(F.col("line"))), ["file_path"], "inner")
+    lines = _scan(spark, folder, "text").select("file_key", F.col("value").alias("line"))
+    return layouts.attach(lines.where(~is_blank(F.col("line"))), ["file_key"], "inner")
 
 
 def split_cells(lines: DataFrame) -> DataFrame:
@@ -102,6 +103,7 @@ def read_captures(spark: SparkSession, folder: str, names: Sequence[str] = MEASU
     """
     layouts = SideTable.of(
         read_headers(spark, folder).select(
+            "file_key",
             "file_path",
             "header",
             positions_of(TEXT_COLUMNS).alias("text_positions"),
@@ -113,4 +115,4 @@ def read_captures(spark: SparkSession, folder: str, names: Sequence[str] = MEASU
     is_header = F.col("line") == F.col("header")
     first_lines = layouts.rows.withColumn("line", F.col("header")).select(*lines.columns)
     bodies = lines.where(~is_header).union(lines.where(is_header).exceptAll(first_lines))
-    return split_cells(bodies.drop("header"))
+    return split_cells(bodies.drop("file_key", "header"))

@@ -16,6 +16,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def escaped_path(spark: SparkSession, path: str) -> str:
+    """A path made absolute, as it stands in a URI after the scheme and host."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getRawPath().rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)

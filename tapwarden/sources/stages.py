@@ -3,17 +3,29 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapwarden.schema import SPLITS
 from tapwarden.sources import files
 
+# Dictionaries for all measures would triple the time of a write, to save an eighth of its size.
+_PARQUET_OPTIONS = {
+    "parquet.enable.dictionary": False,
+    "parquet.enable.dictionary#label": True,
+    "parquet.enable.dictionary#source_file": True,
+}
+
+
+def overwriter(df: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a Parquet dataset of flows."""
+    return df.write.mode("overwrite").options(**_PARQUET_OPTIONS)
+
 
 def write_stage(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a dataset and return it as read back."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    overwriter(df).partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -40,7 +52,7 @@ def read_splits(spark: SparkSession, folder: str, schema: StructType | None = No
     A folder is called ``train`` or ``split=train``. Each file in it is read once, however deeply
     it is nested. With a ``schema``, a dataset without any flow can be read too.
     """
-    candidates = [(name, f"{folder}/{prefix}{name}") for name in SPLITS for prefix in ("", "split=")]
+    candidates = [(name, f"{folder}/{key}{name}") for name in SPLITS for key in ("", "split=")]
     reader = spark.read.option("recursiveFileLookup", True)
     if schema is not None:
         reader = reader.schema(schema)

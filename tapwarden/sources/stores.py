@@ -1,18 +1,36 @@
 """Where a stream's results go. Writing a micro-batch to a store twice leaves it there once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapwarden.operators.lookup import SideTable
-from tapwarden.session import materialize_measured, task_slots
+from tapwarden.schema import WRITE_KEYS
+from tapwarden.session import materialize_measured, tasks_for
+from tapwarden.side_table import SideTable
+from tapwarden.sources import files
 from tapwarden.sources.stages import read_stage
 
-_DOCUMENTS_PER_TASK = 5_000_000
+DOCUMENTS_PER_FILE = 2_000_000
+
+
+def _one_write_per_batch(documents: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:
+    writes = documents.groupBy(*WRITE_KEYS).agg(F.count("*").alias("documents"))
+    picked = pick(F.struct("detection_time", "documents")).alias("write")
+    return writes.groupBy("batch_id").agg(picked).select("batch_id", "write.*")
+
+
+def first_writes(documents: DataFrame) -> DataFrame:
+    """Each batch's earliest ``detection_time``, and the number of ``documents`` written then."""
+    return _one_write_per_batch(documents, F.min)
+
+
+def latest_writes(documents: DataFrame) -> DataFrame:
+    """Each batch's latest ``detection_time``, and the number of ``documents`` written then."""
+    return _one_write_per_batch(documents, F.max)
 
 
 class Store(Protocol):
@@ -55,19 +73,18 @@ class ParquetStore:
 
         Only the folders of batches that get a newer write are touched.
         """
-        winners, measured = materialize_measured(
-            self._newer_writes(documents), documents=F.sum("documents")
-        )
-        if not measured["documents"]:
+        newer = SideTable.of(self._newer_writes(documents), documents=F.sum("documents"))
+        if not (count := newer.measured["documents"]):
             return
-        keys = ["batch_id", "detection_time"]
-        slots = task_slots(documents.sparkSession)
-        tasks = max(slots, measured["documents"] // _DOCUMENTS_PER_TASK)
+        tasks = tasks_for(documents.sparkSession, count, 1, DOCUMENTS_PER_FILE)
+        # A small batch stays together, and a large one is dealt out to several files.
+        file_count = F.ceil(F.col("documents") / DOCUMENTS_PER_FILE)
+        file_no = F.pmod(F.xxhash64(*documents.columns), file_count)
         (
-            SideTable.of(winners.select(*keys))
-            .attach(documents, keys, "semi")
-            # Ranges over the batch and a hash keep a small batch together and split a large one.
-            .repartitionByRange(tasks, "batch_id", F.xxhash64(*documents.columns))
+            newer.attach(documents, WRITE_KEYS, "inner")
+            .repartition(tasks, "batch_id", file_no)
+            .drop("documents")
+            .sortWithinPartitions("batch_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
@@ -76,20 +93,19 @@ class ParquetStore:
 
     def _newer_writes(self, documents: DataFrame) -> DataFrame:
         """Each batch's latest offered write, unless the store has one that is as late."""
-        time = F.col("detection_time")
-        offered = SideTable.of(
-            documents.groupBy("batch_id").agg(
-                F.max(time).alias("detection_time"), F.count("*").alias("documents")
-            )
-        )
-        stored = self.read(documents.sparkSession, documents.schema)
-        stored_times = (
-            offered.attach(stored, ["batch_id"], "semi")
-            .groupBy("batch_id")
-            .agg(F.max(time).alias("stored_time"))
+        spark, offered = documents.sparkSession, latest_writes(documents)
+        if not files.exists(spark, self.path):
+            return offered
+        offered, batches = materialize_measured(
+            offered, first=F.min("batch_id"), last=F.max("batch_id")
         )
-        is_newer = F.col("stored_time").isNull() | (time > F.col("stored_time"))
-        return offered.rows.join(stored_times, "batch_id", "left").where(is_newer)
+        is_touched = F.col("batch_id").between(F.lit(batches["first"]), F.lit(batches["last"]))
+        stored = latest_writes(self.read(spark, documents.schema).where(is_touched))
+        is_as_late = [
+            stored["batch_id"] == offered["batch_id"],
+            stored["detection_time"] >= offered["detection_time"],
+        ]
+        return offered.join(stored, is_as_late, "anti")
 
 
 @dataclass(frozen=True)

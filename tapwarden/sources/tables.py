@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
+from tapwarden.session import tune
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps a table, as one Parquet file or as a folder of them."""
@@ -13,8 +15,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan a table."""
-    return spark.read.parquet(table_path(folder, name))
+    """Scan a table, in a session that is tuned for its width."""
+    return tune(spark).read.parquet(table_path(folder, name))
 
 
 def write_table(table: DataFrame, folder: str, name: str) -> None:

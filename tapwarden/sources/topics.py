@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapwarden.session import task_slots
+from tapwarden.session import leaves_slots_idle, task_slots
 from tapwarden.sources.stages import read_stage
 
 MESSAGE_SCHEMA = "message_id bigint, sent_at timestamp, payload string"
@@ -20,6 +20,7 @@ _PRODUCER_OPTIONS = {"kafka.acks": "1", "kafka.retries": "3", "kafka.linger.ms":
 _PARTITION_BITS = 16
 _CATCH_UP_BYTES_PER_SLOT = 512 * 2**20
 _CATCH_UP_MESSAGES_PER_SLOT = 1_000_000
+_MIN_MESSAGES_TO_SPREAD = 5_000
 
 
 class Topic(Protocol):
@@ -91,11 +92,19 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, intake_limit: int | None = None) -> DataFrame:
         """Follow the segments from the oldest on."""
-        reader = spark.readStream.schema(MESSAGE_SCHEMA)
+        reader, slots = spark.readStream.schema(MESSAGE_SCHEMA), task_slots(spark)
         if intake_limit is None:
-            reader.option("maxBytesPerTrigger", _CATCH_UP_BYTES_PER_SLOT * task_slots(spark))
+            reader.option("maxBytesPerTrigger", _CATCH_UP_BYTES_PER_SLOT * slots)
         else:
             reader.option("maxFilesPerTrigger", max(1, intake_limit // self.segment_messages))
         # As a pattern, the path may be a single file as well as a folder.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
-        return reader.parquet(f"{parent}{slash}{{{name}}}")
+        messages = reader.parquet(f"{parent}{slash}{{{name}}}")
+        if intake_limit is None and self._has_lumped_backlog(spark):
+            return messages.repartition(slots, "message_id")
+        return messages
+
+    def _has_lumped_backlog(self, spark: SparkSession) -> bool:
+        """Whether many messages wait in too few segments to keep the cluster decoding."""
+        backlog = self.read(spark)
+        return leaves_slots_idle(backlog) and backlog.count() >= _MIN_MESSAGES_TO_SPREAD

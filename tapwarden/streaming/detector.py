@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapwarden.functions.arrays import constants
 from tapwarden.models.classifier import Classifier
 from tapwarden.operators.detections import enrich_predictions, filter_alerts, traffic_summary
 from tapwarden.operators.labels import ClassDictionary
 from tapwarden.settings import StreamSettings
 from tapwarden.sources.stores import Store
 from tapwarden.sources.topics import Topic
-from tapwarden.streaming.messages import decode_messages, is_scorable
+from tapwarden.streaming.messages import decode_messages
 from tapwarden.streaming.sinks import start_query
 
 log = logging.getLogger(__name__)
@@ -40,20 +39,14 @@ DOCUMENT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in DOCUMENT_COLUMNS.
 _DETECTION_TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 
 
-def score_messages(messages: DataFrame, model: Classifier) -> DataFrame:
-    """Decode and score the messages that have all of the model's features."""
-    return model.score(decode_messages(messages, model.scaling.features).where(is_scorable()))
+def score_or_reject(messages: DataFrame, model: Classifier) -> DataFrame:
+    """Decode and score all messages. The ``prediction`` of one that lacks a feature is null."""
+    return model.score(decode_messages(messages, model.scaling.features).drop("payload"))
 
 
-def score_or_reject(messages: DataFrame, model: Classifier) -> DataFrame:
-    """Each message's id and truth, and a ``prediction`` that is null if a feature is missing."""
-    decoded = decode_messages(messages, model.scaling.features).withColumn("scored", is_scorable())
-    scored = F.col("scored")
-    complete = F.when(scored, F.col("features")).otherwise(constants(model.scaling.centers))
-    prediction = F.when(scored, F.col("prediction")).alias("prediction")
-    return model.score(decoded.withColumn("features", complete)).select(
-        "message_id", "label_idx", "label_name", prediction
-    )
+def score_messages(messages: DataFrame, model: Classifier) -> DataFrame:
+    """Decode and score the messages that have all of the model's features."""
+    return score_or_reject(messages, model).where(F.col("prediction").isNotNull())
 
 
 @dataclass(frozen=True)
@@ -109,7 +102,8 @@ class Detector:
     ) -> StreamingQuery:
         """Start detecting, or go on from where the checkpoint left off."""
         scored = score_or_reject(topic.stream(spark, settings.intake_limit), self.model)
-        detections = enrich_predictions(scored, self.classes)
+        results = scored.select("message_id", "label_idx", "label_name", "prediction")
+        detections = enrich_predictions(results, self.classes)
         return start_query(detections.writeStream.foreachBatch(self.store), checkpoint, settings)
 
     def store(self, detections: DataFrame, batch_id: int) -> None:

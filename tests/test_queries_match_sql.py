@@ -91,7 +91,9 @@ STATEMENTS = {
     stores.batch_attack_distribution: stores_sql.BATCH_ATTACKS_SQL,
     stores.reconcile_alert_store: stores_sql.RECONCILIATION_SQL,
     stores.verify_stored_results: stores_sql.STORE_TOTALS_SQL,
+    stores.accuracy_gap_by_class: stores_sql.GAP_BY_CLASS_SQL,
     stores.upsert_replayed_batches: stores_sql.LATEST_WRITES_SQL,
+    stores.rebuild_alerts: stores_sql.CURRENT_ATTACKS_SQL,
 }
 
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
@@ -100,3 +102,8 @@ each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: quer
 @each_query
 def test_on_the_sample_tables(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+
+@each_query
+def test_on_tables_of_odd_rows(spark, odd_dir, query):
+    assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
