@@ -1,6 +1,7 @@
 """Moving many numeric columns in and out of one array column."""
 
 import json
+import math
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
@@ -12,9 +13,19 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def double(value: float) -> str:
+    """A number as SQL that reads back to the same double."""
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+
+
+def array_of(expressions: Iterable[str]) -> Column:
+    """SQL expressions as one array, built with a single call into the JVM."""
+    return F.expr(f"array({', '.join(expressions)})")
+
+
 def gather(names: Iterable[str], element_type: str = "double") -> Column:
     """The named columns as one array."""
-    return F.expr(f"CAST(array({', '.join(map(quoted, names))}) AS array<{element_type}>)")
+    return array_of(map(quoted, names)).cast(f"array<{element_type}>")
 
 
 def scatter(array: str, names: Sequence[str], without: Iterable[str] = ()) -> list[str]:
@@ -42,6 +53,6 @@ def count_nulls(array: Column | str) -> Column:
     return count_where(array, lambda element: element.isNull())
 
 
-def one_hot(index: Column, size: int) -> Column:
-    """``size`` floats that are 1 at position ``index`` and 0 elsewhere."""
-    return F.array(*[(index == position).cast("float") for position in range(size)])
+def one_hot(index: str, size: int) -> Column:
+    """``size`` floats that are 1 at the position in the column ``index`` and 0 elsewhere."""
+    return array_of(f"float({quoted(index)} = {position})" for position in range(size))

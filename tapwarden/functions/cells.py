@@ -16,8 +16,8 @@ _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 _DOUBLE = rf"\A *+(?:{_NUMBER}|NaN|-?Infinity) *+\z"
 _NON_FINITE = r"(?i)\A *+[+-]?(nan|inf|infinity) *+\z"
 
-# Numbers that end in a comma, with no padding or exponent and too few digits to overflow.
-_PLAIN_NUMBERS = r"\A(?:-?+[0-9]{1,300}+(?:,|\.[0-9]*+,))*+\z"
+# Cells that each end in a comma, without letters or padding and with too few digits to overflow.
+_PLAIN_CELLS = r"\A(?:[-.0-9]{1,300}+,)*+\z"
 
 
 def is_finite(number: Column) -> Column:
@@ -37,12 +37,13 @@ def parse_numbers(cells: Column) -> Column:
     only plain numbers, which one match can tell, so only the others are checked cell by cell.
     """
 
-    def parse(cell: Column) -> Column:
-        return F.when(cell == "0", 0.0).when(cell.rlike(_DECIMAL), cell.try_cast("double"))
+    def if_number(cell: Column) -> Column:
+        is_number = (cell == "0") | (cell.rlike(_DECIMAL) & is_finite(cell.try_cast("double")))
+        return F.when(is_number, cell)
 
-    is_plain = F.concat_ws(",", cells, F.lit("")).rlike(_PLAIN_NUMBERS)
-    checked = null_non_finite(F.transform(cells, parse))
-    return F.when(is_plain, cells.try_cast("array<double>")).otherwise(checked)
+    is_plain = F.concat(F.concat_ws(",", cells), F.lit(",")).rlike(_PLAIN_CELLS)
+    numbers = F.when(is_plain, cells).otherwise(F.transform(cells, if_number))
+    return numbers.try_cast("array<double>")
 
 
 def spells_non_finite(cell: Column) -> Column:

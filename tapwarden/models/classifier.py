@@ -1,17 +1,15 @@
-"""What the jobs need from a trained model, and the scoring that all models share."""
+"""What the jobs need from a trained model, and the last step of scoring that all models share."""
 
-from collections.abc import Callable
 from typing import Protocol
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapwarden.functions.arrays import array_of, quoted
 from tapwarden.models.scaling import Scaling
 
 # Inputs are held within this, so that a model's sums stay finite for any finite feature.
-_LARGEST_INPUT = 1e300
+LARGEST_INPUT = 1e300
 
 
 class Classifier(Protocol):
@@ -22,39 +20,33 @@ class Classifier(Protocol):
         """The features that the model reads, in order, and how it scales them."""
 
     def score(self, flows: DataFrame) -> DataFrame:
-        """From the array ``features``, add ``probabilities``, ``prediction`` and ``confidence``."""
+        """From the array ``features``, add ``probabilities``, ``prediction`` and ``confidence``.
+
+        All three are null for a flow that lacks a feature.
+        """
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model's tables into a folder."""
 
 
-def with_scores(
-    flows: DataFrame, scaling: Scaling, class_scores: Callable[[np.ndarray], np.ndarray]
-) -> DataFrame:
-    """Score flows with a function from a matrix of inputs to a matrix of class scores.
-
-    ``probabilities`` is the softmax of the scores, ``prediction`` the likeliest class, the lowest
-    on ties, and ``confidence`` its probability. All three are null if a feature is.
+def with_softmax(flows: DataFrame, class_scores: Column, class_count: int) -> DataFrame:
+    """Add what follows from an array with a score per class.
 
-    Models are matrix products, which Spark has no function for, so they run on Arrow batches.
+    ``probabilities`` is the softmax of the scores, ``prediction`` the class with the highest score,
+    the lowest on ties, and ``confidence`` its probability.
     """
-    centers, spreads = np.array(scaling.centers), np.array(scaling.spreads)
-
-    @F.arrow_udf("array<double>")
-    def probabilities(features: pa.Array) -> pa.Array:
-        values = features.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(centers))
-        with np.errstate(over="ignore", invalid="ignore"):
-            inputs = ((values - centers) / spreads).clip(-_LARGEST_INPUT, _LARGEST_INPUT)
-            scores = class_scores(inputs)
-            odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        odds /= odds.sum(axis=1, keepdims=True)
-        offsets = np.arange(0, odds.size + 1, odds.shape[1], dtype=np.int32)
-        is_incomplete = pa.array(np.isnan(values).any(axis=1))
-        return pa.ListArray.from_arrays(offsets, odds.ravel(), mask=is_incomplete)
-
-    # Marked so that the optimizer does not run the model again for a filter on its result.
-    scored = flows.withColumn("probabilities", probabilities.asNondeterministic()("features"))
-    best = F.array_max("probabilities")
-    return scored.withColumns(
-        {"prediction": F.array_position("probabilities", best) - 1, "confidence": best}
+    classes = range(class_count)
+    return (
+        flows.withColumn("scores", class_scores)
+        # A filter cannot be pushed below a generator, where it would run the model again.
+        .withColumn("scores", F.explode(F.array("scores")))
+        .withColumn("top", F.array_max("scores"))
+        .withColumn("odds", array_of(f"exp(get(scores, {index}) - top)" for index in classes))
+        .withColumn("all_odds", F.expr("aggregate(odds, 0D, (total, each) -> total + each)"))
+        .select(
+            *map(quoted, flows.columns),
+            array_of(f"get(odds, {index}) / all_odds" for index in classes).alias("probabilities"),
+            (F.array_position("scores", F.col("top")) - 1).alias("prediction"),
+            (1 / F.col("all_odds")).alias("confidence"),
+        )
     )

@@ -12,19 +12,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapwarden.functions.arrays import constants
-from tapwarden.models.classifier import with_scores
+from tapwarden.functions.arrays import array_of, constants, double
+from tapwarden.models.classifier import LARGEST_INPUT, with_softmax
 from tapwarden.models.scaling import Scaling
 from tapwarden.models.training_set import TrainingSet, deal_out
 from tapwarden.operators.labels import MAX_CLASSES
 from tapwarden.session import materialize, run_together
 from tapwarden.settings import LogisticSettings
-from tapwarden.sources.tables import collect_bounded, local_table, table_path, write_table
+from tapwarden.sources.tables import collect_bounded, local_table, read_table, write_table
 
 _TABLE = "linear_model"
 _SCHEMA = "label_idx bigint, intercept double, coefficients array<double>"
 
-_MIN_ROWS_PER_TASK = 10_000
+_MIN_ROWS_PER_TASK = 5_000
 
 # The intercept of a class without train rows, which gives it a probability of 0.
 _ABSENT_INTERCEPT = -1e308
@@ -41,7 +41,7 @@ class LinearModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LinearModel":
         """Read the scaling and the coefficients of a model folder."""
-        table = spark.read.schema(_SCHEMA).parquet(table_path(folder, _TABLE))
+        table = read_table(spark, folder, _TABLE, _SCHEMA)
         rows = sorted(collect_bounded(table, MAX_CLASSES, "classes"))
         return cls(
             Scaling.load(spark, folder),
@@ -56,14 +56,23 @@ class LinearModel:
         self.scaling.save(spark, folder)
 
     def score(self, flows: DataFrame) -> DataFrame:
-        """Add ``probabilities``, ``prediction`` and ``confidence``."""
-        intercepts, coefficients = self.intercepts, self.coefficients
-
-        def class_scores(inputs: np.ndarray) -> np.ndarray:
-            # Unlike BLAS, einsum sums in one order for all flows and classes, so ties stay ties.
-            return np.einsum("fi,ci->fc", inputs, coefficients) + intercepts
-
-        return with_scores(flows, self.scaling, class_scores)
+        """Add ``probabilities``, ``prediction`` and ``confidence``.
+
+        The model is written out as arithmetic on columns, which Spark compiles. No Python runs.
+        """
+        limit, slots = double(LARGEST_INPUT), zip(self.scaling.centers, self.scaling.spreads)
+        inputs = {}
+        for slot, (center, spread) in enumerate(slots):
+            scaled = f"(get(features, {slot}) - {double(center)}) / {double(spread)}"
+            inputs[f"input_{slot}"] = F.expr(f"greatest(least({scaled}, {limit}), -{limit})")
+
+        def class_score(intercept: float, row: np.ndarray) -> str:
+            terms = [f"{double(weight)} * {name}" for weight, name in zip(row, inputs) if weight]
+            return " + ".join([double(intercept), *terms])
+
+        is_complete = F.forall("features", lambda value: value.isNotNull() & ~F.isnan(value))
+        scores = F.when(is_complete, array_of(map(class_score, self.intercepts, self.coefficients)))
+        return with_softmax(flows.withColumns(inputs), scores, len(self.intercepts)).drop(*inputs)
 
 
 @dataclass(frozen=True)

@@ -54,7 +54,8 @@ def _dropout(noise: np.random.Generator | None) -> Layer:
     def forward(x):
         if noise is None:
             return x, lambda gradient, _: gradient
-        mask = (noise.random(x.shape, dtype=np.float32) >= DROPOUT) / x.dtype.type(1 - DROPOUT)
+        is_kept = noise.random(x.shape, dtype=np.float32) >= DROPOUT
+        mask = np.divide(is_kept, x.dtype.type(1 - DROPOUT), out=np.empty_like(x))
         return x * mask, lambda gradient, _: gradient * mask
 
     return forward
@@ -95,43 +96,66 @@ def _flatten(x):
 
 
 def _last_step(x):
-    return x[-1], lambda gradient, _: np.concatenate([np.zeros_like(x[1:]), gradient[None]])
-
-
-def _recurrence(weights: Weights, name: str) -> Layer:
-    """The LSTM cell, over inputs already mapped to its input, forget, candidate and output gate."""
-    recurrent = weights[f"{name}/recurrent"]
-    units = len(recurrent)
-    # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so one tanh serves all four blocks and never overflows.
-    scale = np.repeat([0.5, 0.5, 1, 0.5], units).astype(recurrent.dtype)
-
-    def forward(gates):
-        steps, flows, _ = gates.shape
-        hidden, cell = np.zeros((2, steps + 1, flows, units), gates.dtype)
-        for step, gate in enumerate(gates):
-            gate += hidden[step] @ recurrent
-            gate[:] = np.tanh(gate * scale) * scale + (1 - scale)
-            take, keep, candidate, emit = np.split(gate, 4, axis=1)
-            cell[step + 1] = keep * cell[step] + take * candidate
-            hidden[step + 1] = emit * np.tanh(cell[step + 1])
+    def backward(gradient, _):
+        routed = np.zeros_like(x)
+        routed[-1] = gradient
+        return routed
+
+    return x[-1], backward
+
+
+def _activate(gates: np.ndarray) -> None:
+    """In place, tanh for the candidate and the sigmoid for the input, forget and output gates."""
+    # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, which never overflows.
+    for block in (gates[:2], gates[3]):
+        block *= 0.5
+        np.tanh(block, out=block)
+        block *= 0.5
+        block += 0.5
+    np.tanh(gates[2], out=gates[2])
+
+
+def _lstm(weights: Weights, name: str) -> Layer:
+    """An LSTM layer. Each step is one product with its input, the last output and a 1 stacked.
+
+    Inside, flows are the last axis, so that every gate is a contiguous block.
+    """
+    names = [f"{name}/{part}" for part in ("kernel", "recurrent", "bias")]
+    matrix = np.vstack([weights[part] for part in names])
+    channels, units = len(weights[names[0]]), len(weights[names[1]])
+
+    def forward(x):
+        steps, flows, _ = x.shape
+        stacked = np.zeros((steps + 1, len(matrix), flows), x.dtype)
+        stacked[:-1, :channels], stacked[:, -1] = x.swapaxes(1, 2), 1
+        hidden, cell = stacked[:, channels:-1], np.zeros((steps + 1, units, flows), x.dtype)
+        gates = np.empty((steps, 4, units, flows), x.dtype)
+        for step, (take, keep, candidate, emit) in enumerate(gates):
+            np.matmul(matrix.T, stacked[step], out=gates[step].reshape(-1, flows))
+            _activate(gates[step])
+            np.add(keep * cell[step], take * candidate, out=cell[step + 1])
+            np.multiply(emit, np.tanh(cell[step + 1]), out=hidden[step + 1])
 
         def backward(gradient, gradients):
-            of_gates = np.empty_like(gates)
-            of_hidden = of_cell = 0
+            of_x, of_gates = np.empty_like(stacked[1:, :channels]), np.empty_like(gates[0])
+            of_matrix, of_hidden, of_cell = np.zeros_like(matrix), 0, 0
             for step in reversed(range(steps)):
-                take, keep, candidate, emit = np.split(gates[step], 4, axis=1)
-                squashed = np.tanh(cell[step + 1])
-                of_hidden = of_hidden + gradient[step]
-                of_cell = of_cell + of_hidden * emit * (1 - squashed**2)
-                through_cell = [of_cell * factor for factor in (candidate, cell[step], take)]
-                slopes = scale**2 - (gates[step] - (1 - scale)) ** 2
-                of_gates[step] = np.hstack([*through_cell, of_hidden * squashed]) * slopes
-                of_hidden, of_cell = of_gates[step] @ recurrent.T, of_cell * keep
-            earlier = hidden[:-1].reshape(-1, units)
-            gradients[f"{name}/recurrent"] = earlier.T @ of_gates.reshape(len(earlier), -1)
-            return of_gates
-
-        return hidden[1:], backward
+                take, keep, candidate, emit = gates[step]
+                of_hidden = of_hidden + gradient[step].T
+                of_cell = of_cell + of_hidden * (emit - hidden[step + 1] * np.tanh(cell[step + 1]))
+                of_candidate, of_cell = of_cell * take, of_cell * keep
+                np.multiply(of_candidate * candidate, 1 - take, out=of_gates[0])
+                np.multiply(of_cell * cell[step], 1 - keep, out=of_gates[1])
+                np.multiply(of_candidate, 1 - candidate**2, out=of_gates[2])
+                np.multiply(of_hidden * hidden[step + 1], 1 - emit, out=of_gates[3])
+                of_matrix += stacked[step] @ of_gates.reshape(-1, flows).T
+                of_stacked = matrix[:-1] @ of_gates.reshape(-1, flows)
+                of_x[step], of_hidden = of_stacked[:channels], of_stacked[channels:]
+            parts = of_matrix[:channels], of_matrix[channels:-1], of_matrix[-1]
+            gradients.update(zip(names, parts))
+            return of_x.swapaxes(1, 2)
+
+        return hidden[1:].swapaxes(1, 2), backward
 
     return forward
 
@@ -184,20 +208,26 @@ class Recurrent:
     min_batches_per_task: ClassVar[int] = 1
 
     def new_weights(self, inputs: int, classes: int, rng: np.random.Generator) -> Weights:
-        """Random starting weights, with orthogonal recurrences and open forget gates."""
+        """Random starting weights that carry every input through to the last step.
+
+        The top-ranked features are read first, so they must be remembered longest. Forget gates
+        start with memories of up to the whole sequence (Tallec and Ollivier, 2018), and the single
+        input channel reaches each gate with unit variance.
+        """
         weights = _new_layer(rng, "out", self.units[1], classes)
         for name, channels, units in zip(("lstm1", "lstm2"), (1, self.units[0]), self.units):
             weights |= _new_layer(rng, name, channels, 4 * units)
-            weights[f"{name}/bias"][units : 2 * units] = 1
+            weights[f"{name}/bias"][units : 2 * units] = np.log(rng.uniform(1, inputs, units))
             weights[f"{name}/recurrent"] = np.linalg.qr(rng.normal(size=(4 * units, units)))[0].T
+        weights["lstm1/kernel"] /= weights["lstm1/kernel"].std()
         return weights
 
     def layers(self, weights: Weights, noise: np.random.Generator | None) -> list[Layer]:
         """The network from input to class scores."""
         return (
-            [_dense(weights, "lstm1"), _recurrence(weights, "lstm1"), _dropout(noise)]
-            + [_dense(weights, "lstm2"), _recurrence(weights, "lstm2"), _last_step]
-            + [_dropout(noise), _dense(weights, "out")]
+            [_lstm(weights, "lstm1"), _dropout(noise)]
+            + [_lstm(weights, "lstm2"), _last_step, _dropout(noise)]
+            + [_dense(weights, "out")]
         )
 
 

@@ -1,17 +1,16 @@
 """A trained network: its weights as a Parquet table, and scoring with them."""
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapwarden.models.classifier import with_scores
+from tapwarden.models.classifier import with_softmax
 from tapwarden.models.networks.kernels import Architecture, Convolutional, Recurrent, Weights
-from tapwarden.models.networks.tasks import class_scores
+from tapwarden.models.networks.tasks import Scorer
 from tapwarden.models.scaling import Scaling
-from tapwarden.sources.tables import local_table, table_path, write_table
+from tapwarden.sources.tables import local_table, read_table, write_table
 
 ARCHITECTURES: dict[str, Architecture] = {"cnn": Convolutional(), "lstm": Recurrent()}
 
@@ -27,7 +26,7 @@ def write_tensors(spark: SparkSession, tensors: Weights, folder: str) -> None:
 
 def read_tensors(spark: SparkSession, folder: str, prefix: str) -> Weights:
     """The tensors named ``<prefix>/...``, under the rest of their names."""
-    table = spark.read.schema(_SCHEMA).parquet(table_path(folder, _TABLE))
+    table = read_table(spark, folder, _TABLE, _SCHEMA)
     tensors = table.where(F.col("tensor_name").startswith(f"{prefix}/")).toArrow()
     if not tensors.num_rows:
         raise ValueError(f"{folder} holds no {prefix} tensors")
@@ -66,5 +65,6 @@ class Network:
 
         They are worked out in double precision, so that no flow's result varies with its batch.
         """
-        precise = {name: tensor.astype(np.float64) for name, tensor in self.weights.items()}
-        return with_scores(flows, self.scaling, partial(class_scores, self.architecture, precise))
+        scorer = Scorer(self.architecture, self.weights, self.scaling.centers, self.scaling.spreads)
+        scores = F.arrow_udf(scorer.class_scores, "array<double>")("features")
+        return with_softmax(flows, scores, len(self.weights["out/bias"]))

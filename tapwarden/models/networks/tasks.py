@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext, cloudpickle
 
+from tapwarden.models.classifier import LARGEST_INPUT
 from tapwarden.models.networks.kernels import Architecture, Weights, run_network
 from tapwarden.operators.evaluation import PROBABILITY_MARGIN
 
@@ -66,6 +67,27 @@ def class_scores(architecture: Architecture, weights: Weights, inputs: np.ndarra
     return np.concatenate([run_network(architecture, weights, part)[0] for part in parts])
 
 
+@dataclass(frozen=True)
+class Scorer:
+    """A network with the scaling of its inputs."""
+
+    architecture: Architecture
+    weights: Weights
+    centers: tuple[float, ...]
+    spreads: tuple[float, ...]
+
+    def class_scores(self, features: pa.Array) -> pa.Array:
+        """A list of scores in double precision per flow, or null if the flow lacks a feature."""
+        values = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
+        precise = {name: tensor.astype(np.float64) for name, tensor in self.weights.items()}
+        with np.errstate(over="ignore", invalid="ignore"):
+            inputs = ((values - self.centers) / self.spreads).clip(-LARGEST_INPUT, LARGEST_INPUT)
+            scores = class_scores(self.architecture, precise, inputs)
+        offsets = np.arange(0, scores.size + 1, scores.shape[1], dtype=np.int32)
+        is_incomplete = pa.array(np.isnan(values).any(axis=1))
+        return pa.ListArray.from_arrays(offsets, scores.ravel(), mask=is_incomplete)
+
+
 def total_loss(
     architecture: Architecture, weights: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tapwarden.functions.arrays import constants
-from tapwarden.sources.tables import collect_bounded, local_table, table_path, write_table
+from tapwarden.sources.tables import collect_bounded, local_table, read_table, write_table
 
 MAX_FEATURES = 10_000
 
@@ -58,7 +58,7 @@ class Scaling:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Scaling":
         """Read the scaling of a model folder."""
-        table = spark.read.schema(_SCHEMA).parquet(table_path(folder, _TABLE))
+        table = read_table(spark, folder, _TABLE, _SCHEMA)
         rows = sorted(collect_bounded(table, MAX_FEATURES, "features"), key=lambda row: row.slot)
         return cls(*(tuple(row[name] for row in rows) for name in ("feature", "center", "spread")))
 

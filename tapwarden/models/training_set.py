@@ -4,13 +4,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tapwarden.functions.arrays import constants
 from tapwarden.functions.draws import random_key
 from tapwarden.models.scaling import Scaling
 from tapwarden.operators.labels import ClassDictionary
 from tapwarden.operators.sampling import copies_adding_floor, copies_up_to_floor, expand_copies
-from tapwarden.operators.weighting import attach_weights, class_weights
-from tapwarden.session import materialize, tasks_for
+from tapwarden.operators.weighting import class_weights
+from tapwarden.session import run_together, tasks_for
 from tapwarden.settings import BalanceSettings
 from tapwarden.sources.tables import collect_bounded
 
@@ -33,7 +35,7 @@ class TrainingSet:
     ``train_flows`` counts the flows before tiny classes were copied, ``class_rows`` after.
     """
 
-    unscaled: DataFrame
+    enlarged: DataFrame
     scaling: Scaling
     classes: ClassDictionary
     train_flows: int
@@ -63,18 +65,17 @@ class TrainingSet:
         floor = settings.class_floor.of(train_flows)
         count_copies = copies_up_to_floor if for_network else copies_adding_floor
         enlarged = expand_copies(count_copies(train, floor, settings.seed))
-        scaling = Scaling.fit(enlarged, features, population=for_network)
-        total = None if for_network else train_flows
-        weights = materialize(class_weights(enlarged, classes, settings, total))
-        per_class = sorted(collect_bounded(weights, len(classes), "train classes"))
-        rows = attach_weights(enlarged, weights).select(
-            random_key(settings.seed, "train order", "flow_id", "copy_no").alias("row_key"),
-            "label_idx",
-            "class_weight",
-            "features",
+        weights = class_weights(enlarged, classes, settings, None if for_network else train_flows)
+        scaling, per_class = run_together(
+            train.sparkSession,
+            [
+                lambda: Scaling.fit(enlarged, features, population=for_network),
+                lambda: sorted(collect_bounded(weights, len(classes), "train classes")),
+            ],
         )
+        row_key = random_key(settings.seed, "train order", "flow_id", "copy_no").alias("row_key")
         return cls(
-            rows,
+            enlarged.select(row_key, "label_idx", "features"),
             scaling,
             classes,
             train_flows,
@@ -86,7 +87,10 @@ class TrainingSet:
     @property
     def rows(self) -> DataFrame:
         """A random ``row_key``, ``label_idx``, ``class_weight`` and the scaled ``inputs``."""
-        return self.unscaled.withColumn("inputs", self.scaling.inputs()).drop("features")
+        weights = constants(self.class_weights.get(index) for index in range(len(self.classes)))
+        weight = F.get(weights, F.col("label_idx").cast("int")).alias("class_weight")
+        inputs = self.scaling.inputs().alias("inputs")
+        return self.enlarged.select("row_key", "label_idx", weight, inputs)
 
     @property
     def row_count(self) -> int:

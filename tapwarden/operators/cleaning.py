@@ -125,14 +125,13 @@ def clip_measures(flows: DataFrame, caps: Sequence[float | None]) -> DataFrame:
     def is_outlier(value: Column, slot: Column) -> Column:
         return F.abs(value) > F.get(limits, slot)
 
-    def clip(value: Column, slot: Column) -> Column:
-        limited = F.signum(value) * F.get(limits, slot)
-        return F.when(is_outlier(value, slot), limited).otherwise(value)
+    def clip(value: Column, limit: Column) -> Column:
+        return F.when(F.abs(value) > limit, F.signum(value) * limit).otherwise(value)
 
     return flows.withColumns(
         {
             "clipped_cells": count_where("measures", is_outlier),
-            "measures": F.transform("measures", clip),
+            "measures": F.zip_with("measures", limits, clip),
         }
     )
 

@@ -15,7 +15,8 @@ from tapwarden.sources.tables import collect_bounded, local_table, read_table, w
 # Models keep numbers per class in memory, so their dictionary must be small.
 MAX_CLASSES = 10_000
 
-_DICTIONARY_TABLE = "label_mapping"
+_TABLE = "label_mapping"
+_SCHEMA = "label_idx bigint, label_name string, is_high_priority boolean"
 _FLOOD_NAME = re.compile(r"d?dos\b", re.IGNORECASE)
 
 
@@ -53,20 +54,19 @@ class ClassDictionary:
         if [row.label_idx for row in rows] != list(range(len(rows))):
             raise ValueError("class indices must run from 0 without gaps or repeats")
         names = tuple(row.label_name for row in rows)
-        if "is_high_priority" not in mapping.columns:
+        if all(row.asDict().get("is_high_priority") is None for row in rows):
             return cls(names)
         return cls(names, tuple(row.label_idx for row in rows if row.is_high_priority))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ClassDictionary":
         """Read the dictionary of a model folder."""
-        return cls.from_mapping(read_table(spark, folder, _DICTIONARY_TABLE))
+        return cls.from_mapping(read_table(spark, folder, _TABLE, _SCHEMA))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the dictionary into a model folder."""
         rows = [(index, name, index in self.high_priority) for index, name in enumerate(self.names)]
-        schema = "label_idx bigint, label_name string, is_high_priority boolean"
-        write_table(local_table(spark, rows, schema), folder, _DICTIONARY_TABLE)
+        write_table(local_table(spark, rows, _SCHEMA), folder, _TABLE)
 
     def with_floods_by_name(self) -> "ClassDictionary":
         """Give high priority to the DoS and DDoS classes, wherever a new numbering has put them."""

@@ -143,22 +143,27 @@ def _count_copies(
 ) -> DataFrame:
     """Draw with replacement from each class under the floor, ``draws(class_flows)`` times.
 
-    Only those classes are numbered, so no window holds as many as ``floor`` rows.
+    Only the ids of those classes are gathered, so no list holds as many as ``floor``.
     """
     size = F.col("class_flows")
     sizes = SideTable.of(flows.groupBy("label_idx").agg(F.count("*").alias("class_flows")))
     sized = sizes.attach(flows, ["label_idx"], "inner")
-    place = F.row_number().over(Window.partitionBy("label_idx").orderBy("flow_id")) - 1
-    candidates = sized.where(size < floor).select("flow_id", "label_idx", place.alias("place"))
-    drawn_place = F.pmod(random_key(seed, "oversample", "label_idx", "draw_no"), size)
-    hits = (
-        sizes.rows.where(size < floor)
-        .withColumn("draw_no", F.explode(F.sequence(F.lit(1), draws(size))))
-        .groupBy("label_idx", drawn_place.alias("place"))
+
+    def drawn_id(draw_no: Column) -> Column:
+        place = F.pmod(random_key(seed, "oversample", "label_idx", draw_no), size)
+        return F.get("ids", place.cast("int"))
+
+    drawn_ids = F.transform(F.sequence(F.lit(1), draws(size)), drawn_id)
+    extras = (
+        sized.where(size < floor)
+        .groupBy("label_idx", "class_flows")
+        .agg(F.sort_array(F.collect_list("flow_id")).alias("ids"))
+        .select(F.explode(drawn_ids).alias("flow_id"))
+        .groupBy("flow_id")
         .agg(F.count("*").alias("copies"))
     )
-    extras = SideTable.of(candidates.join(hits, ["label_idx", "place"]).select("flow_id", "copies"))
-    return extras.attach(sized, ["flow_id"]).withColumn("copies", or_zero("copies") + 1)
+    counted = SideTable.of(extras).attach(sized, ["flow_id"])
+    return counted.withColumn("copies", or_zero("copies") + 1)
 
 
 def copies_adding_floor(flows: DataFrame, floor: int, seed: int = SEED) -> DataFrame:

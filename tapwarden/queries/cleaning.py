@@ -42,9 +42,10 @@ def impute_global_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_zero_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flows without the measures that are always zero or missing, and list those."""
     output = new_run_folder(spark, "clean")
-    flows = materialize(inputs.parsed(spark, data_dir, *_IDENTITY, "flow_time"))
-    artifacts.write_column_list(spark, cleaning.zero_measures(flows), f"{output}/dropped_measures")
+    zero = cleaning.zero_text_measures(inputs.labelled(spark, data_dir))
+    artifacts.write_column_list(spark, zero, f"{output}/dropped_measures")
     dropped = artifacts.read_column_list(spark, f"{output}/dropped_measures", MEASURES)
+    flows = inputs.parsed(spark, data_dir, *_IDENTITY, "flow_time")
     stored = write_stage(cleaning.unpack_measures(flows, without=dropped), f"{output}/flows")
     return stored.select(
         "flow_id",

@@ -1,7 +1,6 @@
 """Queries that encode labels and turn flows into model inputs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tapwarden.functions.arrays import one_hot
 from tapwarden.models.forest import read_ranking, write_ranking
@@ -75,5 +74,5 @@ def build_network_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
         "flow_id",
         "split",
         scaling.inputs().cast("array<float>").alias("feature_steps"),
-        one_hot(F.col("label_idx"), len(data.classes)).alias("one_hot"),
+        one_hot("label_idx", len(data.classes)).alias("one_hot"),
     )

@@ -98,16 +98,17 @@ def scan_tasks(scan: DataFrame) -> int:
     return scan.select().rdd.getNumPartitions()
 
 
-def leaves_slots_idle(scan: DataFrame) -> bool:
-    """Whether a scan gives rows to at most half of the task slots.
+def leaves_slots_idle(scan: DataFrame, min_rows: int = 0) -> bool:
+    """Whether a scan has at least ``min_rows``, but gives them to at most half of the task slots.
 
     Spark cuts a small input into a split per slot, but a Parquet row group goes whole to one of
-    them. So in that case the splits that hold rows are counted.
+    them. So the rows of each split are counted, unless there are plenty of splits.
     """
     slots, tasks = task_slots(scan.sparkSession), scan_tasks(scan)
-    if slots / 2 < tasks <= slots:
-        tasks = scan.select(F.spark_partition_id()).distinct().count()
-    return tasks <= slots / 2
+    if tasks > slots or (tasks <= slots / 2 and not min_rows):
+        return tasks <= slots
+    sizes = [size for _, size in scan.groupBy(F.spark_partition_id()).count().collect()]
+    return len(sizes) <= slots / 2 and sum(sizes) >= min_rows
 
 
 def spread(scan: DataFrame, key: str = "flow_id") -> DataFrame:

@@ -14,9 +14,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
     """Scan a table, in a session that is tuned for its width."""
-    return tune(spark).read.parquet(table_path(folder, name))
+    return tune(spark).read.load(table_path(folder, name), "parquet", schema)
 
 
 def write_table(table: DataFrame, folder: str, name: str) -> None:

@@ -100,11 +100,6 @@ class FolderTopic:
         # As a pattern, the path may be a single file as well as a folder.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
         messages = reader.parquet(f"{parent}{slash}{{{name}}}")
-        if intake_limit is None and self._has_lumped_backlog(spark):
+        if intake_limit is None and leaves_slots_idle(self.read(spark), _MIN_MESSAGES_TO_SPREAD):
             return messages.repartition(slots, "message_id")
         return messages
-
-    def _has_lumped_backlog(self, spark: SparkSession) -> bool:
-        """Whether many messages wait in too few segments to keep the cluster decoding."""
-        backlog = self.read(spark)
-        return leaves_slots_idle(backlog) and backlog.count() >= _MIN_MESSAGES_TO_SPREAD

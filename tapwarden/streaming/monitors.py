@@ -1,6 +1,6 @@
 """Running totals over a stream of messages.
 
-None has a watermark, because a message counts however late it is. The state stays small anyway:
+By default there is no watermark, so a message counts however late it is. The state is small anyway:
 it has a row per class, per pair of classes, or per five seconds of traffic.
 """
 
@@ -22,11 +22,19 @@ def quarantine(messages: DataFrame, features: Sequence[str], folder: str) -> App
     return AppendTable(rejected_messages(decode_messages(messages, features), features), folder)
 
 
-def traffic_windows(flagged: DataFrame, folder: str, duration: str = "5 seconds") -> TotalsTable:
-    """Flows, attacks and accuracy of flagged detections, per window of the sender's clock."""
-    windowed = flagged.withColumn("window_start", F.window("sent_at", duration)["start"])
-    totals = detections.traffic_summary(windowed, "window_start").select(
-        "window_start", "flows", "benign", "attacks", "high_priority", "labelled", "accuracy_pct"
+def traffic_windows(
+    flagged: DataFrame, folder: str, duration: str = "5 seconds", lateness: str | None = None
+) -> TotalsTable:
+    """Flows, attacks and accuracy of flagged detections, per window of the sender's clock.
+
+    A run without end can set ``lateness``, such as ``1 day``. Older windows are then final, and
+    leave the state but not the table.
+    """
+    if lateness is not None:
+        flagged = flagged.withWatermark("sent_at", lateness)
+    start = F.col("window.start").alias("window_start")
+    totals = detections.traffic_summary(flagged, F.window("sent_at", duration)).select(
+        start, "flows", "benign", "attacks", "high_priority", "labelled", "accuracy_pct"
     )
     return TotalsTable(totals, ["window_start"], folder)
 
