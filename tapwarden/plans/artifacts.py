@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapwarden.functions.arrays import constants
+from tapwarden.operators.labels import ClassDictionary
 from tapwarden.sources.reports import read_lines, read_report, write_lines, write_report
 from tapwarden.sources.tables import local_table
 
@@ -36,6 +37,11 @@ class PreparedFolder:
         """A report for people to read."""
         return f"{self.path}/reports/{name}"
 
+    def classes(self, spark: SparkSession) -> ClassDictionary:
+        """The dictionary of this preparation, in which the floods have high priority."""
+        mapping = read_label_mapping(spark, self.label_mapping)
+        return ClassDictionary.from_mapping(mapping).with_floods_by_name()
+
 
 def write_class_distribution(distribution: DataFrame, path: str) -> None:
     """Write a class distribution as one CSV, the largest class first."""

@@ -14,7 +14,7 @@ from tapwarden.operators.features import with_features
 from tapwarden.operators.labels import ClassDictionary
 from tapwarden.session import materialize, spread
 from tapwarden.settings import CATCH_UP, StreamSettings
-from tapwarden.sources.stores import ParquetStore
+from tapwarden.sources.stores import MongoStore, ParquetStore, Store
 from tapwarden.sources.topics import FolderTopic, Topic
 from tapwarden.streaming.detector import DOCUMENT_SCHEMA, Detector
 from tapwarden.streaming.publisher import publish_flows
@@ -22,10 +22,14 @@ from tapwarden.streaming.publisher import publish_flows
 
 @dataclass(frozen=True)
 class DetectorFolder:
-    """A detector's checkpoint and the Parquet stores that belong to it."""
+    """A detector's checkpoint and the two stores that belong to it.
+
+    They are Parquet tables beside the checkpoint or, with a ``mongo_uri``, collections in MongoDB.
+    """
 
     spark: SparkSession
     path: str
+    mongo_uri: str | None = None
 
     def detector(self, model_folder: str, model_name: str = "lr") -> Detector:
         """Load a saved model and its dictionary as a detector that writes to these stores."""
@@ -58,7 +62,9 @@ class DetectorFolder:
         if mismatches := balance.where("balance != 0").count():
             raise RuntimeError(f"alerts and attack predictions differ in {mismatches} documents")
 
-    def _store(self, name: str) -> ParquetStore:
+    def _store(self, name: str) -> Store:
+        if self.mongo_uri is not None:
+            return MongoStore(self.mongo_uri, name)
         return ParquetStore(f"{self.path}/{name}")
 
 

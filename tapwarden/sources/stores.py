@@ -42,6 +42,9 @@ class Store(Protocol):
     def replace_batch(self, documents: DataFrame, batch_id: int) -> None:
         """Make these the documents of the batch."""
 
+    def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
+        """The documents, with the columns of ``schema``."""
+
 
 @dataclass(frozen=True)
 class ParquetStore:
@@ -113,19 +116,18 @@ class MongoStore:
     """A MongoDB collection, written by the executors through the MongoDB Spark connector."""
 
     uri: str
-    database: str
     collection: str
-    connector: str = "mongodb"
+    database: str = "detections"
 
     def replace_batch(self, documents: DataFrame, batch_id: int) -> None:
         """Upsert by message. A replayed batch has the same messages, so it replaces itself."""
         upsert = {"operationType": "replace", "upsertDocument": True, "ordered": False}
         keyed = documents.withColumn("_id", F.col("message_id"))
-        keyed.write.format(self.connector).options(**self._location, **upsert).mode("append").save()
+        keyed.write.format("mongodb").options(**self._location, **upsert).mode("append").save()
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """The documents, with the columns of ``schema``."""
-        return spark.read.format(self.connector).options(**self._location).schema(schema).load()
+        return spark.read.format("mongodb").options(**self._location).schema(schema).load()
 
     @property
     def _location(self) -> dict[str, str]:

@@ -40,13 +40,12 @@ class KafkaTopic:
     servers: str
     name: str = "network-traffic"
     starting_offsets: str = "latest"
-    connector: str = "kafka"
 
     def append(self, messages: DataFrame) -> None:
         """Send the payloads from the executors."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **_PRODUCER_OPTIONS}
         values = messages.select(F.col("payload").alias("value"))
-        values.write.format(self.connector).options(**options).mode("append").save()
+        values.write.format("kafka").options(**options).mode("append").save()
 
     def stream(self, spark: SparkSession, intake_limit: int | None = None) -> DataFrame:
         """Subscribe. A message's id is its place in the topic, made of offset and partition."""
@@ -58,7 +57,7 @@ class KafkaTopic:
         }
         if intake_limit is None:
             options["minPartitions"] = task_slots(spark)
-        records = spark.readStream.format(self.connector).options(**options).load()
+        records = spark.readStream.format("kafka").options(**options).load()
         return records.select(
             (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("message_id"),
             F.col("timestamp").alias("sent_at"),
