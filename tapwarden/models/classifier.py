@@ -35,17 +35,18 @@ def with_softmax(flows: DataFrame, class_scores: Column, class_count: int) -> Da
     ``probabilities`` is the softmax of the scores, ``prediction`` the class with the highest score,
     the lowest on ties, and ``confidence`` its probability.
     """
-    classes = range(class_count)
+    odds = array_of(f"exp(get(scores, {index}) - top)" for index in range(class_count))
+    shares = array_of(f"get(odds, {index}) / all_odds" for index in range(class_count))
     return (
         flows.withColumn("scores", class_scores)
         # A filter cannot be pushed below a generator, where it would run the model again.
         .withColumn("scores", F.explode(F.array("scores")))
         .withColumn("top", F.array_max("scores"))
-        .withColumn("odds", array_of(f"exp(get(scores, {index}) - top)" for index in classes))
+        .withColumn("odds", odds)
         .withColumn("all_odds", F.expr("aggregate(odds, 0D, (total, each) -> total + each)"))
         .select(
             *map(quoted, flows.columns),
-            array_of(f"get(odds, {index}) / all_odds" for index in classes).alias("probabilities"),
+            F.when(F.col("top").isNotNull(), shares).alias("probabilities"),
             (F.array_position("scores", F.col("top")) - 1).alias("prediction"),
             (1 / F.col("all_odds")).alias("confidence"),
         )

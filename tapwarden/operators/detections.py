@@ -81,6 +81,20 @@ def reconcile_alerts(predictions: DataFrame, alerts: DataFrame) -> DataFrame:
     return both.withColumns({"difference": difference, "status": status})
 
 
+def differing_batches(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The ``batch_id`` of each batch whose documents differ between two stores.
+
+    Batches are compared by their size and a 64-bit digest, so no document is shuffled.
+    """
+
+    def digests(documents: DataFrame, name: str) -> DataFrame:
+        digest = F.struct(F.count("*"), F.bit_xor(F.xxhash64(*left.columns)))
+        return documents.groupBy("batch_id").agg(digest.alias(name))
+
+    both = digests(left, "left").join(digests(right, "right"), "batch_id", "full")
+    return both.where(~F.col("left").eqNullSafe(F.col("right"))).select("batch_id")
+
+
 def accuracy_gap(totals: DataFrame, right: str, scored: str, batch_scores: DataFrame) -> DataFrame:
     """Add to a row of stream totals its accuracy, that of batch scores, and the gap in points.
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapwarden.models.classifier import Classifier
 from tapwarden.models.loading import load_model
 from tapwarden.operators import cleaning
-from tapwarden.operators.detections import enrich_predictions, filter_alerts
+from tapwarden.operators.detections import differing_batches, enrich_predictions, filter_alerts
 from tapwarden.operators.features import with_features
 from tapwarden.operators.labels import ClassDictionary
 from tapwarden.session import materialize, spread
@@ -56,11 +56,9 @@ class DetectorFolder:
 
     def check_alerts(self) -> None:
         """Fail unless the alerts are exactly the stored predictions of attacks."""
-        expected, stored = filter_alerts(self.predictions()), self.alerts()
-        sides = expected.withColumn("side", F.lit(1)).union(stored.withColumn("side", F.lit(-1)))
-        balance = sides.groupBy(*stored.columns).agg(F.sum("side").alias("balance"))
-        if mismatches := balance.where("balance != 0").count():
-            raise RuntimeError(f"alerts and attack predictions differ in {mismatches} documents")
+        batches = differing_batches(filter_alerts(self.predictions()), self.alerts())
+        if count := batches.count():
+            raise RuntimeError(f"alerts and attack predictions differ in {count} batches")
 
     def _store(self, name: str) -> Store:
         if self.mongo_uri is not None:

@@ -44,7 +44,7 @@ def restore_files(lines: DataFrame, folder: str, block_lines: int = BLOCK_LINES)
     )
 
     write_blocks = task_files.write_blocks_at_offsets
-    if not task_files.is_mounted(root):
+    if not task_files.takes_writes_at_offsets(root):
         blocks = blocks.repartition("path").sortWithinPartitions("path", "offset")
         write_blocks = task_files.write_blocks_in_order
     blocks.mapInArrow(write_blocks, "size_bytes bigint").write.format("noop").mode("append").save()

@@ -20,13 +20,13 @@ _READ_BYTES = 16_384
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def is_mounted(path: str) -> bool:
-    """Whether a qualified path is on a mounted file system, which allows writes at an offset."""
+def takes_writes_at_offsets(path: str) -> bool:
+    """Whether a qualified path is on a mounted file system. HDFS and object stores only append."""
     return path.startswith(_MOUNTED)
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if is_mounted(path):
+    if path.startswith(_MOUNTED):
         return fs.LocalFileSystem(), path.removeprefix(_MOUNTED)
     return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
 

@@ -7,6 +7,7 @@ import pytest
 from tapwarden.operators.labels import ClassDictionary
 from tapwarden.session import build_session
 from tests.odd_tables import write_odd_tables
+from tests.training_tables import write_training_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +42,14 @@ def odd_dir(data_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def training_dir(tmp_path_factory) -> str:
+    """Small splits whose classes a few measures tell apart."""
+    folder = tmp_path_factory.mktemp("training")
+    write_training_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     """A path at which nothing lies yet."""
