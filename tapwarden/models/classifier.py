@@ -5,12 +5,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapwarden.functions.arrays import array_of, quoted
+from tapwarden.functions.arrays import array_of, double, quoted
 from tapwarden.models.scaling import Scaling
 
-# Inputs are held within this, so that a model's sums stay finite for any finite feature.
-LARGEST_INPUT = 1e300
-
 
 class Classifier(Protocol):
     """A model that scores batches and streams alike."""
@@ -29,14 +26,17 @@ class Classifier(Protocol):
         """Write the model's tables into a folder."""
 
 
-def with_softmax(flows: DataFrame, class_scores: Column, class_count: int) -> DataFrame:
-    """Add what follows from an array with a score per class.
+def with_softmax(
+    flows: DataFrame, class_scores: Column, class_count: int, unit: float = 1.0
+) -> DataFrame:
+    """Add what follows from an array with a score per class, given in multiples of ``unit``.
 
     ``probabilities`` is the softmax of the scores, ``prediction`` the class with the highest score,
     the lowest on ties, and ``confidence`` its probability.
     """
-    odds = array_of(f"exp(get(scores, {index}) - top)" for index in range(class_count))
-    shares = array_of(f"get(odds, {index}) / all_odds" for index in range(class_count))
+    classes = range(class_count)
+    odds = array_of(f"exp((get(scores, {index}) - top) * {double(unit)})" for index in classes)
+    shares = array_of(f"get(odds, {index}) / all_odds" for index in classes)
     return (
         flows.withColumn("scores", class_scores)
         # A filter cannot be pushed below a generator, where it would run the model again.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapwarden.functions.arrays import array_of, constants, double
-from tapwarden.models.classifier import LARGEST_INPUT, with_softmax
+from tapwarden.models.classifier import with_softmax
 from tapwarden.models.scaling import Scaling
 from tapwarden.models.training_set import TrainingSet, deal_out
 from tapwarden.operators.labels import MAX_CLASSES
@@ -29,6 +29,10 @@ _MIN_ROWS_PER_TASK = 5_000
 # The intercept of a class without train rows, which gives it a probability of 0.
 _ABSENT_INTERCEPT = -1e308
 
+# Scores are summed in this unit, so that even the largest double does not make them overflow.
+# As a power of two, it changes none of their digits.
+_SCORE_UNIT = 2.0**512
+
 
 @dataclass(frozen=True, eq=False)
 class LinearModel:
@@ -60,19 +64,20 @@ class LinearModel:
 
         The model is written out as arithmetic on columns, which Spark compiles. No Python runs.
         """
-        limit, slots = double(LARGEST_INPUT), zip(self.scaling.centers, self.scaling.spreads)
         inputs = {}
-        for slot, (center, spread) in enumerate(slots):
-            scaled = f"(get(features, {slot}) - {double(center)}) / {double(spread)}"
-            inputs[f"input_{slot}"] = F.expr(f"greatest(least({scaled}, {limit}), -{limit})")
+        for slot, (center, spread) in enumerate(zip(self.scaling.centers, self.scaling.spreads)):
+            value = f"get(features, {slot}) * {double(1 / _SCORE_UNIT)}"
+            scaled = f"({value} - {double(center / _SCORE_UNIT)}) / {double(spread)}"
+            inputs[f"input_{slot}"] = F.expr(f"coalesce({scaled}, 0D)")
 
         def class_score(intercept: float, row: np.ndarray) -> str:
             terms = [f"{double(weight)} * {name}" for weight, name in zip(row, inputs) if weight]
-            return " + ".join([double(intercept), *terms])
+            return " + ".join([double(intercept / _SCORE_UNIT), *terms])
 
         is_complete = F.forall("features", lambda value: value.isNotNull() & ~F.isnan(value))
         scores = F.when(is_complete, array_of(map(class_score, self.intercepts, self.coefficients)))
-        return with_softmax(flows.withColumns(inputs), scores, len(self.intercepts)).drop(*inputs)
+        scored = with_softmax(flows.withColumns(inputs), scores, len(self.intercepts), _SCORE_UNIT)
+        return scored.drop(*inputs)
 
 
 @dataclass(frozen=True)

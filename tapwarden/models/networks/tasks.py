@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext, cloudpickle
 
-from tapwarden.models.classifier import LARGEST_INPUT
 from tapwarden.models.networks.kernels import Architecture, Weights, run_network
 from tapwarden.operators.evaluation import PROBABILITY_MARGIN
 
@@ -22,6 +21,9 @@ UPDATE_SCHEMA = f"task bigint, {TOTALS_SCHEMA}, steps bigint, state binary"
 _FIRST_DECAY, _SECOND_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
 _SCORING_ROWS = 128
+
+# Inputs are held within these, so that sums stay finite in double and in single precision.
+_LARGEST_INPUT = 1e300
 _LARGEST_TRAINING_INPUT = 1e12
 
 Shapes = dict[str, tuple[int, ...]]
@@ -81,7 +83,7 @@ class Scorer:
         values = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
         precise = {name: tensor.astype(np.float64) for name, tensor in self.weights.items()}
         with np.errstate(over="ignore", invalid="ignore"):
-            inputs = ((values - self.centers) / self.spreads).clip(-LARGEST_INPUT, LARGEST_INPUT)
+            inputs = ((values - self.centers) / self.spreads).clip(-_LARGEST_INPUT, _LARGEST_INPUT)
             scores = class_scores(self.architecture, precise, inputs)
         offsets = np.arange(0, scores.size + 1, scores.shape[1], dtype=np.int32)
         is_incomplete = pa.array(np.isnan(values).any(axis=1))

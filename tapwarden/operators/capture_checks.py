@@ -57,7 +57,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     names = F.posexplode(F.split("header", ",")).alias("position", "column_name")
     cells = F.posexplode(F.split("line_text", ",")).alias("position", "cell")
     found = (
-        bodies.select("file_path", cells)
+        bodies.where(~is_blank(F.col("line_text")))
+        .select("file_path", cells)
         .where(F.col("cell") != "")
         .groupBy("file_path", "position")
         .agg(F.count("*").alias("cells"), F.max(cell_type_no(F.col("cell"))).alias("type_no"))

@@ -1,12 +1,13 @@
 """How flows are spread over classes, files and splits. Every window here runs over counts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapwarden.functions.ratios import percent
 from tapwarden.operators.labels import ClassDictionary
 from tapwarden.operators.numbering import number_groups
 from tapwarden.schema import SPLITS
+from tapwarden.session import materialize_measured
 
 SPLIT_COUNTS = [f"{split}_flows" for split in SPLITS]
 
@@ -37,6 +38,22 @@ def class_distribution_by_file(flows: DataFrame) -> DataFrame:
     )
 
 
+def class_shares_before_and_after(flows: DataFrame, is_kept: Column) -> DataFrame:
+    """Each label's flows and percentage among all flows, and among those that are kept."""
+    counts = flows.groupBy("label").agg(
+        F.count("*").alias("flows_before"), F.count_if(is_kept).alias("flows_after")
+    )
+    sizes, totals = materialize_measured(
+        counts, before=F.sum("flows_before"), after=F.sum("flows_after")
+    )
+    return sizes.withColumns(
+        {
+            "pct_before": percent(F.col("flows_before"), F.lit(totals["before"])),
+            "pct_after": percent(F.col("flows_after"), F.lit(totals["after"])),
+        }
+    )
+
+
 def label_spellings(raw: DataFrame) -> DataFrame:
     """Every label as it is written, numbered from 0, with its flows and files."""
     spellings = (

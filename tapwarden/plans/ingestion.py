@@ -13,7 +13,7 @@ from tapwarden.schema import MEASURES
 from tapwarden.session import materialize, run_together, tasks_for
 from tapwarden.side_table import SideTable
 from tapwarden.sources import captures, files
-from tapwarden.sources.stages import overwriter, read_stage, write_stage
+from tapwarden.sources.stages import read_stage, replace_partitions, write_stage
 
 STANDARD_SCHEMA = "flow_id bigint, flow_time string, label string, " + ", ".join(
     f"{name} double" for name in MEASURES
@@ -94,8 +94,7 @@ def _count_lines(lines: DataFrame) -> DataFrame:
 def _write_layout(flows: DataFrame, target: str, layout: Row) -> None:
     """Replace the datasets of the files that have this layout, and no others."""
     columns = unpack_measures(flows.where(F.col("layout") == layout.layout), layout.names)
-    writer = overwriter(columns.drop("layout")).partitionBy("file_stem")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(target)
+    replace_partitions(columns.drop("layout"), target, "file_stem")
 
 
 def _empty_stale_datasets(target: str, stems_without_flows: DataFrame) -> None:

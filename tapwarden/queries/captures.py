@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tapwarden.operators import capture_checks
 from tapwarden.operators.cleaning import pack_measures
+from tapwarden.operators.distributions import count_flows
 from tapwarden.operators.numbering import number_groups
 from tapwarden.plans import staged_preparation
-from tapwarden.plans.ingestion import ingest_captures, merge_ingested
+from tapwarden.plans.ingestion import ingest_captures, land_raw_flows, merge_ingested
 from tapwarden.queries import inputs
 from tapwarden.session import new_run_folder, spread
 from tapwarden.sources.captures import list_captures, read_captures
@@ -30,6 +31,12 @@ def read_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_captures(spark, inputs.landing_folder(spark, data_dir))
 
 
+def land_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the captures as a table of raw flows, and count its rows by file and raw label."""
+    landing, target = inputs.landing_folder(spark, data_dir), new_run_folder(spark, "raw-flows")
+    return count_flows(land_raw_flows(spark, landing, target), "source_file", "label")
+
+
 def infer_capture_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each capture, which shows where junk has made numbers text."""
     lines = spread(read_table(spark, data_dir, "capture_lines"), "line_id")

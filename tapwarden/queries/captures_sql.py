@@ -99,3 +99,8 @@ SELECT file_path, line_no,
        cell_count, expected_cells, line_text
 FROM measured WHERE reason IS NOT NULL
 """
+
+LANDED_ROWS_SQL = f"""
+WITH {CAPTURE_ROWS}
+SELECT file_path AS source_file, label, count(*) AS flows FROM capture_rows GROUP BY ALL
+"""

@@ -35,7 +35,7 @@ def linear_scores(values: str, name: str) -> str:
     """From a table of ``id``, ``feature`` and ``value``, the saved logistic model's results."""
     return f"""
 {name}_margins AS (
-    SELECT id, label_idx,
+    SELECT id, m.label_idx,
            any_value(intercept) + sum(coefficients[s.slot + 1] * (value - center) / spread) AS score
     FROM {values} JOIN feature_scaling s USING (feature)
     JOIN (SELECT *, unnest(range(len(coefficients))) AS slot FROM linear_model) m ON m.slot = s.slot

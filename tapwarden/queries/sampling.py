@@ -6,8 +6,7 @@ Most store the resulting flows with all their columns, and return what was drawn
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapwarden.operators import sampling
-from tapwarden.operators.distributions import class_distribution, count_flows
+from tapwarden.operators import distributions, sampling
 from tapwarden.plans.artifacts import write_class_distribution
 from tapwarden.queries import inputs
 from tapwarden.session import new_run_folder
@@ -18,7 +17,7 @@ from tapwarden.sources.stages import write_splits, write_stage
 
 def split_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many flows of each class a stratified split gives to train, validation and test."""
-    sizes = count_flows(inputs.labelled(spark, data_dir), "label")
+    sizes = distributions.count_flows(inputs.labelled(spark, data_dir), "label")
     return sizes.withColumns(sampling.split_quotas(F.col("flows")))
 
 
@@ -50,13 +49,21 @@ def cap_benign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep exactly the target of benign flows, and all attacks."""
     flows, output = inputs.labelled(spark, data_dir), new_run_folder(spark, "balanced")
     is_kept = sampling.Thinning.fit(flows).kept_exactly(flows)
-    distribution = class_distribution(write_stage(flows.where(is_kept), f"{output}/flows"))
+    balanced = write_stage(flows.where(is_kept), f"{output}/flows")
+    distribution = distributions.class_distribution(balanced)
     write_class_distribution(distribution, f"{output}/class_distribution")
     sizes = SideTable.of(distribution.select("label", F.col("flows").alias("class_kept")))
     sized = sizes.attach(flows, ["label"])
     return sized.select("flow_id", "label", "class_kept", is_kept.alias("kept"))
 
 
+def class_balance_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each class's flows and share before and after the benign flows are capped."""
+    flows = inputs.labelled(spark, data_dir)
+    is_kept = sampling.Thinning.fit(flows).kept_exactly(flows)
+    return distributions.class_shares_before_and_after(flows, is_kept)
+
+
 def sample_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw an equal-sized sample from each class of the train split."""
     train = inputs.split(spark, data_dir, "train")

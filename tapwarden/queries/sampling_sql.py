@@ -1,4 +1,4 @@
-"""The result of the one sampling query that involves no chance, in DuckDB SQL."""
+"""The results of the sampling queries that involve no chance, in DuckDB SQL."""
 
 from tapwarden.queries.inputs_sql import LABELLED
 
@@ -9,3 +9,17 @@ SELECT label, count(*) AS flows, round_even(flows * 0.7::DOUBLE, 0)::BIGINT AS t
        flows - train_quota - val_quota AS test_quota
 FROM labelled GROUP BY label
 """
+
+SHARES_AFTER_CAPPING_SQL = f"""
+WITH {LABELLED},
+sizes AS (
+    SELECT label, count(*) AS flows_before,
+           least(3000000, ceil(sum(count(*)) OVER () / 5))::BIGINT AS target,
+           if(label = 'Benign', least(flows_before, target), flows_before) AS flows_after
+    FROM labelled GROUP BY label
+)
+SELECT label, flows_before, flows_after,
+       100 * flows_before / sum(flows_before) OVER () AS pct_before,
+       100 * flows_after / sum(flows_after) OVER () AS pct_after
+FROM sizes
+"""

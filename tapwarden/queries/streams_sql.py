@@ -9,21 +9,26 @@ objects AS (
                AS body
     FROM flow_messages
 ),
-messages AS (
-    SELECT *, body ->> 'label_name' AS label_name,
-           CASE WHEN json_type(body, '$.label_idx') IN ('BIGINT', 'UBIGINT')
-                THEN try_cast(body ->> 'label_idx' AS BIGINT) END AS label_idx
-    FROM objects
-),
 fields AS (
-    SELECT message_id AS id, body, unnest((SELECT list(feature) FROM feature_scaling)) AS feature
-    FROM objects
+    SELECT message_id, field.key, field.type, field.value ->> '$' AS text
+    FROM objects, json_each(body) AS field
+    QUALIFY field.id = max(field.id) OVER (PARTITION BY message_id, field.key)
+),
+truths AS (
+    SELECT message_id, any_value(text) FILTER (key = 'label_name') AS label_name,
+           any_value(try_cast(text AS BIGINT))
+               FILTER (key = 'label_idx' AND type IN ('BIGINT', 'UBIGINT')) AS label_idx
+    FROM fields GROUP BY message_id
+),
+messages AS (SELECT * FROM objects LEFT JOIN truths USING (message_id)),
+wanted AS (
+    SELECT message_id, unnest((SELECT list(feature) FROM feature_scaling)) AS key FROM objects
 ),
 message_values AS (
-    SELECT id, feature, try_cast(body ->> feature AS DOUBLE) AS written,
-           CASE WHEN json_type(body -> feature) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-                     AND isfinite(written) THEN written END AS value
-    FROM fields
+    SELECT message_id AS id, key AS feature, try_cast(text AS DOUBLE) AS written,
+           CASE WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite(written)
+                THEN written END AS value
+    FROM wanted LEFT JOIN fields USING (message_id, key)
 )"""
 
 DETECTIONS = f"""{_DECODED},

@@ -18,17 +18,21 @@ _PARQUET_OPTIONS = {
 }
 
 
-def overwriter(df: DataFrame) -> DataFrameWriter:
-    """A writer that replaces a Parquet dataset of flows."""
-    return df.write.mode("overwrite").options(**_PARQUET_OPTIONS)
+def _overwriter(df: DataFrame, scope: str) -> DataFrameWriter:
+    return df.write.mode("overwrite").options(partitionOverwriteMode=scope, **_PARQUET_OPTIONS)
 
 
 def write_stage(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite a dataset and return it as read back."""
-    overwriter(df).partitionBy(*partition_by).parquet(path)
+    """Overwrite a whole dataset and return it as read back."""
+    _overwriter(df, "static").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Overwrite the partitions of a dataset for which there are rows, and no others."""
+    _overwriter(df, "dynamic").partitionBy(column).parquet(path)
+
+
 def read_stage(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The columns of ``schema`` from a dataset, matched by name, or no rows if it is not there."""
     if not files.exists(spark, path):

@@ -12,7 +12,7 @@ from tapwarden.schema import WRITE_KEYS
 from tapwarden.session import materialize_measured, tasks_for
 from tapwarden.side_table import SideTable
 from tapwarden.sources import files
-from tapwarden.sources.stages import read_stage
+from tapwarden.sources.stages import read_stage, replace_partitions
 
 DOCUMENTS_PER_FILE = 2_000_000
 
@@ -83,16 +83,9 @@ class ParquetStore:
         # A small batch stays together, and a large one is dealt out to several files.
         file_count = F.ceil(F.col("documents") / DOCUMENTS_PER_FILE)
         file_no = F.pmod(F.xxhash64(*documents.columns), file_count)
-        (
-            newer.attach(documents, WRITE_KEYS, "inner")
-            .repartition(tasks, "batch_id", file_no)
-            .drop("documents")
-            .sortWithinPartitions("batch_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path)
-        )
+        dealt = newer.attach(documents, WRITE_KEYS, "inner").repartition(tasks, "batch_id", file_no)
+        by_batch = dealt.drop("documents").sortWithinPartitions("batch_id")
+        replace_partitions(by_batch, self.path, "batch_id")
 
     def _newer_writes(self, documents: DataFrame) -> DataFrame:
         """Each batch's latest offered write, unless the store has one that is as late."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapwarden.functions.arrays import constants, count_nulls, quoted
+from tapwarden.functions.arrays import array_of, constants, count_nulls, quoted
 from tapwarden.functions.cells import is_blank, null_non_finite
 from tapwarden.operators.labels import ClassDictionary
 
@@ -53,19 +53,26 @@ def describe_payloads(messages: DataFrame) -> DataFrame:
 
 
 def _parse(features: Sequence[str], number_type: str, index_type: str) -> Column:
-    """Parse the payload as the first of two ``items`` of a list.
+    """Parse the payload as the middle one of three ``items``, between two seals.
 
     On its own, Spark's parser would accept any text after a complete object. Within a list, such
-    text is a syntax error or an extra item.
+    text is a syntax error or displaces a seal, which is the payload's hash and so cannot be forged.
     """
     fields = [f"{quoted(name)} {number_type}" for name in dict.fromkeys(features)]
     record = ", ".join([*fields, f"label_idx {index_type}", "label_name string"])
-    listed = F.concat(F.lit('{"items":['), F.col("payload"), F.lit(",null]}"))
-    return F.from_json(listed, f"items array<struct<{record}>>, faulty string", _STRICT_JSON)
+    seal = F.concat(F.lit('{"label_idx":'), F.xxhash64("payload"), F.lit("}"))
+    parts = [F.lit('{"items":['), seal, F.lit(","), F.col("payload"), F.lit(","), seal, F.lit("]}")]
+    schema = f"items array<struct<{record}>>, faulty string"
+    return F.from_json(F.concat(*parts), schema, _STRICT_JSON)
+
+
+def _is_one_object(items: Column) -> Column:
+    first, last = (F.get(items, no)["label_idx"] == F.xxhash64("payload") for no in (0, 2))
+    return F.coalesce(first & last & F.get(items, 1).isNotNull(), F.lit(False))
 
 
 def _fields_of(record: str, names: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(f'{record}.{quoted(name)}' for name in names)})")
+    return array_of(f"{record}.{quoted(name)}" for name in names)
 
 
 def _if_written_as(value: Column, kinds: str, number_type: str) -> Column:
@@ -82,7 +89,6 @@ def decode_messages(messages: DataFrame, features: Sequence[str]) -> DataFrame:
     messages are parsed again with untyped fields, so that the last value always counts.
     """
     items = F.col("parsed.items")
-    is_object = F.coalesce((F.size(items) == 2) & F.get(items, 0).isNotNull(), F.lit(False))
     has_faults = F.col("is_object") & F.col("parsed.faulty").isNotNull()
 
     reread_features = F.transform(
@@ -97,11 +103,11 @@ def decode_messages(messages: DataFrame, features: Sequence[str]) -> DataFrame:
         F.col("typed.label_name").alias("label_name"),
         "is_object",
     )
-    untyped = F.get(_parse(features, "variant", "variant")["items"], 0)
+    untyped = F.get(_parse(features, "variant", "variant")["items"], 1)
     return (
         messages.withColumn("parsed", _parse(features, "double", "bigint"))
-        .withColumn("is_object", is_object)
-        .withColumn("typed", F.when(F.col("is_object"), F.get(items, 0)))
+        .withColumn("is_object", _is_one_object(items))
+        .withColumn("typed", F.when(F.col("is_object"), F.get(items, 1)))
         .withColumn("untyped", F.when(has_faults, untyped))
         # A filter cannot be pushed below a generator, where it would parse the payload again.
         .select(*messages.columns, F.inline(F.array(decoded)))

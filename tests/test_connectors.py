@@ -48,11 +48,7 @@ def connectors(spark) -> None:
             batch = records[: self.limit]
             return iter(batch), {"next": start["next"] + len(batch)}
 
-    class Kafka(DataSource):
-        @classmethod
-        def name(cls):
-            return "kafka"
-
+    class Broker(DataSource):
         def schema(self):
             return "value binary, partition int, offset bigint, timestamp timestamp"
 
@@ -80,12 +76,13 @@ def connectors(spark) -> None:
         def writer(self, schema, overwrite):
             return Upserter(self.options)
 
-    spark.dataSource.register(Kafka)
+    spark.dataSource.register(Broker)
     spark.dataSource.register(Mongo)
 
 
 def test_flows_go_through_a_broker_into_collections(spark, odd_dir, tmp_path, folder, connectors):
-    test, topic = inputs.split(spark, odd_dir, "test"), KafkaTopic(str(tmp_path))
+    test = inputs.split(spark, odd_dir, "test")
+    topic = KafkaTopic(str(tmp_path), connector="Broker")
     assert publish_flows(test, ClassDictionary.load(spark, odd_dir), topic).sent == test.count()
 
     stores = DetectorFolder(spark, folder, mongo_uri=str(tmp_path))

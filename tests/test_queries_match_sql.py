@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives the same rows as that SQL in DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tapwarden.queries import (
@@ -29,6 +31,7 @@ from tests.comparison import assert_matches_sql
 STATEMENTS = {
     captures.list_capture_files: captures_sql.CAPTURE_FILE_SIZES_SQL,
     captures.read_capture_files: captures_sql.CAPTURE_CELLS_SQL,
+    captures.land_capture_files: captures_sql.LANDED_ROWS_SQL,
     captures.infer_capture_types: captures_sql.CAPTURE_COLUMN_TYPES_SQL,
     captures.capture_header_drift: captures_sql.HEADER_DRIFT_SQL,
     captures.malformed_capture_lines: captures_sql.MALFORMED_LINES_SQL,
@@ -59,6 +62,7 @@ STATEMENTS = {
     splits.class_weights: splits_sql.CLASS_WEIGHTS_SQL,
     splits.attach_class_weights: splits_sql.WEIGHTED_FLOWS_SQL,
     sampling.split_quotas: sampling_sql.SPLIT_QUOTAS_SQL,
+    sampling.class_balance_effect: sampling_sql.SHARES_AFTER_CAPPING_SQL,
     features.index_labels_by_frequency: features_sql.FREQUENCY_INDICES_SQL,
     features.index_labels_alphabetically: features_sql.ALPHABETICAL_INDICES_SQL,
     features.select_ranked_features: features_sql.TOP_FEATURES_SQL,
@@ -96,14 +100,25 @@ STATEMENTS = {
     stores.rebuild_alerts: stores_sql.CURRENT_ATTACKS_SQL,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run a few at a time, since each one mostly waits for planning."""
+
+    def compare(query, folder: str) -> None:
+        assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+
+    with ThreadPoolExecutor(4) as pool:
+
+        def start(query, tables: str) -> Future:
+            return pool.submit(compare, query, request.getfixturevalue(tables))
 
-@each_query
-def test_on_the_sample_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+        tests = [test for test in request.session.items if test.module is request.module]
+        yield {test.name: start(**test.callspec.params) for test in tests}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_tables_of_odd_rows(spark, odd_dir, query):
-    assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
+@pytest.mark.parametrize("query", STATEMENTS)
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_query_matches_its_sql(comparisons, request, query, tables):
+    comparisons[request.node.name].result()
