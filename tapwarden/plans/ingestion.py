@@ -14,6 +14,7 @@ from tapwarden.session import materialize, run_together, tasks_for
 from tapwarden.side_table import SideTable
 from tapwarden.sources import captures, files
 from tapwarden.sources.stages import read_stage, replace_partitions, write_stage
+from tapwarden.sources.tables import empty_table
 
 STANDARD_SCHEMA = "flow_id bigint, flow_time string, label string, " + ", ".join(
     f"{name} double" for name in MEASURES
@@ -106,7 +107,7 @@ def _empty_stale_datasets(target: str, stems_without_flows: DataFrame) -> None:
         stored.select("file_stem", folder), ["file_stem"], "semi"
     )
     for row in materialize(stale.distinct()).toLocalIterator():
-        write_stage(spark.createDataFrame([], STANDARD_SCHEMA), row.folder)
+        write_stage(empty_table(spark, STANDARD_SCHEMA), row.folder)
 
 
 def land_raw_flows(spark: SparkSession, landing: str, target: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tapwarden.schema import SPLITS
 from tapwarden.sources import files
+from tapwarden.sources.tables import empty_table
 
 # Dictionaries for all measures would triple the time of a write, to save an eighth of its size.
 _PARQUET_OPTIONS = {
@@ -36,7 +37,7 @@ def replace_partitions(df: DataFrame, path: str, column: str) -> None:
 def read_stage(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The columns of ``schema`` from a dataset, matched by name, or no rows if it is not there."""
     if not files.exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -69,7 +70,7 @@ def read_splits(spark: SparkSession, folder: str, schema: StructType | None = No
         return union_flows(*parts)
     if schema is None:
         raise FileNotFoundError(f"{folder} has no train, val or test folder")
-    return spark.createDataFrame([], schema).withColumn("split", F.lit(None).cast("string"))
+    return empty_table(spark, schema).withColumn("split", F.lit(None).cast("string"))
 
 
 class StageFolder:

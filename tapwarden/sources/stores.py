@@ -13,6 +13,7 @@ from tapwarden.session import materialize_measured, tasks_for
 from tapwarden.side_table import SideTable
 from tapwarden.sources import files
 from tapwarden.sources.stages import read_stage, replace_partitions
+from tapwarden.sources.tables import as_struct
 
 DOCUMENTS_PER_FILE = 2_000_000
 
@@ -59,8 +60,7 @@ class ParquetStore:
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """The documents, with the columns of ``schema`` in its order. A new store has none."""
-        struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return read_stage(spark, self.path, struct).select(*struct.names)
+        return read_stage(spark, self.path, schema).select(*as_struct(schema).names)
 
     def read_latest(
         self, spark: SparkSession, schema: StructType, keys: Sequence[str]

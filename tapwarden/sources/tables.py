@@ -24,9 +24,19 @@ def write_table(table: DataFrame, folder: str, name: str) -> None:
     table.coalesce(1).write.mode("overwrite").parquet(table_path(folder, name))
 
 
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema that may be given as DDL."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A DataFrame without rows."""
+    return local_table(spark, [], as_struct(schema).toDDL())
+
+
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow keeps Python out of its plan."""
-    struct = StructType.fromDDL(schema)
+    struct = as_struct(schema)
     columns = {name: [row[no] for row in rows] for no, name in enumerate(struct.names)}
     return spark.createDataFrame(pa.table(columns), struct)
 
