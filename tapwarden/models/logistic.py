@@ -24,7 +24,7 @@ from tapwarden.sources.tables import collect_bounded, local_table, read_table, w
 _TABLE = "linear_model"
 _SCHEMA = "label_idx bigint, intercept double, coefficients array<double>"
 
-_MIN_ROWS_PER_TASK = 5_000
+_MIN_ROWS_PER_TASK = 30_000
 
 # The intercept of a class without train rows, which gives it a probability of 0.
 _ABSENT_INTERCEPT = -1e308

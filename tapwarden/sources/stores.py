@@ -15,7 +15,8 @@ from tapwarden.sources import files
 from tapwarden.sources.stages import read_stage, replace_partitions
 from tapwarden.sources.tables import as_struct
 
-DOCUMENTS_PER_FILE = 2_000_000
+# The fewest and the most documents that one task writes.
+_TASK_DOCUMENTS = (1_000, 2_000_000)
 
 
 def _one_write_per_batch(documents: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:
@@ -79,9 +80,9 @@ class ParquetStore:
         newer = SideTable.of(self._newer_writes(documents), documents=F.sum("documents"))
         if not (count := newer.measured["documents"]):
             return
-        tasks = tasks_for(documents.sparkSession, count, 1, DOCUMENTS_PER_FILE)
-        # A small batch stays together, and a large one is dealt out to several files.
-        file_count = F.ceil(F.col("documents") / DOCUMENTS_PER_FILE)
+        tasks = tasks_for(documents.sparkSession, count, *_TASK_DOCUMENTS)
+        # A small batch stays together, and a large one is cut into files of a quarter of a task.
+        file_count = F.ceil(F.col("documents") * (4 * tasks / count))
         file_no = F.pmod(F.xxhash64(*documents.columns), file_count)
         dealt = newer.attach(documents, WRITE_KEYS, "inner").repartition(tasks, "batch_id", file_no)
         by_batch = dealt.drop("documents").sortWithinPartitions("batch_id")
