@@ -9,9 +9,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tapwarden.models import forest
-from tapwarden.models.loading import MODEL_NAMES
+from tapwarden.models.loading import MODEL_NAMES, load_model
 from tapwarden.models.networks.network import ARCHITECTURES
 from tapwarden.operators import detections, distributions, evaluation
+from tapwarden.operators.labels import ClassDictionary
 from tapwarden.plans import end_to_end, ingestion, preparation, staged_preparation, training
 from tapwarden.plans.artifacts import PreparedFolder
 from tapwarden.plans.detection import DetectorFolder
@@ -28,6 +29,8 @@ from tapwarden.settings import (
 )
 from tapwarden.sources.stages import read_splits
 from tapwarden.sources.topics import FolderTopic, KafkaTopic, Topic
+from tapwarden.streaming import monitors
+from tapwarden.streaming.detector import score_messages
 from tapwarden.streaming.publisher import publish_flows
 
 _SHOWN_ROWS = 100
@@ -42,6 +45,10 @@ def _topic(args: Namespace) -> Topic:
     return KafkaTopic(args.brokers, args.topic) if args.brokers else FolderTopic(args.topic)
 
 
+def _pace(args: Namespace) -> StreamSettings:
+    return CATCH_UP if args.catch_up else StreamSettings(args.trigger_seconds, args.intake_limit)
+
+
 def land(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the lines of CSV captures as a table of raw flows."""
     raw = ingestion.land_raw_flows(spark, args.landing, args.output)
@@ -116,9 +123,26 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 def detect(spark: SparkSession, args: Namespace) -> None:
     """Score a topic with a saved model, store all predictions and raise alerts."""
     folder = DetectorFolder(spark, args.output, args.mongo_uri)
-    pace = CATCH_UP if args.catch_up else StreamSettings(args.trigger_seconds, args.intake_limit)
     detector = folder.detector(args.model_folder, args.model)
-    folder.start(detector, _topic(args), pace).awaitTermination()
+    folder.start(detector, _topic(args), _pace(args)).awaitTermination()
+
+
+def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep a table of a topic's rejected messages, traffic, alerts or confusions up to date."""
+    model, output = load_model(spark, args.model_folder, args.model), args.output
+    classes = ClassDictionary.load(spark, args.model_folder)
+    messages = _topic(args).stream(spark, _pace(args).intake_limit)
+    if args.table == "rejected":
+        table = monitors.quarantine(messages, model.scaling.features, output)
+    elif args.table == "traffic":
+        flagged = detections.enrich_predictions(score_messages(messages, model), classes)
+        table = monitors.traffic_windows(flagged, output, lateness=args.lateness)
+    elif args.table == "alerts":
+        table = monitors.alert_totals(messages, model, classes, output)
+    else:
+        table = monitors.class_pair_totals(messages, model, classes, output)
+    table.start(_pace(args)).awaitTermination()
+    return table.read()
 
 
 def verify(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -148,6 +172,7 @@ _ARGUMENTS = {
     "model_folder": {"help": "the model folder of a training run"},
     "topic": {"help": "name of a Kafka topic, or without --brokers a folder"},
     "output": {"help": "the job's folder"},
+    "table": {"choices": ["rejected", "traffic", "alerts", "confusions"]},
     "name": {"help": "module and query, such as stores.alerts_by_label"},
     "tables": {"help": "folder of Parquet tables"},
     "--benign-flows": {"type": int, "help": "benign flows to keep"},
@@ -164,8 +189,11 @@ _ARGUMENTS = {
     "--trigger-seconds": {"type": float, "default": StreamSettings.trigger_seconds},
     "--intake-limit": {"type": int, "default": StreamSettings.intake_limit},
     "--catch-up": {"action": "store_true", "help": "work off what has arrived, then end"},
+    "--lateness": {"help": "when a traffic window is final, such as '1 day'; by default never"},
 }
 
+_STREAM = "model_folder topic output --model --brokers --trigger-seconds --intake-limit --catch-up"
+
 _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     land: "landing output",
     ingest: "landing output",
@@ -177,8 +205,8 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     compare: "prepared output --epochs",
     resume: "prepared output --network --last-epoch",
     publish: "prepared topic --brokers --max-records",
-    detect: "model_folder topic output --model --brokers --mongo-uri"
-    " --trigger-seconds --intake-limit --catch-up",
+    detect: f"{_STREAM} --mongo-uri",
+    monitor: f"table {_STREAM} --lateness",
     verify: "output --mongo-uri",
     run_all: "raw_flows output",
     query: "name tables",

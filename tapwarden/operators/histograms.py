@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # How much a task holds at a time, of its rows and of its histograms.
-_CHUNK_BYTES = 64 * 2**20
+CHUNK_BYTES = 64 * 2**20
 _HISTOGRAMS_AT_ONCE = 64
 
 
@@ -61,7 +61,7 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     for batch in batches:
         held.append(batch)
         held_bytes += batch.nbytes
-        if held_bytes >= _CHUNK_BYTES:
+        if held_bytes >= CHUNK_BYTES:
             yield pa.Table.from_batches(held)
             held, held_bytes = [], 0
     if held:
@@ -110,14 +110,26 @@ def _as_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordB
 def count_values(
     schema: pa.Schema, max_buckets: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """From rows of keys and the array ``values``, rows of keys, a position and its histogram."""
-    rows = (
-        (*key, position, *histogram)
-        for chunk in _chunks(batches)
-        for key, lists in _groups(chunk)
-        for position, histogram in enumerate(_slot_histograms(lists, max_buckets))
-    )
-    return _as_batches(rows, schema)
+    """From rows of keys and the array ``values``, rows of keys, a position and its histogram.
+
+    A histogram is carried on for as long as each chunk has rows of its group.
+    """
+
+    def rows() -> Iterator[tuple]:
+        carried: dict[tuple, Histogram] = {}
+        for chunk in _chunks(batches):
+            current = {
+                (*key, position): histogram
+                for key, lists in _groups(chunk)
+                for position, histogram in enumerate(_slot_histograms(lists, max_buckets))
+            }
+            for key in current.keys() & carried.keys():
+                current[key] = _merged([carried.pop(key), current[key]], max_buckets)
+            yield from ((*key, *histogram) for key, histogram in carried.items())
+            carried = current
+        yield from ((*key, *histogram) for key, histogram in carried.items())
+
+    return _as_batches(rows(), schema)
 
 
 def merge_neighbours(

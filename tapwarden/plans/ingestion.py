@@ -129,7 +129,7 @@ def ingest_captures(
     """
     layouts = materialize(_file_layouts(spark, landing))
     lines = materialize(_parse_lines(spark, landing, layouts))
-    counts = _count_lines(lines)
+    counts = materialize(_count_lines(lines))
     flows = lines.where("is_flow").drop("is_header", "is_flow")
     if fill:
         flows = impute_medians(flows, ["file_stem"], rank_error).drop("filled_cells")

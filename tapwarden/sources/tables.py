@@ -21,7 +21,8 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
 
 def write_table(table: DataFrame, folder: str, name: str) -> None:
     """Store a small table, such as a part of a model, as a single Parquet file."""
-    table.coalesce(1).write.mode("overwrite").parquet(table_path(folder, name))
+    writer = table.coalesce(1).write.mode("overwrite").option("parquet.enable.dictionary", False)
+    writer.parquet(table_path(folder, name))
 
 
 def as_struct(schema: StructType | str) -> StructType:

@@ -57,8 +57,8 @@ def _capture(rng: random.Random, names: list[str], flows: int) -> list[str]:
         dirt = rng.choice([0, 0.05])
         return ",".join(texts.get(name, _cell(rng, dirt)) or "" for name in names)
 
-    header, repeated = ",".join(names), line()
-    faults = ["", "   ", "\t", header, line()[:40], line() + line(), repeated, repeated, '"' + line()]
+    header, twice = ",".join(names), [line()] * 2
+    faults = ["", "   ", "\t", header, line()[:40], line() + line(), *twice, '"' + line()]
     return [header, *rng.sample([*faults, *(line() for _ in range(flows))], len(faults) + flows)]
 
 
@@ -160,7 +160,7 @@ def write_odd_tables(sample_dir: str, folder: Path) -> None:
         "stored_predictions": _documents(sample("stored_predictions"), replays=50),
         "stored_alerts": _documents(sample("stored_alerts"), replays=70),
     }
-    saved = ("label_mapping", "feature_ranking", "feature_scaling", "linear_model", "network_weights")
+    saved = "label_mapping feature_ranking feature_scaling linear_model network_weights".split()
     for name, rows in (tables | {name: sample(name)[::-1] for name in saved}).items():
         schema = pq.ParquetDataset(f"{sample_dir}/{name}.parquet").schema
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")

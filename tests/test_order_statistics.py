@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tapwarden.operators import numbering, order_statistics
+from tapwarden.operators import histograms, numbering, order_statistics
 from tapwarden.operators.order_statistics import quantile_rank
 from tapwarden.queries import profiling
 from tapwarden.queries.inputs_sql import CELLS
@@ -37,10 +37,13 @@ def many_passes(monkeypatch):
     monkeypatch.setattr(order_statistics, "COARSE_BUCKETS", 8)
     monkeypatch.setattr(order_statistics, "FINE_BUCKETS", 64)
     monkeypatch.setattr(order_statistics, "MERGE_FAN_IN", 2)
+    monkeypatch.setattr(histograms, "CHUNK_BYTES", 1)
 
 
 def statistics(spark, rows, tasks: int, rank_error: float = 0.0):
-    table = local_table(spark, rows, "group string, values array<double>").coalesce(tasks)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 143)
+    table = local_table(session, rows, "group string, values array<double>").coalesce(tasks)
     return order_statistics.order_statistics(table, F.col("values"), RANKS, ["group"], rank_error)
 
 

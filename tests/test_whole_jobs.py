@@ -43,6 +43,12 @@ def test_each_command_starts_from_the_files_of_the_one_before(spark, data_dir, f
     assert predictions["true_label"].to_dict() == test["label"].to_dict()
 
 
+@pytest.mark.parametrize("table, shown", [("rejected", "malformed"), ("traffic", "2025-05-07")])
+def test_a_monitor_shows_its_table_once_caught_up(spark, odd_dir, folder, capsys, table, shown):
+    main(["monitor", table, odd_dir, inputs.message_topic(odd_dir).path, folder, "--catch-up"])
+    assert shown in capsys.readouterr().out
+
+
 def test_a_query_is_run_by_its_name(spark, data_dir, capsys):
     main(["query", "splits.split_sizes", data_dir])
     assert "total_flows" in capsys.readouterr().out
