@@ -62,13 +62,13 @@ class LinearModel:
     def score(self, flows: DataFrame) -> DataFrame:
         """Add ``probabilities``, ``prediction`` and ``confidence``.
 
-        The model is written out as arithmetic on columns, which Spark compiles. No Python runs.
+        The model is written out as arithmetic on columns, which Spark compiles. Missing features
+        are looked for once, so that the sums need no check for nulls in each term.
         """
-        inputs = {}
-        for slot, (center, spread) in enumerate(zip(self.scaling.centers, self.scaling.spreads)):
-            value = f"get(features, {slot}) * {double(1 / _SCORE_UNIT)}"
-            scaled = f"({value} - {double(center / _SCORE_UNIT)}) / {double(spread)}"
-            inputs[f"input_{slot}"] = F.expr(f"coalesce({scaled}, 0D)")
+        inputs = {
+            f"input_{slot}": F.expr(f"coalesce({self.scaling.input_sql(slot, _SCORE_UNIT)}, 0D)")
+            for slot in range(len(self.scaling.features))
+        }
 
         def class_score(intercept: float, row: np.ndarray) -> str:
             terms = [f"{double(weight)} * {name}" for weight, name in zip(row, inputs) if weight]

@@ -1,13 +1,15 @@
 """Centring and scaling a model's features."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapwarden.functions.arrays import constants
+from tapwarden.functions.arrays import array_of, double
 from tapwarden.sources.tables import collect_bounded, local_table, read_table, write_table
 
 MAX_FEATURES = 10_000
@@ -31,29 +33,18 @@ class Scaling:
         A feature that is constant in train then scales to 0 in every flow. With ``population``,
         the deviation has the divisor n, and a constant feature is centred but not scaled.
         """
-        deviation = F.stddev_pop if population else F.stddev_samp
-        moments = (
-            train.select(F.posexplode_outer("features").alias("slot", "value"))
-            .groupBy("slot")
-            .agg(
-                F.avg("value").alias("mean"),
-                deviation("value").alias("deviation"),
-                F.min("value").alias("low"),
-                F.max("value").alias("high"),
-            )
-        )
-        by_slot = {row.slot: row for row in moments.collect()}
-        constant_spread = 1.0 if population else math.inf
-
-        def center_and_spread(row: Row | None) -> tuple[float, float]:
-            if row is None or row.low is None:
-                return 0.0, constant_spread
-            if row.low == row.high or not 0 < row.deviation < math.inf:
-                return row.low, constant_spread
-            return row.mean, row.deviation
-
-        pairs = [center_and_spread(by_slot.get(slot)) for slot in range(len(features))]
-        return cls(tuple(features), tuple(c for c, _ in pairs), tuple(s for _, s in pairs))
+        summary = Summarizer.metrics("count", "mean", "variance", "min", "max")
+        # With a grouping, no rows give no result instead of an error.
+        found = train.groupBy(F.lit(True)).agg(summary.summary(array_to_vector("features"))).first()
+        centers = np.zeros(len(features))
+        spreads = np.full(len(features), 1.0 if population else np.inf)
+        if found is not None:
+            count, *vectors = found[-1]
+            mean, variance, low, high = (vector.toArray() for vector in vectors)
+            deviation = np.sqrt(variance * ((count - 1) / count if population else 1))
+            varies = (low < high) & (deviation > 0) & np.isfinite(deviation)
+            centers, spreads = np.where(varies, mean, low), np.where(varies, deviation, spreads)
+        return cls(tuple(features), tuple(centers.tolist()), tuple(spreads.tolist()))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Scaling":
@@ -67,12 +58,13 @@ class Scaling:
         rows = zip(self.features, range(len(self.features)), self.centers, self.spreads)
         write_table(local_table(spark, list(rows), _SCHEMA), folder, _TABLE)
 
+    def input_sql(self, slot: int, unit: float = 1.0) -> str:
+        """One input from the array ``features``, in multiples of ``unit``."""
+        value = f"get(features, {slot}) * {double(1 / unit)}"
+        return f"({value} - {double(self.centers[slot] / unit)}) / {double(self.spreads[slot])}"
+
     def inputs(self) -> Column:
         """The model's inputs for the array ``features``."""
-        centers, spreads = constants(self.centers), constants(self.spreads)
-
-        def scaled(value: Column, slot: Column) -> Column:
-            # Adding zero turns the -0.0 that an infinite spread can give into 0.0.
-            return (value - F.get(centers, slot)) / F.get(spreads, slot) + 0.0
-
-        return F.transform("features", scaled)
+        # Adding zero turns the -0.0 that an infinite spread can give into 0.0.
+        scaled = (f"{self.input_sql(slot)} + 0D" for slot in range(len(self.features)))
+        return array_of(scaled).cast("array<double>")

@@ -1,6 +1,6 @@
 """Flows as JSON messages and back. All of this works on batches and on streams."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,14 +52,14 @@ def describe_payloads(messages: DataFrame) -> DataFrame:
     )
 
 
-def _parse(features: Sequence[str], number_type: str, index_type: str) -> Column:
-    """Parse the payload as the middle one of three ``items``, between two seals.
+def _parse(fields: Mapping[str, str]) -> Column:
+    """Parse the payload, with fields of these types, as the middle one of three ``items``.
 
     On its own, Spark's parser would accept any text after a complete object. Within a list, such
-    text is a syntax error or displaces a seal, which is the payload's hash and so cannot be forged.
+    text is a syntax error or displaces one of the outer items. Those hold the payload's hash as a
+    seal, so no payload can forge them.
     """
-    fields = [f"{quoted(name)} {number_type}" for name in dict.fromkeys(features)]
-    record = ", ".join([*fields, f"label_idx {index_type}", "label_name string"])
+    record = ", ".join(f"{quoted(name)} {kind}" for name, kind in fields.items())
     seal = F.concat(F.lit('{"label_idx":'), F.xxhash64("payload"), F.lit("}"))
     parts = [F.lit('{"items":['), seal, F.lit(","), F.col("payload"), F.lit(","), seal, F.lit("]}")]
     schema = f"items array<struct<{record}>>, faulty string"
@@ -85,30 +85,34 @@ def decode_messages(messages: DataFrame, features: Sequence[str]) -> DataFrame:
     A feature is null unless its top-level field is a finite JSON number, and ``label_idx`` unless
     it is written as an integer. A bad field spoils no other, and a bad message stops nothing.
 
-    When a field has the wrong type, the typed parse keeps any earlier value of that name. Those few
-    messages are parsed again with untyped fields, so that the last value always counts.
+    At a field that it cannot read, Spark's parser carries on and keeps any earlier value of that
+    name. Those few messages are parsed again, untyped and skipping the label's text, so that the
+    last value always counts and a broken text is noticed.
     """
-    items = F.col("parsed.items")
-    has_faults = F.col("is_object") & F.col("parsed.faulty").isNotNull()
+    numbers = dict.fromkeys(features, "double") | {"label_idx": "bigint"}
+    items, items_again = F.col("parsed.items"), F.col("reparsed.items")
+    has_faults = F.col("parsed.faulty").isNotNull()
+    reparsed = F.when(has_faults & _is_one_object(items), _parse(dict.fromkeys(numbers, "variant")))
+    is_object = _is_one_object(items) & (~has_faults | _is_one_object(items_again))
 
     reread_features = F.transform(
         _fields_of("untyped", features),
         lambda value: _if_written_as(value, "BIGINT|DECIMAL|DOUBLE", "double"),
     )
     reread_index = _if_written_as(F.col("untyped.label_idx"), "BIGINT", "bigint")
-    numbers = F.when(has_faults, reread_features).otherwise(_fields_of("typed", features))
+    values = F.when(has_faults, reread_features).otherwise(_fields_of("typed", features))
     decoded = F.struct(
-        null_non_finite(numbers).alias("features"),
+        null_non_finite(values).alias("features"),
         F.when(has_faults, reread_index).otherwise(F.col("typed.label_idx")).alias("label_idx"),
         F.col("typed.label_name").alias("label_name"),
         "is_object",
     )
-    untyped = F.get(_parse(features, "variant", "variant")["items"], 1)
     return (
-        messages.withColumn("parsed", _parse(features, "double", "bigint"))
-        .withColumn("is_object", _is_one_object(items))
+        messages.withColumn("parsed", _parse(numbers | {"label_name": "string"}))
+        .withColumn("reparsed", reparsed)
+        .withColumn("is_object", is_object)
         .withColumn("typed", F.when(F.col("is_object"), F.get(items, 1)))
-        .withColumn("untyped", F.when(has_faults, untyped))
+        .withColumn("untyped", F.when(F.col("is_object"), F.get(items_again, 1)))
         # A filter cannot be pushed below a generator, where it would parse the payload again.
         .select(*messages.columns, F.inline(F.array(decoded)))
     )

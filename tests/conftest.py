@@ -6,7 +6,7 @@ import pytest
 
 from tapwarden.operators.labels import ClassDictionary
 from tapwarden.session import build_session
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.training_tables import write_training_tables
 
 
@@ -42,6 +42,14 @@ def odd_dir(data_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(data_dir, tmp_path_factory) -> str:
+    """The saved models, and no traffic at all."""
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(data_dir, folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def training_dir(tmp_path_factory) -> str:
     """Small splits whose classes a few measures tell apart."""

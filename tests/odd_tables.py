@@ -10,6 +10,8 @@ import pyarrow.parquet as pq
 
 from tapwarden.schema import MEASURES
 
+_MODEL_TABLES = "label_mapping feature_ranking feature_scaling linear_model network_weights".split()
+
 # Deliberately corrupted cells, beside numbers in unusual spellings.
 _CELLS = [
     *(None, "", " ", "n/a", "-", ".", "1.2.3", "1 2", "12 µs", "x" * 6000, "\t5", "5\t", "٣"),
@@ -160,7 +162,17 @@ def write_odd_tables(sample_dir: str, folder: Path) -> None:
         "stored_predictions": _documents(sample("stored_predictions"), replays=50),
         "stored_alerts": _documents(sample("stored_alerts"), replays=70),
     }
-    saved = "label_mapping feature_ranking feature_scaling linear_model network_weights".split()
-    for name, rows in (tables | {name: sample(name)[::-1] for name in saved}).items():
+    _write(tables | {name: sample(name)[::-1] for name in _MODEL_TABLES}, sample_dir, folder)
+
+
+def write_empty_tables(sample_dir: str, folder: Path) -> None:
+    """Write the models of the sample tables, and all other tables without a row."""
+    write_odd_tables(sample_dir, folder)
+    traffic = {path.stem for path in folder.iterdir()} - set(_MODEL_TABLES)
+    _write({name: [] for name in traffic}, sample_dir, folder)
+
+
+def _write(tables: dict[str, list[dict]], sample_dir: str, folder: Path) -> None:
+    for name, rows in tables.items():
         schema = pq.ParquetDataset(f"{sample_dir}/{name}.parquet").schema
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")

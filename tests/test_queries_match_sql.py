@@ -119,6 +119,6 @@ def comparisons(spark, request):
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
 def test_query_matches_its_sql(comparisons, request, query, tables):
     comparisons[request.node.name].result()
