@@ -32,17 +32,22 @@ def percent(part: str, whole: str) -> str:
 
 
 def linear_scores(values: str, name: str) -> str:
-    """From a table of ``id``, ``feature`` and ``value``, the saved logistic model's results."""
+    """From a table of ``id``, ``feature`` and ``value``, the saved logistic model's results.
+
+    Scores are summed in a large unit, or they would overflow for values near the largest double.
+    """
+    unit = "pow(2, 64)"
     return f"""
 {name}_margins AS (
     SELECT id, m.label_idx,
-           any_value(intercept) + sum(coefficients[s.slot + 1] * (value - center) / spread) AS score
+           any_value(intercept) / {unit}
+           + sum((value - center) / {unit} / spread * coefficients[s.slot + 1]) AS score
     FROM {values} JOIN feature_scaling s USING (feature)
     JOIN (SELECT *, unnest(range(len(coefficients))) AS slot FROM linear_model) m ON m.slot = s.slot
     GROUP BY ALL
 ),
 {name}_odds AS (
-    SELECT *, exp(score - max(score) OVER (PARTITION BY id)) AS odds FROM {name}_margins
+    SELECT *, exp((score - max(score) OVER (PARTITION BY id)) * {unit}) AS odds FROM {name}_margins
 ),
 {name} AS (
     SELECT id, first(label_idx ORDER BY score DESC, label_idx) AS prediction,

@@ -67,8 +67,9 @@ def _parse(fields: Mapping[str, str]) -> Column:
 
 
 def _is_one_object(items: Column) -> Column:
-    first, last = (F.get(items, no)["label_idx"] == F.xxhash64("payload") for no in (0, 2))
-    return F.coalesce(first & last & F.get(items, 1).isNotNull(), F.lit(False))
+    first, last = (F.get(items, no)["label_idx"].try_cast("bigint") for no in (0, 2))
+    is_sealed = (first == F.xxhash64("payload")) & (last == first)
+    return F.coalesce(is_sealed & F.get(items, 1).isNotNull(), F.lit(False))
 
 
 def _fields_of(record: str, names: Sequence[str]) -> Column:

@@ -76,6 +76,8 @@ def connectors(spark) -> None:
         def writer(self, schema, overwrite):
             return Upserter(self.options)
 
+    # Spark looks for these in the active session, which is the last one to create a DataFrame.
+    spark.createDataFrame([], "unused int")
     spark.dataSource.register(Broker)
     spark.dataSource.register(Mongo)
 
