@@ -14,33 +14,11 @@ from tapwarden.sources.tables import local_table, read_table, write_table
 
 ARCHITECTURES: dict[str, Architecture] = {"cnn": Convolutional(), "lstm": Recurrent()}
 
+# A row per tensor, named <network>/<layer>/<part>, with its last dimension varying fastest.
 _TABLE = "network_weights"
 _SCHEMA = "tensor_name string, dims array<int>, weights array<float>"
 
 
-def write_tensors(spark: SparkSession, tensors: Weights, folder: str) -> None:
-    """Store tensors as a table with a row for each, the last dimension varying fastest."""
-    rows = [(name, tensor.shape, tensor.ravel()) for name, tensor in tensors.items()]
-    write_table(local_table(spark, rows, _SCHEMA), folder, _TABLE)
-
-
-def read_tensors(spark: SparkSession, folder: str, prefix: str) -> Weights:
-    """The tensors named ``<prefix>/...``, under the rest of their names."""
-    table = read_table(spark, folder, _TABLE, _SCHEMA)
-    tensors = table.where(F.col("tensor_name").startswith(f"{prefix}/")).toArrow()
-    if not tensors.num_rows:
-        raise ValueError(f"{folder} holds no {prefix} tensors")
-    return {
-        name.as_py().removeprefix(f"{prefix}/"): np.array(weights.values).reshape(dims.as_py())
-        for name, dims, weights in zip(*tensors.columns)
-    }
-
-
-def prefixed(prefix: str, tensors: Weights) -> Weights:
-    """Tensors under the names that ``read_tensors`` finds by ``prefix``."""
-    return {f"{prefix}/{name}": tensor for name, tensor in tensors.items()}
-
-
 @dataclass(frozen=True, eq=False)
 class Network:
     """A network's size, a few megabytes, is fixed by its architecture and not by any data."""
@@ -52,12 +30,23 @@ class Network:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, name: str) -> "Network":
         """Read the ``cnn`` or the ``lstm`` of a model folder. Its tensors set the layer sizes."""
-        weights = read_tensors(spark, folder, name)
+        table, prefix = read_table(spark, folder, _TABLE, _SCHEMA), f"{name}/"
+        tensors = table.where(F.col("tensor_name").startswith(prefix)).toArrow()
+        if not tensors.num_rows:
+            raise ValueError(f"{folder} holds no {name} tensors")
+        weights = {
+            tensor.as_py().removeprefix(prefix): np.array(values.values).reshape(dims.as_py())
+            for tensor, dims, values in zip(*tensors.columns)
+        }
         return cls(ARCHITECTURES[name], Scaling.load(spark, folder), weights)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the scaling and the weights into a model folder."""
-        write_tensors(spark, prefixed(self.architecture.name, self.weights), folder)
+        rows = [
+            (f"{self.architecture.name}/{name}", tensor.shape, tensor.ravel())
+            for name, tensor in self.weights.items()
+        ]
+        write_table(local_table(spark, rows, _SCHEMA), folder, _TABLE)
         self.scaling.save(spark, folder)
 
     def score(self, flows: DataFrame) -> DataFrame:

@@ -60,11 +60,6 @@ def _file_layouts(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
-def _new_flow_id(file_column: str) -> Column:
-    """An id from a line's file and its place in the scan. It holds once the rows are stored."""
-    return F.xxhash64(file_column, F.monotonically_increasing_id()).alias("flow_id")
-
-
 def _parse_lines(spark: SparkSession, landing: str, layouts: DataFrame) -> DataFrame:
     """All lines, first ones too, with parsed measures, ``is_header`` and ``is_flow``."""
     positions = SideTable.of(layouts.drop("names", "column_count"))
@@ -72,7 +67,8 @@ def _parse_lines(spark: SparkSession, landing: str, layouts: DataFrame) -> DataF
     label = F.col("label")
     is_header = is_header_row() | (label == F.col("header_label"))
     return cells.select(
-        _new_flow_id("file_stem"),
+        # Hashed with the file, so that ids also differ from those of earlier deliveries.
+        F.xxhash64("file_stem", F.monotonically_increasing_id()).alias("flow_id"),
         "file_stem",
         "layout",
         "flow_time",
@@ -113,7 +109,8 @@ def _empty_stale_datasets(target: str, stems_without_flows: DataFrame) -> None:
 def land_raw_flows(spark: SparkSession, landing: str, target: str) -> DataFrame:
     """Store all data lines of the captures as a table of raw flows, each cell still text."""
     lines = captures.read_captures(spark, landing).withColumnRenamed("file_path", "source_file")
-    return write_stage(unpack_measures(lines.select(_new_flow_id("source_file"), "*")), target)
+    flows = lines.select(F.monotonically_increasing_id().alias("flow_id"), "*")
+    return write_stage(unpack_measures(flows), target)
 
 
 def ingest_captures(

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -55,11 +56,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session falls back to a temporary folder.
     """
     context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if named is None and context.master.partition("[")[0] != "local":
+    in_use = context.getCheckpointDir()
+    if named is not None:
+        if in_use is None or f"{urlsplit(named).path.rstrip('/')}/" not in in_use:
+            context.setCheckpointDir(named)
+        return named
+    if in_use is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tapwarden-"))
-    return named or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tapwarden-"))
+    return context.getCheckpointDir()
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:

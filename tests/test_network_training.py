@@ -11,6 +11,7 @@ from pyspark import TaskContext
 
 from tapwarden.models.networks import tasks
 from tapwarden.models.networks import training as network_training
+from tapwarden.models.networks.checkpoints import CheckpointFolder
 from tapwarden.models.networks.kernels import Convolutional, Recurrent, run_network
 from tapwarden.models.networks.network import Network
 from tapwarden.models.networks.schedule import Schedule
@@ -82,13 +83,16 @@ def test_the_history_follows_the_schedule_and_the_best_epoch_is_saved(spark, tra
     assert list(history.index) == list(range(1, best + 3))
     assert list(history.query("is_restored").index) == [best]
     assert history["learning_rate"][best + 2] == history["learning_rate"][best + 1] / 2
-    written = sorted(int(path.name[-4:]) for path in output.glob("checkpoints/epoch-*"))
+    written = sorted(int(path.stem[-4:]) for path in output.glob("checkpoints/cnn-epoch-*"))
     assert written == list(history.query("checkpointed").index)
 
     saved = Network.load(spark, f"{output}/model", "cnn").weights
-    of_best = stored(f"{output}/checkpoints/epoch-{best:04d}", "network_weights", "tensor_name")
-    for name, tensor in saved.items():
-        np.testing.assert_array_equal(tensor.ravel(), of_best["weights"][f"cnn/{name}"])
+    checkpoints = CheckpointFolder(spark, f"{output}/checkpoints")
+    last_saved, last_epoch = checkpoints.restore(Convolutional())
+    assert (written[-1], last_epoch) == (best, len(history))
+    np.testing.assert_equal(saved, last_saved.weights)
+    with pytest.raises(ValueError, match="checkpoints of the cnn"):
+        checkpoints.restore(Recurrent())
 
 
 def test_a_resumed_run_starts_from_the_last_checkpoint(spark, training_dir):

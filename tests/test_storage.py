@@ -7,7 +7,7 @@ import pytest
 from tapwarden import side_table
 from tapwarden.operators.labels import ClassDictionary, encode_labels
 from tapwarden.plans import artifacts
-from tapwarden.session import CHECKPOINT_SETTING, new_run_folder
+from tapwarden.session import CHECKPOINT_SETTING, materialize, new_run_folder
 from tapwarden.sources.stages import read_splits, write_splits
 from tapwarden.sources.stores import ParquetStore
 from tapwarden.sources.tables import local_table
@@ -84,9 +84,18 @@ def test_a_side_table_is_broadcast_only_within_its_limit(spark, monkeypatch, cap
     assert dict(encoded.collect()) == {"a": 1, "b": 0, "new": 2, None: 2}
 
 
-def test_runs_write_to_the_folder_that_the_session_names(spark):
+def test_runs_and_checkpoints_go_to_the_folder_that_the_session_names(spark, folder):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
-    session.conf.set(CHECKPOINT_SETTING, "/shared/scratch/")
+    session.conf.set(CHECKPOINT_SETTING, f"{folder}/")
     first, second = (new_run_folder(session, "splits") for _ in range(2))
-    assert first.startswith("/shared/scratch/splits-") and first != second
+    assert first.startswith(f"{folder}/splits-") and first != second
+    assert materialize(session.range(3)).count() == 3
+    assert list(Path(folder).glob("*/rdd-*/part-*"))
+
+
+def test_a_cluster_gets_no_temporary_folder(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        new_run_folder(spark, "splits")
