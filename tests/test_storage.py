@@ -84,9 +84,16 @@ def test_a_side_table_is_broadcast_only_within_its_limit(spark, monkeypatch, cap
     assert dict(encoded.collect()) == {"a": 1, "b": 0, "new": 2, None: 2}
 
 
-def test_runs_and_checkpoints_go_to_the_folder_that_the_session_names(spark, folder):
-    session = spark.newSession()
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+@pytest.fixture
+def session(spark):
+    """A session that names no shared folder yet."""
+    fresh = spark.newSession()
+    fresh.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    fresh.conf.unset(CHECKPOINT_SETTING)
+    return fresh
+
+
+def test_runs_and_checkpoints_go_to_the_folder_that_the_session_names(session, folder):
     session.conf.set(CHECKPOINT_SETTING, f"{folder}/")
     first, second = (new_run_folder(session, "splits") for _ in range(2))
     assert first.startswith(f"{folder}/splits-") and first != second
@@ -94,8 +101,8 @@ def test_runs_and_checkpoints_go_to_the_folder_that_the_session_names(spark, fol
     assert list(Path(folder).glob("*/rdd-*/part-*"))
 
 
-def test_a_cluster_gets_no_temporary_folder(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+def test_a_cluster_gets_no_temporary_folder(session, monkeypatch):
+    monkeypatch.setattr(session.sparkContext, "master", "yarn")
+    monkeypatch.setattr(session.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        new_run_folder(spark, "splits")
+        new_run_folder(session, "splits")
