@@ -30,15 +30,19 @@ class SideTable:
         """A projection that is no larger than this table."""
         return SideTable(self.rows.select(*columns), self.measured)
 
-    def attach(self, flows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    def attach(
+        self, flows: DataFrame, on: Sequence[str], how: str = "left", limit_bytes: int | None = None
+    ) -> DataFrame:
         """Join this table to the flows.
 
-        Up to ``BROADCAST_LIMIT_BYTES`` it is broadcast and the flows stay where they are. Beyond
-        that both sides are shuffled, and adaptive execution splits the partitions of hot keys.
-        Without join keys the table must have a single row, which every flow gets.
+        Up to ``limit_bytes``, by default ``BROADCAST_LIMIT_BYTES``, it is broadcast and the flows
+        stay where they are. Beyond that both sides are shuffled, and adaptive execution splits the
+        partitions of hot keys. Without join keys the table must have a single row, which every
+        flow gets.
         """
         if not on:
             values = {name: self.rows.select(name).scalar() for name in self.rows.columns}
             return flows.withColumns(values)
-        is_small = self.measured["size_bytes"] <= BROADCAST_LIMIT_BYTES
+        limit_bytes = BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes
+        is_small = self.measured["size_bytes"] <= limit_bytes
         return flows.join(self.rows.hint("broadcast" if is_small else "merge"), list(on), how)
