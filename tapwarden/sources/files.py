@@ -1,10 +1,21 @@
 """Small operations on single files, for any file system that Spark can read."""
 
+import re
+import uuid
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or a subfolder."""
+
+    name: str
+    size_bytes: int
+    is_file: bool
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -46,3 +57,47 @@ def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
+
+
+def list_entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """All that lies directly in a folder, whatever its name, in the order of the names."""
+    file_system, location = _locate(spark, folder)
+    return sorted(
+        Entry(status.getPath().getName(), status.getLen(), status.isFile())
+        for status in file_system.listStatus(location)
+    )
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has itself named and written in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def write_next_version(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Publish a short JSON text as ``<name>-<number>.json``, leaving earlier versions alone.
+
+    It is written under another name and then renamed, so no reader ever finds half of it.
+    """
+    draft = f"{folder}/{name}-{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    target = _version_path(folder, name, _latest_version(spark, folder, name) + 1)
+    file_system, location = _locate(spark, draft)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not publish {target}")
+
+
+def read_latest_version(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The text that ``write_next_version`` published last, if any."""
+    number = _latest_version(spark, folder, name)
+    return read_text(spark, _version_path(folder, name, number)) if number else None
+
+
+def _version_path(folder: str, name: str, number: int) -> str:
+    return f"{folder}/{name}-{number:06d}.json"
+
+
+def _latest_version(spark: SparkSession, folder: str, name: str) -> int:
+    entries = list_entries(spark, folder) if exists(spark, folder) else []
+    found = (re.fullmatch(rf"{re.escape(name)}-(\d+)\.json", entry.name) for entry in entries)
+    return max((int(match[1]) for match in found if match), default=0)
