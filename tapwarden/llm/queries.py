@@ -3,8 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapwarden.llm import bpe, line_dedup, simhash
+from tapwarden.llm import (
+    bpe,
+    decontamination,
+    licenses,
+    line_dedup,
+    simhash,
+    suffix_dedup,
+    token_counts,
+)
 from tapwarden.llm.quality import QualityModel
+from tapwarden.llm.toxicity import ToxicityModel
 from tapwarden.llm.vocabulary import Vocabulary
 from tapwarden.sources.tables import read_table
 
@@ -44,5 +53,52 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return QualityModel.from_labels(docs, read_table(spark, sf_dir, "labels")).assess(docs)
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds a passage of a benchmark item, and of which, and where."""
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return decontamination.find_leaks(_documents(spark, sf_dir), benchmark)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document stands in an earlier one, and a digest of the rest."""
+    removed = F.aggregate(
+        "spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
+    )
+    return suffix_dedup.dedup_passages(_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def tokens_after_masking(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's tokens, and what masking its numbers of three or more digits makes of them."""
+    vocabulary = Vocabulary.load()
+    counted = token_counts.count_tokens(_documents(spark, sf_dir), vocabulary)
+    masked = token_counts.replace_all(counted, vocabulary, "[0-9][0-9][0-9]+", "<number>")
+    return masked.select(
+        "doc_id",
+        (F.col("n_tokens") - F.col("n_tokens_added")).alias("n_tokens"),
+        "n_edits",
+        F.col("n_tokens").alias("n_tokens_masked"),
+        F.col("n_chars_encoded").alias("n_chars_reencoded"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic passages. A quarter of the labels is held out."""
+    docs, labels = _documents(spark, sf_dir), read_table(spark, sf_dir, "labels")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    scores = ToxicityModel.fit(docs, labels.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "passages")
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document names or declares."""
+    return licenses.scan_licenses(_documents(spark, sf_dir))
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents")
