@@ -26,7 +26,7 @@ def captures_to_alerts(raw: DataFrame, output: str) -> DataFrame:
         raise FileExistsError(f"{detection.path} holds the stores of an earlier run")
 
     splits = prepare_training_splits(raw, prepared.path).splits
-    rank_train_features(splits, prepared.feature_ranking)
+    rank_train_features(splits, prepared)
     train_logistic(TrainingData.load(spark, prepared.path), trained)
     test = splits.where("split = 'test'")
     replay_flows(test, detection.detector(model_folder(trained)), detection)

@@ -10,11 +10,16 @@ from tapwarden.functions.cells import parse_numbers
 from tapwarden.functions.ratios import or_zero
 from tapwarden.operators.cleaning import impute_medians, is_header_row, trim_labels, unpack_measures
 from tapwarden.schema import MEASURES
-from tapwarden.session import materialize, run_together, tasks_for
+from tapwarden.session import (
+    materialize,
+    materialize_measured,
+    new_run_folder,
+    run_together,
+    tasks_for,
+)
 from tapwarden.side_table import SideTable
 from tapwarden.sources import captures, files
-from tapwarden.sources.stages import read_stage, replace_partitions, write_stage
-from tapwarden.sources.tables import empty_table
+from tapwarden.sources.stages import read_stage, replace_partitions, union_flows, write_stage
 
 STANDARD_SCHEMA = "flow_id bigint, flow_time string, label string, " + ", ".join(
     f"{name} double" for name in MEASURES
@@ -44,12 +49,11 @@ def _numeric_columns() -> Column:
     return F.sort_array(F.filter(described, lambda column: column["name"].isNotNull()))
 
 
-def _file_layouts(spark: SparkSession, landing: str) -> DataFrame:
+def _file_layouts(headers: DataFrame) -> DataFrame:
     """A row per capture file. Files with the same columns, in any order, share a ``layout``."""
     own_label = F.get(F.split("header", ","), captures.positions_of(["label"])[0])
-    headers = captures.read_headers(spark, landing).withColumn("numeric", _numeric_columns())
-    return headers.select(
-        "file_key",
+    return headers.withColumn("numeric", _numeric_columns()).select(
+        "file_path",
         F.regexp_replace("file_path", r"\.csv\z", "").alias("file_stem"),
         F.size("columns").alias("column_count"),
         F.trim(own_label).alias("header_label"),
@@ -60,15 +64,13 @@ def _file_layouts(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
-def _parse_lines(spark: SparkSession, landing: str, layouts: DataFrame) -> DataFrame:
-    """All lines, first ones too, with parsed measures, ``is_header`` and ``is_flow``."""
-    positions = SideTable.of(layouts.drop("names", "column_count"))
-    cells = trim_labels(captures.split_cells(captures.read_lines(spark, landing, positions)))
+def _parse_lines(folder: captures.CaptureFolder, layouts: DataFrame) -> DataFrame:
+    """All data lines, with parsed measures, ``is_header`` and ``is_flow``."""
+    cells = trim_labels(folder.cells(layouts.drop("names", "column_count")))
     label = F.col("label")
     is_header = is_header_row() | (label == F.col("header_label"))
     return cells.select(
-        # Hashed with the file, so that ids also differ from those of earlier deliveries.
-        F.xxhash64("file_stem", F.monotonically_increasing_id()).alias("flow_id"),
+        "flow_id",
         "file_stem",
         "layout",
         "flow_time",
@@ -81,8 +83,8 @@ def _parse_lines(spark: SparkSession, landing: str, layouts: DataFrame) -> DataF
 
 def _count_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_stem").agg(
-        (F.count("*") - 1).alias("data_lines"),
-        F.greatest(F.count_if("is_header") - 1, F.lit(0)).alias("header_rows"),
+        F.count("*").alias("data_lines"),
+        F.count_if("is_header").alias("header_rows"),
         F.count_if("is_flow").alias("flows"),
         F.sum(F.when(F.col("is_flow"), count_nulls("measures"))).alias("missing_cells"),
     )
@@ -95,21 +97,19 @@ def _write_layout(flows: DataFrame, target: str, layout: Row) -> None:
 
 
 def _empty_stale_datasets(target: str, stems_without_flows: DataFrame) -> None:
-    """Overwrite what an earlier delivery left of files that now have no flow to replace it with."""
-    spark = stems_without_flows.sparkSession
-    folder = F.regexp_replace(captures.source_path(), r"/[^/]*\z", "").alias("folder")
-    stored = spark.read.schema("flow_id bigint, file_stem string").parquet(target)
-    stale = SideTable.of(stems_without_flows).attach(
-        stored.select("file_stem", folder), ["file_stem"], "semi"
-    )
-    for row in materialize(stale.distinct()).toLocalIterator():
-        write_stage(empty_table(spark, STANDARD_SCHEMA), row.folder)
+    """Overwrite what an earlier delivery left of files that now have no flow to replace it with.
+
+    Spark replaces only the partitions that get a row, so each gets one without a ``flow_id``.
+    """
+    stored = read_ingested(stems_without_flows.sparkSession, target)
+    stale = stems_without_flows.join(stored.select("file_stem").distinct(), "file_stem")
+    replace_partitions(materialize(union_flows(stored.limit(0), stale)), target, "file_stem")
 
 
 def land_raw_flows(spark: SparkSession, landing: str, target: str) -> DataFrame:
     """Store all data lines of the captures as a table of raw flows, each cell still text."""
     lines = captures.read_captures(spark, landing).withColumnRenamed("file_path", "source_file")
-    flows = lines.select(F.monotonically_increasing_id().alias("flow_id"), "*")
+    flows = lines.select("flow_id", "source_file", "flow_time", "label", "measures")
     return write_stage(unpack_measures(flows), target)
 
 
@@ -124,33 +124,41 @@ def ingest_captures(
 
     Returns a row per file with its columns, lines, header rows, written rows and missing cells.
     """
-    layouts = materialize(_file_layouts(spark, landing))
-    lines = materialize(_parse_lines(spark, landing, layouts))
-    counts = materialize(_count_lines(lines))
+    folder = captures.CaptureFolder.read(spark, landing)
+    layouts = materialize(_file_layouts(folder.headers))
+    lines = write_stage(_parse_lines(folder, layouts), new_run_folder(spark, "parsed"), ["layout"])
     flows = lines.where("is_flow").drop("is_header", "is_flow")
-    if fill:
-        flows = impute_medians(flows, ["file_stem"], rank_error).drop("filled_cells")
 
-    if files.exists(spark, target):
-        _empty_stale_datasets(target, counts.where("flows = 0").select("file_stem"))
+    def count_and_clear() -> DataFrame:
+        counted = layouts.join(_count_lines(lines), "file_stem", "left").fillna(0)
+        counted, measured = materialize_measured(counted, empty=F.count_if(F.col("flows") == 0))
+        if measured["empty"] and files.exists(spark, target):
+            _empty_stale_datasets(target, counted.where("flows = 0").select("file_stem"))
+        return counted
+
+    def fill_gaps() -> DataFrame:
+        return impute_medians(flows, ["file_stem"], rank_error) if fill else flows
+
+    counts, filled = run_together(spark, [count_and_clear, fill_gaps])
+    write = partial(_write_layout, filled.drop("filled_cells"), target)
     distinct_layouts = layouts.select("layout", "names").distinct().toLocalIterator()
-    run_together(spark, (partial(_write_layout, flows, target, each) for each in distinct_layouts))
+    run_together(spark, (partial(write, layout) for layout in distinct_layouts))
 
     written = read_ingested(spark, target).groupBy("file_stem").count()
-    report = layouts.join(counts, "file_stem", "left").join(written, "file_stem", "left")
-    return report.select(
+    return counts.join(written, "file_stem", "left").select(
         "file_stem",
         "column_count",
-        or_zero("data_lines").alias("data_lines"),
-        or_zero("header_rows").alias("header_rows"),
+        "data_lines",
+        "header_rows",
         or_zero("count").alias("rows_written"),
-        or_zero("missing_cells").alias("cells_filled" if fill else "cells_missing"),
+        F.col("missing_cells").alias("cells_filled" if fill else "cells_missing"),
     )
 
 
 def read_ingested(spark: SparkSession, folder: str) -> DataFrame:
     """All flows with ``file_stem`` and the standard columns, null where a file lacks one."""
-    return read_stage(spark, folder, f"{STANDARD_SCHEMA}, file_stem string")
+    stored = read_stage(spark, folder, f"{STANDARD_SCHEMA}, file_stem string")
+    return stored.where(F.col("flow_id").isNotNull()).fillna({"file_stem": ""})
 
 
 def merge_ingested(report: DataFrame, source: str, target: str) -> DataFrame:

@@ -3,6 +3,7 @@
 Every stage is kept, so that it can be inspected and a stopped job need not start over.
 """
 
+import hashlib
 import logging
 from dataclasses import dataclass
 
@@ -20,8 +21,9 @@ from tapwarden.plans.ingestion import ingest_captures, merge_ingested
 from tapwarden.schema import SPLITS, feature_columns, measure_columns
 from tapwarden.session import spread
 from tapwarden.settings import ForestSettings, PreparationSettings
-from tapwarden.sources.captures import list_captures
-from tapwarden.sources.reports import write_record
+from tapwarden.sources import files
+from tapwarden.sources.captures import capture_files
+from tapwarden.sources.reports import read_record, write_record
 from tapwarden.sources.stages import StageFolder, read_splits, union_flows, write_splits
 
 log = logging.getLogger(__name__)
@@ -49,8 +51,8 @@ class StagedPreparation:
 
 def _fingerprint(spark: SparkSession, landing: str, *settings: object) -> str:
     """A text that changes with the settings and with any capture's name, size or time."""
-    digest = F.bit_xor(F.xxhash64("location", "size_bytes", "modified_at"))
-    return repr((list_captures(spark, landing).agg(digest).first()[0], *settings))
+    inputs = files.qualified(spark, landing), capture_files(spark, landing), settings
+    return hashlib.sha256(repr(inputs).encode()).hexdigest()
 
 
 def _without_zero_measures(flows: DataFrame) -> DataFrame:
@@ -87,11 +89,17 @@ def _timed(flows: DataFrame, ingested: DataFrame, folder: PreparedFolder) -> Dat
 
 
 def rank_train_features(
-    splits: DataFrame, path: str, forest: ForestSettings = ForestSettings()
+    splits: DataFrame, folder: PreparedFolder, forest: ForestSettings = ForestSettings()
 ) -> None:
-    """Rank all feature columns on the train split, and write the ranking."""
+    """Rank all feature columns on the train split, and write the ranking.
+
+    The folder's summary is told how many flows were ranked on, and how many lacked a feature.
+    """
+    spark, summary = splits.sparkSession, folder.report("summary.json")
     ranking = rank_features(splits.where("split = 'train'"), feature_columns(splits), forest)
-    write_ranking(ranking.table(splits.sparkSession), path)
+    counts = {"ranked_flows": ranking.fitted_rows, "flows_lacking_a_feature": ranking.skipped_rows}
+    write_record(spark, read_record(spark, summary) | counts, summary)
+    write_ranking(ranking.table(spark), folder.feature_ranking)
 
 
 def prepare_capture_folder(
@@ -124,7 +132,7 @@ def prepare_capture_folder(
     split = random_split(settings.fractions, settings.seed)
     stages.ensure("splits", lambda path: write_splits(timed.withColumn("split", split), path))
     splits = read_splits(spark, folder.splits, timed.schema)
-    stages.ensure("feature_ranking", lambda path: rank_train_features(splits, path, forest))
+    stages.ensure("feature_ranking", lambda _: rank_train_features(splits, folder, forest))
 
     datasets = {
         "merged": merged,

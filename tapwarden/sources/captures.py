@@ -1,68 +1,105 @@
 """Reading a landing folder of CSV captures whose headers differ from file to file.
 
 Spark's CSV reader binds the cells of all files to one header by position, which silently shifts
-columns when headers drift. Here the files are scanned as text, in splits, and each line is joined
-to the column positions of its own file.
+columns when headers drift. Here the files are scanned once as text, in splits. Each line gets its
+number in its file, and is joined to the column positions of that file's header.
 
-The capture files are the ``*.csv`` files directly in the folder. As everywhere in Spark, a name
-that starts with a dot or an underscore hides a file, for instance during its upload.
+The capture files are all ``*.csv`` files directly in the folder, whatever else their names hold.
 """
 
+import re
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapwarden.functions.arrays import constants
 from tapwarden.functions.cells import is_blank
 from tapwarden.schema import MEASURES
+from tapwarden.session import new_run_folder
 from tapwarden.side_table import SideTable
-from tapwarden.sources import files, task_files
+from tapwarden.sources import files
+from tapwarden.sources.stages import write_stage
+from tapwarden.sources.tables import empty_table, local_table
 
 TEXT_COLUMNS = ("flow_time", "label")
 
+_SPLIT = ["file_key", "split_start"]
+_SCANNED = "file_key string, split_start bigint, read_no bigint, line_text string"
 
-def _unescaped(uri: Column | str) -> Column:
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+# Spark's file sources hide a name that starts with a dot or an underscore, and fail on a colon.
+_REFUSED_NAME = re.compile(r"\A[._]|[:\\]")
 
 
-def source_path() -> Column:
-    """The full path of the file that a row is read from, without URI escapes."""
-    return _unescaped("_metadata.file_path")
-
-
-def _scan(spark: SparkSession, folder: str, source: str) -> DataFrame:
-    """The capture files as seen by a file source. ``file_key`` is a name with its URI escapes."""
-    # A recursive lookup keeps Spark from taking a subfolder like day=1 for a partition.
-    reader = spark.read.format(source).options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-    name = F.col("_metadata.file_name")
-    directly_within = F.concat(F.lit(f"{files.escaped_path(spark, folder)}/"), name)
-    is_top_level = F.col("_metadata.file_path").endswith(directly_within)
-    return reader.load(folder).where(is_top_level).withColumn("file_key", name)
+def capture_files(spark: SparkSession, folder: str) -> list[files.Entry]:
+    """The capture files in the order of their names. None is opened."""
+    entries = files.list_entries(spark, folder)
+    return [entry for entry in entries if entry.is_file and entry.name.endswith(".csv")]
 
 
 def list_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """Each capture's name, ``location``, ``size_bytes`` and ``modified_at``. None is opened."""
-    return _scan(spark, folder, "binaryFile").select(
-        "file_key",
-        _unescaped("file_key").alias("file_path"),
-        source_path().alias("location"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+    """Each capture's ``file_path``, its ``file_no`` from 1 and its ``size_bytes``."""
+    numbered = enumerate(capture_files(spark, folder), 1)
+    rows = [(entry.name, number, entry.size_bytes) for number, entry in numbered]
+    return local_table(spark, rows, "file_path string, file_no int, size_bytes bigint")
 
 
-def _column_names(header: Column) -> Column:
-    """The table columns that a header's names stand for, such as flow_pkts_s for Flow Pkts/s."""
-    names = F.split(F.translate(F.lower(header), " /", "__"), ",")
-    return F.transform(names, lambda name: F.when(name == "timestamp", "flow_time").otherwise(name))
+@dataclass(frozen=True)
+class CaptureFolder:
+    """The contents of a landing folder at the time it was read.
 
+    ``lines`` has ``file_path``, ``line_no`` from 1 and ``line_text``. ``headers`` has a row per
+    file, with its ``header`` line, empty for an empty file, and the ``columns`` that this names.
+    """
 
-def read_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each capture's ``header`` line and its ``columns``, from the first bytes of the file."""
-    header = F.arrow_udf(task_files.first_lines, "string")("location")
-    headers = list_captures(spark, folder).select("file_key", "file_path", header.alias("header"))
-    return headers.withColumn("columns", _column_names(F.col("header")))
+    lines: DataFrame
+    headers: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "CaptureFolder":
+        """Number the lines from the line counts of the splits before theirs, without a shuffle."""
+        scan, names = _scan(spark, folder)
+        scanned = write_stage(scan, new_run_folder(spark, "capture-lines"))
+        lines_so_far = F.sum("lines").over(Window.partitionBy("file_key").orderBy("split_start"))
+        counted = scanned.groupBy(*_SPLIT).agg(
+            F.count("*").alias("lines"), F.max("read_no").alias("last_read")
+        )
+        shifts = counted.select(*_SPLIT, (lines_so_far - F.col("last_read")).alias("shift"))
+        splits = SideTable.of(shifts.join(names, "file_key"))
+        line_no = (F.col("read_no") + F.col("shift")).alias("line_no")
+        lines = splits.attach(scanned, _SPLIT, "inner")
+        is_first = (F.col("split_start") == 0) & (line_no == 1)
+        first_lines = lines.where(is_first).select("file_path", F.col("line_text").alias("header"))
+        headers = names.drop("file_key").join(first_lines, "file_path", "left").fillna("")
+        return cls(
+            lines.select("file_path", line_no, "line_text"),
+            headers.withColumn("columns", _column_names(F.col("header"))),
+        )
+
+    def cells(self, layouts: DataFrame) -> DataFrame:
+        """Each line after a file's first that is not blank, beside its file's row of ``layouts``.
+
+        Its ``flow_time``, ``label`` and ``measures`` are the texts at that row's ``text_positions``
+        and ``measure_positions``. An empty or absent cell is null, and surplus cells are ignored.
+        Its ``flow_id`` follows from the file's name and the line's number alone.
+        """
+
+        def cell_at(position: Column) -> Column:
+            cell = F.get("cells", position)
+            return F.when(cell != "", cell)
+
+        bodies = self.lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line_text")))
+        texts = {name: cell_at(F.get("text_positions", no)) for no, name in enumerate(TEXT_COLUMNS)}
+        return (
+            SideTable.of(layouts)
+            .attach(bodies, ["file_path"], "inner")
+            .withColumn("flow_id", F.xxhash64("file_path", "line_no"))
+            .withColumn("cells", F.split("line_text", ","))
+            .withColumns({**texts, "measures": F.transform("measure_positions", cell_at)})
+            .drop("line_no", "line_text", "cells", "text_positions", "measure_positions")
+        )
 
 
 def positions_of(names: Sequence[str]) -> Column:
@@ -71,48 +108,48 @@ def positions_of(names: Sequence[str]) -> Column:
     return F.transform(wanted, lambda name: F.array_position("columns", name).cast("int") - 1)
 
 
-def read_lines(spark: SparkSession, folder: str, layouts: SideTable) -> DataFrame:
-    """Every ``line`` that is not blank, headers too, beside its file's row of ``layouts``."""
-    lines = _scan(spark, folder, "text").select("file_key", F.col("value").alias("line"))
-    return layouts.attach(lines.where(~is_blank(F.col("line"))), ["file_key"], "inner")
-
-
-def split_cells(lines: DataFrame) -> DataFrame:
-    """Replace each ``line`` by its ``flow_time``, ``label`` and ``measures`` as text.
+def read_captures(spark: SparkSession, folder: str, names: Sequence[str] = MEASURES) -> DataFrame:
+    """A row of text cells for each line after a file's first, repeated headers included.
 
-    They are taken from the ``text_positions`` and ``measure_positions`` of the line's file. An
-    empty or absent cell is null, and surplus cells are ignored.
+    A column that a file lacks is null, and its columns that are not asked for are dropped.
     """
-
-    def cell_at(position: Column) -> Column:
-        cell = F.get("cells", position)
-        return F.when(cell != "", cell)
-
-    texts = {name: cell_at(F.get("text_positions", no)) for no, name in enumerate(TEXT_COLUMNS)}
-    return (
-        lines.withColumn("cells", F.split("line", ","))
-        .withColumns({**texts, "measures": F.transform("measure_positions", cell_at)})
-        .drop("line", "cells", "text_positions", "measure_positions")
+    captures = CaptureFolder.read(spark, folder)
+    layouts = captures.headers.select(
+        "file_path",
+        positions_of(TEXT_COLUMNS).alias("text_positions"),
+        positions_of(names).alias("measure_positions"),
     )
+    return captures.cells(layouts)
 
 
-def read_captures(spark: SparkSession, folder: str, names: Sequence[str] = MEASURES) -> DataFrame:
-    """A row of text cells for each line after a file's first, repeated headers included.
+def _scan(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """All lines in the order of reading, and the ``file_path`` that each ``file_key`` stands for.
 
-    A column that a file lacks is null, and its columns that are not asked for are dropped.
+    A file whose name Spark would refuse is read under another, through a view of its file system.
     """
-    layouts = SideTable.of(
-        read_headers(spark, folder).select(
-            "file_key",
-            "file_path",
-            "header",
-            positions_of(TEXT_COLUMNS).alias("text_positions"),
-            positions_of(names).alias("measure_positions"),
+    root, view = files.qualified(spark, folder), f"captures-{uuid.uuid4().hex}"
+    paths, names, options = [], [], {}
+    for number, entry in enumerate(capture_files(spark, folder)):
+        key, path = entry.name, files.literal_path(f"{root}/{entry.name}")
+        if _REFUSED_NAME.search(entry.name):
+            key, path = str(number), f"viewfs://{view}/{number}"
+            options |= files.link_options(spark, view, key, f"{root}/{entry.name}")
+        paths.append(path)
+        names.append((key, entry.name))
+
+    scan = empty_table(spark, _SCANNED)
+    if paths:
+        escaped_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+        scan = spark.read.load(paths, "text", **options).select(
+            F.url_decode(escaped_name).alias("file_key"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("read_no"),
+            F.col("value").alias("line_text"),
         )
-    )
-    lines = read_lines(spark, folder, layouts)
-    # A text scan has no line numbers, so one copy of each file's header is subtracted instead.
-    is_header = F.col("line") == F.col("header")
-    first_lines = layouts.rows.withColumn("line", F.col("header")).select(*lines.columns)
-    bodies = lines.where(~is_header).union(lines.where(is_header).exceptAll(first_lines))
-    return split_cells(bodies.drop("file_key", "header"))
+    return scan, local_table(spark, names, "file_key string, file_path string")
+
+
+def _column_names(header: Column) -> Column:
+    """The table columns that a header's names stand for, such as flow_pkts_s for Flow Pkts/s."""
+    names = F.split(F.translate(F.lower(header), " /", "__"), ",")
+    return F.transform(names, lambda name: F.when(name == "timestamp", "flow_time").otherwise(name))

@@ -13,6 +13,7 @@ class Entry(NamedTuple):
 
     name: str
     size_bytes: int
+    modified_at: int
     is_file: bool
 
 
@@ -27,10 +28,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def escaped_path(spark: SparkSession, path: str) -> str:
-    """A path made absolute, as it stands in a URI after the scheme and host."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().getRawPath().rstrip("/")
+def literal_path(path: str) -> str:
+    """A path that Spark's readers will not take for a pattern."""
+    return re.sub(r"[*?\[\]{}]", r"\\\g<0>", path)
+
+
+def link_options(spark: SparkSession, view: str, name: str, path: str) -> dict[str, str]:
+    """The reader options under which ``viewfs://<view>/<name>`` is another name for a file."""
+    return {
+        f"fs.viewfs.mounttable.{view}.link./{name}": _locate(spark, path)[1].toUri().toString(),
+        # The usual client for local files looks for a checksum file, which a colon cannot name.
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -39,6 +49,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int | None:
+    """The bytes of a file, or None if it is not there."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen() if file_system.exists(location) else None
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     file_system, location = _locate(spark, path)
@@ -63,19 +79,19 @@ def list_entries(spark: SparkSession, folder: str) -> list[Entry]:
     """All that lies directly in a folder, whatever its name, in the order of the names."""
     file_system, location = _locate(spark, folder)
     return sorted(
-        Entry(status.getPath().getName(), status.getLen(), status.isFile())
-        for status in file_system.listStatus(location)
+        Entry(each.getPath().getName(), each.getLen(), each.getModificationTime(), each.isFile())
+        for each in file_system.listStatus(location)
     )
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the caller has itself named and written in this run."""
+    """Delete a file or folder that the caller has itself named and written in this run."""
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)
 
 
-def write_next_version(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Publish a short JSON text as ``<name>-<number>.json``, leaving earlier versions alone.
+def write_next_version(spark: SparkSession, folder: str, name: str, text: str) -> str:
+    """Publish a short JSON text as ``<name>-<number>.json``, and return that path.
 
     It is written under another name and then renamed, so no reader ever finds half of it.
     """
@@ -85,6 +101,7 @@ def write_next_version(spark: SparkSession, folder: str, name: str, text: str) -
     file_system, location = _locate(spark, draft)
     if not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not publish {target}")
+    return target
 
 
 def read_latest_version(spark: SparkSession, folder: str, name: str) -> str | None:

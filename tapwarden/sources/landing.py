@@ -21,7 +21,8 @@ def restore_files(lines: DataFrame, folder: str, block_lines: int = BLOCK_LINES)
 
     Lines are joined into blocks, and each block's offset follows from the sizes before it. On a
     mounted file system, the blocks of one large file are written by many tasks at once. HDFS and
-    object stores only take a file from front to back, so there one task streams its blocks.
+    object stores only take a file from front to back, so there one task streams its blocks. Each
+    file's size is checked in the end.
     """
     spark = lines.sparkSession
     if files.exists(spark, folder):
@@ -47,5 +48,8 @@ def restore_files(lines: DataFrame, folder: str, block_lines: int = BLOCK_LINES)
     if not task_files.takes_writes_at_offsets(root):
         blocks = blocks.repartition("path").sortWithinPartitions("path", "offset")
         write_blocks = task_files.write_blocks_in_order
-    blocks.mapInArrow(write_blocks, "size_bytes bigint").write.format("noop").mode("append").save()
+    written = blocks.mapInArrow(write_blocks, "path string, size_bytes bigint")
+    for path, expected in written.groupBy("path").sum().toLocalIterator():
+        if files.size_of(spark, path) != expected:
+            raise OSError(f"{path} lacks some of its {expected} bytes; is the folder shared?")
     return folder

@@ -1,6 +1,4 @@
-"""File access from inside Python tasks, for the two things that Spark's readers and writers lack:
-reading only the first line of a file, and writing a file under a given name.
-"""
+"""Writing files under given names from inside Python tasks, which Spark's writers cannot do."""
 
 import os
 import sys
@@ -14,7 +12,6 @@ from pyarrow import fs
 from pyspark import cloudpickle
 
 _MOUNTED = "file:"
-_READ_BYTES = 16_384
 
 # Tasks receive this module with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,20 +28,6 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
-def _first_line(path: str) -> str:
-    file_system, location = _locate(path)
-    start = b""
-    with file_system.open_input_stream(location, compression=None) as stream:
-        while b"\n" not in start and b"\r" not in start and (more := stream.read(_READ_BYTES)):
-            start += more
-    return start.splitlines()[0].decode("utf-8-sig", errors="replace") if start else ""
-
-
-def first_lines(paths: pa.Array) -> pa.Array:
-    """The whole first line of each file."""
-    return pa.array([_first_line(path) for path in paths.to_pylist()], pa.string())
-
-
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         yield from batch.to_pylist()
@@ -61,7 +44,7 @@ def write_blocks_at_offsets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         with os.fdopen(os.open(location, os.O_WRONLY | os.O_CREAT, 0o644), "wb") as file:
             file.seek(block["offset"])
             file.write(block["content"])
-        yield pa.record_batch({"size_bytes": [len(block["content"])]})
+        yield pa.record_batch({"path": [block["path"]], "size_bytes": [len(block["content"])]})
 
 
 def write_blocks_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,4 +54,4 @@ def write_blocks_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         file_system.create_dir(os.path.dirname(location))
         with file_system.open_output_stream(location, compression=None) as stream:
             size_bytes = sum(stream.write(block["content"]) for block in blocks)
-        yield pa.record_batch({"size_bytes": [size_bytes]})
+        yield pa.record_batch({"path": [path], "size_bytes": [size_bytes]})

@@ -73,6 +73,9 @@ def _capture_lines(rng: random.Random) -> list[dict]:
         "c=narrower.csv": _capture(rng, standard[2:], 8),
         "d.csv.csv": _capture(rng, standard[::-1], 8),
         "é unlabelled.csv": _capture(rng, standard[:-1], 2),
+        "_underscored.csv": _capture(rng, standard, 3),
+        ".dotted.csv": _capture(rng, standard, 3),
+        "2025-03-01T10:00 {a,b}.csv": _capture(rng, standard, 3),
         "idle.csv": [",".join(standard)],
         "late.csv.tmp": _capture(rng, standard, 1),
         "LOUD.CSV": _capture(rng, standard, 1),

@@ -1,13 +1,16 @@
 """From capture files to datasets. All captures here are made up, corrupted cells included."""
 
+import re
 from pathlib import Path
 
 import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from tapwarden.plans import ingestion
+from tapwarden.plans.audit import REPORTS, audit_captures
 from tapwarden.plans.ingestion import ingest_captures, land_raw_flows, merge_ingested, read_ingested
-from tapwarden.sources import task_files
+from tapwarden.sources import files, task_files
 from tapwarden.sources.landing import restore_files
 from tapwarden.sources.tables import local_table, read_table
 from tests.helpers import rows_of, stored
@@ -63,6 +66,40 @@ def test_a_large_capture_is_read_by_many_tasks(spark, tmp_path, folder):
     assert raw["flow_id"].is_unique
 
 
+@pytest.mark.parametrize("stem", ["mon", "_mon 10:00"])
+def test_flow_ids_depend_neither_on_other_files_nor_on_splits(spark, tmp_path, folder, stem):
+    capture = {stem: [HEADER, *(f"{port},1,Bot" for port in range(2000))]}
+    finely_split = spark.newSession()
+    finely_split.conf.set("spark.sql.files.maxPartitionBytes", 8192)
+    ingest_captures(spark, deliver(tmp_path / "alone", **capture), f"{folder}/a", fill=False)
+    beside_another = deliver(tmp_path / "both", added=[HEADER, "-1,1,Bot"], **capture)
+    raw = land_raw_flows(finely_split, beside_another, f"{folder}/b").where("dst_port >= 0")
+    ingested = read_ingested(spark, f"{folder}/a").select("flow_id", "dst_port")
+    assert rows_of(raw.selectExpr("flow_id", "double(dst_port)")) == rows_of(ingested)
+
+
+def test_each_layout_reads_only_its_own_lines(spark, tmp_path, folder, monkeypatch, capsys):
+    monkeypatch.setattr(ingestion, "replace_partitions", lambda rows, *_: rows.explain("formatted"))
+    landing = deliver(tmp_path / "landing", a=[HEADER, "1,1,Bot"], b=["Label", "Bot"])
+    ingest_captures(spark, landing, folder, fill=False)
+    assert len(re.findall(r"PartitionFilters: .*layout#\w+ = ", capsys.readouterr().out)) == 2
+
+
+def test_the_reports_of_a_folder_equal_those_of_its_archived_lines(spark, odd_dir, folder):
+    finely_split = spark.newSession()
+    finely_split.conf.set("spark.sql.files.maxPartitionBytes", 8192)
+    lines = read_table(spark, odd_dir, "capture_lines")
+    audit_captures(finely_split, restore_files(lines, f"{folder}/landing"), folder)
+    for name, check in REPORTS.items():
+        assert rows_of(spark.read.parquet(f"{folder}/{name}")) == rows_of(check(lines))
+
+
+def test_a_restored_file_that_is_not_all_there_fails(spark, odd_dir, folder, monkeypatch):
+    monkeypatch.setattr(files, "size_of", lambda *_: 1)
+    with pytest.raises(OSError, match="is the folder shared"):
+        restore_files(read_table(spark, odd_dir, "capture_lines"), folder)
+
+
 def test_windows_line_ends_and_a_byte_order_mark_are_no_part_of_a_cell(spark, tmp_path, folder):
     landing = deliver(tmp_path / "landing", a=[f"\ufeff{HEADER}\r", "80,2,Bot\r"])
     raw = land_raw_flows(spark, landing, folder)
