@@ -175,7 +175,6 @@ class Convolutional:
     dense_units: int = 200
 
     name: ClassVar[str] = "cnn"
-    min_batches_per_task: ClassVar[int] = 2
 
     def new_weights(self, inputs: int, classes: int, rng: np.random.Generator) -> Weights:
         """Random starting weights."""
@@ -205,7 +204,6 @@ class Recurrent:
     units: tuple[int, int] = (200, 200)
 
     name: ClassVar[str] = "lstm"
-    min_batches_per_task: ClassVar[int] = 1
 
     def new_weights(self, inputs: int, classes: int, rng: np.random.Generator) -> Weights:
         """Random starting weights that carry every input through to the last step.

@@ -15,16 +15,16 @@ from tapwarden.operators.evaluation import PROBABILITY_MARGIN
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOTALS_SCHEMA = "flows bigint, loss double, correct bigint"
-UPDATE_SCHEMA = f"task bigint, {TOTALS_SCHEMA}, steps bigint, state binary"
+UPDATE_SCHEMA = f"block bigint, {TOTALS_SCHEMA}, steps bigint, state binary"
 
 # Adam's decay rates for its two moments, and what it adds to its denominator.
 _FIRST_DECAY, _SECOND_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
 _SCORING_ROWS = 128
 
-# Inputs are held within these, so that sums stay finite in double and in single precision.
+# Inputs are held within this wherever flows are scored or validated, so that sums stay finite.
+# Train inputs need no limit, since they are standardised by their own deviation.
 _LARGEST_INPUT = 1e300
-_LARGEST_TRAINING_INPUT = 1e12
 
 Shapes = dict[str, tuple[int, ...]]
 
@@ -45,10 +45,6 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _single_precision(lists: pa.Array) -> np.ndarray:
-    return _matrix(lists).clip(-_LARGEST_TRAINING_INPUT, _LARGEST_TRAINING_INPUT).astype(np.float32)
-
-
 def _one_row(**values: object) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([values])
 
@@ -64,9 +60,12 @@ def _losses(probabilities: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def class_scores(architecture: Architecture, weights: Weights, inputs: np.ndarray) -> np.ndarray:
-    """The class scores for a row of inputs per flow, a few flows at a time to stay in cache."""
+    """Class scores in double precision for a row of inputs per flow, a few flows at a time."""
+    precise = {name: tensor.astype(np.float64) for name, tensor in weights.items()}
+    inputs = inputs.clip(-_LARGEST_INPUT, _LARGEST_INPUT)
     parts = np.split(inputs, range(_SCORING_ROWS, len(inputs), _SCORING_ROWS))
-    return np.concatenate([run_network(architecture, weights, part)[0] for part in parts])
+    with np.errstate(over="ignore", invalid="ignore"):
+        return np.concatenate([run_network(architecture, precise, part)[0] for part in parts])
 
 
 @dataclass(frozen=True)
@@ -81,10 +80,9 @@ class Scorer:
     def class_scores(self, features: pa.Array) -> pa.Array:
         """A list of scores in double precision per flow, or null if the flow lacks a feature."""
         values = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
-        precise = {name: tensor.astype(np.float64) for name, tensor in self.weights.items()}
         with np.errstate(over="ignore", invalid="ignore"):
-            inputs = ((values - self.centers) / self.spreads).clip(-_LARGEST_INPUT, _LARGEST_INPUT)
-            scores = class_scores(self.architecture, precise, inputs)
+            inputs = (values - self.centers) / self.spreads
+        scores = class_scores(self.architecture, self.weights, inputs)
         offsets = np.arange(0, scores.size + 1, scores.shape[1], dtype=np.int32)
         is_incomplete = pa.array(np.isnan(values).any(axis=1))
         return pa.ListArray.from_arrays(offsets, scores.ravel(), mask=is_incomplete)
@@ -96,7 +94,7 @@ def total_loss(
     """One row with the task's flows, their summed cross-entropy and its right predictions."""
     flows, loss, correct = 0, 0.0, 0
     for batch in batches:
-        inputs, labels = _single_precision(batch["inputs"]), batch["label_idx"].to_numpy()
+        inputs, labels = _matrix(batch["inputs"]), batch["label_idx"].to_numpy()
         probabilities = _softmax(class_scores(architecture, weights.value, inputs))
         flows += len(labels)
         loss += _losses(probabilities, labels).sum()
@@ -117,20 +115,21 @@ class Assignment:
     seed: int
 
 
-def train_block(job: Assignment, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Take an Adam step per mini-batch of a task's block, and give the state that this leads to.
+def train_blocks(job: Assignment, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each row, a block of flows, the state after an Adam step per mini-batch.
 
-    All randomness follows from the job and the task's number, so a retried task repeats itself.
+    All randomness follows from the job and the block's number. So it does not matter which task
+    gets a block, or how often.
     """
-    batches = list(batches)
-    if not batches:
-        return
-    inputs = np.concatenate([_single_precision(batch["inputs"]) for batch in batches])
-    labels = np.concatenate([batch["label_idx"].to_numpy() for batch in batches])
-    row_weights = np.concatenate([batch["class_weight"].to_numpy() for batch in batches])
-
-    task = TaskContext.get().partitionId()
-    noise = np.random.default_rng([job.seed, job.steps_taken, task])
+    for batch in batches:
+        for number, flows in zip(batch["block"].to_pylist(), batch["flows"]):
+            yield _train_block(job, number, flows.values)
+
+
+def _train_block(job: Assignment, number: int, block: pa.StructArray) -> pa.RecordBatch:
+    inputs = _matrix(block.field("inputs"))
+    labels, row_weights = (block.field(name).to_numpy() for name in ("label_idx", "class_weight"))
+    noise = np.random.default_rng([job.seed, job.steps_taken, number])
     state = job.state.value.copy()
     weights = unflatten(state[0], job.shapes)
     flows, loss, correct = len(labels), 0.0, 0
@@ -144,7 +143,7 @@ def train_block(job: Assignment, batches: Iterable[pa.RecordBatch]) -> Iterator[
         of_scores *= row_weights[rows, None] / job.batch_size
         _adam_step(state, flatten(backward(of_scores), job.shapes), step, job.learning_rate)
     totals = {"flows": flows, "loss": loss, "correct": correct}
-    yield _one_row(task=task, **totals, steps=len(mini_batches), state=state.tobytes())
+    return _one_row(block=number, **totals, steps=len(mini_batches), state=state.tobytes())
 
 
 def _adam_step(state: np.ndarray, gradient: np.ndarray, step: int, learning_rate: float) -> None:
@@ -161,9 +160,9 @@ def state_of(update: dict) -> np.ndarray:
 
 
 def average_updates(updates: pa.Table) -> pa.Table:
-    """Merge the updates of a few tasks into one, weighing each state by its flows."""
-    rows = sorted(updates.to_pylist(), key=lambda row: row["task"])
+    """Merge the updates of a few blocks into one, weighing each state by its flows."""
+    rows = sorted(updates.to_pylist(), key=lambda row: row["block"])
     totals = {name: sum(row[name] for row in rows) for name in ("flows", "loss", "correct")}
     state = sum(state_of(row) * (row["flows"] / totals["flows"]) for row in rows)
     steps = max(row["steps"] for row in rows)
-    return pa.table(_one_row(task=rows[0]["task"], **totals, steps=steps, state=state.tobytes()))
+    return pa.table(_one_row(block=rows[0]["block"], **totals, steps=steps, state=state.tobytes()))

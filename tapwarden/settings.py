@@ -84,6 +84,11 @@ class NetworkSettings:
 
     The patiences count successive epochs without a lower validation loss; for the rate, only a
     gain above ``rate_min_gain`` counts. With ``stop_patience=None`` training runs to the limit.
+
+    ``parallel_blocks`` blocks of at most ``local_steps`` mini-batches are trained on side by side
+    and averaged, and the next ones start ahead of the average by ``block_momentum`` times its last
+    move. These settings, not the cluster, decide the result. One block without momentum is plain
+    Adam. More blocks use more cores, and call for a momentum near ``1 - 1 / parallel_blocks``.
     """
 
     epoch_limit: int = 50
@@ -94,11 +99,22 @@ class NetworkSettings:
     rate_min_gain: float = 1e-4
     stop_patience: int | None = 5
     checkpoint_on: str = "val_accuracy"
+    parallel_blocks: int = 8
+    local_steps: int = 64
+    block_momentum: float = 0.875
     seed: int = SEED
 
     def __post_init__(self) -> None:
         if self.checkpoint_on not in ("val_accuracy", "val_loss"):
             raise ValueError(f"cannot checkpoint on {self.checkpoint_on!r}")
+        if min(self.parallel_blocks, self.local_steps) < 1 or not 0 <= self.block_momentum < 1:
+            raise ValueError("training needs a block, a step and a momentum from 0 up to 1")
+
+    @property
+    def parallelism(self) -> dict[str, float]:
+        """The settings that a resumed run takes from its checkpoint."""
+        names = ("parallel_blocks", "local_steps", "block_momentum")
+        return {name: getattr(self, name) for name in names}
 
 
 # A resumed run is near its optimum, so it is less patient and saves on the validation loss.
@@ -112,11 +128,15 @@ class StreamSettings:
     """The pace of a stream.
 
     Without ``trigger_seconds`` the stream works off what has arrived and ends. Without
-    ``intake_limit``, the most messages per micro-batch, a batch is sized to fill the cluster.
+    ``intake_limit``, the most messages per micro-batch, a batch is sized to fill the cluster. With
+    ``from_latest``, a detector passes over what the topic holds when it first starts. Totals are
+    combined before their shuffle and have few keys, so a few ``state_partitions`` usually do.
     """
 
     trigger_seconds: float | None = 5.0
     intake_limit: int | None = 10_000
+    from_latest: bool = False
+    state_partitions: int = 4
 
 
 CATCH_UP = StreamSettings(trigger_seconds=None, intake_limit=None)

@@ -113,19 +113,19 @@ def test_a_resumed_run_starts_from_the_last_checkpoint(spark, training_dir):
 def test_waves_and_merges_take_in_every_row_and_survive_failed_tasks(
     spark, training_dir, folder, tmp_path, monkeypatch
 ):
-    data, settings = inputs.training_data(spark, training_dir), replace(BRIEF, epoch_limit=1)
-    monkeypatch.setattr(network_training, "MAX_BATCHES_PER_TASK", 4)
+    data = inputs.training_data(spark, training_dir)
+    settings = replace(BRIEF, epoch_limit=1, parallel_blocks=4, local_steps=4)
     undisturbed, rows = start_network(data, SMALL_CNN, f"{folder}/undisturbed", settings)
     right_rows = undisturbed.epochs[0].train_accuracy * rows.row_count
     assert right_rows == pytest.approx(round(right_rows))
 
-    def fail_at_first(train_block, job, batches):
+    def fail_at_first(train_blocks, job, batches):
         if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
             Path(tmp_path, f"failure-{job.steps_taken}").touch()
             raise ConnectionError("made-up loss of a task")
-        yield from train_block(job, batches)
+        yield from train_blocks(job, batches)
 
-    monkeypatch.setattr(tasks, "train_block", partial(fail_at_first, tasks.train_block))
+    monkeypatch.setattr(tasks, "train_blocks", partial(fail_at_first, tasks.train_blocks))
     monkeypatch.setattr(network_training, "MERGE_FAN_IN", 2)
     retried, _ = start_network(data, SMALL_CNN, f"{folder}/retried", settings)
     assert len(list(tmp_path.glob("failure-*"))) == 3
@@ -133,6 +133,27 @@ def test_waves_and_merges_take_in_every_row_and_survive_failed_tasks(
         np.testing.assert_allclose(retried.model.weights[name], tensor, atol=1e-5)
 
 
+def test_the_weights_do_not_depend_on_the_size_of_the_cluster(
+    spark, training_dir, folder, monkeypatch
+):
+    def weights(slots: int) -> dict:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", slots)
+        session = spark.newSession()
+        session.conf.set("spark.sql.leafNodeDefaultParallelism", slots)
+        data, settings = inputs.training_data(session, training_dir), replace(BRIEF, epoch_limit=2)
+        return start_network(data, SMALL_CNN, f"{folder}/{slots}", settings)[0].model.weights
+
+    alone, *others = map(weights, (1, 4, 27))
+    for name, tensor in alone.items():
+        for other in others:
+            np.testing.assert_allclose(other[name], tensor, atol=1e-5)
+
+    # What a stop leaves behind while it writes the next record.
+    Path(folder, "1/checkpoints/progress-abc.draft").write_text('{"last_ep')
+    progress = CheckpointFolder(spark, f"{folder}/1/checkpoints").progress()
+    assert (progress["last_epoch"], progress["parallelism"]) == (2, BRIEF.parallelism)
+
+
 def test_all_three_detectors_are_compared_on_the_same_flows(spark, training_dir):
     result = frame(training.train_and_compare_detectors(spark, training_dir, BRIEF), "model_name")
     assert list(result.index) == ["cnn", "lr", "lstm"]
