@@ -5,7 +5,15 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapwarden.functions.arrays import constants, count_nulls, count_where, gather, quoted, scatter
+from tapwarden.functions.arrays import (
+    array_of,
+    constants,
+    count_nulls,
+    count_where,
+    gather,
+    quoted,
+    scatter,
+)
 from tapwarden.functions.cells import epoch_seconds, parse_numbers
 from tapwarden.operators.order_statistics import order_statistics, quantile_rank, upper_median_rank
 from tapwarden.schema import FLOW_TIME_FORMAT, HEADER_LABEL, MEASURES
@@ -91,9 +99,10 @@ def impute_medians(
 
 def zero_measures(flows: DataFrame, names: Sequence[str] = MEASURES) -> list[str]:
     """The measures that are zero or missing in every flow, and so say nothing."""
-    cells = flows.select(F.posexplode_outer("measures").alias("slot", "value"))
-    used = {row.slot for row in cells.where("value != 0").select("slot").distinct().collect()}
-    return [name for slot, name in enumerate(names) if slot not in used]
+    if not names:
+        return []
+    is_used = array_of(f"bool_or(get(measures, {slot}) != 0)" for slot in range(len(names)))
+    return [name for name, used in zip(names, flows.agg(is_used).first()[0]) if not used]
 
 
 def zero_text_measures(flows: DataFrame, names: Sequence[str] = MEASURES) -> list[str]:

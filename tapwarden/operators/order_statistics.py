@@ -145,7 +145,8 @@ def _is_open(bracket: Column) -> Column:
 def _values_in_open_brackets(rows: DataFrame, table: SideTable, by: Sequence[str]) -> DataFrame:
     value = F.get("values", F.col("slot"))
     return (
-        table.select(*by, F.filter("brackets", _is_open).alias("brackets"))
+        table.where(F.exists("brackets", _is_open))
+        .select(*by, F.filter("brackets", _is_open).alias("brackets"))
         .attach(rows, by, "inner")
         .select(*by, "values", F.inline_outer("brackets"))
         .where(value.between(F.col("low"), F.col("high")))

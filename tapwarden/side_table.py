@@ -15,10 +15,14 @@ BROADCAST_LIMIT_BYTES = 128 * 2**20
 
 @dataclass(frozen=True)
 class SideTable:
-    """A materialized table of measured size, to be joined to a far larger one."""
+    """A materialized table of measured size, to be joined to a far larger one.
+
+    A part of a table has the size of the whole as a bound, and is measured if that is too large.
+    """
 
     rows: DataFrame
     measured: dict[str, Any]
+    is_part: bool = False
 
     @classmethod
     def of(cls, table: DataFrame, **aggregates: Column) -> "SideTable":
@@ -28,7 +32,11 @@ class SideTable:
 
     def select(self, *columns: Column | str) -> "SideTable":
         """A projection that is no larger than this table."""
-        return SideTable(self.rows.select(*columns), self.measured)
+        return SideTable(self.rows.select(*columns), self.measured, is_part=True)
+
+    def where(self, condition: Column) -> "SideTable":
+        """Some rows of this table."""
+        return SideTable(self.rows.where(condition), self.measured, is_part=True)
 
     def attach(
         self, flows: DataFrame, on: Sequence[str], how: str = "left", limit_bytes: int | None = None
@@ -45,4 +53,6 @@ class SideTable:
             return flows.withColumns(values)
         limit_bytes = BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes
         is_small = self.measured["size_bytes"] <= limit_bytes
+        if self.is_part and not is_small:
+            return SideTable.of(self.rows).attach(flows, on, how, limit_bytes)
         return flows.join(self.rows.hint("broadcast" if is_small else "merge"), list(on), how)
