@@ -5,7 +5,7 @@ To pick exactly k flows of a class, its k-th smallest random key is looked up an
 threshold. The flows themselves are neither sorted nor shuffled, however large the class is.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -49,7 +49,7 @@ def split_quotas(flows: Column, fractions: SplitFractions = SplitFractions()) ->
 
 @dataclass(frozen=True)
 class Stratification:
-    """A random split in which each label of the fitted flows meets its quotas exactly."""
+    """A split by a key, in which each label of the fitted flows meets its quotas exactly."""
 
     key: Column
     thresholds: SideTable
@@ -77,6 +77,36 @@ class Stratification:
         return placed.drop("last_train", "last_val")
 
 
+def ordered_split(
+    flows: DataFrame, order_by: Sequence[str], fractions: SplitFractions = SplitFractions()
+) -> DataFrame:
+    """Add ``class_flows`` and ``split``, filling each label's exact quotas in ascending order.
+
+    Ties go by ``flow_id``. Only the ordering columns are sorted, in ranges across all labels, to
+    find the flows at which the quotas end. Those then serve as thresholds.
+    """
+    place, number = F.struct(*order_by, "flow_id"), F.col("number")
+    places = flows.select("label", place.alias("place"))
+    numbered = number_rows(places, ["label", "place"], "number")
+    classes = numbered.groupBy("label").agg(
+        F.count("*").alias("class_flows"), (F.min(number) - 1).alias("before")
+    )
+    quotas = split_quotas(F.col("class_flows"), fractions)
+    ends_train = number == F.col("before") + quotas["train_quota"]
+    ends_val = number == F.col("before") + quotas["train_quota"] + quotas["val_quota"]
+    thresholds = (
+        SideTable.of(classes)
+        .attach(numbered, ["label"], "inner")
+        .where(ends_train | ends_val | (number == F.col("before") + 1))
+        .groupBy("label", "class_flows")
+        .agg(
+            F.max(F.when(ends_train, F.col("place"))).alias("last_train"),
+            F.max(F.when(ends_val, F.col("place"))).alias("last_val"),
+        )
+    )
+    return Stratification(place, SideTable.of(thresholds)).assign(flows)
+
+
 @dataclass(frozen=True)
 class Thinning:
     """The cut of one dominant class from ``class_flows`` flows down to ``target``."""
@@ -118,6 +148,13 @@ class Thinning:
         return F.when(in_class, is_picked).otherwise(True)
 
 
+def sample_flows(flows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
+    """Exactly ``size`` random flows, or all if there are fewer."""
+    key = random_key(seed, "sample", "flow_id")
+    found = order_statistics(flows, F.array(key), {"last": lambda _: F.lit(size)}).rows.first()
+    return flows.where(key <= next(iter(found["last"]), None))
+
+
 def mark_class_samples(flows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     """Mark ``size`` random flows of each class as ``sampled``, or all of a smaller class.
 

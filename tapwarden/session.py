@@ -1,5 +1,6 @@
 """The Spark session, its shared scratch folder and helpers for running actions in it."""
 
+import logging
 import math
 import tempfile
 import uuid
@@ -12,6 +13,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -50,6 +53,21 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def with_own_settings(df: DataFrame, settings: dict[str, Any]) -> DataFrame:
+    """The same plan in a copy of its session, so that these settings reach no other query."""
+    spark, view = df.sparkSession, f"plan_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for key, value in (spark.conf.getAll | settings).items():
+        if defaults.get(key) != value and session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    df.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that all executors see, as named by ``spark.checkpoint.dir``.
 
@@ -73,6 +91,13 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, name: str, chosen: str | None = None) -> str:
+    """Where a query leaves its files: the caller's choice, or else a new folder. It is logged."""
+    folder = chosen or new_run_folder(spark, name)
+    log.info("writing %s to %s", name, folder)
+    return folder
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once into the shared folder, where it outlives lost executors."""
     shared_folder(df.sparkSession)

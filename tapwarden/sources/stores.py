@@ -1,7 +1,9 @@
 """Where a stream's results go. Writing a micro-batch to a store twice leaves it there once."""
 
+import json
+import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,27 +52,42 @@ class Store(Protocol):
 
 @dataclass(frozen=True)
 class ParquetStore:
-    """A Parquet table with a folder per batch."""
+    """A Parquet table with a folder per recent batch, and compacted parts for the earlier ones.
+
+    With ``keys``, a document supersedes earlier ones of its key, and compaction leaves a single
+    snapshot. A batch's folder outranks what was compacted of it, so a replay always replaces it.
+    A store deletes only what it has written itself, and one compaction late, for running readers.
+    """
 
     path: str
+    keys: Sequence[str] | None = None
+    compact_every: int = 64
+    _written: set[str] = field(default_factory=set, init=False, compare=False)
+    _retired: set[str] = field(default_factory=set, init=False, compare=False)
 
     def replace_batch(self, documents: DataFrame, batch_id: int) -> None:
-        """Overwrite the folder of one batch."""
-        folder = f"{self.path}/batch_id={batch_id}"
-        documents.drop("batch_id").write.mode("overwrite").parquet(folder)
+        """Overwrite the folder of one batch, and now and then compact the batches before it."""
+        documents, folder = documents.drop("batch_id"), self._batch_folder(batch_id)
+        documents.write.mode("overwrite").parquet(folder)
+        self._written.add(folder)
+        self._retired.discard(folder)
+        if batch_id - self._compacted(documents.sparkSession)["before"] >= self.compact_every:
+            self._compact(documents.sparkSession, _with_batch_id(documents.schema), batch_id)
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """The documents, with the columns of ``schema`` in its order. A new store has none."""
-        return read_stage(spark, self.path, schema).select(*as_struct(schema).names)
-
-    def read_latest(
-        self, spark: SparkSession, schema: StructType, keys: Sequence[str]
-    ) -> DataFrame:
+        wanted, compacted = as_struct(schema), self._compacted(spark)
+        if not compacted["parts"]:
+            return read_stage(spark, self.path, wanted).select(*wanted.names)
+        reader, batches = spark.read.schema(_with_batch_id(wanted)), self._batch_ids(spark)
+        parts = [f"{self._compacted_folder}/{name}" for name in compacted["parts"]]
+        earlier = reader.parquet(*parts).where(~F.col("batch_id").isin(batches))
+        recent = reader.option("basePath", self.path).parquet(*map(self._batch_folder, batches))
+        return earlier.unionByName(recent).select(*wanted.names)
+
+    def read_latest(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """For each key, the document of the last batch that wrote it: the store as upserts."""
-        versions = self.read(spark, StructType(list(schema)).add("batch_id", "long"))
-        values = F.struct(*[name for name in schema.names if name not in keys])
-        latest = versions.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("latest"))
-        return latest.select(*keys, "latest.*").select(*schema.names)
+        return self._latest(self.read(spark, _with_batch_id(schema))).select(*schema.names)
 
     def upsert_writes(self, documents: DataFrame) -> None:
         """Merge writes, so that each batch ends as its write with the latest ``detection_time``.
@@ -104,6 +121,52 @@ class ParquetStore:
         ]
         return offered.join(stored, is_as_late, "anti")
 
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct("*"), "batch_id").alias("latest")
+        return versions.groupBy(*self.keys).agg(latest).select("latest.*")
+
+    def _compact(self, spark: SparkSession, schema: StructType, before: int) -> None:
+        """Rewrite the batches before one, which are all committed, into a new part."""
+        compacted, name = self._compacted(spark), f"part-{uuid.uuid4().hex}"
+        documents = self.read(spark, schema).where(F.col("batch_id") < before)
+        if self.keys is None:
+            documents = documents.where(F.col("batch_id") >= compacted["before"])
+            parts = [*compacted["parts"], name]
+        else:
+            documents, parts = self._latest(documents), [name]
+        documents.hint("rebalance").write.parquet(f"{self._compacted_folder}/{name}")
+        record = json.dumps({"before": before, "parts": parts})
+        published = files.write_next_version(spark, self._compacted_folder, "parts", record)
+
+        while self._retired:
+            files.remove_own(spark, self._retired.pop())
+        covered = set(map(self._batch_folder, range(compacted["before"], before)))
+        superseded = {path for path in self._written if path.startswith(self._compacted_folder)}
+        self._retired.update(self._written & covered, superseded)
+        self._written.difference_update(self._retired)
+        self._written.add(published)
+        if self.keys is not None:
+            self._written.add(f"{self._compacted_folder}/{name}")
+
+    def _compacted(self, spark: SparkSession) -> dict:
+        record = files.read_latest_version(spark, self._compacted_folder, "parts")
+        return json.loads(record) if record else {"before": 0, "parts": []}
+
+    @property
+    def _compacted_folder(self) -> str:
+        return f"{self.path}/_compacted"
+
+    def _batch_folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
+
+    def _batch_ids(self, spark: SparkSession) -> list[int]:
+        names = (entry.name.partition("=") for entry in files.list_entries(spark, self.path))
+        return [int(number) for key, _, number in names if key == "batch_id"]
+
+
+def _with_batch_id(schema: StructType) -> StructType:
+    return schema if "batch_id" in schema.names else StructType(list(schema)).add("batch_id", "long")
+
 
 @dataclass(frozen=True)
 class MongoStore:

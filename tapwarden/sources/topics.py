@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapwarden.session import leaves_slots_idle, task_slots
+from tapwarden.sources import files
+from tapwarden.sources.reports import read_record, write_record
 from tapwarden.sources.stages import read_stage
 
 MESSAGE_SCHEMA = "message_id bigint, sent_at timestamp, payload string"
@@ -70,7 +72,8 @@ class KafkaTopic:
 class FolderTopic:
     """A Parquet table of messages, in files of at most ``segment_messages``.
 
-    A micro-batch takes whole files, so an intake limit below the segment size cannot be met.
+    The first writer stores its segment size with the topic, and no later one exceeds that. A
+    micro-batch takes whole files, so an intake limit below the segment size is refused.
     """
 
     path: str
@@ -83,8 +86,18 @@ class FolderTopic:
 
     def append(self, messages: DataFrame) -> None:
         """Add new segments."""
+        size = min(self.segment_messages, self._announced_segment(messages.sparkSession))
         writer = messages.select("message_id", "sent_at", "payload").write.mode("append")
-        writer.option("maxRecordsPerFile", self.segment_messages).parquet(self.path)
+        writer.option("maxRecordsPerFile", size).parquet(self.path)
+
+    def largest_segment(self, spark: SparkSession) -> int:
+        """The stored segment size. Of a table that others wrote, the largest file is counted."""
+        if files.exists(spark, self._record):
+            return read_record(spark, self._record)["segment_messages"]
+        if not files.exists(spark, self.path):
+            return self._announced_segment(spark)
+        sizes = self.read(spark).groupBy("_metadata.file_path").count()
+        return sizes.agg(F.max("count")).first()[0] or self.segment_messages
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
@@ -95,11 +108,24 @@ class FolderTopic:
         reader, slots = spark.readStream.schema(MESSAGE_SCHEMA), task_slots(spark)
         if intake_limit is None:
             reader.option("maxBytesPerTrigger", _CATCH_UP_BYTES_PER_SLOT * slots)
+        elif (segment := self.largest_segment(spark)) > intake_limit:
+            raise ValueError(f"segments of {segment} messages exceed the limit of {intake_limit}")
         else:
-            reader.option("maxFilesPerTrigger", max(1, intake_limit // self.segment_messages))
+            reader.option("maxFilesPerTrigger", intake_limit // segment)
         # As a pattern, the path may be a single file as well as a folder.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
         messages = reader.parquet(f"{parent}{slash}{{{name}}}")
-        if intake_limit is None and leaves_slots_idle(self.read(spark), _MIN_MESSAGES_TO_SPREAD):
+        if leaves_slots_idle(self.read(spark), _MIN_MESSAGES_TO_SPREAD):
             return messages.repartition(slots, "message_id")
         return messages
+
+    @property
+    def _record(self) -> str:
+        return f"{self.path}/_topic.json"
+
+    def _announced_segment(self, spark: SparkSession) -> int:
+        if not files.exists(spark, self._record):
+            found = self.largest_segment(spark) if files.exists(spark, self.path) else 0
+            size = max(found, self.segment_messages)
+            write_record(spark, {"segment_messages": size}, self._record)
+        return self.largest_segment(spark)

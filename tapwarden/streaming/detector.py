@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tapwarden.models.classifier import Classifier
 from tapwarden.operators.detections import enrich_predictions, filter_alerts, traffic_summary
 from tapwarden.operators.labels import ClassDictionary
-from tapwarden.settings import StreamSettings
+from tapwarden.settings import CATCH_UP, StreamSettings
+from tapwarden.sources import files
 from tapwarden.sources.stores import Store
 from tapwarden.sources.topics import Topic
 from tapwarden.streaming.messages import decode_messages
@@ -101,6 +102,11 @@ class Detector:
         settings: StreamSettings = StreamSettings(),
     ) -> StreamingQuery:
         """Start detecting, or go on from where the checkpoint left off."""
+        started = f"{checkpoint}/started"
+        if not files.exists(spark, started):
+            if settings.from_latest:
+                _pass_over_backlog(spark, topic, checkpoint)
+            files.write_text(spark, started, "")
         scored = score_or_reject(topic.stream(spark, settings.intake_limit), self.model)
         results = scored.select("message_id", "label_idx", "label_name", "prediction")
         detections = enrich_predictions(results, self.classes)
@@ -127,3 +133,9 @@ class Detector:
         finally:
             detections.unpersist()
         self.on_batch(report)
+
+
+def _pass_over_backlog(spark: SparkSession, topic: Topic, checkpoint: str) -> None:
+    """Move a checkpoint to the topic's end, in batches that are committed but never read."""
+    unread = topic.stream(spark).writeStream.foreachBatch(lambda messages, batch_id: None)
+    start_query(unread, checkpoint, CATCH_UP).awaitTermination()

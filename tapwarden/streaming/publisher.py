@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tapwarden.operators.labels import ClassDictionary
-from tapwarden.operators.sampling import shuffle_flows
+from tapwarden.operators.sampling import sample_flows
 from tapwarden.sources.topics import Topic
 from tapwarden.streaming.messages import encode_messages
 
@@ -17,11 +17,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PublishReport:
-    """How many of the flows that were due went out, and how fast."""
+    """How many messages went out, and how fast. A call that returns has left none ``failed``."""
 
     sent: int
-    failed: int
     per_second: float
+    failed: int = 0
 
 
 def publish_flows(
@@ -32,13 +32,12 @@ def publish_flows(
     Spark retries a task whose sends fail, and raises an error if it keeps failing.
     """
     if max_records:
-        drawn = shuffle_flows(flows.select("flow_id")).where(F.col("shuffle_no") <= max_records)
-        flows = flows.join(drawn, "flow_id", "semi")
-    due, delivery = flows.count(), Observation()
+        flows = sample_flows(flows, max_records)
+    delivery = Observation()
     messages = encode_messages(flows, classes).observe(delivery, F.count("payload").alias("sent"))
     started = time.perf_counter()
     topic.append(messages)
     sent = delivery.get["sent"]
-    report = PublishReport(sent, due - sent, sent / (time.perf_counter() - started))
+    report = PublishReport(sent, sent / (time.perf_counter() - started))
     log.info("%s", report)
     return report

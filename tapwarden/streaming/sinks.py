@@ -1,20 +1,16 @@
 """Starting checkpointed streaming queries, and tables that they keep up to date."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tapwarden.session import with_own_settings
 from tapwarden.settings import CATCH_UP, StreamSettings
 from tapwarden.sources.stages import read_stage
 from tapwarden.sources.stores import ParquetStore
 
-# Totals are combined before their shuffle and have few keys, so a few state partitions will do.
-STATE_PARTITIONS = 4
-
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def start_query(
     writer: DataStreamWriter, checkpoint: str, settings: StreamSettings
@@ -46,32 +42,30 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class TotalsTable:
-    """A table under ``folder`` into which each micro-batch upserts the totals that it changed."""
+    """A table under ``folder`` into which each micro-batch upserts the totals that it changed.
+
+    ``view`` turns the stored totals into the rows that readers get.
+    """
 
     totals: DataFrame
     keys: Sequence[str]
     folder: str
+    view: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, settings: StreamSettings = StreamSettings()) -> StreamingQuery:
         """Start updating. The totals are part of the checkpoint, so they survive a restart."""
-        conf = self.totals.sparkSession.conf
-        changes = self.totals.writeStream.outputMode("update")
-        writer = changes.foreachBatch(self._store.replace_batch)
-        # A query copies the session's settings when it starts, so this one is put back at once.
-        partitions = conf.get(_SHUFFLE_PARTITIONS)
-        conf.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
-        try:
-            return start_query(writer, f"{self.folder}/checkpoint", settings)
-        finally:
-            conf.set(_SHUFFLE_PARTITIONS, partitions)
+        partitions = {"spark.sql.shuffle.partitions": settings.state_partitions}
+        changes = with_own_settings(self.totals, partitions).writeStream.outputMode("update")
+        writer = changes.foreachBatch(self._store().replace_batch)
+        return start_query(writer, f"{self.folder}/checkpoint", settings)
 
     def read(self) -> DataFrame:
         """The current totals."""
-        return self._store.read_latest(self.totals.sparkSession, self.totals.schema, self.keys)
+        latest = self._store().read_latest(self.totals.sparkSession, self.totals.schema)
+        return self.view(latest) if self.view else latest
 
-    @property
     def _store(self) -> ParquetStore:
-        return ParquetStore(f"{self.folder}/table")
+        return ParquetStore(f"{self.folder}/table", self.keys)
 
 
 def caught_up(table: AppendTable | TotalsTable) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -13,15 +14,19 @@ from pyspark.errors import StreamingQueryException
 from tapwarden.models.logistic import LinearModel
 from tapwarden.models.scaling import Scaling
 from tapwarden.operators.detections import flag_detections
+from tapwarden.operators.labels import ClassDictionary
 from tapwarden.plans.detection import DetectorFolder
 from tapwarden.queries import streams
 from tapwarden.queries.scoring_sql import LOGISTIC_SCORES_SQL
 from tapwarden.queries.streams_sql import STREAM_PREDICTIONS_SQL
+from tapwarden.session import run_together
 from tapwarden.settings import CATCH_UP, StreamSettings
+from tapwarden.sources.stores import ParquetStore
 from tapwarden.sources.tables import local_table, read_table
 from tapwarden.sources.topics import MESSAGE_SCHEMA, FolderTopic
 from tapwarden.streaming import monitors
 from tapwarden.streaming.detector import BatchReport, score_messages
+from tapwarden.streaming.incidents import incident_table
 from tapwarden.streaming.publisher import publish_flows
 from tapwarden.streaming.sinks import caught_up
 from tests.comparison import assert_matches_sql, run_sql
@@ -30,12 +35,12 @@ from tests.helpers import frame, rows_of
 # Predicts class 0 for a size of 0, class 1 for a size of 10 and class 2 for a size of -10.
 MODEL = LinearModel(Scaling(("size",), (0,), (1,)), np.array([1.0, 0, 0]), np.c_[[0.0, 1, -1]])
 START = datetime(2030, 1, 1, tzinfo=timezone.utc)
-ONE_SEGMENT_PER_BATCH = StreamSettings(trigger_seconds=None, intake_limit=1)
+ONE_SEGMENT_PER_BATCH = StreamSettings(trigger_seconds=None, intake_limit=5)
 
 
 @pytest.fixture
 def topic(folder) -> FolderTopic:
-    return FolderTopic(f"{folder}/topic")
+    return FolderTopic(f"{folder}/topic", segment_messages=5)
 
 
 @pytest.fixture
@@ -149,12 +154,74 @@ def test_a_late_message_updates_its_window_until_final(spark, folder, topic, sen
     assert windows() == [first, (55, 1, None)]
 
 
-def test_a_monitor_leaves_the_settings_of_the_session_alone(spark, folder, topic):
-    session = spark.newSession()
+def test_monitors_side_by_side_leave_the_settings_of_the_session_alone(spark, folder, topic, send):
+    def run(name: str) -> None:
+        totals = monitors.alert_totals(topic.stream(session), MODEL, classes, f"{folder}/{name}")
+        totals.start(replace(CATCH_UP, state_partitions=3)).awaitTermination()
+
+    send((10, 1))
+    session, classes = spark.newSession(), ClassDictionary(("Benign", "DoS", "Probe"))
     session.conf.set("spark.sql.shuffle.partitions", 77)
-    totals = monitors.accuracy_totals(topic.stream(session), MODEL, folder)
-    totals.start(CATCH_UP).awaitTermination()
+    run_together(session, [partial(run, name) for name in "ab"])
     assert session.conf.get("spark.sql.shuffle.partitions") == "77"
+    assert len(list(Path(folder).glob("[ab]/checkpoint/state/0/[0-9]*"))) == 6
+
+
+def test_the_intake_limit_holds_whoever_wrote_the_topic(spark, folder, model_folder, topic, send):
+    send((10, 1))
+    bulk = [(no, START, '{"size": 0}') for no in range(1, 24)]
+    FolderTopic.for_backlog(topic.path).append(local_table(spark, bulk, MESSAGE_SCHEMA).coalesce(1))
+    stores, reader = DetectorFolder(spark, folder), FolderTopic(topic.path)
+    stores.start(stores.detector(model_folder), reader, StreamSettings(None, 11)).awaitTermination()
+    stored = frame(stores.predictions(), "message_id")
+    assert list(stored.index) == list(range(24))
+    assert stored["batch_id"].nunique() == 3 and stored["batch_id"].value_counts().max() <= 11
+    with pytest.raises(ValueError, match="segments of 5 messages"):
+        reader.stream(spark, intake_limit=4)
+
+
+@pytest.mark.parametrize("backlog", [0, 2])
+def test_only_the_first_start_passes_over_a_backlog(spark, folder, model_folder, topic, send, backlog):
+    stores, pace = DetectorFolder(spark, folder), replace(ONE_SEGMENT_PER_BATCH, from_latest=True)
+    for _ in range(backlog):
+        send((10, 1))
+    stores.start(stores.detector(model_folder), topic, pace).awaitTermination()
+    send((10, 1))
+    stores.start(stores.detector(model_folder), topic, pace).awaitTermination()
+    assert rows_of(stores.predictions().select("message_id")) == [(backlog,)]
+    assert topic.read(spark).count() == backlog + 1
+
+
+def test_a_late_alert_joins_two_incidents(spark, folder, three_classes, topic, send):
+    def incidents() -> list[tuple]:
+        table = caught_up(incident_table(topic.stream(spark), MODEL, three_classes, folder))
+        lasted = "unix_seconds(last_sent_at) - unix_seconds(first_sent_at)"
+        return rows_of(table.selectExpr("predicted_label", "dst_port", "alerts", lasted))
+
+    for second in (0, 60, 121):
+        send((10, 1), (0, 0), second=second)
+    assert incidents() == [("DoS", None, 1, 0), ("DoS", None, 2, 60)]
+    send((10, 1), second=61)
+    assert incidents() == [("DoS", None, 4, 121)]
+
+
+@pytest.mark.parametrize("keys", [None, ["key"]])
+def test_a_long_run_leaves_few_folders_and_a_replay_still_replaces(spark, folder, keys):
+    def batch(number: int, value: int):
+        return local_table(spark, [(min(number, 2), value)], "key int, value int")
+
+    store = ParquetStore(folder, keys, compact_every=3)
+    for number in range(13):
+        store.replace_batch(batch(number, number), number)
+    ParquetStore(folder, keys, compact_every=3).replace_batch(batch(12, -1), 12)
+    assert len(list(Path(folder).glob("batch_id=*"))) == 4
+    if keys:
+        assert len(list(Path(folder).glob("_compacted/part-*"))) == 2
+        assert rows_of(store.read_latest(spark, batch(0, 0).schema)) == [(0, 0), (1, 1), (2, -1)]
+    else:
+        stored = dict(store.read(spark, "batch_id long, value int").collect())
+        assert stored == {number: number for number in range(12)} | {12: -1}
+        assert store.read(spark, "value int").count() == 13
 
 
 def test_published_messages_read_back_to_their_flows(spark, odd_dir):
