@@ -1,7 +1,9 @@
-"""The command line: a command for each job. A command prints the table that its job returns."""
+"""The command line: a command for each job. A command prints all rows that its job returns."""
 
+import csv
 import importlib
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -15,7 +17,9 @@ from tapwarden.operators import detections, distributions, evaluation
 from tapwarden.operators.labels import ClassDictionary
 from tapwarden.plans import end_to_end, ingestion, preparation, staged_preparation, training
 from tapwarden.plans.artifacts import PreparedFolder
+from tapwarden.plans.audit import audit_captures
 from tapwarden.plans.detection import DetectorFolder
+from tapwarden.plans.saved_preparation import SavedPreparation, prepare_with_saved
 from tapwarden.schema import feature_columns
 from tapwarden.session import build_session
 from tapwarden.settings import (
@@ -31,10 +35,9 @@ from tapwarden.sources.stages import read_splits
 from tapwarden.sources.topics import FolderTopic, KafkaTopic, Topic
 from tapwarden.streaming import monitors
 from tapwarden.streaming.detector import score_messages
+from tapwarden.streaming.incidents import incident_table
 from tapwarden.streaming.publisher import publish_flows
 
-_SHOWN_ROWS = 100
-
 
 def _preparation_settings(args: Namespace) -> PreparationSettings:
     target = BENIGN_TARGET if args.benign_flows is None else RowBudget(args.benign_flows)
@@ -49,6 +52,11 @@ def _pace(args: Namespace) -> StreamSettings:
     return CATCH_UP if args.catch_up else StreamSettings(args.trigger_seconds, args.intake_limit)
 
 
+def audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report the column types, header drift and faulty lines of CSV captures."""
+    return audit_captures(spark, args.landing, args.output).orderBy("file_path")
+
+
 def land(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the lines of CSV captures as a table of raw flows."""
     raw = ingestion.land_raw_flows(spark, args.landing, args.output)
@@ -76,6 +84,16 @@ def split(spark: SparkSession, args: Namespace) -> DataFrame:
     return distributions.split_distribution(done.splits).orderBy("class_rank")
 
 
+def learn_preparation(spark: SparkSession, args: Namespace) -> None:
+    """Save the fill values, caps, dropped measures and labels of a table of raw flows."""
+    SavedPreparation.learn(spark.read.parquet(args.raw_flows)).save(spark, args.saved)
+
+
+def apply_preparation(spark: SparkSession, args: Namespace) -> None:
+    """Prepare later CSV captures with a saved preparation."""
+    prepare_with_saved(spark, args.saved, args.landing, args.output)
+
+
 def rank(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rank the features of prepared splits, and store the ranking beside them."""
     folder = PreparedFolder(args.prepared)
@@ -124,11 +142,12 @@ def detect(spark: SparkSession, args: Namespace) -> None:
     """Score a topic with a saved model, store all predictions and raise alerts."""
     folder = DetectorFolder(spark, args.output, args.mongo_uri)
     detector = folder.detector(args.model_folder, args.model)
-    folder.start(detector, _topic(args), _pace(args)).awaitTermination()
+    pace = replace(_pace(args), from_latest=args.from_latest)
+    folder.start(detector, _topic(args), pace).awaitTermination()
 
 
 def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Keep a table of a topic's rejected messages, traffic, alerts or confusions up to date."""
+    """Keep a table of rejected messages, traffic, alerts, incidents or confusions up to date."""
     model, output = load_model(spark, args.model_folder, args.model), args.output
     classes = ClassDictionary.load(spark, args.model_folder)
     messages = _topic(args).stream(spark, _pace(args).intake_limit)
@@ -139,6 +158,8 @@ def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
         table = monitors.traffic_windows(flagged, output, lateness=args.lateness)
     elif args.table == "alerts":
         table = monitors.alert_totals(messages, model, classes, output)
+    elif args.table == "incidents":
+        table = incident_table(messages, model, classes, output)
     else:
         table = monitors.class_pair_totals(messages, model, classes, output)
     table.start(_pace(args)).awaitTermination()
@@ -162,7 +183,8 @@ def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries over a folder of tables."""
     module, _, name = args.name.partition(".")
-    return getattr(importlib.import_module(f"tapwarden.queries.{module}"), name)(spark, args.tables)
+    job = getattr(importlib.import_module(f"tapwarden.queries.{module}"), name)
+    return job(spark, args.tables, **({"output": args.files} if args.files else {}))
 
 
 _ARGUMENTS = {
@@ -172,9 +194,13 @@ _ARGUMENTS = {
     "model_folder": {"help": "the model folder of a training run"},
     "topic": {"help": "name of a Kafka topic, or without --brokers a folder"},
     "output": {"help": "the job's folder"},
-    "table": {"choices": ["rejected", "traffic", "alerts", "confusions"]},
+    "table": {"choices": ["rejected", "traffic", "alerts", "incidents", "confusions"]},
     "name": {"help": "module and query, such as stores.alerts_by_label"},
     "tables": {"help": "folder of Parquet tables"},
+    "saved": {"help": "folder of a saved preparation"},
+    "--save": {"help": "store the resulting rows as a new Parquet table instead of printing them"},
+    "--files": {"help": "folder for the models, splits or reports that the query leaves"},
+    "--from-latest": {"action": "store_true", "help": "at the first start, pass over the backlog"},
     "--benign-flows": {"type": int, "help": "benign flows to keep"},
     "--seed": {"type": int, "default": PreparationSettings.seed},
     "--stratified": {"action": "store_true", "help": "meet each class's quotas exactly"},
@@ -195,21 +221,24 @@ _ARGUMENTS = {
 _STREAM = "model_folder topic output --model --brokers --trigger-seconds --intake-limit --catch-up"
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
+    audit: "landing output",
     land: "landing output",
     ingest: "landing output",
     prepare: "landing output --benign-flows --seed",
     split: "raw_flows output --stratified --benign-flows --seed",
+    learn_preparation: "raw_flows saved",
+    apply_preparation: "saved landing output",
     rank: "prepared --balanced",
     tune: "prepared",
     train: "prepared output --model --epochs",
     compare: "prepared output --epochs",
     resume: "prepared output --network --last-epoch",
     publish: "prepared topic --brokers --max-records",
-    detect: f"{_STREAM} --mongo-uri",
+    detect: f"{_STREAM} --mongo-uri --from-latest",
     monitor: f"table {_STREAM} --lateness",
     verify: "output --mongo-uri",
     run_all: "raw_flows output",
-    query: "name tables",
+    query: "name tables --files",
 }
 
 
@@ -220,7 +249,7 @@ def _parser() -> ArgumentParser:
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for argument in arguments.split():
+        for argument in [*arguments.split(), "--save"]:
             command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
@@ -231,5 +260,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tapwarden").setLevel(logging.INFO)
     result = args.job(build_session(f"tapwarden {args.job.__name__}"), args)
-    if result is not None:
-        result.show(_SHOWN_ROWS, truncate=False)
+    if result is not None and args.save:
+        result.write.parquet(args.save)
+    elif result is not None:
+        _print_rows(result)
+
+
+def _print_rows(table: DataFrame) -> None:
+    """Print a table with tabs between its cells, fetching one partition at a time."""
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    writer.writerow(table.columns)
+    writer.writerows(table.toLocalIterator())

@@ -5,6 +5,7 @@ times alone, so it is worked out from narrow scans while the measures' statistic
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 from tapwarden.functions.arrays import constants
 from tapwarden.operators import cleaning, distributions
 from tapwarden.operators.labels import encode_labels, index_labels
-from tapwarden.operators.sampling import Stratification, Thinning, random_split
+from tapwarden.operators.sampling import Stratification, Thinning, ordered_split, random_split
 from tapwarden.plans import artifacts
 from tapwarden.plans.artifacts import PreparedFolder
 from tapwarden.schema import MEASURES
 from tapwarden.session import materialize, run_together, spread
-from tapwarden.settings import PreparationSettings
+from tapwarden.settings import PreparationSettings, SplitFractions
 from tapwarden.sources.reports import write_record, write_report
 from tapwarden.sources.stages import write_splits
 
@@ -134,3 +135,25 @@ def prepare_stratified_splits(
     missing = distributions.missing_classes(preparation.splits)
     write_report(missing, folder.report("missing_classes"), ["split", "label"])
     return preparation
+
+
+def split_in_order(
+    raw: DataFrame,
+    output: str,
+    order_by: Sequence[str] = ("timestamp_unix",),
+    fractions: SplitFractions = SplitFractions(),
+) -> DataFrame:
+    """Write the labelled flows with a readable time, each class meeting its quotas in that order.
+
+    Returns them with ``timestamp_unix``, ``class_flows`` and ``split``.
+    """
+    spark, folder = raw.sparkSession, PreparedFolder(output)
+    labelled = cleaning.labelled_flows(raw)
+    timed = cleaning.add_epoch_seconds(labelled).where(F.col("timestamp_unix").isNotNull())
+    placed = ordered_split(timed, order_by, fractions)
+    missing = distributions.missing_classes(write_splits(placed.drop("class_flows"), folder.splits))
+    write_report(missing, folder.report("missing_classes"), ["split", "label"])
+    summary = {"unreadable_times": cleaning.count_unreadable_times(labelled)}
+    log.info("%s", summary)
+    write_record(spark, summary, folder.report("summary.json"))
+    return placed

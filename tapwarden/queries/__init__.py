@@ -1,6 +1,7 @@
 """Ready-made queries over a folder of Parquet tables.
 
-Each query is a function of ``(spark, data_dir)`` that returns a DataFrame. What a query writes on
-the way goes to a new folder under ``spark.checkpoint.dir``. A ``*_sql`` module states the results
-of its neighbour in DuckDB SQL, and the tests hold the two against each other.
+Each query is a function of ``(spark, data_dir)`` that returns a DataFrame. One that leaves
+models, splits or reports also takes an ``output`` folder, by default a new one under
+``spark.checkpoint.dir``, and logs it. A ``*_sql`` module states the results of its neighbour in
+DuckDB SQL, and the tests hold the two against each other.
 """

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tapwarden.operators import capture_checks
 from tapwarden.operators.cleaning import pack_measures
 from tapwarden.operators.distributions import count_flows
-from tapwarden.operators.numbering import number_groups
 from tapwarden.plans import staged_preparation
+from tapwarden.plans.audit import audit_captures
 from tapwarden.plans.ingestion import ingest_captures, land_raw_flows, merge_ingested
+from tapwarden.plans.saved_preparation import SavedPreparation, prepare_with_saved
 from tapwarden.queries import inputs
-from tapwarden.session import new_run_folder, spread
+from tapwarden.session import output_folder, spread
 from tapwarden.sources.captures import list_captures, read_captures
 from tapwarden.sources.tables import read_table
 
@@ -18,22 +19,18 @@ from tapwarden.sources.tables import read_table
 def list_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capture files of the landing folder, numbered in name order, with their sizes."""
     listing = list_captures(spark, inputs.landing_folder(spark, data_dir))
-    return number_groups(listing, ["file_path"], "file_no").select(
-        "file_path",
-        F.col("file_no").cast("int"),
-        "size_bytes",
-        (F.col("size_bytes") / 2**20).alias("size_mb"),
-    )
+    return listing.withColumn("size_mb", F.col("size_bytes") / 2**20)
 
 
 def read_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the captures as text cells, each read under its own file's header."""
-    return read_captures(spark, inputs.landing_folder(spark, data_dir))
+    return read_captures(spark, inputs.landing_folder(spark, data_dir)).drop("flow_id")
 
 
-def land_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_capture_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the captures as a table of raw flows, and count its rows by file and raw label."""
-    landing, target = inputs.landing_folder(spark, data_dir), new_run_folder(spark, "raw-flows")
+    landing = inputs.landing_folder(spark, data_dir)
+    target = output_folder(spark, "raw-flows", output)
     return count_flows(land_raw_flows(spark, landing, target), "source_file", "label")
 
 
@@ -53,15 +50,18 @@ def malformed_capture_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture_checks.malformed_lines(read_table(spark, data_dir, "capture_lines"))
 
 
-def ingest_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_capture_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write a cleaned, filled dataset per capture, and tell what was read and written."""
     landing = inputs.landing_folder(spark, data_dir)
-    return ingest_captures(spark, landing, new_run_folder(spark, "by-file"))
+    return ingest_captures(spark, landing, output_folder(spark, "by-file", output))
 
 
-def merge_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_capture_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge captures with drifting headers into one dataset of the standard columns, unfilled."""
-    landing, output = inputs.landing_folder(spark, data_dir), new_run_folder(spark, "merge")
+    landing = inputs.landing_folder(spark, data_dir)
+    output = output_folder(spark, "merge", output)
     report = ingest_captures(spark, landing, f"{output}/by_file", fill=False)
     merged = merge_ingested(report, f"{output}/by_file", f"{output}/merged")
     return pack_measures(merged).select(
@@ -69,7 +69,30 @@ def merge_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prepare_capture_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_capture_folder(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run the staged preparation on the landing folder, and give each stage's rows and measures."""
-    landing, output = inputs.landing_folder(spark, data_dir), new_run_folder(spark, "prepared")
+    landing = inputs.landing_folder(spark, data_dir)
+    output = output_folder(spark, "prepared", output)
     return staged_preparation.prepare_capture_folder(spark, landing, output).overview()
+
+
+def audit_capture_folder(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Check types, headers and lines of the landed files themselves, and sum that up per file."""
+    output = output_folder(spark, "audit", output)
+    return audit_captures(spark, inputs.landing_folder(spark, data_dir), output)
+
+
+def apply_saved_preparation(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Learn a preparation from ``raw_flows``, save it, and prepare the landing folder with it."""
+    output = output_folder(spark, "saved-preparation", output)
+    SavedPreparation.learn(read_table(spark, data_dir, "raw_flows")).save(spark, output)
+    flows = prepare_with_saved(spark, output, inputs.landing_folder(spark, data_dir), output)
+    return flows.select(
+        "file_path", "flow_time", "label", "label_idx", "filled_cells", "clipped_cells", "measures"
+    )

@@ -1,5 +1,6 @@
 """The results of the capture queries in DuckDB SQL."""
 
+from tapwarden.queries.cleaning_sql import FILLED_BY_FILE_SQL
 from tapwarden.queries.inputs_sql import DECIMAL, MEASURE_NAMES, number
 
 CAPTURES = """
@@ -104,3 +105,50 @@ LANDED_ROWS_SQL = f"""
 WITH {CAPTURE_ROWS}
 SELECT file_path AS source_file, label, count(*) AS flows FROM capture_rows GROUP BY ALL
 """
+
+CAPTURE_AUDIT_SQL = f"""
+WITH sizes AS (SELECT file_path, count(*) AS line_count FROM capture_lines GROUP BY ALL),
+types AS (
+    SELECT file_path, count(*) FILTER (inferred_type = 'empty')::INT AS empty_columns,
+           count(*) FILTER (inferred_type = 'integer')::INT AS integer_columns,
+           count(*) FILTER (inferred_type = 'double')::INT AS double_columns,
+           count(*) FILTER (inferred_type = 'string')::INT AS string_columns
+    FROM ({CAPTURE_COLUMN_TYPES_SQL}) GROUP BY ALL
+)
+SELECT file_path, line_count, missing_columns, extra_columns, conforms, types.* EXCLUDE (file_path),
+       count(*) FILTER (reason = 'blank') AS blank_lines,
+       count(*) FILTER (reason = 'repeated_header') AS repeated_headers,
+       count(*) FILTER (reason = 'too_few_cells') AS short_lines,
+       count(*) FILTER (reason = 'too_many_cells') AS long_lines,
+       min(line_no) AS first_fault_line, max(line_no) AS last_fault_line
+FROM ({HEADER_DRIFT_SQL}) JOIN sizes USING (file_path) JOIN types USING (file_path)
+LEFT JOIN ({MALFORMED_LINES_SQL}) USING (file_path) GROUP BY ALL
+"""
+
+CAPTURES_PREPARED_LIKE_RAW_FLOWS_SQL = f"""
+WITH filled AS ({FILLED_BY_FILE_SQL}),
+sorted AS (
+    SELECT slot, list(value ORDER BY value) AS ordered, count(*) AS n, bool_or(value <> 0) AS kept
+    FROM (SELECT unnest(measures) AS value, generate_subscripts(measures, 1) AS slot FROM filled)
+    GROUP BY slot
+),
+learned AS (
+    SELECT list(if(kept, ordered[(n + 1) // 2], NULL) ORDER BY slot) AS fills,
+           list(ordered[(995 * n + 999) // 1000] ORDER BY slot) AS caps
+    FROM sorted
+),
+dictionary AS (
+    SELECT label, row_number() OVER (ORDER BY count(*) DESC, label) - 1 AS known_idx
+    FROM filled GROUP BY label
+),
+later AS (
+    SELECT *, [if(fills[i] IS NULL, NULL, coalesce(v, fills[i])) FOR v, i IN measures] AS whole
+    FROM ({MERGED_CAPTURES_SQL}) LEFT JOIN dictionary USING (label), learned
+)
+SELECT file_path, flow_time, label,
+       coalesce(known_idx, (SELECT count(*) FROM dictionary)) AS label_idx,
+       len([i FOR v, i IN measures IF v IS NULL AND fills[i] IS NOT NULL])::INT AS filled_cells,
+       len([i FOR v, i IN whole IF caps[i] > 0 AND abs(v) > caps[i]])::INT AS clipped_cells,
+       [if(caps[i] > 0 AND abs(v) > caps[i], sign(v) * caps[i], v) FOR v, i IN whole] AS measures
+FROM later
+"""

@@ -10,7 +10,7 @@ from tapwarden.operators import cleaning
 from tapwarden.plans import artifacts, preparation
 from tapwarden.queries import inputs
 from tapwarden.schema import MEASURES, measure_columns
-from tapwarden.session import materialize, new_run_folder
+from tapwarden.session import materialize, output_folder
 from tapwarden.sources.stages import write_stage
 from tapwarden.sources.tables import read_table
 
@@ -39,9 +39,9 @@ def impute_global_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select(*_IDENTITY, "filled_cells", "measures")
 
 
-def drop_zero_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_zero_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the flows without the measures that are always zero or missing, and list those."""
-    output = new_run_folder(spark, "clean")
+    output = output_folder(spark, "clean", output)
     zero = cleaning.zero_text_measures(inputs.labelled(spark, data_dir))
     artifacts.write_column_list(spark, zero, f"{output}/dropped_measures")
     dropped = artifacts.read_column_list(spark, f"{output}/dropped_measures", MEASURES)
@@ -75,13 +75,19 @@ def numeric_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.where(F.col("epoch_seconds").isNotNull()).select(*_IDENTITY, "epoch_seconds")
 
 
-def prepare_training_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_training_splits(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write clipped, thinned and randomly split flows, and show what became of each flow."""
-    raw, output = read_table(spark, data_dir, "raw_flows"), new_run_folder(spark, "prepared")
+    raw = read_table(spark, data_dir, "raw_flows")
+    output = output_folder(spark, "prepared", output)
     return preparation.prepare_training_splits(raw, output).flows.drop("flow_time")
 
 
-def prepare_stratified_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_stratified_splits(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write exactly capped and stratified splits, and show what became of each flow."""
-    raw, output = read_table(spark, data_dir, "raw_flows"), new_run_folder(spark, "prepared")
+    raw = read_table(spark, data_dir, "raw_flows")
+    output = output_folder(spark, "prepared", output)
     return preparation.prepare_stratified_splits(raw, output).flows

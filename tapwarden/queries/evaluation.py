@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tapwarden.models.loading import MODEL_NAMES
 from tapwarden.operators import detections, evaluation
 from tapwarden.operators.labels import ClassDictionary
-from tapwarden.session import materialize, new_run_folder
+from tapwarden.operators.thresholds import alert_thresholds
+from tapwarden.session import materialize, output_folder
 from tapwarden.sources.reports import write_report
 from tapwarden.sources.tables import read_table
 
@@ -75,22 +76,24 @@ def class_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.class_diagnosis(pairs, classes, _MODEL)
 
 
-def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_class_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each model's test counts and scores for every class, also written as a CSV report."""
     pairs, classes = _pairs_of_split(spark, data_dir, "test"), ClassDictionary.load(spark, data_dir)
     metrics = materialize(evaluation.class_metrics(pairs.where(_IS_LABELLED), classes, _MODEL))
-    path = new_run_folder(spark, "per-class-metrics")
+    path = output_folder(spark, "per-class-metrics", output)
     write_report(metrics, path, [*_MODEL, "label_idx"], decimals=4)
     return metrics
 
 
-def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_report(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each model's test report with its averages, also written as a CSV per model."""
     pairs, classes = _pairs_of_split(spark, data_dir, "test"), ClassDictionary.load(spark, data_dir)
     known = pairs.where(classes.contains(F.col("label_idx")))
     metrics = evaluation.class_metrics(known, classes, _MODEL)
     report = materialize(evaluation.classification_report(metrics, _MODEL))
-    path = new_run_folder(spark, "classification-report")
+    path = output_folder(spark, "classification-report", output)
     write_report(report, path, ["row_no"], file_per=_MODEL)
     return report
 
@@ -105,3 +108,14 @@ def compare_model_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three models' test F1 side by side, for every class."""
     pairs, classes = _pairs_of_split(spark, data_dir, "test"), ClassDictionary.load(spark, data_dir)
     return evaluation.f1_side_by_side(pairs, classes, "model_name", MODEL_NAMES)
+
+
+def choose_alert_thresholds(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each model's threshold for three budgets of false alarms, also saved as a CSV."""
+    path = output_folder(spark, "alert-thresholds", output)
+    chosen = materialize(alert_thresholds(read_table(spark, data_dir, "holdout_scores")))
+    keys = [*_MODEL, "budget_per_mille"]
+    write_report(chosen.select(*keys, "threshold"), path, keys)
+    return chosen

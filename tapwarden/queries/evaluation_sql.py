@@ -138,3 +138,25 @@ SELECT label_idx, label_name, coalesce(max(f1) FILTER (model_name = 'lr'), 0) AS
        coalesce(max(f1) FILTER (model_name = 'lstm'), 0) AS lstm_f1
 FROM label_mapping NATURAL LEFT JOIN metrics GROUP BY ALL
 """
+
+ALERT_THRESHOLDS_SQL = """
+WITH flows AS (
+    SELECT model_name, split, label_idx = 0 AS benign, probabilities[1] AS chance
+    FROM holdout_scores WHERE label_idx IS NOT NULL
+),
+chosen AS (
+    SELECT model_name, budget_per_mille,
+           list(chance ORDER BY chance)[budget_per_mille * count(*) // 1000 + 1] AS threshold
+    FROM flows, (VALUES (1), (10), (50)) AS budgets(budget_per_mille)
+    WHERE split = 'val' AND benign GROUP BY model_name, budget_per_mille
+)
+SELECT chosen.*, count(*) FILTER (split = 'val' AND benign) AS val_benign,
+       count(*) FILTER (split = 'val' AND benign AND chance < threshold) AS val_false_alarms,
+       count(*) FILTER (split = 'test' AND benign) AS test_benign,
+       count(*) FILTER (split = 'test' AND NOT benign) AS test_attacks,
+       count(*) FILTER (split = 'test' AND benign AND chance < threshold) AS test_false_alarms,
+       count(*) FILTER (split = 'test' AND NOT benign AND chance < threshold) AS test_detected,
+       test_false_alarms / nullif(test_benign, 0) AS false_alarm_rate,
+       test_detected / nullif(test_attacks, 0) AS detection_rate
+FROM chosen JOIN flows USING (model_name) GROUP BY chosen.model_name, budget_per_mille, threshold
+"""

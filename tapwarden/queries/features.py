@@ -11,38 +11,46 @@ from tapwarden.operators.labels import encode_labels, index_labels
 from tapwarden.plans import artifacts
 from tapwarden.queries import inputs
 from tapwarden.schema import feature_columns, measure_columns
-from tapwarden.session import new_run_folder
+from tapwarden.session import output_folder
 from tapwarden.sources.stages import read_splits, write_splits
 from tapwarden.sources.tables import read_table
 
 
-def index_labels_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_labels_by_frequency(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Number the labels by frequency and save the dictionary. Unlabelled flows come last."""
     flows = drop_header_rows(read_table(spark, data_dir, "raw_flows"))
     mapping = index_labels(flows)
-    artifacts.write_label_mapping(mapping, new_run_folder(spark, "label-mapping"))
+    artifacts.write_label_mapping(mapping, output_folder(spark, "label-mapping", output))
     return encode_labels(flows, mapping).select("flow_id", "label", "label_idx")
 
 
-def index_labels_alphabetically(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_labels_alphabetically(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Number the labels alphabetically, save the list, and encode the flows with the saved list."""
-    flows, path = inputs.labelled(spark, data_dir), new_run_folder(spark, "label-list")
+    flows = inputs.labelled(spark, data_dir)
+    path = output_folder(spark, "label-list", output)
     artifacts.write_label_lines(index_labels(flows, alphabetical=True), path)
     encoded = encode_labels(flows, artifacts.read_label_lines(spark, path))
     return encoded.select("flow_id", "label", "label_idx")
 
 
-def select_ranked_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_ranked_features(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish the stored ranking as CSV, and tell from it which of the top 30 a model can use."""
-    path = new_run_folder(spark, "feature-ranking")
+    path = output_folder(spark, "feature-ranking", output)
     write_ranking(read_table(spark, data_dir, "feature_ranking"), path)
     available = measure_columns(read_table(spark, data_dir, "flow_splits"))
     return features.top_features(read_ranking(spark, path), available)
 
 
-def load_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_model_inputs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the splits as folders, and load back only the chosen features and the class."""
-    flows, folder = read_table(spark, data_dir, "flow_splits"), new_run_folder(spark, "splits")
+    flows = read_table(spark, data_dir, "flow_splits")
+    folder = output_folder(spark, "splits", output)
     ranking = read_table(spark, data_dir, "feature_ranking")
     chosen = features.select_features(ranking, measure_columns(flows))
     write_splits(flows, folder)
@@ -64,12 +72,14 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.select("flow_id", "split", "label_idx", scaling.inputs().alias("measures"))
 
 
-def build_network_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_network_inputs(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each flow as a network sees it: a standardised sequence and a one-hot class."""
     data = inputs.training_data(spark, data_dir)
     flows = features.with_features(data.splits, data.features.used)
     scaling = Scaling.fit(flows.where("split = 'train'"), data.features.used, population=True)
-    scaling.save(spark, new_run_folder(spark, "scaling"))
+    scaling.save(spark, output_folder(spark, "scaling", output))
     return flows.select(
         "flow_id",
         "split",

@@ -8,7 +8,7 @@ from tapwarden.operators.sampling import Thinning
 from tapwarden.plans.artifacts import write_class_distribution
 from tapwarden.queries import inputs
 from tapwarden.schema import MEASURES
-from tapwarden.session import materialize, new_run_folder, run_together, spread
+from tapwarden.session import materialize, output_folder, run_together, spread
 from tapwarden.settings import PreparationSettings
 from tapwarden.sources.tables import read_table
 
@@ -72,10 +72,10 @@ def stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_stages(stages)
 
 
-def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_distribution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The flows and the share of each class, also written as a CSV report."""
     distribution = distributions.class_distribution(inputs.labelled(spark, data_dir))
-    write_class_distribution(distribution, new_run_folder(spark, "class-distribution"))
+    write_class_distribution(distribution, output_folder(spark, "class-distribution", output))
     return distribution
 
 

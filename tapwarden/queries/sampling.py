@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapwarden.operators import distributions, sampling
+from tapwarden.plans import preparation
 from tapwarden.plans.artifacts import write_class_distribution
 from tapwarden.queries import inputs
-from tapwarden.session import new_run_folder
+from tapwarden.session import output_folder
 from tapwarden.settings import CLASS_FLOOR, CLASS_SAMPLE
 from tapwarden.side_table import SideTable
 from tapwarden.sources.stages import write_splits, write_stage
+from tapwarden.sources.tables import read_table
 
 
 def split_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,33 +23,41 @@ def split_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.withColumns(sampling.split_quotas(F.col("flows")))
 
 
-def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the labelled flows 70/15/15, each flow on its own."""
     flows = inputs.labelled(spark, data_dir).withColumn("split", sampling.random_split())
-    return write_splits(flows, new_run_folder(spark, "splits")).select("flow_id", "label", "split")
+    return write_splits(flows, output_folder(spark, "splits", output)).select("flow_id", "label", "split")
 
 
-def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the labelled flows so that every class meets its 70/15/15 quotas exactly."""
     flows = inputs.labelled(spark, data_dir)
     placed = sampling.Stratification.fit(flows).assign(flows)
-    write_splits(placed.drop("class_flows"), new_run_folder(spark, "splits"))
+    write_splits(placed.drop("class_flows"), output_folder(spark, "splits", output))
     return placed.select("flow_id", "label", "class_flows", "split")
 
 
-def downsample_benign(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_by_time(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fill each class's 70/15/15 quotas in time order, so that models are judged on later flows."""
+    output = output_folder(spark, "timed-splits", output)
+    placed = preparation.split_in_order(read_table(spark, data_dir, "raw_flows"), output)
+    return placed.select("flow_id", "label", "timestamp_unix", "class_flows", "split")
+
+
+def downsample_benign(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Thin the benign flows to about their target, and keep all attacks."""
     flows = inputs.labelled(spark, data_dir)
     thinning = sampling.Thinning.fit(flows)
     is_kept = thinning.kept_by_chance()
-    write_stage(flows.where(is_kept), new_run_folder(spark, "balanced"))
+    write_stage(flows.where(is_kept), output_folder(spark, "balanced", output))
     chance = thinning.keep_probability()
     return flows.select("flow_id", "label", chance.alias("keep_probability"), is_kept.alias("kept"))
 
 
-def cap_benign(spark: SparkSession, data_dir: str) -> DataFrame:
+def cap_benign(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep exactly the target of benign flows, and all attacks."""
-    flows, output = inputs.labelled(spark, data_dir), new_run_folder(spark, "balanced")
+    flows = inputs.labelled(spark, data_dir)
+    output = output_folder(spark, "balanced", output)
     is_kept = sampling.Thinning.fit(flows).kept_exactly(flows)
     balanced = write_stage(flows.where(is_kept), f"{output}/flows")
     distribution = distributions.class_distribution(balanced)
@@ -64,30 +74,30 @@ def class_balance_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.class_shares_before_and_after(flows, is_kept)
 
 
-def sample_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_per_class(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Draw an equal-sized sample from each class of the train split."""
     train = inputs.split(spark, data_dir, "train")
     marked = sampling.mark_class_samples(train, CLASS_SAMPLE.of(train.count()))
-    write_stage(sampling.sampled_flows(marked), new_run_folder(spark, "class-sample"))
+    write_stage(sampling.sampled_flows(marked), output_folder(spark, "class-sample", output))
     return marked.select("flow_id", "label_idx", "class_sampled", "sampled")
 
 
-def oversample_additive(spark: SparkSession, data_dir: str) -> DataFrame:
+def oversample_additive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add a floor's worth of random copies to each tiny train class."""
     train = inputs.split(spark, data_dir, "train")
     floor, size = CLASS_FLOOR.of(train.count()), F.col("class_flows")
     counted = sampling.copies_adding_floor(train, floor)
-    write_stage(sampling.expand_copies(counted), new_run_folder(spark, "enlarged"))
+    write_stage(sampling.expand_copies(counted), output_folder(spark, "enlarged", output))
     expected_extra = F.when(size < floor, floor / size).otherwise(0.0)
     return counted.select("flow_id", "label_idx", expected_extra.alias("expected_extra"), "copies")
 
 
-def oversample_to_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+def oversample_to_floor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fill each tiny train class with random copies up to exactly the floor."""
     train = inputs.split(spark, data_dir, "train")
     floor = CLASS_FLOOR.of(train.count())
     counted = sampling.copies_up_to_floor(train, floor)
-    write_stage(sampling.expand_copies(counted), new_run_folder(spark, "enlarged"))
+    write_stage(sampling.expand_copies(counted), output_folder(spark, "enlarged", output))
     class_rows = F.greatest("class_flows", F.lit(floor))
     return counted.select("flow_id", "label_idx", class_rows.alias("class_rows"), "copies")
 

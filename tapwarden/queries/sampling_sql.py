@@ -1,6 +1,6 @@
 """The results of the sampling queries that involve no chance, in DuckDB SQL."""
 
-from tapwarden.queries.inputs_sql import LABELLED
+from tapwarden.queries.inputs_sql import EPOCH_SECONDS, LABELLED
 
 SPLIT_QUOTAS_SQL = f"""
 WITH {LABELLED}
@@ -23,3 +23,19 @@ SELECT label, flows_before, flows_after,
        100 * flows_after / sum(flows_after) OVER () AS pct_after
 FROM sizes
 """
+
+SPLITS_IN_TIME_ORDER_SQL = f"""
+WITH {LABELLED},
+timed AS (SELECT flow_id, label, {EPOCH_SECONDS} AS timestamp_unix FROM labelled),
+placed AS (
+    SELECT *, count(*) OVER (PARTITION BY label) AS class_flows,
+           row_number() OVER (PARTITION BY label ORDER BY timestamp_unix, flow_id)
+           - round_even(class_flows * 0.7::DOUBLE, 0) AS beyond_train
+    FROM timed WHERE timestamp_unix IS NOT NULL
+)
+SELECT * EXCLUDE (beyond_train),
+       CASE WHEN beyond_train <= 0 THEN 'train'
+            WHEN beyond_train <= round_even(class_flows * 0.15::DOUBLE, 0) THEN 'val'
+            ELSE 'test' END AS split
+FROM placed
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapwarden.operators import distributions, weighting
 from tapwarden.operators.labels import ClassDictionary
 from tapwarden.queries import inputs
-from tapwarden.session import new_run_folder
+from tapwarden.session import output_folder
 from tapwarden.sources.reports import write_report
 from tapwarden.sources.tables import read_table
 
@@ -21,10 +21,10 @@ def split_class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.split_class_shares(flows, ClassDictionary.load(spark, data_dir))
 
 
-def split_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_distribution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each class's counts in the three splits, also written as a CSV report."""
     distribution = distributions.split_distribution(read_table(spark, data_dir, "flow_splits"))
-    write_report(distribution, new_run_folder(spark, "split-distribution"), ["class_rank"])
+    write_report(distribution, output_folder(spark, "split-distribution", output), ["class_rank"])
     return distribution
 
 

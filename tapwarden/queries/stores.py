@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapwarden.operators import detections, evaluation
 from tapwarden.operators.labels import ClassDictionary
 from tapwarden.schema import WRITE_KEYS
-from tapwarden.session import new_run_folder
+from tapwarden.session import output_folder
 from tapwarden.side_table import SideTable
 from tapwarden.sources.stores import ParquetStore, first_writes, latest_writes
 from tapwarden.sources.tables import read_table
@@ -67,11 +67,13 @@ def accuracy_gap_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.explain_accuracy_gap(live, on_test, ClassDictionary.load(spark, data_dir))
 
 
-def upsert_replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_replayed_batches(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load each batch's first write into a table, apply its replays, and give the table."""
     documents = _predictions(spark, data_dir)
     firsts = SideTable.of(first_writes(documents))
-    store = ParquetStore(new_run_folder(spark, "predictions"))
+    store = ParquetStore(output_folder(spark, "predictions", output))
     store.upsert_writes(firsts.attach(documents, WRITE_KEYS, "semi"))
     store.upsert_writes(firsts.attach(documents, WRITE_KEYS, "anti"))
     return store.read(spark, documents.schema)

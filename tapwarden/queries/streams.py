@@ -9,11 +9,13 @@ from tapwarden.operators.features import with_features
 from tapwarden.operators.labels import ClassDictionary
 from tapwarden.plans.detection import DetectorFolder, compare_with_batch, replay_flows
 from tapwarden.queries import inputs
-from tapwarden.session import new_run_folder, spread
-from tapwarden.settings import CATCH_UP
+from tapwarden.session import output_folder, spread
+from tapwarden.settings import StreamSettings
 from tapwarden.sources.topics import FolderTopic
 from tapwarden.streaming import monitors
 from tapwarden.streaming.detector import score_messages
+from tapwarden.streaming.drift import Baseline, drift_table
+from tapwarden.streaming.incidents import incident_table
 from tapwarden.streaming.messages import decode_messages, describe_payloads
 from tapwarden.streaming.publisher import publish_flows
 from tapwarden.streaming.sinks import AppendTable, caught_up
@@ -23,86 +25,128 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.message_topic(data_dir).stream(spark)
 
 
-def publish_test_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_test_messages(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish the test split as JSON messages, and give them as read back from the topic."""
     test, classes = inputs.split(spark, data_dir, "test"), ClassDictionary.load(spark, data_dir)
-    topic = FolderTopic.for_backlog(new_run_folder(spark, "topic"))
+    topic = FolderTopic.for_backlog(output_folder(spark, "topic", output))
     publish_flows(spread(test), classes, topic)
     return describe_payloads(topic.read(spark))
 
 
-def decode_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_message_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every message as the saved models' features and its truth fields, null where it is bad."""
     decoded = decode_messages(_messages(spark, data_dir), Scaling.load(spark, data_dir).features)
     rows = decoded.select("message_id", "features", "label_idx", "label_name")
-    return caught_up(AppendTable(rows, new_run_folder(spark, "decoded")))
+    return caught_up(AppendTable(rows, output_folder(spark, "decoded", output)))
 
 
-def stream_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rejected_messages(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The messages that the detector cannot score, with the reason."""
-    features, folder = Scaling.load(spark, data_dir).features, new_run_folder(spark, "quarantine")
+    features = Scaling.load(spark, data_dir).features
+    folder = output_folder(spark, "quarantine", output)
     return caught_up(monitors.quarantine(_messages(spark, data_dir), features, folder))
 
 
-def detect_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the logistic detector over all messages, and give its predictions store."""
-    folder = DetectorFolder(spark, new_run_folder(spark, "detection"))
-    detector = folder.detector(data_dir)
-    folder.start(detector, inputs.message_topic(data_dir), CATCH_UP).awaitTermination()
+def detect_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the logistic detector over all messages at its usual intake, and give its predictions."""
+    folder = DetectorFolder(spark, output_folder(spark, "detection", output))
+    table, pace = inputs.message_topic(data_dir), StreamSettings(trigger_seconds=None)
+    topic = table
+    if table.largest_segment(spark) > pace.intake_limit:
+        topic = FolderTopic(f"{folder.path}/topic")
+        if topic.read(spark).isEmpty():
+            topic.append(table.read(spark))
+    folder.start(folder.detector(data_dir), topic, pace).awaitTermination()
     return folder.predictions()
 
 
-def replay_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_test_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Send the test split through the detector, and put stream and batch results side by side."""
     test = inputs.split(spark, data_dir, "test")
-    folder = DetectorFolder(spark, new_run_folder(spark, "detection"))
+    folder = DetectorFolder(spark, output_folder(spark, "detection", output))
     detector = folder.detector(data_dir)
     replay_flows(test, detector, folder)
     return compare_with_batch(test, detector.model, folder)
 
 
-def _network_predictions(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
+def _network_predictions(
+    spark: SparkSession, data_dir: str, model_name: str, output: str | None = None
+) -> DataFrame:
     scored = score_messages(_messages(spark, data_dir), load_model(spark, data_dir, model_name))
     named = detections.enrich_predictions(scored, ClassDictionary.load(spark, data_dir))
     rows = named.select("message_id", "prediction", "confidence", "predicted_label", "is_attack")
-    return caught_up(AppendTable(rows, new_run_folder(spark, f"{model_name}-predictions")))
+    return caught_up(AppendTable(rows, output_folder(spark, f"{model_name}-predictions", output)))
 
 
-def stream_score_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_cnn(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score the stream with the saved convolutional network."""
-    return _network_predictions(spark, data_dir, "cnn")
+    return _network_predictions(spark, data_dir, "cnn", output=output)
 
 
-def stream_score_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_lstm(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score the stream with the saved recurrent network."""
-    return _network_predictions(spark, data_dir, "lstm")
+    return _network_predictions(spark, data_dir, "lstm", output=output)
 
 
-def stream_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_traffic_summary(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Flows, attacks and accuracy for every five seconds of traffic."""
     scored = score_messages(_messages(spark, data_dir), load_model(spark, data_dir))
     flagged = detections.flag_detections(scored)
-    return caught_up(monitors.traffic_windows(flagged, new_run_folder(spark, "traffic")))
+    return caught_up(monitors.traffic_windows(flagged, output_folder(spark, "traffic", output)))
 
 
-def stream_alerts_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alerts_by_label(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The running total of alerts for each attack type."""
     model, classes = load_model(spark, data_dir), ClassDictionary.load(spark, data_dir)
-    folder = new_run_folder(spark, "alert-totals")
+    folder = output_folder(spark, "alert-totals", output)
     return caught_up(monitors.alert_totals(_messages(spark, data_dir), model, classes, folder))
 
 
-def stream_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_class_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The detector's precision and recall per class, from the truth that messages carry."""
     model, classes = load_model(spark, data_dir), ClassDictionary.load(spark, data_dir)
-    folder = new_run_folder(spark, "class-pairs")
+    folder = output_folder(spark, "class-pairs", output)
     totals = monitors.class_pair_totals(_messages(spark, data_dir), model, classes, folder)
     return evaluation.class_metrics(caught_up(totals), classes).drop("tn", "support")
 
 
-def stream_batch_accuracy_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_batch_accuracy_gap(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The logistic model's accuracy on the stream beside its accuracy on the test split."""
-    model, folder = load_model(spark, data_dir), new_run_folder(spark, "accuracy")
+    model = load_model(spark, data_dir)
+    folder = output_folder(spark, "accuracy", output)
     totals = caught_up(monitors.accuracy_totals(_messages(spark, data_dir), model, folder))
     test = with_features(inputs.split(spark, data_dir, "test"), model.scaling.features)
     return detections.accuracy_gap(totals.fillna(0), "correct", "scored", model.score(test))
+
+
+def stream_alert_incidents(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The stream's alerts as incidents by attack type and port, which a quiet minute ends."""
+    model, classes = load_model(spark, data_dir), ClassDictionary.load(spark, data_dir)
+    folder = output_folder(spark, "incidents", output)
+    return caught_up(incident_table(_messages(spark, data_dir), model, classes, folder))
+
+
+def stream_feature_drift(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """How far each model input has moved from the train split, for every five minutes."""
+    folder = output_folder(spark, "drift", output)
+    features = Scaling.load(spark, data_dir).features
+    Baseline.fit(inputs.split(spark, data_dir, "train"), features).save(spark, folder)
+    return caught_up(drift_table(_messages(spark, data_dir), folder))

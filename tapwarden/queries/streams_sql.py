@@ -1,6 +1,12 @@
 """The final results of the streaming queries in DuckDB SQL, without what depends on batch cuts."""
 
-from tapwarden.queries.inputs_sql import IS_HIGH_PRIORITY, linear_scores, percent, ratio
+from tapwarden.queries.inputs_sql import (
+    IS_HIGH_PRIORITY,
+    SPLIT_VALUES,
+    linear_scores,
+    percent,
+    ratio,
+)
 from tapwarden.queries.scoring_sql import LOGISTIC_SCORES_SQL
 
 _DECODED = """
@@ -118,3 +124,53 @@ totals AS (
 )
 SELECT *, batch_accuracy_pct - stream_accuracy_pct AS gap_points FROM totals
 """
+
+INCIDENTS_SQL = f"""
+WITH {DETECTIONS},
+ports AS (
+    SELECT message_id, try_cast(text AS DOUBLE) AS dst_port FROM fields
+    WHERE key = 'dst_port' AND type IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite(dst_port)
+),
+gaps AS (
+    SELECT *, sent_at - lag(sent_at) OVER (PARTITION BY prediction, dst_port ORDER BY sent_at) AS gap
+    FROM detections LEFT JOIN ports USING (message_id) WHERE is_attack
+),
+numbered AS (
+    SELECT *, count(*) FILTER (gap > INTERVAL 60 SECONDS)
+                  OVER (PARTITION BY prediction, dst_port ORDER BY sent_at) AS incident
+    FROM gaps
+)
+SELECT predicted_label, dst_port, min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at,
+       count(*) AS alerts, is_high_priority
+FROM numbered GROUP BY predicted_label, dst_port, is_high_priority, incident
+"""
+
+FEATURE_DRIFT_SQL = f"""
+WITH {DETECTIONS}, {SPLIT_VALUES},
+train AS (SELECT feature, value FROM split_values WHERE split = 'train'),
+sorted AS (SELECT feature, list(value ORDER BY value) AS ordered FROM train GROUP BY feature),
+deciles AS (
+    SELECT feature,
+           list_distinct([ordered[(k * len(ordered) + 9) // 10] FOR k IN range(1, 10)]) AS cuts
+    FROM feature_scaling LEFT JOIN sorted USING (feature)
+),
+bins AS (
+    SELECT feature, cuts, (len(cuts) + 1)::INT AS bins, unnest(range(len(cuts) + 1)) AS bin
+    FROM deciles
+),
+expected AS (
+    SELECT feature, bin, (count(value) FILTER (len([c FOR c IN cuts IF c < value]) = bin) + 0.5)
+                         / (count(value) + 0.5 * bins) AS q
+    FROM bins LEFT JOIN train USING (feature) GROUP BY feature, bin, bins
+),
+seen AS (
+    SELECT make_timestamp((floor(epoch(sent_at) / 300) * 300)::BIGINT * 1000000) AS window_start,
+           feature, bins, bin, count(*) AS messages,
+           (count(*) FILTER (len([c FOR c IN cuts IF c < value]) = bin) + 0.5)
+           / (count(*) + 0.5 * bins) AS p
+    FROM complete JOIN flow_messages ON id = message_id JOIN bins USING (feature)
+    GROUP BY window_start, feature, bins, bin
+)
+SELECT window_start, feature, messages, bins, sum((p - q) * ln(p / q)) AS stability_index
+FROM seen JOIN expected USING (feature, bin) GROUP BY ALL
+"""

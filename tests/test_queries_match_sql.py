@@ -37,6 +37,8 @@ STATEMENTS = {
     captures.malformed_capture_lines: captures_sql.MALFORMED_LINES_SQL,
     captures.ingest_capture_files: captures_sql.INGESTION_REPORT_SQL,
     captures.merge_capture_files: captures_sql.MERGED_CAPTURES_SQL,
+    captures.audit_capture_folder: captures_sql.CAPTURE_AUDIT_SQL,
+    captures.apply_saved_preparation: captures_sql.CAPTURES_PREPARED_LIKE_RAW_FLOWS_SQL,
     cleaning.clean_flow_cells: cleaning_sql.CLEAN_CELLS_SQL,
     cleaning.impute_file_medians: cleaning_sql.FILLED_BY_FILE_SQL,
     cleaning.impute_global_medians: cleaning_sql.FILLED_GLOBALLY_SQL,
@@ -63,6 +65,7 @@ STATEMENTS = {
     splits.attach_class_weights: splits_sql.WEIGHTED_FLOWS_SQL,
     sampling.split_quotas: sampling_sql.SPLIT_QUOTAS_SQL,
     sampling.class_balance_effect: sampling_sql.SHARES_AFTER_CAPPING_SQL,
+    sampling.split_by_time: sampling_sql.SPLITS_IN_TIME_ORDER_SQL,
     features.index_labels_by_frequency: features_sql.FREQUENCY_INDICES_SQL,
     features.index_labels_alphabetically: features_sql.ALPHABETICAL_INDICES_SQL,
     features.select_ranked_features: features_sql.TOP_FEATURES_SQL,
@@ -83,12 +86,15 @@ STATEMENTS = {
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT_SQL,
     evaluation.recall_bands: evaluation_sql.RECALL_BANDS_SQL,
     evaluation.compare_model_f1: evaluation_sql.F1_BY_MODEL_SQL,
+    evaluation.choose_alert_thresholds: evaluation_sql.ALERT_THRESHOLDS_SQL,
     streams.decode_message_stream: streams_sql.DECODED_MESSAGES_SQL,
     streams.stream_rejected_messages: streams_sql.REJECTED_MESSAGES_SQL,
     streams.stream_traffic_summary: streams_sql.TRAFFIC_WINDOWS_SQL,
     streams.stream_alerts_by_label: streams_sql.ALERT_TOTALS_SQL,
     streams.stream_class_metrics: streams_sql.STREAM_CLASS_METRICS_SQL,
     streams.stream_batch_accuracy_gap: streams_sql.ACCURACY_GAP_SQL,
+    streams.stream_alert_incidents: streams_sql.INCIDENTS_SQL,
+    streams.stream_feature_drift: streams_sql.FEATURE_DRIFT_SQL,
     stores.alerts_by_label: stores_sql.ALERTS_BY_LABEL_SQL,
     stores.batch_summary: stores_sql.BATCH_SUMMARY_SQL,
     stores.batch_accuracy: stores_sql.BATCH_ACCURACY_SQL,
