@@ -40,6 +40,10 @@ _SPDX_FAMILIES = ("agpl", "apache", "bsd", "epl", "gpl", "isc", "lgpl", "mit", "
 
 TEMPLATES = (
     *(Template(label, _GNU_NOTICE.format(name), (name,)) for label, name in _GNU_NAMES.items()),
+    *(
+        Template(label, f"licensed under the {name}, version", (name,))
+        for label, name in (_GNU_NAMES | {"apache": "Apache License"}).items()
+    ),
     *(Template(label, f"Licensed under {label} 4.0", (label,)) for label in _CREATIVE_COMMONS),
     *(
         Template(

@@ -15,7 +15,7 @@ from itertools import pairwise
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +28,10 @@ FINDINGS = "doc_id long, path string, start long, end long, value string, before
 _EVIDENCE = ("path", "value", "before", "after")
 _CONTEXT_CHARS = 48
 
-_ASSIGNED = re.compile(r"""[:=](?=>?[ \t]{0,4}["'`]?([^\s"'`,;]{6}))""")
+_ASSIGNED = re.compile(r"""[:=](?=[=>]?[ \t]{0,4}["'`]?([^\s"'`,;]{6}))""")
 _VALUE = re.compile(r"""[^\s"'`,;]+""")
-_TELLING_NAME = re.compile(r"""(?:key|token|secret|pass|pwd|credential|auth)\w*["']?\s*$""", re.I)
+_TELLING_WORD = "key|token|secret|pass|pwd|credential|auth|bearer"
+_TELLING_NAME = re.compile(rf"""(?:{_TELLING_WORD})\w*["']?\s*$""", re.IGNORECASE)
 _URL_PASSWORD = re.compile(r"://[^\s:/@]+:([^\s/@]+)@")
 _KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/=][A-Za-z0-9+/=\s]*)")
 _OPAQUE = re.compile(r"[A-Za-z0-9_+/-]{16,}={0,2}")
@@ -175,7 +176,8 @@ def _featurized(findings: DataFrame, dictionary: frozenset[str], settings: Secre
     # The empty word keeps each vocabulary from being empty.
     bags = {name: F.array_append(bag, "") for name, bag in bags.items()}
     shaped = findings.mapInArrow(of_batches, f"{findings.schema.toDDL()}, shape array<double>")
-    return shaped.withColumns(bags | {"shape": array_to_vector("shape")})
+    is_announced = F.exists(bags["before_words"], lambda word: word.rlike(_TELLING_WORD))
+    return shaped.withColumns(bags | {"shape": array_to_vector("shape"), "announced": is_announced})
 
 
 def _shape(value: str, dictionary: frozenset[str]) -> list[float]:
@@ -205,15 +207,16 @@ def _fit_forest(examples: DataFrame, settings: SecretSettings) -> PipelineModel:
         )
         for name in ("path", "before", "after")
     ]
-    inputs = ["shape", *(bag.getOutputCol() for bag in bags)]
+    inputs = ["shape", "announced", *(bag.getOutputCol() for bag in bags)]
     forest = RandomForestClassifier(
         numTrees=settings.trees,
         maxDepth=settings.depth,
         featureSubsetStrategy="onethird",
         seed=settings.seed,
     )
+    size = VectorSizeHint(inputCol="shape", size=len(_shape("", frozenset())))
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    *preparation, fitted = Pipeline(stages=[*bags, assembler, forest]).fit(examples).stages
+    *preparation, fitted = Pipeline(stages=[*bags, size, assembler, forest]).fit(examples).stages
     # A fresh forest holds on to its session, which tasks cannot be sent. A reloaded one does not.
     path = new_run_folder(examples.sparkSession, "secret-forest")
     fitted.save(path)
