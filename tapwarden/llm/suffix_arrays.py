@@ -118,7 +118,7 @@ def scan_shard(rows: pa.Table, layout: Layout, merged_levels: Sequence[int]) ->
 
     first, last = matched.argmax(axis=1), layout.reach - matched[:, ::-1].argmax(axis=1)
     found = [
-        *rows.filter(pc.field("entries").is_null()).select(_ARROW_ROWS.names).to_batches(),
+        *rows.filter(rows["entries"].is_null()).select(_ARROW_ROWS.names).to_batches(),
         _span_rows(_spans(copies, 0, copies["windows"] - 1, layout), shard),
         _span_rows(_spans(batch.take(hits), first, last, layout), shard),
     ]

@@ -7,7 +7,6 @@ most log2(n) + 1 levels, and each entry is rewritten that often.
 Levels are Parquet tables bucketed by shard, so only the new batch is ever shuffled.
 """
 
-import gc
 import json
 import math
 import uuid
@@ -19,11 +18,14 @@ from pyspark.sql import functions as F
 
 from tapwarden.llm import suffix_arrays
 from tapwarden.llm.suffix_arrays import ROWS, SPAN, Layout
-from tapwarden.session import materialize
+from tapwarden.session import new_run_folder, with_own_settings
 from tapwarden.sources import files
 
 _SHARDS_PER_BUCKET = 2
 
+# A batch's shuffle files go as soon as it is done, so the disk never holds those of several.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # An anchor is crowded if one in so many documents already shows it in so many contexts.
 _SAMPLE_ONE_IN = 100
 _CROWDED_CONTEXTS = 64
@@ -67,7 +69,7 @@ class SuffixIndex:
 
         ``texts`` has ``doc_id``, ``version`` and the binary ``text``. Spans may overlap.
         """
-        return materialize(_spans_among(self._scanned(texts, merged_levels=())))
+        return self._stored_spans(self._scanned(texts, merged_levels=()))
 
     def add(self, texts: DataFrame) -> DataFrame:
         """Like ``scan``, and the batch joins the index in the same pass."""
@@ -79,7 +81,7 @@ class SuffixIndex:
         self.levels = [*staying, (name, batches)]
         for own in self._uncommitted.intersection(absorbed):
             files.remove_own(self._spark, f"{self._folder}/{own}")
-        return materialize(_spans_among(self._read_level(name)))
+        return self._stored_spans(self._read_level(name))
 
     def commit(self, last_doc_id: int) -> None:
         """Publish the levels, as holding all documents up to that id."""
@@ -93,7 +95,6 @@ class SuffixIndex:
         return math.ceil(self.layout.shards / _SHARDS_PER_BUCKET)
 
     def _scanned(self, texts: DataFrame, merged_levels: range | tuple) -> DataFrame:
-        _release_finished_shuffles(self._spark)
         dealt = texts.mapInArrow(partial(suffix_arrays.deal_suffixes, layout=self.layout), ROWS)
         sides = [dealt.repartition(self._buckets, "shard")]
         for name, _ in reversed(self.levels):
@@ -101,7 +102,7 @@ class SuffixIndex:
         numbered = (side.withColumn("level", F.lit(level)) for level, side in enumerate(sides))
         layout = self.layout
         return (
-            reduce(DataFrame.union, numbered)
+            with_own_settings(reduce(DataFrame.union, numbered), _PROMPT_CLEANUP)
             .groupBy("shard")
             .applyInArrow(lambda rows: suffix_arrays.scan_shard(rows, layout, merged_levels), ROWS)
         )
@@ -126,12 +127,8 @@ class SuffixIndex:
         self._spark.sql(f"DROP TABLE {name}")
         return level
 
-
-def _spans_among(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("doc_id").isNotNull()).select(*SPAN)
-
-
-def _release_finished_shuffles(spark: SparkSession) -> None:
-    """Spark deletes an earlier batch's shuffle files only once its plan has been collected."""
-    gc.collect()
-    spark._jvm.System.gc()
+    def _stored_spans(self, rows: DataFrame) -> DataFrame:
+        spans = rows.where(F.col("doc_id").isNotNull()).select(*SPAN)
+        path = new_run_folder(self._spark, "spans")
+        spans.write.parquet(path)
+        return self._spark.read.schema(spans.schema).parquet(path)
