@@ -44,6 +44,11 @@ def _preparation_settings(args: Namespace) -> PreparationSettings:
     return PreparationSettings(benign_target=target, seed=args.seed)
 
 
+def _network_settings(args: Namespace) -> NetworkSettings:
+    blocks = args.parallel_blocks
+    return NetworkSettings(args.epochs, parallel_blocks=blocks, block_momentum=args.block_momentum)
+
+
 def _topic(args: Namespace) -> Topic:
     return KafkaTopic(args.brokers, args.topic) if args.brokers else FolderTopic(args.topic)
 
@@ -112,15 +117,14 @@ def tune(spark: SparkSession, args: Namespace) -> DataFrame:
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, evaluate and save one detector."""
     data = training.TrainingData.load(spark, args.prepared)
-    settings = NetworkSettings(epoch_limit=args.epochs)
-    run = training.train_detector(data, args.model, args.output, settings)
+    run = training.train_detector(data, args.model, args.output, _network_settings(args))
     return evaluation.overall_metrics(evaluation.pair_counts(run.test_scores))
 
 
 def compare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train all three detectors, and compare their quality and training time."""
     data = training.TrainingData.load(spark, args.prepared)
-    return training.train_and_compare(data, args.output, NetworkSettings(epoch_limit=args.epochs))
+    return training.train_and_compare(data, args.output, _network_settings(args))
 
 
 def resume(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -208,6 +212,8 @@ _ARGUMENTS = {
     "--model": {"choices": MODEL_NAMES, "default": "lr"},
     "--network": {"choices": list(ARCHITECTURES), "default": "lstm"},
     "--epochs": {"type": int, "default": NetworkSettings.epoch_limit, "help": "for a network"},
+    "--parallel-blocks": {"type": int, "default": NetworkSettings.parallel_blocks},
+    "--block-momentum": {"type": float, "default": NetworkSettings.block_momentum},
     "--last-epoch": {"type": int, "default": RESUMED_TRAINING.epoch_limit},
     "--brokers": {"help": "Kafka bootstrap servers"},
     "--max-records": {"type": int, "default": 0, "help": "0 sends all flows"},
@@ -230,8 +236,8 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     apply_preparation: "saved landing output",
     rank: "prepared --balanced",
     tune: "prepared",
-    train: "prepared output --model --epochs",
-    compare: "prepared output --epochs",
+    train: "prepared output --model --epochs --parallel-blocks --block-momentum",
+    compare: "prepared output --epochs --parallel-blocks --block-momentum",
     resume: "prepared output --network --last-epoch",
     publish: "prepared topic --brokers --max-records",
     detect: f"{_STREAM} --mongo-uri --from-latest",

@@ -63,15 +63,18 @@ def retrain_and_promote(splits: DataFrame, messages: DataFrame, registry: ModelR
     It replaces the served model only with a strictly higher weighted F1 on the validation split.
     """
     spark, current_version = splits.sparkSession, registry.record()["served"]
-    current, classes = registry.load(), ClassDictionary.load(spark, registry.folder(current_version))
+    current = registry.load()
+    classes = ClassDictionary.load(spark, registry.folder(current_version))
     features = current.scaling.features
     feedback, counts = _feedback(decode_messages(messages, features), classes)
-    train, val = (assemble_features(splits.where(f"split = '{s}'"), features) for s in ("train", "val"))
-    training = TrainingSet.build(train.drop("split").unionByName(feedback), features, classes)
+    flows = assemble_features(splits, features)
+    train = flows.where("split = 'train'").drop("split").unionByName(feedback)
+    training = TrainingSet.build(train, features, classes)
     candidate = fit_logistic(training).model
 
     def weighted_f1(model: LinearModel) -> float:
-        return evaluation.overall_metrics(evaluation.pair_counts(model.score(val))).first().weighted_f1
+        pairs = evaluation.pair_counts(model.score(flows.where("split = 'val'")))
+        return evaluation.overall_metrics(pairs).first().weighted_f1
 
     steps = [partial(weighted_f1, current), partial(weighted_f1, candidate)]
     old, new, version = run_together(spark, [*steps, partial(registry.add, candidate, classes)])

@@ -82,8 +82,8 @@ class SavedPreparation:
         gaps = count_where("measures", lambda value, at: value.isNull() & fills[at].isNotNull())
         known = ClassDictionary(tuple(self.labels)).index_of(F.col("label"))
         label_idx = F.coalesce(known, F.lit(len(self.labels)))
-        flows = flows.withColumns({"label_idx": label_idx, "filled_cells": gaps, "measures": filled})
-        return cleaning.clip_measures(flows, [self.caps.get(name) for name in MEASURES])
+        added = {"label_idx": label_idx, "filled_cells": gaps, "measures": filled}
+        return cleaning.clip_measures(flows.withColumns(added), list(map(self.caps.get, MEASURES)))
 
 
 def prepare_with_saved(spark: SparkSession, saved: str, landing: str, output: str) -> DataFrame:

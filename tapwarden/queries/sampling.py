@@ -26,7 +26,8 @@ def split_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the labelled flows 70/15/15, each flow on its own."""
     flows = inputs.labelled(spark, data_dir).withColumn("split", sampling.random_split())
-    return write_splits(flows, output_folder(spark, "splits", output)).select("flow_id", "label", "split")
+    written = write_splits(flows, output_folder(spark, "splits", output))
+    return written.select("flow_id", "label", "split")
 
 
 def stratified_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -132,7 +132,8 @@ ports AS (
     WHERE key = 'dst_port' AND type IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite(dst_port)
 ),
 gaps AS (
-    SELECT *, sent_at - lag(sent_at) OVER (PARTITION BY prediction, dst_port ORDER BY sent_at) AS gap
+    SELECT *,
+           sent_at - lag(sent_at) OVER (PARTITION BY prediction, dst_port ORDER BY sent_at) AS gap
     FROM detections LEFT JOIN ports USING (message_id) WHERE is_attack
 ),
 numbered AS (

@@ -99,9 +99,9 @@ class NetworkSettings:
     rate_min_gain: float = 1e-4
     stop_patience: int | None = 5
     checkpoint_on: str = "val_accuracy"
-    parallel_blocks: int = 8
+    parallel_blocks: int = 4
     local_steps: int = 64
-    block_momentum: float = 0.875
+    block_momentum: float = 0.75
     seed: int = SEED
 
     def __post_init__(self) -> None:

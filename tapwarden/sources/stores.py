@@ -165,7 +165,9 @@ class ParquetStore:
 
 
 def _with_batch_id(schema: StructType) -> StructType:
-    return schema if "batch_id" in schema.names else StructType(list(schema)).add("batch_id", "long")
+    if "batch_id" in schema.names:
+        return schema
+    return StructType(list(schema)).add("batch_id", "long")
 
 
 @dataclass(frozen=True)

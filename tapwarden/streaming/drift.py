@@ -61,8 +61,8 @@ def drift_table(messages: DataFrame, folder: str, duration: str = "5 minutes") -
         seen = _share(F.col("by_bin")[bin_no], F.col("messages"), F.size(shares))
         return (seen - expected) * F.log(seen / expected)
 
-    all_shares = ([_share(count, sum(each), len(each)) for count in each] for each in baseline.counts)
-    shares = constants(all_shares, "array<double>")[F.col("slot")]
+    by_slot = ([_share(count, sum(each), len(each)) for count in each] for each in baseline.counts)
+    shares = constants(by_slot, "array<double>")[F.col("slot")]
     index = F.aggregate(F.transform(shares, term), F.lit(0.0), lambda total, each: total + each)
     drift = counted.select(
         F.col("window.start").alias("window_start"),
@@ -76,9 +76,10 @@ def drift_table(messages: DataFrame, folder: str, duration: str = "5 minutes") -
 
 def _binned(flows: DataFrame, cuts: list[list[float]]) -> DataFrame:
     """A row per value of ``features``, with its ``slot`` and how many cuts lie below it."""
-    values = flows.select("*", F.posexplode("features").alias("slot", "value")).dropna(subset="value")
+    values = flows.select("*", F.posexplode("features").alias("slot", "value"))
     own_cuts = constants(cuts, "array<double>")[F.col("slot")]
-    return values.withColumn("bin", count_where(own_cuts, lambda cut: cut < F.col("value")))
+    below = count_where(own_cuts, lambda cut: cut < F.col("value"))
+    return values.dropna(subset="value").withColumn("bin", below)
 
 
 def _share(count, total, bins):

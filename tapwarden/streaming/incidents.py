@@ -27,7 +27,7 @@ def incident_table(
     folder: str,
     max_gap_seconds: int = 60,
 ) -> TotalsTable:
-    """Runs of alerts with one attack type and port, in which no gap is longer than the given one."""
+    """Runs of alerts with one attack type and port, without a gap longer than the given one."""
     width = len(model.scaling.features)
     decoded = decode_messages(messages, [*model.scaling.features, "dst_port"]).withColumns(
         {"dst_port": F.get("features", width), "features": F.slice("features", 1, width)}

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from tapwarden.queries import cleaning, evaluation, sampling, scoring, splits, stores
+from tapwarden import side_table
+from tapwarden.operators.cleaning import measure_medians
+from tapwarden.queries import cleaning, evaluation, inputs, sampling, scoring, splits, stores
 
 
 @pytest.fixture
@@ -48,3 +50,12 @@ def test_applying_statistics_needs_no_shuffle_window_or_python(plan_of, query):
 def test_a_filter_on_predictions_does_not_run_the_model_again(spark, data_dir, capsys):
     scoring.score_cnn(spark, data_dir).where("prediction > 0 AND confidence > 0.5").explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_medians_are_broadcast_even_if_their_brackets_would_not_be(
+    spark, data_dir, plan_of, monkeypatch
+):
+    statistics = measure_medians(inputs.parsed(spark, data_dir, "source_file"), ["source_file"])
+    monkeypatch.setattr(side_table, "BROADCAST_LIMIT_BYTES", statistics.measured["size_bytes"] // 4)
+    plan = plan_of(cleaning.impute_file_medians)
+    assert "BroadcastHashJoin" in plan and ") Exchange" not in plan

@@ -181,7 +181,9 @@ def test_the_intake_limit_holds_whoever_wrote_the_topic(spark, folder, model_fol
 
 
 @pytest.mark.parametrize("backlog", [0, 2])
-def test_only_the_first_start_passes_over_a_backlog(spark, folder, model_folder, topic, send, backlog):
+def test_only_the_first_start_passes_over_a_backlog(
+    spark, folder, model_folder, topic, send, backlog
+):
     stores, pace = DetectorFolder(spark, folder), replace(ONE_SEGMENT_PER_BATCH, from_latest=True)
     for _ in range(backlog):
         send((10, 1))
