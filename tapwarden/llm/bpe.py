@@ -65,7 +65,7 @@ class PairTable(dict):
 
     def __init__(self, merges: Sequence[tuple[int, int, int]]):
         self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
-        self._origins = {made: (rank, left, right) for rank, (left, right, made) in enumerate(merges)}
+        self._origins = {made: (rank, *pair) for rank, (*pair, made) in enumerate(merges)}
 
     def __missing__(self, pair: tuple[int, int]) -> bool:
         if len(self) >= _MEMO_SIZE:
@@ -74,7 +74,7 @@ class PairTable(dict):
         return verdict
 
     def _stays_apart(self, left: int, right: int) -> bool:
-        """Undo the merges at the seam, latest first. None across it may have had its turn before."""
+        """Undo the merges at the seam, latest first. None across it may have been due before."""
         deadline, of_a_byte = len(self._ranks), (-1, None, None)
         while self._ranks.get((left, right), deadline) >= deadline:
             left_rank, _, left_end = self._origins.get(left, of_a_byte)

@@ -103,7 +103,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Dat
     by_item = (
         reduce(DataFrame.union, by_block)
         .groupBy(KEY, "item_id")
-        .agg(F.min("edits").alias("edits"), F.min("start").alias("start"), F.max("end").alias("end"))
+        .agg(F.min("edits"), F.min("start"), F.max("end"))
+        .toDF(KEY, *_MATCH_COLUMNS)
     )
     leaks = F.sort_array(F.collect_list(F.struct(*_MATCH_COLUMNS)))
     return by_item.groupBy(KEY).agg(leaks.alias("leaks"))

@@ -95,8 +95,8 @@ class _IndexedTemplate:
         self.anchor = next(self._words[offset] for offset in by_rarity if offset in required)
 
     def postings(self, number: int) -> Iterator[dict]:
-        for slot, offset in enumerate(self._offsets):
-            yield {"word": self._words[offset], "template": number, "offset": offset, "bit": 2**slot}
+        for slot, at in enumerate(self._offsets):
+            yield {"word": self._words[at], "template": number, "offset": at, "bit": 2**slot}
 
     def rule(self, number: int, is_base: bool) -> dict:
         total = sum(self._idf[offset] for offset in self._offsets) * (2 if is_base else 1)
@@ -178,8 +178,9 @@ def _matches(votes: DataFrame, rules: DataFrame, slack: int) -> DataFrame:
 
 def _summaries(matches: DataFrame) -> DataFrame:
     is_base = F.col("is_base")
+    base_starts = F.flatten(F.collect_list(F.when(is_base, F.col("starts"))))
     return matches.groupBy(KEY).agg(
-        F.array_distinct(F.flatten(F.collect_list(F.when(is_base, F.col("starts"))))).alias("places"),
+        F.array_distinct(base_starts).alias("places"),
         F.collect_set(F.when(is_base, F.col("label"))).alias("base_labels"),
         F.collect_set("label").alias("labels"),
         F.max("score").alias("score"),

@@ -74,7 +74,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def tokens_after_masking(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's tokens, and what masking its numbers of three or more digits makes of them."""
+    """Each document's tokens, before and after its numbers of three or more digits are masked."""
     vocabulary = Vocabulary.load()
     counted = token_counts.count_tokens(_documents(spark, sf_dir), vocabulary)
     masked = token_counts.replace_all(counted, vocabulary, "[0-9][0-9][0-9]+", "<number>")

@@ -24,7 +24,9 @@ from tapwarden.llm.batches import share, slices
 from tapwarden.llm.documents import doc_id, lower_ascii, whole_text, words_of
 from tapwarden.session import materialize, materialize_measured, new_run_folder
 
-FINDINGS = "doc_id long, path string, start long, end long, value string, before string, after string"
+FINDINGS = (
+    "doc_id long, path string, start long, end long, value string, before string, after string"
+)
 _EVIDENCE = ("path", "value", "before", "after")
 _CONTEXT_CHARS = 48
 
@@ -33,7 +35,7 @@ _VALUE = re.compile(r"""[^\s"'`,;]+""")
 _TELLING_WORD = "key|token|secret|pass|pwd|credential|auth|bearer"
 _TELLING_NAME = re.compile(rf"""(?:{_TELLING_WORD})\w*["']?\s*$""", re.IGNORECASE)
 _URL_PASSWORD = re.compile(r"://[^\s:/@]+:([^\s/@]+)@")
-_KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/=][A-Za-z0-9+/=\s]*)")
+_KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([\w+/=][\w+/=\s]*)", re.ASCII)
 _OPAQUE = re.compile(r"[A-Za-z0-9_+/-]{16,}={0,2}")
 _NOT_PROSE = re.compile(r"[0-9]|[a-z][A-Z]")
 
@@ -78,8 +80,8 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
                 names = ["doc_id", "path", "start", "end", "value", "before", "after"]
                 yield pa.record_batch([*origins, *columns], names)
 
-    origin = _text_of(path) if path else F.lit("")
-    return docs.select(doc_id(), origin.alias("path"), whole_text()).mapInArrow(of_batches, FINDINGS)
+    origin = (_text_of(path) if path else F.lit("")).alias("path")
+    return docs.select(doc_id(), origin, whole_text()).mapInArrow(of_batches, FINDINGS)
 
 
 @dataclass(frozen=True)
@@ -137,12 +139,14 @@ def _text_of(name: str) -> Column:
 
 def _candidates(text: str) -> Iterator[tuple[int, int, str, str, str]]:
     spans = [found.span() for found in _OPAQUE.finditer(text) if _NOT_PROSE.search(found[0])]
-    spans += [found.span(1) for rule in (_URL_PASSWORD, _KEY_BLOCK) for found in rule.finditer(text)]
+    for rule in (_URL_PASSWORD, _KEY_BLOCK):
+        spans += [found.span(1) for found in rule.finditer(text)]
+    spans += _assigned_values(text)
     done = 0
-    for start, end in sorted([*spans, *_assigned_values(text)], key=lambda span: (span[0], -span[1])):
+    for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
         if start >= done:
-            done = end
-            yield start, end, text[start:end], _before(text, start), text[end : end + _CONTEXT_CHARS]
+            done, after = end, text[end : end + _CONTEXT_CHARS]
+            yield start, end, text[start:end], _before(text, start), after
 
 
 def _assigned_values(text: str) -> Iterator[tuple[int, int]]:
@@ -157,7 +161,9 @@ def _before(text: str, position: int) -> str:
     return text[max(position - _CONTEXT_CHARS, 0) : position]
 
 
-def _featurized(findings: DataFrame, dictionary: frozenset[str], settings: SecretSettings) -> DataFrame:
+def _featurized(
+    findings: DataFrame, dictionary: frozenset[str], settings: SecretSettings
+) -> DataFrame:
     shared = share(findings.sparkSession, dictionary)
 
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +187,7 @@ def _featurized(findings: DataFrame, dictionary: frozenset[str], settings: Secre
 
 
 def _shape(value: str, dictionary: frozenset[str]) -> list[float]:
-    """Length, entropy, the share that dictionary words cover, and the rates of class transitions."""
+    """Length, entropy, dictionary coverage, and the rates of transitions between classes."""
     length, lowered = max(len(value), 1), value.lower()
     entropy = -sum(count / length * math.log2(count / length) for count in Counter(value).values())
     covered = {
@@ -192,7 +198,7 @@ def _shape(value: str, dictionary: frozenset[str]) -> list[float]:
         for place in range(start, start + size)
     }
     classes = (0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3 for c in value)
-    transitions = Counter(first * _CHARACTER_CLASSES + second for first, second in pairwise(classes))
+    transitions = Counter(one * _CHARACTER_CLASSES + other for one, other in pairwise(classes))
     rates = [transitions[pair] / length for pair in range(_CHARACTER_CLASSES**2)]
     return [len(value), entropy, len(covered) / length, *rates]
 

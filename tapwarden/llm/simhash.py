@@ -163,7 +163,7 @@ def _verified_links(
 
 
 def _keepers(prints: DataFrame, settings: SimHashSettings) -> DataFrame:
-    """Each distinct fingerprint with its ``first`` key and its component's first, the ``keeper``."""
+    """Each fingerprint with its ``first`` key, and its component's first, the ``keeper``."""
     distinct, measured = materialize_measured(
         prints.groupBy("fingerprint").agg(F.min(KEY).alias("first")), count=F.count("*")
     )

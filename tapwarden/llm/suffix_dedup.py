@@ -72,7 +72,8 @@ def _removed_spans(docs: DataFrame, settings: SuffixSettings, folder: str | None
     if index.layout is None:
         size = max(measured["bytes"] or 0, settings.capacity_bytes)
         shards = max(math.ceil(size / settings.shard_bytes), 2 * task_slots(spark))
-        index.layout = plan_layout(texts, Layout(settings.match_bytes, settings.anchor_bytes, shards))
+        layout = Layout(settings.match_bytes, settings.anchor_bytes, shards)
+        index.layout = plan_layout(texts, layout)
     elif index.layout.match_bytes != settings.match_bytes:
         raise ValueError(f"the index finds matches of {index.layout.match_bytes} bytes")
     elif measured["ends"] and measured["first"] <= index.last_doc_id:
@@ -92,11 +93,11 @@ def _removed_spans(docs: DataFrame, settings: SuffixSettings, folder: str | None
 
 def _versions(docs: DataFrame, batches: int) -> tuple[DataFrame, dict]:
     """Number the different texts of each id from 0, and find the ids at which the batches end."""
-    distinct = docs.select(document_key(), "doc_id", F.octet_length("text").alias("bytes")).distinct()
+    sized = docs.select(document_key(), "doc_id", F.octet_length("text").alias("bytes"))
     version = F.row_number().over(Window.partitionBy("doc_id").orderBy(KEY)) - 1
     inner_ends = [F.percentile_approx("doc_id", batch / batches) for batch in range(1, batches)]
     return materialize_measured(
-        distinct.withColumn("version", version),
+        sized.distinct().withColumn("version", version),
         bytes=F.sum("bytes"),
         first=F.min("doc_id"),
         ends=F.array_compact(
@@ -106,15 +107,15 @@ def _versions(docs: DataFrame, batches: int) -> tuple[DataFrame, dict]:
 
 
 def _maximal_spans(matches: DataFrame) -> DataFrame:
-    before = Window.partitionBy(*_DOCUMENT).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    """A match opens a span if it starts beyond all that is ``covered`` before it."""
+    earlier = Window.partitionBy(*_DOCUMENT).orderBy("start")
+    covered = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     opens_span = F.col("covered").isNull() | (F.col("start") > F.col("covered"))
+    opener = F.when(opens_span, F.struct("start", "covered"))
     openers = (
-        matches.withColumn("covered", F.max("end").over(before))
+        matches.withColumn("covered", covered)
         .groupBy(*_DOCUMENT)
-        .agg(
-            F.sort_array(F.collect_list(F.when(opens_span, F.struct("start", "covered")))).alias("at"),
-            F.max("end").alias("last_end"),
-        )
+        .agg(F.sort_array(F.collect_list(opener)).alias("at"), F.max("end").alias("last_end"))
     )
 
     def spans(at: Column) -> Column:

@@ -110,7 +110,7 @@ class SegmentTree:
             self.sums[:, low:high] = children[:, ::2] + children[:, 1::2]
 
     def locate(self, position: int) -> tuple[int, int, int]:
-        """The leaf that holds a character, or the nearest one, and its start and end in the text."""
+        """The leaf that holds a character, or the nearest one, and where it starts and ends."""
         chars, node, start = self.sums[_CHARS], 1, 0
         position = max(min(position, int(chars[1]) - 1), 0)
         while node < self.capacity:
@@ -120,7 +120,7 @@ class SegmentTree:
         return node - self.capacity, start, start + int(chars[node])
 
     def replaced(self, changes: list[tuple[int, int, np.ndarray]]) -> "SegmentTree":
-        """Put new pre-tokens into ranges of leaves. If they crowd those, the tree is laid out anew."""
+        """Put new pre-tokens into ranges of leaves. If they crowd those, lay the tree out anew."""
         if all(pieces.shape[1] <= 4 * _LEAF_PIECES * (high - low) for low, high, pieces in changes):
             for low, high, pieces in changes:
                 self.assign(low, _leaves(pieces, high - low))

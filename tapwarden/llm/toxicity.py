@@ -36,8 +36,8 @@ class ToxicitySettings:
     It learns from at most ``max_documents`` distinct texts of each label, and keeps at most
     ``max_terms`` words and stems. Priors are worth ``prior_strength`` sightings: a stem's has the
     corpus's odds, and a word's lies halfway between those and its stem's. A term is marked if its
-    counts speak, with ``min_evidence`` nats, for more than ``min_odds_ratio``. All other words share
-    one score, ``min_drift`` or more below 0. A passage is significant up to that p-value.
+    counts speak, with ``min_evidence`` nats, for more than ``min_odds_ratio``. All other words
+    share one score, ``min_drift`` or more below 0. ``significance`` bounds a passage's p-value.
     """
 
     max_documents: int = 10_000
@@ -135,15 +135,15 @@ class ToxicityModel:
         """One row per input row: ``doc_id``, ``score`` from 0 to 1, ``predicted`` and ``passages``.
 
         Only the text counts. Each passage has its ``start`` and ``end`` in characters, its
-        ``log_odds`` and its ``p_value``. A null or empty text has none, and scores as any other text
-        without one. A score at the threshold is predicted 1. Ids, null or repeated, are only passed
-        on. Other columns are ignored, and an empty table gives no rows.
+        ``log_odds`` and its ``p_value``. A null or empty text has none, and scores as any other
+        text without one. A score at the threshold is predicted 1. Ids, null or repeated, are only
+        passed on. Other columns are ignored, and an empty table gives no rows.
         """
         texts = docs.select(doc_id(), whole_text(), F.lit(0).alias("fold"))
         judged = self.extremes.judge(_segmented(texts, [self.lexicon]), self.settings.significance)
         score = 1 / (1 + F.exp(-self.intercept - self.slope * F.col("evidence")))
-        predicted = (score >= self.settings.threshold).cast("int")
-        return judged.select("doc_id", score.alias("score"), predicted.alias("predicted"), "passages")
+        predicted = (score >= self.settings.threshold).cast("int").alias("predicted")
+        return judged.select("doc_id", score.alias("score"), predicted, "passages")
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -212,7 +212,7 @@ def _lexicons(sightings: DataFrame, settings: ToxicitySettings) -> list[Lexicon]
     )
     by_stem = words.groupBy(F.substring("word", 1, settings.stem_chars).alias("word"))
     stems = by_stem.agg(*(F.sum(name).alias(name) for name in counted))
-    terms = stems.withColumn("is_stem", F.lit(True)).union(words.withColumn("is_stem", F.lit(False)))
+    terms = stems.selectExpr("*", "true AS is_stem").union(words.selectExpr("*", "false"))
 
     sizes = [[(totals[f"{kind}_{fit}"] or 0) + 1 for kind in ("toxic", "clean")] for fit in fits]
     evidence = {f"evidence_{fit}": _evidence(fit, *sizes[fit], settings) for fit in fits}
@@ -258,7 +258,7 @@ def _lexicon(
 
 
 def _segmented(texts: DataFrame, lexicons: Sequence[Lexicon]) -> DataFrame:
-    """Replace ``text`` and ``fold`` by ``n_words`` and the ``segments`` under that fold's lexicon."""
+    """Replace ``text`` and ``fold`` by ``n_words`` and ``segments``, under that fold's lexicon."""
     shared = share(texts.sparkSession, lexicons)
 
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ _CASES = {
 
 @pytest.fixture(scope="module")
 def found(spark) -> list:
-    notices = [(no, f"{prose(no)}\n{each.notice}.\n{prose(no)}") for no, each in enumerate(TEMPLATES)]
+    notices = enumerate(f"{prose(1)}\n{each.notice}.\n{prose(2)}" for each in TEMPLATES)
     rows = [*notices, *enumerate(_CASES.values(), 1000), (1004, _CASES["mentions"]), *ODD_ROWS]
     result = scan_licenses(documents(spark, rows)).collect()
     assert len(result) == len(rows)

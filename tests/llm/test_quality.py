@@ -51,7 +51,8 @@ def test_the_filter_keeps_the_rows_that_are_marked(spark, model):
     docs = documents(spark, _CORPUS[230:250] + ODD_ROWS)
     kept = model.keep(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept.select("doc_id")) == rows_of(model.assess(docs).where("kept").select("doc_id"))
+    marked = model.assess(docs).where("kept")
+    assert rows_of(kept.select("doc_id")) == rows_of(marked.select("doc_id"))
 
 
 def test_without_trusted_texts_only_the_base_rules_reject(spark):

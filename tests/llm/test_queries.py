@@ -52,5 +52,6 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, tokenizer):
 def test_every_stage_takes_awkward_tables(spark, data_dir, rows):
     docs = documents(spark, rows)
     *filtered, tokens = (stage(spark, docs, data_dir) for _, stage in corpus_pipeline.STAGES)
-    assert all(kept.columns == docs.columns and len(kept.collect()) <= len(rows) for kept in filtered)
+    for kept in filtered:
+        assert kept.columns == docs.columns and len(kept.collect()) <= len(rows)
     assert len(tokens.collect()) == len(rows)
