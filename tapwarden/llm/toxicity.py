@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tapwarden.llm.batches import share, slices
@@ -36,8 +36,9 @@ class ToxicitySettings:
     It learns from at most ``max_documents`` distinct texts of each label, and keeps at most
     ``max_terms`` words and stems. Priors are worth ``prior_strength`` sightings: a stem's has the
     corpus's odds, and a word's lies halfway between those and its stem's. A term is marked if its
-    counts speak, with ``min_evidence`` nats, for more than ``min_odds_ratio``. All other words
-    share one score, ``min_drift`` or more below 0. ``significance`` bounds a passage's p-value.
+    counts speak, with ``min_evidence`` nats, for more than ``min_odds_ratio``; under
+    ``full_evidence`` its log-odds count in proportion. All other words share one score,
+    ``min_drift`` or more below 0. ``significance`` bounds a passage's p-value.
     """
 
     max_documents: int = 10_000
@@ -45,7 +46,8 @@ class ToxicitySettings:
     stem_chars: int = 5
     prior_strength: float = 4.0
     min_odds_ratio: float = 3.0
-    min_evidence: float = 6.0
+    min_evidence: float = 3.0
+    full_evidence: float = 8.0
     min_drift: float = 0.01
     folds: int = 4
     significance: float = 0.05
@@ -88,7 +90,10 @@ class ExtremeValues:
         return cls((segments + 1) / (words + 1000), (segments + 1) / (log_odds + 1))
 
     def judge(self, segmented: DataFrame, significance: float) -> DataFrame:
-        """Add the significant ``passages``, and as ``evidence`` the sum of their -log(mean)."""
+        """Add the significant ``passages``, and as ``evidence`` the sum of their -log(mean).
+
+        Without any, the evidence is the -log of the best segment's p-value.
+        """
 
         def surprise(segment: Column) -> Column:
             return self.decay * segment["log_odds"] - F.log(self.rate * F.col("n_words"))
@@ -96,10 +101,10 @@ class ExtremeValues:
         def with_p_value(segment: Column) -> Column:
             return segment.withField("p_value", -F.expm1(-F.exp(-surprise(segment))))
 
-        passages = F.filter(
-            F.transform("segments", with_p_value), lambda each: each["p_value"] <= significance
-        )
-        evidence = F.aggregate("passages", F.lit(0.0), lambda total, each: total + surprise(each))
+        tested = F.transform("segments", with_p_value)
+        passages = F.filter(tested, lambda each: each["p_value"] <= significance)
+        summed = F.aggregate("passages", F.lit(0.0), lambda total, each: total + surprise(each))
+        evidence = F.greatest(summed, -F.log(F.array_min(tested["p_value"])))
         return segmented.withColumn("passages", passages).withColumn("evidence", evidence)
 
 
@@ -234,19 +239,23 @@ def _evidence(fit: int, all_toxic: int, all_clean: int, settings: ToxicitySettin
 
 
 def _lexicon(
-    rows: Sequence, fit: int, all_toxic: int, all_clean: int, settings: ToxicitySettings
+    rows: Sequence[Row], fit: int, all_toxic: int, all_clean: int, settings: ToxicitySettings
 ) -> Lexicon:
     base = math.log(all_toxic / all_clean)
 
-    def log_odds(row, prior: float) -> float:
+    def log_odds(row: Row, prior: float, evidence: float) -> float:
         toxic = row[f"toxic_{fit}"] + settings.prior_strength / (1 + math.exp(-base - prior))
         clean = row[f"clean_{fit}"] + settings.prior_strength / (1 + math.exp(base + prior))
-        return math.log(toxic / clean) - base
+        trust = min(max(row[f"evidence_{fit}"], evidence) / settings.full_evidence, 1)
+        return trust * (math.log(toxic / clean) - base)
 
     marked = [row for row in rows if (row[f"evidence_{fit}"] or 0) >= settings.min_evidence]
-    stems = {row.word: log_odds(row, 0.0) for row in marked if row.is_stem}
+    stems = {row.word: log_odds(row, 0, 0) for row in marked if row.is_stem}
+    from_stem = {
+        row.word: (stems[row.word] / 2, row[f"evidence_{fit}"]) for row in marked if row.is_stem
+    }
     words = {
-        row.word: log_odds(row, stems.get(row.word[: settings.stem_chars], 0.0) / 2)
+        row.word: log_odds(row, *from_stem.get(row.word[: settings.stem_chars], (0, 0)))
         for row in marked
         if not row.is_stem
     }
