@@ -2,11 +2,15 @@
 
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapwarden.session import task_slots
 from tapwarden.side_table import SideTable
+from tapwarden.sources import files
+from tapwarden.sources.tables import read_table
 
 KEY = "document_key"
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -15,6 +19,19 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Executors hold whole texts beside a broadcast table, so less is broadcast than with flows.
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 
+# Smaller files are not worth many tasks, and larger ones have row groups enough for them.
+_SPREAD_BYTES = range(4 * 2**20, 256 * 2**20)
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's ``documents``. A few files of a few megabytes are dealt out to all task slots."""
+    docs, slots = read_table(spark, folder, "documents"), task_slots(spark)
+    paths = docs.inputFiles()
+    if len(paths) > slots / 2:
+        return docs
+    size = sum(files.size_of(spark, unquote(path)) for path in paths)
+    return docs.repartition(slots) if size in _SPREAD_BYTES else docs
+
 
 def doc_id() -> Column:
     """A document's id as a long."""

@@ -14,7 +14,15 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapwarden.llm.documents import WORD, bind, doc_id, labelled_texts, whole_text, words_of
+from tapwarden.llm.documents import (
+    WORD,
+    bind,
+    doc_id,
+    labelled_texts,
+    unused_name,
+    whole_text,
+    words_of,
+)
 
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 3
@@ -107,7 +115,10 @@ class QualityModel:
             failed = self._fails_base(F.size(words), _repeated_words(words))
             return ~failed & (self._score(words) >= self.settings.min_score)
 
-        return docs.where(bind(words_of(whole_text()), is_kept))
+        # Behind a generator, the costly filter is not moved below a step that spreads the rows.
+        kept = F.transform(F.array(words_of(whole_text())), is_kept)
+        name = unused_name(docs, "kept")
+        return docs.withColumn(name, F.explode(kept)).where(F.col(name)).drop(name)
 
     def _fails_base(self, n_words: Column, n_repeat_words: Column) -> Column:
         allowed = self.settings.max_repeat_percent * n_words.cast("long")

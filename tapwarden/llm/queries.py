@@ -12,6 +12,7 @@ from tapwarden.llm import (
     suffix_dedup,
     token_counts,
 )
+from tapwarden.llm.documents import read_documents
 from tapwarden.llm.quality import QualityModel
 from tapwarden.llm.toxicity import ToxicityModel
 from tapwarden.llm.vocabulary import Vocabulary
@@ -21,7 +22,7 @@ from tapwarden.sources.tables import read_table
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of the text they decode to."""
     vocabulary = Vocabulary.load()
-    decoded = bpe.decode(bpe.encode(_documents(spark, sf_dir), vocabulary), vocabulary)
+    decoded = bpe.decode(bpe.encode(read_documents(spark, sf_dir), vocabulary), vocabulary)
     listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decoded.select(
         "doc_id",
@@ -33,13 +34,13 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id among its near duplicates."""
-    groups = simhash.near_duplicate_groups(_documents(spark, sf_dir))
+    groups = simhash.near_duplicate_groups(read_documents(spark, sf_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines each document has and loses as boilerplate, and a digest of what is left."""
-    return line_dedup.dedup_lines(_documents(spark, sf_dir)).select(
+    return line_dedup.dedup_lines(read_documents(spark, sf_dir)).select(
         "doc_id",
         "n_lines",
         F.size("dropped_lines").cast("long").alias("n_dropped"),
@@ -49,14 +50,14 @@ def shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts and verdict. The documents labelled as good are the trusted ones."""
-    docs = _documents(spark, sf_dir)
+    docs = read_documents(spark, sf_dir)
     return QualityModel.from_labels(docs, read_table(spark, sf_dir, "labels")).assess(docs)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds a passage of a benchmark item, and of which, and where."""
     benchmark = read_table(spark, sf_dir, "benchmark")
-    return decontamination.find_leaks(_documents(spark, sf_dir), benchmark)
+    return decontamination.find_leaks(read_documents(spark, sf_dir), benchmark)
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     removed = F.aggregate(
         "spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
     )
-    return suffix_dedup.dedup_passages(_documents(spark, sf_dir)).select(
+    return suffix_dedup.dedup_passages(read_documents(spark, sf_dir)).select(
         "doc_id",
         "n_bytes",
         removed.alias("n_removed"),
@@ -76,7 +77,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tokens_after_masking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's tokens, before and after its numbers of three or more digits are masked."""
     vocabulary = Vocabulary.load()
-    counted = token_counts.count_tokens(_documents(spark, sf_dir), vocabulary)
+    counted = token_counts.count_tokens(read_documents(spark, sf_dir), vocabulary)
     masked = token_counts.replace_all(counted, vocabulary, "[0-9][0-9][0-9]+", "<number>")
     return masked.select(
         "doc_id",
@@ -89,7 +90,7 @@ def tokens_after_masking(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity and toxic passages. A quarter of the labels is held out."""
-    docs, labels = _documents(spark, sf_dir), read_table(spark, sf_dir, "labels")
+    docs, labels = read_documents(spark, sf_dir), read_table(spark, sf_dir, "labels")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     scores = ToxicityModel.fit(docs, labels.where(~held_out)).score(docs)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "passages")
@@ -97,8 +98,4 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licences that each document names or declares."""
-    return licenses.scan_licenses(_documents(spark, sf_dir))
-
-
-def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "documents")
+    return licenses.scan_licenses(read_documents(spark, sf_dir))
