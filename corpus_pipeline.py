@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapwarden.llm import bpe, decontamination, line_dedup, simhash
+from tapwarden.llm.documents import read_documents
 from tapwarden.llm.quality import QualityModel
 from tapwarden.llm.vocabulary import Vocabulary
 from tapwarden.session import new_run_folder
@@ -57,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is stored in the shared folder and reread."""
-    docs, folder = read_table(spark, sf_dir, "documents"), new_run_folder(spark, "corpus")
+    docs, folder = read_documents(spark, sf_dir), new_run_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
