@@ -2,6 +2,7 @@
 
 import json
 import math
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
@@ -10,10 +11,12 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
 from tapwarden.models.logistic import LinearModel, fit_logistic
 from tapwarden.models.scaling import Scaling
 from tapwarden.models.training_set import TrainingSet
+from tapwarden.plans.training import train_logistic
 from tapwarden.queries import inputs, training
 from tapwarden.settings import LogisticSettings
 from tapwarden.sources.tables import local_table
@@ -66,6 +69,14 @@ def test_the_detector_learns_and_leaves_its_reports(spark, training_dir, flows):
     assert record["results"]["test"]["accuracy"] == round(accuracy, 6)
 
 
+def test_flows_that_lack_a_feature_are_counted(spark, training_dir, flows, folder):
+    data = inputs.training_data(spark, training_dir)
+    gappy = data.splits.withColumn("dst_port", F.expr("if(flow_id % 9 = 0, null, dst_port)"))
+    run = train_logistic(replace(data, splits=gappy), folder, LogisticSettings(max_iter=1))
+    lacking = flows[flows.index % 9 == 0]["split"].value_counts().to_dict()
+    assert run.metadata["flows_lacking_a_feature"] == lacking
+
+
 def test_scores_equal_those_of_an_mllib_pipeline(spark, training_dir):
     data = inputs.training_data(spark, training_dir)
     rows, validation = data.training_set(), data.flows("val")

@@ -119,6 +119,8 @@ def test_every_stage_of_a_capture_folder_is_accounted_for(spark, odd_dir):
     assert set(stages["measure_count"].drop("merged")) == {useful.sum()}
     ranked = {row["feature"] for row in csv_rows(output / "feature_ranking")}
     assert ranked == {*useful.index[useful], "timestamp_unix"}
+    summary = json.loads((output / "reports/summary.json").read_text())
+    assert 0 < summary["flows_lacking_a_feature"] == rows["train"] - summary["ranked_flows"]
 
 
 def test_a_stopped_preparation_goes_on_after_its_last_stage(spark, odd_dir, folder, monkeypatch):
