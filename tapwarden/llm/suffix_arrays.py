@@ -2,7 +2,7 @@
 
 Each window of ``match_bytes`` picks an anchor, its minimizer (Roberts et al., 2004), by its own
 bytes alone. Equal windows therefore pick suffixes that begin alike, and only those suffixes, about
-one in sixteen, need sorting. An entry carries the bytes of the windows that picked it, so matches
+one in eighteen, need sorting. An entry carries the bytes of the windows that picked it, so matches
 are verified byte for byte without going back to the documents.
 """
 
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tapwarden.llm.batches import (
@@ -32,7 +33,8 @@ _ARROW_ROWS = pa.schema(
 )
 
 _STRETCH_BYTES = 2**20
-_PIECE_ENTRIES = 512
+_PIECE_ENTRIES = 4096
+_SYNCMER_BYTES = 3
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,11 @@ class Layout:
         """How far before its anchor a window can start."""
         return self.match_bytes - self.anchor_bytes
 
+    @property
+    def width(self) -> int:
+        """The most bytes that the windows of one anchor cover."""
+        return self.reach + self.match_bytes
+
     @property
     def entry(self) -> np.dtype:
         """A suffix and the bytes ``before`` it, both blanked where its windows end.
@@ -126,8 +133,10 @@ def scan_shard(rows: pa.Table, layout: Layout, merged_levels: Sequence[int]) ->
         levels[0] = np.delete(batch, hits[matched.sum(axis=1) == batch["windows"][hits]])
         runs = [levels[level] for level in merged_levels if level in levels]
         merged = _in_suffix_order(np.concatenate(runs))
-        found.append(_pieces(merged, np.arange(0, len(merged), _PIECE_ENTRIES), shard))
-    return pa.Table.from_batches([part.cast(_ARROW_ROWS) for part in found])
+        cuts = range(0, len(merged), _PIECE_ENTRIES)
+        pieces = [_packed(merged[cut : cut + _PIECE_ENTRIES], layout) for cut in cuts]
+        found.append(_rows({"piece": pa.array(cuts), "entries": pa.array(pieces)}, shard))
+    return pa.Table.from_batches(found)
 
 
 def _sampled(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[tuple]:
@@ -149,7 +158,7 @@ def _sample(stretches: list[tuple], crowded: pa.Array, layout: Layout) -> tuple:
     text, offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of(list(map(len, texts)))
     windows = concatenated_ranges(offsets[:-1], np.diff(offsets) - layout.match_bytes + 1)
     hashes = gram_hashes(text, layout.anchor_bytes)
-    anchors = _minimizers(hashes, layout.reach + 1)[windows]
+    anchors = _minimizers(text, hashes, layout)[windows]
     routes, is_alone = hashes[anchors], np.zeros(len(windows), bool)
     if len(crowded):
         is_alone = pc.is_in(routes, crowded).to_numpy(zero_copy_only=False)
@@ -164,21 +173,39 @@ def _sample(stretches: list[tuple], crowded: pa.Array, layout: Layout) -> tuple:
     entries["doc_id"], entries["version"] = np.take(doc_ids, owners), np.take(versions, owners)
     entries["start"] = starts - offsets[owners] + np.take(origins, owners)
 
-    width = layout.reach + layout.match_bytes
-    around = sliding_window_view(np.pad(text, layout.reach), width)[anchors]
-    is_before, low = np.tri(width + 1, width, -1, np.uint8), layout.reach - (anchors - starts)
-    high = low + entries["windows"] + layout.match_bytes - 1
-    _contents(entries)[:, :width] = around * (is_before[high] - is_before[low])
+    around = sliding_window_view(np.pad(text, layout.reach), layout.width)[anchors]
+    _bytes_of(entries)[:, : layout.width] = around * _covered(entries, layout)
     return entries, routes[firsts]
 
 
-def _minimizers(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Where each run of ``width`` hashes has its smallest, and the first one on a tie."""
-    least, covered = hashes.astype(np.int64) << 31 | np.arange(len(hashes)), 1
+def _covered(entries: np.ndarray, layout: Layout) -> np.ndarray:
+    """Which of each entry's bytes lie in its windows."""
+    is_before = np.tri(layout.width + 1, layout.width, -1, bool)
+    low = layout.reach - entries["lead"].astype(np.int64)
+    return is_before[low + entries["windows"] + layout.match_bytes - 1] ^ is_before[low]
+
+
+def _minimizers(text: np.ndarray, hashes: np.ndarray, layout: Layout) -> np.ndarray:
+    """Where each window has the anchor with the smallest hash, and the first one on a tie.
+
+    Anchors whose own smallest few bytes lie in their middle go first. They stand further apart
+    than random ones, so a sixth fewer are picked (Groot Koerkamp et al., 2025).
+    """
+    short = min(_SYNCMER_BYTES, layout.anchor_bytes)
+    inner, count = gram_hashes(text, short), layout.anchor_bytes - short + 1
+    is_off_centre = _sliding_minimum(inner, count) != inner[count // 2 :][: len(hashes)]
+    keys = ((hashes >> 1) | is_off_centre * np.uint32(2**31)).astype(np.int64)
+    keys <<= 31
+    keys |= np.arange(len(keys))
+    return _sliding_minimum(keys, layout.reach + 1) & (2**31 - 1)
+
+
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return least & (2**31 - 1)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
 
 
 def _absorb_repeats(
@@ -222,9 +249,13 @@ def _as_binary(rows: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(rows.shape[1]), len(rows), buffers)
 
 
+def _bytes_of(entries: np.ndarray) -> np.ndarray:
+    return entries.view(np.uint8).reshape(-1, entries.itemsize)
+
+
 def _contents(entries: np.ndarray) -> np.ndarray:
     """A view of the bytes that say which windows an entry holds, without where it stands."""
-    return entries.view(np.uint8).reshape(-1, entries.itemsize)[:, : entries.dtype.fields["doc_id"][1]]
+    return _bytes_of(entries)[:, : entries.dtype.fields["doc_id"][1]]
 
 
 def _anchors(entries: np.ndarray, layout: Layout) -> np.ndarray:
@@ -237,14 +268,27 @@ def _in_suffix_order(entries: np.ndarray) -> np.ndarray:
 
 
 def _levels(rows: pa.Table, layout: Layout) -> dict[int, np.ndarray]:
+    held = rows.select(["level", "piece", "entries"]).filter(rows["entries"].is_valid())
     pieces: dict[int, list] = {}
-    for level, piece, entries in zip(*rows.select(["level", "piece", "entries"]).to_pydict().values()):
-        if entries is not None:
-            pieces.setdefault(level, []).append((piece, entries))
-    return {
-        level: np.frombuffer(b"".join(entries for _, entries in sorted(held)), layout.entry)
-        for level, held in pieces.items()
-    }
+    for level, _, piece in sorted(zip(*held.to_pydict().values())):
+        pieces.setdefault(level, []).append(_unpacked(piece, layout) if level else piece)
+    return {level: np.frombuffer(b"".join(each), layout.entry) for level, each in pieces.items()}
+
+
+def _packed(entries: np.ndarray, layout: Layout) -> bytes:
+    """A compressed piece of a level: its size, its numbers by column, its text without blanks."""
+    text, numbers = np.hsplit(_bytes_of(entries), [layout.width])
+    parts = np.int32(len(entries)), numbers.T, text[_covered(entries, layout)]
+    return zstandard.compress(b"".join(part.tobytes() for part in parts))
+
+
+def _unpacked(piece: bytes, layout: Layout) -> np.ndarray:
+    size, rest = np.split(np.frombuffer(zstandard.decompress(piece), np.uint8), [4])
+    entries = np.zeros(size.view(np.int32)[0], layout.entry)
+    text, numbers = np.hsplit(_bytes_of(entries), [layout.width])
+    numbers[:] = rest[: numbers.size].reshape(-1, len(entries)).T
+    text[_covered(entries, layout)] = rest[numbers.size :]
+    return _bytes_of(entries)
 
 
 def _spans(entries: np.ndarray, first: np.ndarray | int, last: np.ndarray, layout: Layout) -> dict:
@@ -268,7 +312,7 @@ def _span_rows(spans: dict, shards: np.ndarray | int) -> pa.RecordBatch:
     return _rows({name: pa.array(np.array(values)) for name, values in spans.items()}, shards)
 
 
-def _pieces(entries: np.ndarray, cuts: np.ndarray, shards: np.ndarray | int) -> pa.RecordBatch:
+def _pieces(entries: np.ndarray, cuts: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     offsets = np.append(cuts, len(entries)) * entries.itemsize
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries.view(np.uint8))]
     packed = pa.Array.from_buffers(pa.large_binary(), len(cuts), buffers)

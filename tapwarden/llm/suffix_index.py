@@ -109,7 +109,7 @@ class SuffixIndex:
 
     def _write_level(self, rows: DataFrame) -> str:
         name = f"level_{uuid.uuid4().hex}"
-        options = {"compression": "zstd", "parquet.block.size": 2**23}
+        options = {"parquet.block.size": 2**23, "parquet.enable.dictionary#entries": False}
         writer = rows.write.bucketBy(self._buckets, "shard").options(**options)
         writer.saveAsTable(name, "parquet", path=f"{self._folder}/{name}")
         self._spark.sql(f"DROP TABLE {name}")
