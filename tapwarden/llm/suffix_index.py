@@ -21,7 +21,9 @@ from tapwarden.llm.suffix_arrays import ROWS, SPAN, Layout
 from tapwarden.session import new_run_folder, with_own_settings
 from tapwarden.sources import files
 
+# Spark allows 100,000 buckets. Beyond that, a task works through more shards, one at a time.
 _SHARDS_PER_BUCKET = 2
+_MAX_BUCKETS = 100_000
 
 # A batch's shuffle files go as soon as it is done, so the disk never holds those of several.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -92,7 +94,7 @@ class SuffixIndex:
 
     @property
     def _buckets(self) -> int:
-        return math.ceil(self.layout.shards / _SHARDS_PER_BUCKET)
+        return min(math.ceil(self.layout.shards / _SHARDS_PER_BUCKET), _MAX_BUCKETS)
 
     def _scanned(self, texts: DataFrame, merged_levels: range | tuple) -> DataFrame:
         dealt = texts.mapInArrow(partial(suffix_arrays.deal_suffixes, layout=self.layout), ROWS)
