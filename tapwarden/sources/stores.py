@@ -15,7 +15,7 @@ from tapwarden.session import materialize_measured, tasks_for
 from tapwarden.side_table import SideTable
 from tapwarden.sources import files
 from tapwarden.sources.stages import read_stage, replace_partitions
-from tapwarden.sources.tables import as_struct
+from tapwarden.sources.tables import as_struct, empty_table
 
 # The fewest and the most documents that one task writes.
 _TASK_DOCUMENTS = (1_000, 2_000_000)
@@ -55,7 +55,7 @@ class ParquetStore:
     """A Parquet table with a folder per recent batch, and compacted parts for the earlier ones.
 
     With ``keys``, a document supersedes earlier ones of its key, and compaction leaves a single
-    snapshot. A batch's folder outranks what was compacted of it, so a replay always replaces it.
+    snapshot. Only committed batches are compacted, so a replay still replaces its own folder.
     A store deletes only what it has written itself, and one compaction late, for running readers.
     """
 
@@ -79,15 +79,14 @@ class ParquetStore:
         wanted, compacted = as_struct(schema), self._compacted(spark)
         if not compacted["parts"]:
             return read_stage(spark, self.path, wanted).select(*wanted.names)
-        reader, batches = spark.read.schema(_with_batch_id(wanted)), self._batch_ids(spark)
-        parts = [f"{self._compacted_folder}/{name}" for name in compacted["parts"]]
-        earlier = reader.parquet(*parts).where(~F.col("batch_id").isin(batches))
-        recent = reader.option("basePath", self.path).parquet(*map(self._batch_folder, batches))
-        return earlier.unionByName(recent).select(*wanted.names)
+        stored, batches = _with_batch_id(wanted), self._batch_ids(spark)
+        earlier = self._read_parts(spark, stored, compacted).where(~F.col("batch_id").isin(batches))
+        return earlier.unionByName(self._read_batches(spark, stored, batches)).select(*wanted.names)
 
     def read_latest(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """For each key, the document of the last batch that wrote it: the store as upserts."""
-        return self._latest(self.read(spark, _with_batch_id(schema))).select(*schema.names)
+        stored, compacted = _with_batch_id(schema), self._compacted(spark)
+        return self._since(spark, stored, compacted, math.inf).select(*schema.names)
 
     def upsert_writes(self, documents: DataFrame) -> None:
         """Merge writes, so that each batch ends as its write with the latest ``detection_time``.
@@ -121,19 +120,23 @@ class ParquetStore:
         ]
         return offered.join(stored, is_as_late, "anti")
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
+    def _since(
+        self, spark: SparkSession, schema: StructType, compacted: dict, before: float
+    ) -> DataFrame:
+        """The batches since the last compaction. With keys, they are applied to its snapshot."""
+        batches = [each for each in self._batch_ids(spark) if compacted["before"] <= each < before]
+        recent = self._read_batches(spark, schema, batches)
+        if self.keys is None:
+            return recent
+        versions = recent.unionByName(self._read_parts(spark, schema, compacted))
         latest = F.max_by(F.struct("*"), "batch_id").alias("latest")
         return versions.groupBy(*self.keys).agg(latest).select("latest.*")
 
     def _compact(self, spark: SparkSession, schema: StructType, before: int) -> None:
         """Rewrite the batches before one, which are all committed, into a new part."""
         compacted, name = self._compacted(spark), f"part-{uuid.uuid4().hex}"
-        documents = self.read(spark, schema).where(F.col("batch_id") < before)
-        if self.keys is None:
-            documents = documents.where(F.col("batch_id") >= compacted["before"])
-            parts = [*compacted["parts"], name]
-        else:
-            documents, parts = self._latest(documents), [name]
+        documents = self._since(spark, schema, compacted, before)
+        parts = [*compacted["parts"], name] if self.keys is None else [name]
         documents.hint("rebalance").write.parquet(f"{self._compacted_folder}/{name}")
         record = json.dumps({"before": before, "parts": parts})
         published = files.write_next_version(spark, self._compacted_folder, "parts", record)
@@ -160,9 +163,18 @@ class ParquetStore:
         return f"{self.path}/batch_id={batch_id}"
 
     def _batch_ids(self, spark: SparkSession) -> list[int]:
-        names = (entry.name.partition("=") for entry in files.list_entries(spark, self.path))
+        entries = files.list_entries(spark, self.path) if files.exists(spark, self.path) else []
+        names = (entry.name.partition("=") for entry in entries)
         return [int(number) for key, _, number in names if key == "batch_id"]
 
+    def _read_batches(self, spark: SparkSession, schema: StructType, ids: list[int]) -> DataFrame:
+        reader = spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self._batch_folder, ids)) if ids else empty_table(spark, schema)
+
+    def _read_parts(self, spark: SparkSession, schema: StructType, compacted: dict) -> DataFrame:
+        parts = [f"{self._compacted_folder}/{name}" for name in compacted["parts"]]
+        return spark.read.schema(schema).parquet(*parts) if parts else empty_table(spark, schema)
+
 
 def _with_batch_id(schema: StructType) -> StructType:
     if "batch_id" in schema.names:
