@@ -1,4 +1,4 @@
-"""The tokenizer, as this package reads it and as the tokenizers library does."""
+"""The tokenizer, as this package reads it and as the tokenizers library does, and a corpus."""
 
 import os
 
@@ -7,6 +7,8 @@ from tokenizers import Tokenizer
 
 from tapwarden.llm.bpe import Encoder
 from tapwarden.llm.vocabulary import DEFAULT_FILE, Vocabulary
+from tapwarden.sources.tables import write_table
+from tests.llm.corpora import ODD_ROWS, documents
 
 
 @pytest.fixture(scope="session")
@@ -22,3 +24,11 @@ def encoder(vocabulary) -> Encoder:
 @pytest.fixture(scope="session")
 def tokenizer() -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
+
+
+@pytest.fixture(scope="session")
+def odd_corpus_dir(spark, tmp_path_factory) -> str:
+    """A folder whose ``documents`` are the awkward rows."""
+    folder = str(tmp_path_factory.mktemp("odd-corpus"))
+    write_table(documents(spark, ODD_ROWS), folder, "documents")
+    return folder

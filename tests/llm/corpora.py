@@ -1,5 +1,6 @@
 """Small made-up corpora, and the awkward rows that every operator has to take."""
 
+import hashlib
 import random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,3 +58,8 @@ def in_order(rows) -> list[tuple]:
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def sha256(content: str | bytes) -> str:
+    """The digest that queries give of a text."""
+    return hashlib.sha256(content.encode() if isinstance(content, str) else content).hexdigest()

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from tapwarden.llm import simhash
+from tapwarden.llm import queries, simhash
 from tapwarden.llm.components import component_roots
 from tapwarden.llm.simhash import SimHashSettings
 from tapwarden.sources.tables import local_table
@@ -47,6 +47,11 @@ def test_components_equal_those_of_all_pairs_even_in_split_buckets(spark, rows):
     assert in_order(found) == in_order(_groups(rows))
 
 
+def test_the_query_gives_fingerprints_in_hex(spark, odd_corpus_dir):
+    expected = ((doc_id, f"{bits:016x}", group) for doc_id, bits, group in _groups(ODD_ROWS))
+    assert rows_of(queries.simhash_groups(spark, odd_corpus_dir)) == in_order(expected)
+
+
 def test_exactly_one_row_of_each_component_stays(spark, rows):
     docs = documents(spark, rows)
     kept = simhash.drop_near_duplicates(docs)

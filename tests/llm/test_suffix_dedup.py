@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tapwarden.llm import suffix_arrays, suffix_index
+from tapwarden.llm import queries, suffix_arrays, suffix_index
 from tapwarden.llm.suffix_dedup import SuffixSettings, dedup_passages
 from tapwarden.llm.suffix_index import SuffixIndex
-from tests.llm.corpora import ODD_ROWS, documents, in_order, plan_of, prose
+from tests.helpers import rows_of
+from tests.llm.corpora import ODD_ROWS, documents, in_order, plan_of, prose, sha256
 
 
 def _brute_force(rows, width: int = 50) -> list[tuple]:
@@ -50,6 +51,13 @@ def test_exactly_the_bytes_of_earlier_windows_go(spark):
     assert _found(dedup_passages(documents(spark, rows)).collect()) == _brute_force(rows)
 
 
+def test_the_query_gives_counts_and_digests(spark, odd_corpus_dir):
+    assert rows_of(queries.repeated_passages(spark, odd_corpus_dir)) == in_order(
+        (doc_id, size, size - len(kept), len(spans), sha256(kept))
+        for doc_id, size, spans, kept in _brute_force(ODD_ROWS)
+    )
+
+
 def test_crowded_anchors_and_cut_texts_change_nothing(spark, monkeypatch, folder):
     monkeypatch.setattr(suffix_index, "_SAMPLE_ONE_IN", 2)
     monkeypatch.setattr(suffix_index, "_CROWDED_CONTEXTS", 3)

@@ -5,11 +5,11 @@ import random
 
 import pytest
 
-from tapwarden.llm import bpe, token_counts
+from tapwarden.llm import bpe, queries, token_counts
 from tapwarden.llm.vocabulary import Vocabulary
 from tapwarden.sources.tables import local_table
 from tests.helpers import rows_of
-from tests.llm.corpora import ODD_ROWS, documents, in_order, plan_of, prose
+from tests.llm.corpora import ODD_ROWS, documents, in_order, plan_of, prose, sha256
 
 _PARTS = [
     *" \n\t\r'sStdm!.-0a=é漢🙂\x1c\x85\xa0᠎　́",
@@ -45,6 +45,17 @@ def test_decoding_gives_back_every_text_without_a_shuffle(spark, vocabulary, tok
     assert "Exchange" not in plan_of(decoded)
 
 
+def test_the_queries_give_counts_and_digests(spark, odd_corpus_dir, tokenizer):
+    encoded = [(doc_id, _ids(tokenizer, text), text or "") for doc_id, text in ODD_ROWS]
+    expected = in_order(
+        (doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(text))
+        for doc_id, ids, text in encoded
+    )
+    assert rows_of(queries.bpe_round_trip(spark, odd_corpus_dir)) == expected
+    unedited = [(doc_id, count, 0, count, 0) for doc_id, count, _, _ in expected]
+    assert rows_of(queries.tokens_after_masking(spark, odd_corpus_dir)) == unedited
+
+
 def test_broken_id_lists_decode_as_the_library_decodes_them(spark, vocabulary, tokenizer):
     draw = random.Random(2)
     lists = [[draw.randrange(400) for _ in range(6)] + [50256, 99_999] for _ in range(100)]
