@@ -1,6 +1,7 @@
 """Where a stream's results go. Writing a micro-batch to a store twice leaves it there once."""
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
