@@ -55,8 +55,8 @@ def test_unreadable_times_and_missing_classes_are_reported(spark, odd_dir, folde
     assert summary == {"unreadable_times": unreadable}
     written = pd.read_parquet(f"{folder}/splits").set_index("flow_id")
     assert dict(written["split"]) == dict(placed["split"]) and set(MEASURES) < set(written.columns)
-    present = len(placed.groupby(["label", "split"]))
-    assert len(csv_rows(f"{folder}/reports/missing_classes")) == 3 * placed["label"].nunique() - present
+    absent = 3 * placed["label"].nunique() - len(placed.groupby(["label", "split"]))
+    assert len(csv_rows(f"{folder}/reports/missing_classes")) == absent
 
 
 def test_a_saved_preparation_writes_kept_measures_and_unseen_labels(spark, odd_dir, folder):
@@ -64,7 +64,8 @@ def test_a_saved_preparation_writes_kept_measures_and_unseen_labels(spark, odd_d
     saved, written = SavedPreparation.load(spark, folder), pd.read_parquet(f"{folder}/flows")
     assert saved.dropped and [name for name in written if name in MEASURES] == list(saved.fills)
     unseen = flows["label"][~flows["label"].isin(saved.labels)].value_counts().to_dict()
-    assert {row["label"]: int(row["flows"]) for row in csv_rows(f"{folder}/unseen_labels")} == unseen
+    reported = csv_rows(f"{folder}/unseen_labels")
+    assert {row["label"]: int(row["flows"]) for row in reported} == unseen
 
 
 def test_a_command_prints_or_saves_all_of_its_rows(spark, tmp_path, folder, data_dir, capsys):
