@@ -108,21 +108,7 @@ def scan_shard(rows: pa.Table, layout: Layout, merged_levels: Sequence[int]) ->
     _, is_copy = _compare(_contents(batch), batch["doc_id"])
     copies, batch = batch[is_copy], _in_suffix_order(batch[~is_copy])
 
-    anchors = _anchors(batch, layout)
-    firsts = run_starts(anchors)
-    anchors, sizes = anchors[firsts], np.diff(firsts, append=len(batch))
-    has_partner, partners = sizes > 1, []
-    for level in levels.values():
-        # Both sides are sorted, so each search goes on from where the last one ended.
-        known = _anchors(level, layout)
-        lows, highs = (np.searchsorted(known, anchors, side) for side in ("left", "right"))
-        has_partner |= highs > lows
-        partners.append(level.take(concatenated_ranges(lows, highs - lows)))
-    suspects = np.flatnonzero(np.repeat(has_partner, sizes))
-    matched = _matched_windows(np.concatenate([batch.take(suspects), *partners]), layout)
-    is_hit = matched[: len(suspects)].any(axis=1)
-    hits, matched = suspects[is_hit], matched[: len(suspects)][is_hit]
-
+    hits, matched = _merge_scan(batch, levels.values(), layout)
     first, last = matched.argmax(axis=1), layout.reach - matched[:, ::-1].argmax(axis=1)
     found = [
         *rows.filter(rows["entries"].is_null()).select(_ARROW_ROWS.names).to_batches(),
@@ -130,6 +116,7 @@ def scan_shard(rows: pa.Table, layout: Layout, merged_levels: Sequence[int]) ->
         _span_rows(_spans(batch.take(hits), first, last, layout), shard),
     ]
     if merged_levels:
+        # An entry whose windows all stand in smaller documents adds nothing to the index.
         levels[0] = np.delete(batch, hits[matched.sum(axis=1) == batch["windows"][hits]])
         runs = [levels[level] for level in merged_levels if level in levels]
         merged = _in_suffix_order(np.concatenate(runs))
@@ -139,6 +126,30 @@ def scan_shard(rows: pa.Table, layout: Layout, merged_levels: Sequence[int]) ->
     return pa.Table.from_batches(found)
 
 
+def _merge_scan(
+    batch: np.ndarray, levels: Iterable[np.ndarray], layout: Layout
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places in a suffix array that have a long match, and which of their windows match.
+
+    Only suffixes that begin like their neighbour, or like one of a level, are compared in full.
+    """
+    anchors = _anchors(batch, layout)
+    firsts = run_starts(anchors)
+    anchors, sizes = anchors[firsts], np.diff(firsts, append=len(batch))
+    has_partner, partners = sizes > 1, []
+    for level in levels:
+        # Both sides are sorted, so each search goes on from where the last one ended.
+        known = _anchors(level, layout)
+        lows, highs = (np.searchsorted(known, anchors, side) for side in ("left", "right"))
+        has_partner |= highs > lows
+        partners.append(level.take(concatenated_ranges(lows, highs - lows)))
+    suspects = np.flatnonzero(np.repeat(has_partner, sizes))
+    compared = np.concatenate([batch.take(suspects), *partners])
+    matched = _matched_windows(compared, layout)[: len(suspects)]
+    is_hit = matched.any(axis=1)
+    return suspects[is_hit], matched[is_hit]
+
+
 def _sampled(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[tuple]:
     """Entries in text order with their routing hashes. Long texts go in overlapping stretches."""
     crowded, overlap = pa.array(layout.crowded, pa.uint32()), layout.match_bytes - 1

@@ -28,9 +28,10 @@ _MAX_BUCKETS = 100_000
 # A batch's shuffle files go as soon as it is done, so the disk never holds those of several.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# An anchor is crowded if one in so many documents already shows it in so many contexts.
+# An anchor is crowded if one in so many documents already shows it in so many contexts. In all, it
+# would then fill a quarter of a shard.
 _SAMPLE_ONE_IN = 100
-_CROWDED_CONTEXTS = 64
+_CROWDED_CONTEXTS = 512
 _MAX_CROWDED = 2**18
 
 
