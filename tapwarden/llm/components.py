@@ -24,8 +24,10 @@ def component_roots(links: DataFrame) -> DataFrame:
         )
         if not measured["unsettled"]:
             return roots.drop("degree")
-        lifted = links.join(roots, low == node).select("high", root.alias("low"))
-        lowest = lifted.groupBy("high").agg(F.min(low).alias("root"))
+        # Adaptive execution splits a hub's partition in a merge join that no aggregate feeds.
+        lifted = links.join(roots.hint("merge"), low == node).select("high", root.alias("low"))
+        lifted = materialize(lifted.distinct())
+        lowest = materialize(lifted.groupBy("high").agg(F.min(low).alias("root"))).hint("merge")
         moved = F.when(low == root, high).otherwise(low)
         links = lifted.join(lowest, "high").select(moved.alias("high"), root.alias("low"))
 

@@ -55,7 +55,7 @@ def near_duplicate_groups(
     """
     prints = materialize(fingerprints(docs, settings))
     keepers = materialize(_keepers(prints, settings))
-    return prints.join(keepers, "fingerprint").select(
+    return prints.join(keepers.hint("merge"), "fingerprint").select(
         F.col(KEY)["doc_id"].alias("doc_id"),
         "fingerprint",
         F.col("keeper.doc_id").alias("component_id"),
@@ -167,10 +167,10 @@ def _keepers(prints: DataFrame, settings: SimHashSettings) -> DataFrame:
     distinct, measured = materialize_measured(
         prints.groupBy("fingerprint").agg(F.min(KEY).alias("first")), count=F.count("*")
     )
-    roots = component_roots(close_links(distinct, measured["count"], settings))
-    linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    links = close_links(distinct, measured["count"], settings)
+    roots = component_roots(links).withColumnRenamed("node", "fingerprint")
+    linked = distinct.join(roots, "fingerprint")
     leaders = materialize(linked.groupBy("root").agg(F.min("first").alias("keeper")))
-    led = roots.join(leaders, "root").select(F.col("node").alias("fingerprint"), "keeper")
-    return distinct.join(led, "fingerprint", "left").withColumn(
-        "keeper", F.coalesce("keeper", "first")
-    )
+    led = roots.join(leaders.hint("merge"), "root").drop("root")
+    keeper = F.coalesce("keeper", "first")
+    return distinct.join(led, "fingerprint", "left").withColumn("keeper", keeper)
