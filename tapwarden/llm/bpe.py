@@ -21,8 +21,11 @@ from tapwarden.llm.documents import doc_id, whole_text
 from tapwarden.llm.pretokens import Splitter
 from tapwarden.llm.vocabulary import Vocabulary
 
+_DECODED = "doc_id long, token_ids array<int>, text string"
+
 # How many pre-tokens, and how many pairs of tokens, a worker remembers.
-_MEMO_SIZE = 400_000
+_MEMO_PIECES = 340_000
+_MEMO_PAIRS = 170_000
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -57,20 +60,37 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     token_ids = F.coalesce(F.col("token_ids"), F.array()).cast("array<int>").alias("token_ids")
     lists = encoded.select(doc_id(), token_ids)
-    return lists.mapInArrow(of_batches, "doc_id long, token_ids array<int>, text string")
+    return lists.mapInArrow(of_batches, _DECODED)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The same as decoding what ``encode`` gives, but with one worker per task instead of two."""
+    shared = share(docs.sparkSession, (Encoder(vocabulary), Decoder(vocabulary)))
+
+    def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            encoder, decoder = shared.value
+            token_ids = encoder.encode(batch["text"].to_pylist())
+            encoded = pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids})
+            yield encoded.append_column("text", decoder.decode(token_ids))
+
+    return docs.select(doc_id(), whole_text()).mapInArrow(of_batches, _DECODED)
 
 
 class PairTable(dict):
-    """Whether BPE can leave two tokens side by side. Pairs are worked out when first asked for."""
+    """Whether BPE can leave two tokens side by side, by the key ``left << 32 | right``.
+
+    A pair is worked out when it is first asked for.
+    """
 
     def __init__(self, merges: Sequence[tuple[int, int, int]]):
         self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
         self._origins = {made: (rank, *pair) for rank, (*pair, made) in enumerate(merges)}
 
-    def __missing__(self, pair: tuple[int, int]) -> bool:
-        if len(self) >= _MEMO_SIZE:
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= _MEMO_PAIRS:
             self.clear()
-        self[pair] = verdict = self._stays_apart(*pair)
+        self[pair] = verdict = self._stays_apart(*divmod(pair, 2**32))
         return verdict
 
     def _stays_apart(self, left: int, right: int) -> bool:
@@ -129,7 +149,7 @@ class Encoder:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), token_ids).take(coded.indices)
 
     def _remember(self, piece: bytes) -> bytes:
-        if len(self._memo) >= _MEMO_SIZE:
+        if len(self._memo) >= _MEMO_PIECES:
             self._memo.clear()
         tokens = [self._specials[piece]] if piece in self._specials else self._backtrack(piece)
         packed = array("i", tokens).tobytes()
@@ -150,7 +170,7 @@ class Encoder:
                 position -= lengths[tokens[-1]]
                 token = shorter[tokens.pop()]
             elif position + lengths[token] in dead_ends or (
-                tokens and not compatible[tokens[-1], token]
+                tokens and not compatible[tokens[-1] << 32 | token]
             ):
                 token = shorter[token]
             else:

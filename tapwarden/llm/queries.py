@@ -21,8 +21,7 @@ from tapwarden.sources.tables import read_table
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of the text they decode to."""
-    vocabulary = Vocabulary.load()
-    decoded = bpe.decode(bpe.encode(read_documents(spark, sf_dir), vocabulary), vocabulary)
+    decoded = bpe.round_trip(read_documents(spark, sf_dir), Vocabulary.load())
     listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decoded.select(
         "doc_id",
