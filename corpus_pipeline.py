@@ -42,8 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``token_ids``, the ``text`` that they decode to, and ``n_tokens``."""
-    vocabulary = Vocabulary.load()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, Vocabulary.load())
     return decoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
