@@ -25,7 +25,7 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _MAX_TEMPLATE_POSTINGS = 63
 _MAX_POSTINGS = 100_000
 
-_POSTINGS = "word string, template int, offset int, bit long"
+_POSTINGS = "word string, anchor string, template int, offset int, bit long"
 _RULES = "template int, label string, is_base boolean, phrases array<long>, weights array<double>"
 
 
@@ -95,8 +95,9 @@ class _IndexedTemplate:
         self.anchor = next(self._words[offset] for offset in by_rarity if offset in required)
 
     def postings(self, number: int) -> Iterator[dict]:
-        for slot, at in enumerate(self._offsets):
-            yield {"word": self._words[at], "template": number, "offset": at, "bit": 2**slot}
+        template = {"template": number, "anchor": self.anchor}
+        for slot, offset in enumerate(self._offsets):
+            yield template | {"word": self._words[offset], "offset": offset, "bit": 2**slot}
 
     def rule(self, number: int, is_base: bool) -> dict:
         total = sum(self._idf[offset] for offset in self._offsets) * (2 if is_base else 1)
@@ -133,14 +134,19 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: set[str]) -> dict[str, flo
 
 
 def _locate(docs: DataFrame, anchors: set[str], indexed: set[str]) -> DataFrame:
-    """Each row's key and ``n_words``, and its indexed words as ``hits`` if it holds an anchor."""
+    """Each row's key, ``n_words`` and ``anchors``, and with any, its indexed words as ``hits``."""
 
     def summary(words: Column) -> Column:
         placed = F.transform(words, lambda word, at: F.struct(word.alias("word"), at.alias("at")))
         hits = F.filter(placed, lambda each: each["word"].isin(sorted(indexed)))
-        has_anchor = F.exists(words, lambda word: word.isin(sorted(anchors)))
-        n_words = F.size(words).cast("long")
-        return F.struct(n_words.alias("n_words"), F.when(has_anchor, hits).alias("hits"))
+        return bind(
+            F.array_distinct(F.filter(words, lambda word: word.isin(sorted(anchors)))),
+            lambda held: F.struct(
+                F.size(words).cast("long").alias("n_words"),
+                held.alias("anchors"),
+                F.when(F.size(held) > 0, hits).alias("hits"),
+            ),
+        )
 
     return docs.select(document_key(), F.inline(F.array(bind(_document_words(), summary))))
 
@@ -148,8 +154,9 @@ def _locate(docs: DataFrame, anchors: set[str], indexed: set[str]) -> DataFrame:
 def _votes(located: DataFrame, postings: DataFrame) -> DataFrame:
     """For each ``start`` of a template in a document, the bits of the postings ``found`` there."""
     return (
-        located.select(KEY, F.inline("hits"))
+        located.select(KEY, "anchors", F.inline("hits"))
         .join(F.broadcast(postings), "word")
+        .where(F.array_contains("anchors", F.col("anchor")))
         .groupBy(KEY, "template", (F.col("at") - F.col("offset")).alias("start"))
         .agg(F.bit_or("bit").alias("found"))
     )
