@@ -2,20 +2,21 @@
 
 Fingerprints that differ in at most d bits agree in all but d of their blocks. So distinct
 fingerprints are joined on each such choice of blocks, and the Hamming distance is verified. A
-crowded bucket is cut into parts that meet in separate tasks, and tasks emit spanning links, not
-pairs. No link is lost, and neither the blocks nor the parts change the result.
+crowded bucket is divided in the same way by its remaining bits, until every bucket has a bounded
+number of parts. Those meet in separate tasks, which emit spanning links, not pairs. No link is
+lost, and neither the blocks nor the parts change the result.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapwarden.llm.batches import slices
@@ -33,13 +34,15 @@ _BUCKET = ["mask", "block_bits"]
 class SimHashSettings:
     """Words per shingle, the hash seed, and the most bits in which linked fingerprints differ.
 
-    A task compares about ``part_size`` fingerprints with as many others at a time.
+    A task compares about ``part_size`` fingerprints with as many others at a time. A bucket of more
+    than ``max_parts`` such parts is crowded.
     """
 
     shingle_words: int = 4
     seed: int = 42
     max_distance: int = 4
     part_size: int = 1024
+    max_parts: int = 64
 
 
 def near_duplicate_groups(
@@ -91,10 +94,7 @@ def fingerprints(docs: DataFrame, settings: SimHashSettings = SimHashSettings())
 def close_links(prints: DataFrame, count: int, settings: SimHashSettings) -> DataFrame:
     """Links ``high`` to ``low`` that connect all close pairs of ``count`` distinct fingerprints."""
     masks = F.array(*(F.lit(mask).cast("long") for mask in block_masks(count, settings)))
-    placed = prints.select("fingerprint", F.explode(masks).alias("mask")).withColumn(
-        "block_bits", F.col("fingerprint").bitwiseAND(F.col("mask"))
-    )
-    parts = _bucket_parts(placed, settings.part_size)
+    parts = _bucket_parts(bounded_buckets(prints, masks, settings))
     later = F.explode(F.sequence(F.col("part"), F.col("parts") - 1)).alias("second")
     earlier = F.explode(F.sequence(F.lit(0).cast("long"), F.col("part"))).alias("first")
     left = parts.select(*_BUCKET, F.col("part").alias("first"), later, F.col("held").alias("left"))
@@ -121,6 +121,44 @@ def block_masks(count: int, settings: SimHashSettings) -> list[int]:
     return masks.view(np.int64).tolist()
 
 
+def bounded_buckets(prints: DataFrame, masks: Column, settings: SimHashSettings) -> DataFrame:
+    """Each ``fingerprint`` in each of its buckets, with the number of ``parts`` of that bucket.
+
+    Close fingerprints that agree under one of the masks share a bucket that is not crowded.
+    """
+    placed, settled = _placed(prints, masks), []
+    parts, mask = F.col("parts"), F.col("mask")
+    is_divisible = _BITS - F.bit_count(mask) > settings.max_distance
+    finer = F.when((parts > settings.max_parts) & is_divisible, _finer_masks(mask, settings))
+    while True:
+        needed = F.ceil(F.count("*") / settings.part_size).alias("parts")
+        large = placed.groupBy(*_BUCKET).agg(needed).where(parts > 1).withColumn("finer", finer)
+        sizes = SideTable.of(large, crowded=F.count("finer"))
+        sized = sizes.attach(placed, _BUCKET).fillna({"parts": 1})
+        settled.append(sized.where(F.col("finer").isNull()).drop("finer"))
+        if not sizes.measured["crowded"]:
+            return reduce(DataFrame.unionByName, settled)
+        placed = materialize(_placed(sized, F.col("finer")))
+
+
+def _placed(prints: DataFrame, masks: Column) -> DataFrame:
+    masked = prints.select("fingerprint", F.explode(masks).alias("mask"))
+    return masked.withColumn("block_bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+
+
+def _finer_masks(mask: Column, settings: SimHashSettings) -> Column:
+    """The mask with each of d + 1 blocks, among which the bits outside it are dealt out."""
+    blocks, one = settings.max_distance + 1, F.lit(1).cast("long")
+    outside = F.filter(F.sequence(F.lit(0), F.lit(_BITS - 1)), lambda bit: F.getbit(mask, bit) == 0)
+
+    def with_block(block: Column) -> Column:
+        bits = F.filter(outside, lambda _, place: place % blocks == block)
+        values = F.transform(bits, lambda bit: F.call_function("shiftleft", one, bit))
+        return F.aggregate(values, mask, lambda total, value: total.bitwiseOR(value))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), with_block)
+
+
 def _fingerprint(text: bytes, settings: SimHashSettings) -> int:
     words = text.lower().split()
     width = min(settings.shingle_words, len(words))
@@ -133,15 +171,9 @@ def _fingerprint(text: bytes, settings: SimHashSettings) -> int:
     return int(np.packbits(2 * votes > total).view("<i8")[0])
 
 
-def _bucket_parts(placed: DataFrame, part_size: int) -> DataFrame:
+def _bucket_parts(sized: DataFrame) -> DataFrame:
     """The fingerprints ``held`` by each ``part`` of a bucket. Lone fingerprints are left out."""
-    sizes = placed.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / part_size).alias("parts"))
-    salted = (
-        SideTable.of(sizes.where(F.col("parts") > 1))
-        .attach(placed, _BUCKET)
-        .fillna({"parts": 1})
-        .withColumn("part", F.pmod(F.xxhash64("fingerprint"), F.col("parts")))
-    )
+    salted = sized.withColumn("part", F.pmod(F.xxhash64("fingerprint"), F.col("parts")))
     held = F.collect_list("fingerprint").alias("held")
     parts = salted.groupBy(*_BUCKET, "parts", "part").agg(held)
     return parts.where((F.size("held") > 1) | (F.col("parts") > 1))

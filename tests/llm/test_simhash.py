@@ -4,11 +4,13 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tapwarden.llm import queries, simhash
-from tapwarden.llm.components import component_roots
+from tapwarden.llm.components import component_roots, spanning_links
 from tapwarden.llm.simhash import SimHashSettings
 from tapwarden.sources.tables import local_table
 from tests.helpers import rows_of
@@ -70,6 +72,37 @@ def test_close_fingerprints_agree_under_some_mask_at_any_size(count):
         assert any(not difference & mask for mask in masks)
 
 
+@pytest.fixture(scope="module")
+def crowd(spark):
+    """Fingerprints that all share one block, in pairs that are one to five bits apart."""
+    draw, shared = random.Random(0), simhash.block_masks(0, SimHashSettings())[0]
+    free = [1 << bit for bit in range(64) if not shared >> bit & 1]
+    firsts = [sum(draw.sample(free, 25)) for _ in range(400)]
+    seconds = [bits ^ sum(draw.sample(free, 1 + no % 5)) for no, bits in enumerate(firsts)]
+    signed = np.array(firsts + seconds, np.uint64).view(np.int64)
+    return local_table(spark, signed[:, None].tolist(), "fingerprint long")
+
+
+def test_dividing_a_crowded_bucket_loses_no_link(crowd):
+    prints = sorted(row.fingerprint for row in crowd.collect())
+    close = [(b, a) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= 4]
+    links = simhash.close_links(crowd, len(prints), SimHashSettings(part_size=2, max_parts=2))
+    assert sorted(zip(*spanning_links(*np.array(links.collect()).T))) == sorted(close)
+    assert len(close) == 320
+
+
+def test_no_bucket_stays_crowded(crowd):
+    one_bucket, settings = F.array(F.lit(0).cast("long")), SimHashSettings(part_size=8, max_parts=2)
+    buckets = simhash.bounded_buckets(crowd, one_bucket, settings).groupBy("mask", "block_bits")
+    assert buckets.count().agg(F.max("count")).first()[0] <= 16
+
+
+def test_a_bucket_with_too_few_bits_left_is_not_divided(spark):
+    prints, masks = spark.range(16).toDF("fingerprint"), F.array(F.lit(~15).cast("long"))
+    buckets = simhash.bounded_buckets(prints, masks, SimHashSettings(part_size=2, max_parts=1))
+    assert rows_of(buckets.select("parts")) == [(8,)] * 16
+
+
 def test_a_long_shuffled_chain_is_one_component(spark):
     nodes = random.Random(0).sample(range(-40, 40), 40)
     links = [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])] + [(101, 100)] * 2
