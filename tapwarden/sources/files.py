@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 from typing import NamedTuple
 
@@ -90,6 +91,25 @@ def remove_own(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
+def can_join(spark: SparkSession, folder: str) -> bool:
+    """Whether the file system makes one file of several, as HDFS does without moving a byte."""
+    file_system, location = _locate(spark, folder)
+    return file_system.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+def join_own(spark: SparkSession, path: str, parts: Sequence[str]) -> None:
+    """Turn parts that the caller has itself written in this run into one new file beside them."""
+    file_system, location = _locate(spark, path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    sources = spark.sparkContext._gateway.new_array(hadoop_path, len(parts))
+    for number, part in enumerate(parts):
+        sources[number] = hadoop_path(part)
+    file_system.create(location, False).close()
+    file_system.concat(location, sources)
+    for source in sources:
+        file_system.delete(source, False)
+
+
 def write_next_version(spark: SparkSession, folder: str, name: str, text: str) -> str:
     """Publish a short JSON text as ``<name>-<number>.json``, and return that path.
 

@@ -1,12 +1,17 @@
 """Restoring a landing folder from a table that archives its files line by line."""
 
-from pyspark.sql import Column, DataFrame, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapwarden.session import materialize
 from tapwarden.sources import files, task_files
 
 BLOCK_LINES = 2_000
+PART_BYTES = 128 * 2**20
 
+_WRITTEN = "path string, size_bytes bigint"
 _LEAVES_THE_FOLDER = r"\A/|(\A|/)\.\.(/|\z)"
 
 
@@ -16,13 +21,15 @@ def _path_within(root: str, name: Column) -> Column:
     return F.when(name.rlike(_LEAVES_THE_FOLDER), refusal).otherwise(path)
 
 
-def restore_files(lines: DataFrame, folder: str, block_lines: int = BLOCK_LINES) -> str:
+def restore_files(
+    lines: DataFrame, folder: str, block_lines: int = BLOCK_LINES, part_bytes: int = PART_BYTES
+) -> str:
     """Write each ``file_path`` into a new folder from its ``line_text`` in ``line_no`` order.
 
     Lines are joined into blocks, and each block's offset follows from the sizes before it. On a
-    mounted file system, the blocks of one large file are written by many tasks at once. HDFS and
-    object stores only take a file from front to back, so there one task streams its blocks. Each
-    file's size is checked in the end.
+    mounted file system, the blocks of one large file are written by many tasks at once. On HDFS,
+    tasks write parts of about ``part_bytes``, which are then joined. A store that can do neither
+    has each file streamed by one task. Each file's size is checked in the end.
     """
     spark = lines.sparkSession
     if files.exists(spark, folder):
@@ -44,12 +51,37 @@ def restore_files(lines: DataFrame, folder: str, block_lines: int = BLOCK_LINES)
         .select(_path_within(root, name).alias("path"), "offset", "content")
     )
 
-    write_blocks = task_files.write_blocks_at_offsets
-    if not task_files.takes_writes_at_offsets(root):
-        blocks = blocks.repartition("path").sortWithinPartitions("path", "offset")
-        write_blocks = task_files.write_blocks_in_order
-    written = blocks.mapInArrow(write_blocks, "path string, size_bytes bigint")
-    for path, expected in written.groupBy("path").sum().toLocalIterator():
-        if files.size_of(spark, path) != expected:
-            raise OSError(f"{path} lacks some of its {expected} bytes; is the folder shared?")
+    if task_files.takes_writes_at_offsets(root):
+        _check_sizes(blocks.mapInArrow(task_files.write_blocks_at_offsets, _WRITTEN))
+    elif files.can_join(spark, root):
+        _write_in_parts(blocks, part_bytes)
+    else:
+        _check_sizes(_streamed(blocks))
     return folder
+
+
+def _streamed(blocks: DataFrame) -> DataFrame:
+    in_order = blocks.repartition("path").sortWithinPartitions("path", "offset")
+    return in_order.mapInArrow(task_files.write_blocks_in_order, _WRITTEN)
+
+
+def _write_in_parts(blocks: DataFrame, part_bytes: int) -> None:
+    spark, mark = blocks.sparkSession, f".part-{uuid.uuid4().hex}-"
+    name = F.format_string(f"%s{mark}%09d", "path", F.floor(F.col("offset") / part_bytes))
+    # Stored, so that a lost executor cannot write a part again after it was joined.
+    written = materialize(_streamed(blocks.withColumn("path", name)))
+    by_file = written.groupBy(F.substring_index("path", mark, 1))
+    listed = by_file.agg(F.sort_array(F.collect_list("path")), F.sum("size_bytes"))
+    for path, parts, expected in listed.toLocalIterator():
+        files.join_own(spark, path, parts)
+        _check_size(spark, path, expected)
+
+
+def _check_sizes(written: DataFrame) -> None:
+    for path, expected in written.groupBy("path").sum().toLocalIterator():
+        _check_size(written.sparkSession, path, expected)
+
+
+def _check_size(spark: SparkSession, path: str, expected: int) -> None:
+    if files.size_of(spark, path) != expected:
+        raise OSError(f"{path} lacks some of its {expected} bytes; is the folder shared?")

@@ -2,6 +2,7 @@
 
 import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import pandas as pd
 import pytest
@@ -117,13 +118,32 @@ def test_a_merge_that_loses_rows_fails(spark, folder):
         merge_ingested(report, f"{folder}/by_file", f"{folder}/merged")
 
 
+def assert_restored(folder: str, data_dir: str) -> None:
+    lines = stored(data_dir, "capture_lines", "line_id").sort_values("line_no")
+    assert {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()} == {
+        Path(folder, path): "".join(f"{text}\n" for text in texts).encode()
+        for path, texts in lines.groupby("file_path")["line_text"]
+    }
+
+
 @pytest.mark.parametrize("is_mounted", [True, False])
 def test_archived_lines_are_restored_byte_for_byte(spark, odd_dir, folder, monkeypatch, is_mounted):
     monkeypatch.setattr(task_files, "takes_writes_at_offsets", lambda _: is_mounted)
     restore_files(read_table(spark, odd_dir, "capture_lines"), folder, block_lines=4)
-    lines = stored(odd_dir, "capture_lines", "line_id").sort_values("line_no")
-    for path, texts in lines.groupby("file_path")["line_text"]:
-        assert Path(folder, path).read_bytes() == "".join(f"{text}\n" for text in texts).encode()
+    assert_restored(folder, odd_dir)
+
+
+def test_a_file_is_written_in_parts_where_they_can_be_joined(spark, odd_dir, folder, monkeypatch):
+    # Hadoop's client for local files without checksums can join files, as that of HDFS can.
+    hadoop, join = spark._jvm.org.apache.hadoop.fs, Mock(wraps=files.join_own)
+    joining = hadoop.FileSystem.getLocal(spark._jsc.hadoopConfiguration()).getRawFileSystem()
+    monkeypatch.setattr(files, "_locate", lambda _, path: (joining, hadoop.Path(path)))
+    monkeypatch.setattr(files, "join_own", join)
+    monkeypatch.setattr(task_files, "takes_writes_at_offsets", lambda _: False)
+    lines = read_table(spark, odd_dir, "capture_lines")
+    restore_files(lines, folder, block_lines=2, part_bytes=500)
+    assert_restored(folder, odd_dir)
+    assert max(len(call.args[2]) for call in join.call_args_list) > 2
 
 
 @pytest.mark.parametrize("path", ["../out.csv", "/tmp/out.csv", "a/../../out.csv"])
