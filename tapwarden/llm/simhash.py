@@ -187,8 +187,9 @@ def _verified_links(
         for left, right in zip(batch["left"], batch["right"]):
             left, right = left.values.to_numpy(), right.values.to_numpy()
             distances = np.bitwise_count((left[:, None] ^ right).view(np.uint64))
-            rows, columns = np.nonzero((distances <= max_distance) & (distances > 0))
-            if rows.size:
+            close = np.flatnonzero((distances <= max_distance) & (distances > 0))
+            if close.size:
+                rows, columns = np.divmod(close, len(right))
                 links.append(spanning_links(left[rows], right[columns]))
         if links:
             yield pa.record_batch([np.concatenate(ends) for ends in zip(*links)], ["high", "low"])
