@@ -1,5 +1,7 @@
 """The corpus queries and the pipeline on the sample tables."""
 
+from collections import Counter
+
 import duckdb
 import pytest
 
@@ -7,8 +9,10 @@ import corpus_pipeline
 from tapwarden.llm import queries, queries_sql
 from tapwarden.sources.tables import read_table
 from tests.comparison import assert_matches_sql
-from tests.helpers import frame, last_output, stored
-from tests.llm.corpora import ODD_ROWS, documents
+from tests.helpers import frame, last_output, rows_of, stored
+from tests.llm.corpora import ODD_ROWS, documents, in_order
+
+_ODD_IDS = [doc_id for doc_id, _ in ODD_ROWS]
 
 
 @pytest.mark.parametrize(
@@ -48,10 +52,35 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, tokenizer):
     assert list(map(list, tokens.token_ids)) == [tokenizer.encode(text).ids for text in tokens.text]
 
 
-@pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
-def test_every_stage_takes_awkward_tables(spark, data_dir, rows):
-    docs = documents(spark, rows)
-    *filtered, tokens = (stage(spark, docs, data_dir) for _, stage in corpus_pipeline.STAGES)
-    for kept in filtered:
-        assert kept.columns == docs.columns and len(kept.collect()) <= len(rows)
-    assert len(tokens.collect()) == len(rows)
+@pytest.mark.parametrize(
+    ("stage", "kept_ids"),
+    [
+        (corpus_pipeline.keep_good_documents, [*[9006] * 3, None, -(2**63), 2**63 - 1, 9009]),
+        (corpus_pipeline.remove_boilerplate, _ODD_IDS),
+        (
+            corpus_pipeline.keep_one_of_each_group,
+            [9001, 9004, 9005, 9006, 9006, -(2**63), 9009, 9010],
+        ),
+        (corpus_pipeline.drop_benchmark_leaks, _ODD_IDS),
+    ],
+    ids=["quality", "lines", "near-duplicates", "leaks"],
+)
+def test_a_stage_passes_on_the_awkward_rows_that_it_keeps(spark, data_dir, stage, kept_ids):
+    docs = documents(spark, ODD_ROWS)
+    kept = stage(spark, docs, data_dir)
+    rows = rows_of(kept)
+    assert kept.columns == docs.columns and set(rows) <= set(rows_of(docs))
+    assert Counter(row[0] for row in rows) == Counter(kept_ids)
+
+
+def test_the_last_stage_encodes_every_awkward_row(spark, data_dir, tokenizer):
+    encoded = [(no, tokenizer.encode(text or "").ids, text or "") for no, text in ODD_ROWS]
+    tokens = corpus_pipeline.tokenize(spark, documents(spark, ODD_ROWS), data_dir)
+    assert rows_of(tokens) == in_order((no, ids, text, len(ids)) for no, ids, text in encoded)
+
+
+def test_an_empty_table_stays_empty_in_every_stage(spark, data_dir):
+    docs = documents(spark, [])
+    results = [stage(spark, docs, data_dir) for _, stage in corpus_pipeline.STAGES]
+    assert all(kept.columns == docs.columns for kept in results[:-1])
+    assert not any(result.collect() for result in results)
