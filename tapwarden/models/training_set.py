@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tapwarden.functions.arrays import constants
 from tapwarden.functions.draws import random_key
 from tapwarden.models.scaling import Scaling
+from tapwarden.operators import sampling
 from tapwarden.operators.labels import ClassDictionary
-from tapwarden.operators.sampling import copies_adding_floor, copies_up_to_floor, expand_copies
-from tapwarden.operators.weighting import class_weights
+from tapwarden.operators.weighting import class_weight
 from tapwarden.session import run_together, tasks_for
 from tapwarden.settings import BalanceSettings
 from tapwarden.sources.tables import collect_bounded
@@ -57,15 +57,22 @@ class TrainingSet:
         For the logistic model, a tiny class gains a floor's worth of copies, the weights refer to
         the flows before that, and scaling is by sample deviation. For a network, a tiny class is
         filled up to the floor, the weights refer to the rows after that, and scaling is by
-        population deviation.
+        population deviation. One count per class gives the total, the floor and the weights.
         """
-        train_flows = train.count()
+        sizes = sampling.class_sizes(train)
+        train_flows, size = sizes.measured["flows"], F.col("class_flows")
         if not train_flows or not features:
             raise ValueError("a detector needs train flows and at least one feature")
         floor = settings.class_floor.of(train_flows)
-        count_copies = copies_up_to_floor if for_network else copies_adding_floor
-        enlarged = expand_copies(count_copies(train, floor, settings.seed))
-        weights = class_weights(enlarged, classes, settings, None if for_network else train_flows)
+        if for_network:
+            count_copies, grown, total = sampling.copies_up_to_floor, F.lit(floor), None
+        else:
+            count_copies, grown, total = sampling.copies_adding_floor, size + floor, train_flows
+        enlarged = sampling.expand_copies(count_copies(train, floor, settings.seed, sizes))
+        flows = F.when(size < floor, grown).otherwise(size)
+        weights = sizes.rows.select("label_idx", flows.alias("flows")).withColumn(
+            "class_weight", class_weight(F.col("flows"), classes, settings, total)
+        )
         scaling, per_class = run_together(
             train.sparkSession,
             [

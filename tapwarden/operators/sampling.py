@@ -175,22 +175,27 @@ def sampled_flows(marked: DataFrame) -> DataFrame:
     return marked.where("sampled").drop("sampled", "class_sampled")
 
 
+def class_sizes(flows: DataFrame) -> SideTable:
+    """The ``class_flows`` of each ``label_idx``. Their sum is measured as ``flows``."""
+    sizes = flows.groupBy("label_idx").agg(F.count("*").alias("class_flows"))
+    return SideTable.of(sizes, flows=or_zero(F.sum("class_flows")))
+
+
 def _count_copies(
-    flows: DataFrame, floor: int, draws: Callable[[Column], Column], seed: int
+    flows: DataFrame, sizes: SideTable, floor: int, draws: Column, seed: int
 ) -> DataFrame:
-    """Draw with replacement from each class under the floor, ``draws(class_flows)`` times.
+    """Draw with replacement from each class under the floor, ``draws`` times.
 
     Only the ids of those classes are gathered, so no list holds as many as ``floor``.
     """
     size = F.col("class_flows")
-    sizes = SideTable.of(flows.groupBy("label_idx").agg(F.count("*").alias("class_flows")))
     sized = sizes.attach(flows, ["label_idx"], "inner")
 
     def drawn_id(draw_no: Column) -> Column:
         place = F.pmod(random_key(seed, "oversample", "label_idx", draw_no), size)
         return F.get("ids", place.cast("int"))
 
-    drawn_ids = F.transform(F.sequence(F.lit(1), draws(size)), drawn_id)
+    drawn_ids = F.transform(F.sequence(F.lit(1), draws), drawn_id)
     extras = (
         sized.where(size < floor)
         .groupBy("label_idx", "class_flows")
@@ -203,14 +208,22 @@ def _count_copies(
     return counted.withColumn("copies", or_zero("copies") + 1)
 
 
-def copies_adding_floor(flows: DataFrame, floor: int, seed: int = SEED) -> DataFrame:
-    """Add ``class_flows`` and ``copies``. Each class under the floor gains that many rows."""
-    return _count_copies(flows, floor, lambda _: F.lit(floor), seed)
+def copies_adding_floor(
+    flows: DataFrame, floor: int, seed: int = SEED, sizes: SideTable | None = None
+) -> DataFrame:
+    """Add ``class_flows`` and ``copies``. Each class under the floor gains that many rows.
+
+    Passing the flows' ``class_sizes`` saves a scan.
+    """
+    return _count_copies(flows, sizes or class_sizes(flows), floor, F.lit(floor), seed)
 
 
-def copies_up_to_floor(flows: DataFrame, floor: int, seed: int = SEED) -> DataFrame:
-    """Add ``class_flows`` and ``copies``. Each class under the floor reaches it exactly."""
-    return _count_copies(flows, floor, lambda size: floor - size, seed)
+def copies_up_to_floor(
+    flows: DataFrame, floor: int, seed: int = SEED, sizes: SideTable | None = None
+) -> DataFrame:
+    """Like ``copies_adding_floor``, but each class under the floor reaches it exactly."""
+    lacking = floor - F.col("class_flows")
+    return _count_copies(flows, sizes or class_sizes(flows), floor, lacking, seed)
 
 
 def expand_copies(counted: DataFrame) -> DataFrame:

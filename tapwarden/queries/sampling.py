@@ -86,8 +86,9 @@ def sample_per_class(spark: SparkSession, data_dir: str, output: str | None = No
 def oversample_additive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add a floor's worth of random copies to each tiny train class."""
     train = inputs.split(spark, data_dir, "train")
-    floor, size = CLASS_FLOOR.of(train.count()), F.col("class_flows")
-    counted = sampling.copies_adding_floor(train, floor)
+    sizes = sampling.class_sizes(train)
+    floor, size = CLASS_FLOOR.of(sizes.measured["flows"]), F.col("class_flows")
+    counted = sampling.copies_adding_floor(train, floor, sizes=sizes)
     write_stage(sampling.expand_copies(counted), output_folder(spark, "enlarged", output))
     expected_extra = F.when(size < floor, floor / size).otherwise(0.0)
     return counted.select("flow_id", "label_idx", expected_extra.alias("expected_extra"), "copies")
@@ -96,8 +97,9 @@ def oversample_additive(spark: SparkSession, data_dir: str, output: str | None =
 def oversample_to_floor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fill each tiny train class with random copies up to exactly the floor."""
     train = inputs.split(spark, data_dir, "train")
-    floor = CLASS_FLOOR.of(train.count())
-    counted = sampling.copies_up_to_floor(train, floor)
+    sizes = sampling.class_sizes(train)
+    floor = CLASS_FLOOR.of(sizes.measured["flows"])
+    counted = sampling.copies_up_to_floor(train, floor, sizes=sizes)
     write_stage(sampling.expand_copies(counted), output_folder(spark, "enlarged", output))
     class_rows = F.greatest("class_flows", F.lit(floor))
     return counted.select("flow_id", "label_idx", class_rows.alias("class_rows"), "copies")

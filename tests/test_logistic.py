@@ -115,6 +115,13 @@ def test_a_single_train_class_is_always_predicted(spark, training_dir):
     assert set(frame(fit_logistic(probes).model.score(data.flows("val")))["prediction"]) == {2}
 
 
+@pytest.mark.parametrize("for_network", [False, True])
+def test_the_class_rows_behind_the_weights_are_those_trained_on(spark, training_dir, for_network):
+    rows = inputs.training_data(spark, training_dir).training_set(for_network)
+    assert rows.class_rows == dict(rows.enlarged.groupBy("label_idx").count().collect())
+    assert rows.row_count > rows.train_flows
+
+
 def test_the_objective_never_rises(spark, training_dir):
     history = frame(training.logistic_objective_history(spark, training_dir), "step_no")
     objectives = list(history["objective"])
