@@ -159,3 +159,27 @@ def test_all_three_detectors_are_compared_on_the_same_flows(spark, training_dir)
     assert list(result.index) == ["cnn", "lr", "lstm"]
     assert set(result["flows"]) == {(stored(training_dir, "flow_splits")["split"] == "test").sum()}
     assert (result["weighted_f1"] > 0.9).all() and (result["training_seconds"] > 0).all()
+
+
+@pytest.fixture
+def fetched_states(spark, monkeypatch) -> list[int]:
+    """How many training states each fetch has brought to the driver."""
+    counts, frame_type = [], type(spark.range(0))
+    to_arrow = frame_type.toArrow
+
+    def counting(df):
+        table = to_arrow(df)
+        if "state" in table.column_names:
+            counts.append(table.num_rows)
+        return table
+
+    monkeypatch.setattr(frame_type, "toArrow", counting)
+    return counts
+
+
+def test_the_driver_takes_in_one_state_however_many_waves_an_epoch_has(
+    spark, training_dir, fetched_states
+):
+    training.train_cnn_detector(spark, training_dir, replace(BRIEF, epoch_limit=1, local_steps=3))
+    assert fetched_states == [1]
+    assert not list(last_output(spark, "cnn").parent.glob("updates-*"))
