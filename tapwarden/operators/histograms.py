@@ -6,10 +6,10 @@ merged histogram is the same however its values were divided among the tasks.
 """
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, islice
-from operator import itemgetter
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby
+from operator import attrgetter, itemgetter
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,12 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # How much a task holds at a time, of its rows and of its histograms.
-CHUNK_BYTES = 64 * 2**20
-_HISTOGRAMS_AT_ONCE = 64
+CHUNK_BYTES = 4 * 2**20
+
+# About what the Python objects of a histogram take, however few buckets it has.
+_HISTOGRAM_OVERHEAD_BYTES = 1_024
+
+T = TypeVar("T")
 
 
 class Histogram(NamedTuple):
@@ -32,6 +36,11 @@ class Histogram(NamedTuple):
     highs: np.ndarray
     ends: np.ndarray
 
+    @property
+    def nbytes(self) -> int:
+        """The memory that it takes."""
+        return self.lows.nbytes + self.highs.nbytes + self.ends.nbytes + _HISTOGRAM_OVERHEAD_BYTES
+
     def coarsened(self, max_buckets: int) -> "Histogram":
         """Join the buckets that share their leading bits, dropping more bits if that is needed."""
         if not len(self.lows):
@@ -51,32 +60,35 @@ def _merged(parts: Sequence[Histogram], max_buckets: int) -> Histogram:
     shifts, nulls, lows, highs, ends = zip(*parts)
     lows, highs = np.concatenate(lows), np.concatenate(highs)
     sizes = np.concatenate([step for each in ends for step in (each[:1], each[1:] - each[:-1])])
-    order = np.argsort(lows)
+    # The parts are sorted, and a stable sort only has to merge them.
+    order = np.argsort(lows, kind="stable")
     whole = Histogram(max(shifts), sum(nulls), lows[order], highs[order], sizes[order].cumsum())
     return whole.coarsened(max_buckets)
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _chunks(items: Iterable[T], size_bytes: Callable[[T], int]) -> Iterator[list[T]]:
     held, held_bytes = [], 0
-    for batch in batches:
-        held.append(batch)
-        held_bytes += batch.nbytes
+    for item in items:
+        held.append(item)
+        held_bytes += size_bytes(item)
         if held_bytes >= CHUNK_BYTES:
-            yield pa.Table.from_batches(held)
+            yield held
             held, held_bytes = [], 0
     if held:
-        yield pa.Table.from_batches(held)
+        yield held
 
 
 def _groups(chunk: pa.Table) -> Iterator[tuple[tuple, pa.ListArray]]:
+    """The keys and values of each run of rows with the same keys."""
     keys, values = chunk.drop_columns("values"), chunk["values"].combine_chunks()
     if not keys.num_columns:
         yield (), values
         return
     numbered = keys.append_column("row", pa.array(np.arange(len(values))))
-    groups = numbered.group_by(keys.column_names, use_threads=False).aggregate([("row", "list")])
-    for key, rows in zip(_tuples(groups, keys.column_names), groups["row_list"]):
-        yield key, values.take(rows.values)
+    by_keys = numbered.group_by(keys.column_names, use_threads=False)
+    runs = by_keys.aggregate([("row", "min"), ("row", "count")]).sort_by("row_min")
+    for *key, start, length in _tuples(runs, [*keys.column_names, "row_min", "row_count"]):
+        yield tuple(key), values.slice(start, length)
 
 
 def _tuples(rows: pa.Table | pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
@@ -102,9 +114,16 @@ def _keyed_histograms(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple
         yield from zip(_tuples(batch, keys), map(Histogram, *numbers, *arrays))
 
 
-def _as_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(rows, _HISTOGRAMS_AT_ONCE)):
-        yield pa.record_batch([list(column) for column in zip(*some)], schema)
+def _keyed_bytes(keyed: tuple[tuple, Histogram]) -> int:
+    return keyed[1].nbytes
+
+
+def _as_batches(
+    keyed: Iterable[tuple[tuple, Histogram]], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    for some in _chunks(keyed, _keyed_bytes):
+        rows = [(*key, *histogram) for key, histogram in some]
+        yield pa.record_batch([list(column) for column in zip(*rows)], schema)
 
 
 def count_values(
@@ -112,24 +131,26 @@ def count_values(
 ) -> Iterator[pa.RecordBatch]:
     """From rows of keys and the array ``values``, rows of keys, a position and its histogram.
 
-    A histogram is carried on for as long as each chunk has rows of its group.
+    The rows must be sorted by their keys. Only one chunk of them is held at a time, and only the
+    histograms of one group.
     """
 
-    def rows() -> Iterator[tuple]:
-        carried: dict[tuple, Histogram] = {}
-        for chunk in _chunks(batches):
-            current = {
-                (*key, position): histogram
-                for key, lists in _groups(chunk)
-                for position, histogram in enumerate(_slot_histograms(lists, max_buckets))
-            }
-            for key in current.keys() & carried.keys():
-                current[key] = _merged([carried.pop(key), current[key]], max_buckets)
-            yield from ((*key, *histogram) for key, histogram in carried.items())
-            carried = current
-        yield from ((*key, *histogram) for key, histogram in carried.items())
+    def count_run(run: Iterator[tuple[tuple, pa.ListArray]]) -> list[Histogram]:
+        parts = (_slot_histograms(lists, max_buckets) for _, lists in run)
+        totals = list(next(parts))
+        for part in parts:
+            for position, histogram in enumerate(part):
+                totals[position] = _merged([totals[position], histogram], max_buckets)
+        return totals
 
-    return _as_batches(rows(), schema)
+    chunks = map(pa.Table.from_batches, _chunks(batches, attrgetter("nbytes")))
+    runs = groupby(chain.from_iterable(map(_groups, chunks)), itemgetter(0))
+    keyed = (
+        ((*key, position), histogram)
+        for key, run in runs
+        for position, histogram in enumerate(count_run(run))
+    )
+    return _as_batches(keyed, schema)
 
 
 def merge_neighbours(
@@ -139,9 +160,9 @@ def merge_neighbours(
 
     def merge_run(run: Iterator[tuple[tuple, Histogram]]) -> Histogram:
         _, total = next(run)
-        while more := [histogram for _, histogram in islice(run, _HISTOGRAMS_AT_ONCE)]:
-            total = _merged([total, *more], max_buckets)
+        for more in _chunks(run, _keyed_bytes):
+            total = _merged([total, *(histogram for _, histogram in more)], max_buckets)
         return total
 
     runs = groupby(_keyed_histograms(batches), itemgetter(0))
-    return _as_batches(((*key, *merge_run(run)) for key, run in runs), schema)
+    return _as_batches(((key, merge_run(run)) for key, run in runs), schema)

@@ -101,7 +101,8 @@ def _count(rows: DataFrame, keys: Sequence[str], buckets: int, in_two_steps: boo
         together = parts.repartition(*keys, "position", *salt)
         return together.sortWithinPartitions(*keys, "position").mapInArrow(merge, schema)
 
-    parts = rows.mapInArrow(count, schema)
+    # Spark's sort can spill, whereas Python would hold a histogram for every group that it met.
+    parts = (rows.sortWithinPartitions(*keys) if keys else rows).mapInArrow(count, schema)
     if in_two_steps:
         parts = merged(parts, F.floor(F.spark_partition_id() / MERGE_FAN_IN))
     return merged(parts)

@@ -46,6 +46,8 @@ def tune(spark: SparkSession) -> SparkSession:
         # A store has a folder per batch, and by default each is listed by a task of its own.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(16, task_slots(spark)),
         "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+        # A row can be a whole histogram, and a Python worker holds a few batches at a time.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     }
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:

@@ -1,8 +1,10 @@
 """Quantiles and row numbers equal those of a plain sort, however the rows are skewed or divided."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,3 +117,28 @@ def test_many_groups_are_numbered_across_tasks(spark, monkeypatch, count):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     numbered = numbering.number_groups(session.range(count), [F.desc("id")], "number", start=0)
     assert dict(numbered.collect()) == {key: count - 1 - key for key in range(count)}
+
+
+def test_counting_holds_little_however_many_rows_and_groups_a_task_has():
+    rng, width, groups, batch_rows = np.random.default_rng(2), 40, 30, 3_000
+    arrays = {"lows": pa.float64(), "highs": pa.float64(), "ends": pa.int64()}
+    schema = pa.schema(
+        dict.fromkeys(["group", "position", "shift", "nulls"], pa.int64())
+        | {name: pa.list_(kind) for name, kind in arrays.items()}
+    )
+
+    def batches():
+        for group in sorted(2 * list(range(groups))):
+            cells = rng.random(batch_rows * width)
+            values = pa.ListArray.from_arrays(range(0, len(cells) + 1, width), cells)
+            yield pa.record_batch({"group": [group] * batch_rows, "values": values})
+
+    tracemalloc.start()
+    try:
+        counted = histograms.count_values(schema, order_statistics.COARSE_BUCKETS, batches())
+        counts = [ends[-1].as_py() for batch in counted for ends in batch["ends"]]
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counts == [2 * batch_rows] * (groups * width)
+    assert peak_bytes < 40 * 2**20
