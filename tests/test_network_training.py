@@ -183,3 +183,14 @@ def test_the_driver_takes_in_one_state_however_many_waves_an_epoch_has(
     training.train_cnn_detector(spark, training_dir, replace(BRIEF, epoch_limit=1, local_steps=3))
     assert fetched_states == [1]
     assert not list(last_output(spark, "cnn").parent.glob("updates-*"))
+
+
+def test_the_history_takes_one_state_per_epoch_and_counts_every_wave(
+    spark, training_dir, fetched_states
+):
+    settings = replace(BRIEF, epoch_limit=2, local_steps=5)
+    history = frame(training.cnn_epoch_history(spark, training_dir, settings), "epoch")
+    assert fetched_states == [1, 1]
+    rows = inputs.training_data(spark, training_dir).training_set(for_network=True).row_count
+    right_rows = history["train_accuracy"] * rows
+    np.testing.assert_allclose(right_rows, right_rows.round())
