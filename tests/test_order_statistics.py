@@ -12,7 +12,7 @@ from tapwarden.operators import histograms, numbering, order_statistics
 from tapwarden.operators.order_statistics import quantile_rank
 from tapwarden.queries import profiling
 from tapwarden.queries.inputs_sql import CELLS
-from tapwarden.sources.tables import local_table
+from tapwarden.sources.tables import local_table, read_table
 from tests.comparison import run_sql
 from tests.helpers import rows_of
 
@@ -142,3 +142,14 @@ def test_counting_holds_little_however_many_rows_and_groups_a_task_has():
         tracemalloc.stop()
     assert counts == [2 * batch_rows] * (groups * width)
     assert peak_bytes < 40 * 2**20
+
+
+def test_rows_as_large_as_histograms_reach_python_in_small_batches(spark, folder):
+    large = spark.range(0, 300, 1, 1).selectExpr("sequence(id, id + 12000) AS ends")
+    large.write.parquet(f"{folder}/large.parquet")
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    found = read_table(spark.newSession(), folder, "large").mapInArrow(sizes, "size bigint")
+    assert max(size for (size,) in found.collect()) < 5 * 2**20
