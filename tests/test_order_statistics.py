@@ -153,3 +153,17 @@ def test_rows_as_large_as_histograms_reach_python_in_small_batches(spark, folder
 
     found = read_table(spark.newSession(), folder, "large").mapInArrow(sizes, "size bigint")
     assert max(size for (size,) in found.collect()) < 5 * 2**20
+
+
+def test_the_fine_histograms_of_exact_medians_leave_a_task_in_small_batches():
+    groups, buckets = 20, order_statistics.FINE_BUCKETS
+    schema = pa.schema(
+        dict.fromkeys(["group", "position", "shift", "nulls"], pa.int64())
+        | dict.fromkeys(["lows", "highs", "ends"], pa.list_(pa.int64()))
+    )
+    values = pa.ListArray.from_arrays(range(buckets + 1), np.arange(buckets))
+    rows = (pa.record_batch({"group": [no] * buckets, "values": values}) for no in range(groups))
+    counted = list(histograms.count_values(schema, buckets, rows))
+    for batches in (counted, list(histograms.merge_neighbours(schema, buckets, counted))):
+        assert [len(lows) for batch in batches for lows in batch["lows"]] == [buckets] * groups
+        assert max(batch.nbytes for batch in batches) < 6 * 2**20
