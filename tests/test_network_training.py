@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from tapwarden.models.networks.network import Network
 from tapwarden.models.networks.schedule import Schedule
 from tapwarden.plans.training import start_network
 from tapwarden.queries import inputs, training
+from tapwarden.session import cores_per_task, reserving
 from tapwarden.settings import RESUMED_TRAINING, NetworkSettings
 from tests.helpers import csv_rows, frame, last_output, mean_recall, stored
 
@@ -194,3 +196,44 @@ def test_the_history_takes_one_state_per_epoch_and_counts_every_wave(
     rows = inputs.training_data(spark, training_dir).training_set(for_network=True).row_count
     right_rows = history["train_accuracy"] * rows
     np.testing.assert_allclose(right_rows, right_rows.round())
+
+
+@pytest.mark.parametrize("flows", [1, 65, 256])
+def test_threads_change_neither_scores_nor_gradients(flows):
+    rng, architecture = np.random.default_rng(0), Recurrent((24, 40))
+    weights = architecture.new_weights(6, 3, rng)
+    values, of_scores = rng.normal(size=(flows, 6)), rng.normal(size=(flows, 3))
+
+    def results(threads: int) -> dict:
+        noise = np.random.default_rng(1)
+        scores, backward = run_network(architecture, weights, values, noise, threads)
+        return backward(of_scores) | {"scores": scores}
+
+    alone, *others = map(results, (1, 2, 3, 4))
+    for name, tensor in alone.items():
+        for other in others:
+            np.testing.assert_allclose(other[name], tensor, rtol=0, atol=1e-12)
+
+
+@pytest.mark.parametrize(
+    "master, slots, settings, cores",
+    [
+        ("local[2]", 2, {}, 1),
+        ("local[8]", 8, {}, 2),
+        ("local-cluster[3,4,1024]", 12, {}, 2),
+        ("yarn", 12, {"spark.executor.cores": "4"}, 2),
+        ("yarn", 400, {"spark.executor.cores": "4"}, 4),
+        ("yarn", 400, {}, 1),
+        ("yarn", 400, {"spark.executor.cores": "4", "spark.task.cpus": "2"}, 1),
+        ("yarn", 400, {"spark.executor.cores": "4", "spark.dynamicAllocation.enabled": "true"}, 1),
+    ],
+)
+def test_four_blocks_ask_only_for_cores_that_they_can_get(master, slots, settings, cores):
+    context = SimpleNamespace(master=master, defaultParallelism=slots)
+    assert cores_per_task(SimpleNamespace(sparkContext=context, conf=settings), 4) == cores
+
+
+def test_cores_are_reserved_on_a_cluster_only(spark):
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"))
+    assert reserving(cluster, 2).taskResources["cpus"].amount == 2
+    assert reserving(cluster, 1) is None and reserving(spark, 2) is None
