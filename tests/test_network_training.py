@@ -16,7 +16,7 @@ from tapwarden.models.networks.checkpoints import CheckpointFolder
 from tapwarden.models.networks.kernels import Convolutional, Recurrent, run_network
 from tapwarden.models.networks.network import Network
 from tapwarden.models.networks.schedule import Schedule
-from tapwarden.plans.training import start_network
+from tapwarden.plans.training import resume_network, start_network
 from tapwarden.queries import inputs, training
 from tapwarden.session import cores_per_task, reserving
 from tapwarden.settings import RESUMED_TRAINING, NetworkSettings
@@ -237,3 +237,25 @@ def test_cores_are_reserved_on_a_cluster_only(spark):
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"))
     assert reserving(cluster, 2).taskResources["cpus"].amount == 2
     assert reserving(cluster, 1) is None and reserving(spark, 2) is None
+
+
+@pytest.fixture
+def wave_threads(monkeypatch) -> list[tuple[str, int]]:
+    """The network of each wave so far, and the threads that each of its blocks was given."""
+    waves, train_wave = [], network_training.Trainer._train_wave
+
+    def noting(trainer, job, wave):
+        waves.append((job.architecture.name, job.threads))
+        return train_wave(trainer, job, wave)
+
+    monkeypatch.setattr(network_training.Trainer, "_train_wave", noting)
+    return waves
+
+
+def test_a_resumed_run_shares_the_cores_among_the_blocks_of_its_checkpoint(
+    spark, training_dir, folder, wave_threads
+):
+    data, architecture = inputs.training_data(spark, training_dir), Recurrent((8, 8))
+    start_network(data, architecture, folder, NetworkSettings(epoch_limit=1, parallel_blocks=2))
+    resume_network(data.splits, architecture, folder, replace(RESUMED_TRAINING, epoch_limit=2))
+    assert wave_threads == [("lstm", 2), ("lstm", 2)]
