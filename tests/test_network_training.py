@@ -259,3 +259,11 @@ def test_a_resumed_run_shares_the_cores_among_the_blocks_of_its_checkpoint(
     start_network(data, architecture, folder, NetworkSettings(epoch_limit=1, parallel_blocks=2))
     resume_network(data.splits, architecture, folder, replace(RESUMED_TRAINING, epoch_limit=2))
     assert wave_threads == [("lstm", 2), ("lstm", 2)]
+
+
+def test_a_comparison_gives_spare_cores_to_the_recurrent_network_only(
+    spark, training_dir, wave_threads
+):
+    settings = NetworkSettings(epoch_limit=1, parallel_blocks=2)
+    training.train_and_compare_detectors(spark, training_dir, settings)
+    assert wave_threads == [("cnn", 1), ("lstm", 2)]
