@@ -1,6 +1,7 @@
 """Gradients, the training schedule, and whole runs of both networks."""
 
 import json
+import pickle
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -267,3 +268,15 @@ def test_a_comparison_gives_spare_cores_to_the_recurrent_network_only(
     settings = NetworkSettings(epoch_limit=1, parallel_blocks=2)
     training.train_and_compare_detectors(spark, training_dir, settings)
     assert wave_threads == [("cnn", 1), ("lstm", 2)]
+
+
+def test_executors_read_the_shared_states_without_this_package(spark, training_dir, monkeypatch):
+    values, broadcast = [], spark.sparkContext.broadcast
+
+    def noting(value):
+        values.append(value)
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", noting)
+    training.cnn_epoch_history(spark, training_dir, replace(BRIEF, epoch_limit=1))
+    assert [b"tapwarden" in pickle.dumps(value) for value in values] == [False, False]
