@@ -41,6 +41,10 @@ class Histogram(NamedTuple):
         """The memory that it takes."""
         return self.lows.nbytes + self.highs.nbytes + self.ends.nbytes + _HISTOGRAM_OVERHEAD_BYTES
 
+    def detached(self) -> "Histogram":
+        """A copy that does not keep the Arrow batch of its arrays in memory."""
+        return self._replace(lows=self.lows.copy(), highs=self.highs.copy(), ends=self.ends.copy())
+
     def coarsened(self, max_buckets: int) -> "Histogram":
         """Join the buckets that share their leading bits, dropping more bits if that is needed."""
         if not len(self.lows):
@@ -159,7 +163,7 @@ def merge_neighbours(
     """Merge each run of histograms with the same keys and position into one."""
 
     def merge_run(run: Iterator[tuple[tuple, Histogram]]) -> Histogram:
-        _, total = next(run)
+        total = next(run)[1].detached()
         for more in _chunks(run, _keyed_bytes):
             total = _merged([total, *(histogram for _, histogram in more)], max_buckets)
         return total

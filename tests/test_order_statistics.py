@@ -167,3 +167,29 @@ def test_the_fine_histograms_of_exact_medians_leave_a_task_in_small_batches():
     for batches in (counted, list(histograms.merge_neighbours(schema, buckets, counted))):
         assert [len(lows) for batch in batches for lows in batch["lows"]] == [buckets] * groups
         assert max(batch.nbytes for batch in batches) < 6 * 2**20
+
+
+def held_while_merging(groups: int, buckets: int) -> int:
+    """The most Arrow bytes held when groups from many tasks alternate with groups from one."""
+    schema = pa.schema(
+        dict.fromkeys(["group", "position", "shift", "nulls"], pa.int64())
+        | dict.fromkeys(["lows", "highs", "ends"], pa.list_(pa.int64()))
+    )
+    values, before, held = np.arange(buckets), pa.total_allocated_bytes(), []
+    parts = histograms.CHUNK_BYTES // (3 * values.nbytes)
+
+    def batches():
+        for group in range(0, groups, 2):
+            rows = [(group, 0, 0, 0, values, values, values + 1)] * parts
+            rows.append((group + 1, 0, 0, 0, values[:1], values[:1], values[:1] + 1))
+            yield pa.record_batch([list(column) for column in zip(*rows)], schema)
+            held.append(pa.total_allocated_bytes() - before)
+
+    merged = histograms.merge_neighbours(schema, buckets, batches())
+    counts = [ends[-1].as_py() for batch in merged for ends in batch["ends"]]
+    assert counts == [parts * buckets, 1] * (groups // 2)
+    return max(held)
+
+
+def test_a_small_group_does_not_keep_the_batch_that_it_arrived_in():
+    assert held_while_merging(60, order_statistics.COARSE_BUCKETS) < 20 * 2**20
