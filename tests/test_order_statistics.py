@@ -193,3 +193,7 @@ def held_while_merging(groups: int, buckets: int) -> int:
 
 def test_a_small_group_does_not_keep_the_batch_that_it_arrived_in():
     assert held_while_merging(60, order_statistics.COARSE_BUCKETS) < 20 * 2**20
+
+
+def test_merging_the_short_histograms_of_brackets_holds_no_more_for_more_groups():
+    assert held_while_merging(60, 500) < 2 * held_while_merging(6, 500)
