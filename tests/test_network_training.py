@@ -1,7 +1,9 @@
 """Gradients, the training schedule, and whole runs of both networks."""
 
 import json
+import os
 import pickle
+import tracemalloc
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -14,7 +16,7 @@ from pyspark import TaskContext
 from tapwarden.models.networks import tasks
 from tapwarden.models.networks import training as network_training
 from tapwarden.models.networks.checkpoints import CheckpointFolder
-from tapwarden.models.networks.kernels import Convolutional, Recurrent, run_network
+from tapwarden.models.networks.kernels import Convolutional, Recurrent, Workspace, run_network
 from tapwarden.models.networks.network import Network
 from tapwarden.models.networks.schedule import Schedule
 from tapwarden.plans.training import resume_network, start_network
@@ -280,3 +282,68 @@ def test_executors_read_the_shared_states_without_this_package(spark, training_d
     monkeypatch.setattr(spark.sparkContext, "broadcast", noting)
     training.cnn_epoch_history(spark, training_dir, replace(BRIEF, epoch_limit=1))
     assert [b"tapwarden" in pickle.dumps(value) for value in values] == [False, False]
+
+
+def peak_bytes(work) -> int:
+    """The most fresh memory that some work holds at once."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def recurrent_pass(flows: int, threads: int, space: Workspace | None = None) -> dict:
+    rng, architecture = np.random.default_rng(flows), Recurrent((24, 40))
+    weights = architecture.new_weights(28, 3, rng)
+    values, of_scores = rng.normal(size=(flows, 28)), rng.normal(size=(flows, 3))
+    scores, backward = run_network(architecture, weights, values, rng, threads, space)
+    return backward(of_scores) | {"scores": scores}
+
+
+@pytest.mark.parametrize("threads", [1, 2])
+def test_a_used_workspace_saves_fresh_memory_and_changes_no_result(threads):
+    memory = {}
+    with Workspace(memory) as space:
+        for flows in (70, 256, 1, 130):
+            expected = recurrent_pass(flows, threads)
+            np.testing.assert_equal(recurrent_pass(flows, threads, space), expected)
+            for array in memory.values():
+                array.fill(np.nan)
+        whole_batch = partial(recurrent_pass, 256, threads)
+        assert peak_bytes(partial(whole_batch, space)) < peak_bytes(whole_batch) / 10
+
+
+def test_workers_keep_their_memory_between_waves_in_both_phases_of_a_resumed_run(
+    spark, training_dir, folder, tmp_path, monkeypatch
+):
+    def noting(train_blocks, job, batches):
+        before = {key: id(array) for key, array in job.memory.value.items()}
+        for update in train_blocks(job, batches):
+            is_reused = before == {key: id(array) for key, array in job.memory.value.items()}
+            use = "reused" if before and is_reused else "fresh"
+            Path(tmp_path, f"{use}-{job.steps_taken}-{os.getpid()}").touch()
+            yield update
+
+    def blocks(use: str) -> int:
+        return len(list(tmp_path.glob(f"{use}-*")))
+
+    monkeypatch.setattr(tasks, "train_blocks", partial(noting, tasks.train_blocks))
+    data, architecture = inputs.training_data(spark, training_dir), Recurrent((8, 8))
+    settings = replace(BRIEF, epoch_limit=1, local_steps=2)
+    start_network(data, architecture, folder, settings)
+    reused_at_first = blocks("reused")
+    resume_network(data.splits, architecture, folder, replace(settings, epoch_limit=2))
+    assert blocks("fresh") and 0 < reused_at_first < blocks("reused")
+
+
+def test_scoring_keeps_no_gates_of_earlier_steps():
+    rng, architecture = np.random.default_rng(0), Recurrent((40, 40))
+    weights, values = architecture.new_weights(28, 3, rng), rng.normal(size=(128, 28))
+    scoring = partial(tasks.class_scores, architecture, weights, values)
+    learning = partial(run_network, architecture, weights, values)
+    np.testing.assert_array_equal(scoring(), learning()[0])
+    assert peak_bytes(scoring) < peak_bytes(learning) / 3
+    with pytest.raises(ValueError, match="no gradients"):
+        learning(space=Workspace(forward_only=True))[1](scoring())
