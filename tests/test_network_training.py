@@ -347,3 +347,19 @@ def test_scoring_keeps_no_gates_of_earlier_steps():
     assert peak_bytes(scoring) < peak_bytes(learning) / 3
     with pytest.raises(ValueError, match="no gradients"):
         learning(space=Workspace(forward_only=True))[1](scoring())
+
+
+def test_a_comparison_keeps_worker_memory_for_the_recurrent_network_only(
+    spark, training_dir, monkeypatch
+):
+    memories, train_wave = {"cnn": [], "lstm": []}, network_training.Trainer._train_wave
+
+    def noting(trainer, job, wave):
+        memories[job.architecture.name].append(job.memory)
+        return train_wave(trainer, job, wave)
+
+    monkeypatch.setattr(network_training.Trainer, "_train_wave", noting)
+    training.train_and_compare_detectors(spark, training_dir, NetworkSettings(epoch_limit=2))
+    first, second = memories["lstm"]
+    assert first is second and first.value == {}
+    assert memories["cnn"] == [None, None]
