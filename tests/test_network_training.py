@@ -15,13 +15,13 @@ from pyspark import TaskContext
 
 from tapwarden.models.networks import tasks
 from tapwarden.models.networks import training as network_training
-from tapwarden.models.networks.checkpoints import CheckpointFolder
+from tapwarden.models.networks.checkpoints import CheckpointFolder, TrainerState
 from tapwarden.models.networks.kernels import Convolutional, Recurrent, Workspace, run_network
 from tapwarden.models.networks.network import Network
 from tapwarden.models.networks.schedule import Schedule
 from tapwarden.plans.training import resume_network, start_network
 from tapwarden.queries import inputs, training
-from tapwarden.session import cores_per_task, reserving
+from tapwarden.session import cores_per_task, reserving, tasks_at_once
 from tapwarden.settings import RESUMED_TRAINING, NetworkSettings
 from tests.helpers import csv_rows, frame, last_output, mean_recall, stored
 
@@ -363,3 +363,70 @@ def test_a_comparison_keeps_worker_memory_for_the_recurrent_network_only(
     first, second = memories["lstm"]
     assert first is second and first.value == {}
     assert memories["cnn"] == [None, None]
+
+
+@pytest.mark.parametrize(
+    "master, slots, settings, cores, count",
+    [
+        ("local[8]", 8, {}, 2, 4),
+        ("yarn", 12, {"spark.executor.cores": "4"}, 2, 6),
+        ("yarn", 10, {"spark.executor.cores": "5"}, 2, 4),
+        ("yarn", 12, {"spark.executor.cores": "4", "spark.task.cpus": "2"}, 1, 6),
+        ("yarn", 400, {}, 1, 400),
+    ],
+)
+def test_wide_tasks_are_counted_per_executor(master, slots, settings, cores, count):
+    context = SimpleNamespace(master=master, defaultParallelism=slots)
+    assert tasks_at_once(SimpleNamespace(sparkContext=context, conf=settings), cores) == count
+
+
+@pytest.fixture
+def validation_tasks(tmp_path, monkeypatch):
+    """A function that tells how many tasks each validation so far has run in."""
+
+    def noting(total_loss, *arguments):
+        task = TaskContext.get()
+        stage = Path(tmp_path, f"validation-{task.stageId():09d}")
+        stage.mkdir(exist_ok=True)
+        Path(stage, str(task.partitionId())).touch()
+        yield from total_loss(*arguments)
+
+    monkeypatch.setattr(tasks, "total_loss", partial(noting, tasks.total_loss))
+    return lambda: [len(os.listdir(stage)) for stage in sorted(tmp_path.glob("validation-*"))]
+
+
+def test_a_comparison_validates_on_the_cores_that_the_next_epoch_leaves_free(
+    spark, training_dir, validation_tasks
+):
+    settings = NetworkSettings(epoch_limit=2, parallel_blocks=3)
+    training.train_and_compare_detectors(spark, training_dir, settings)
+    # Three blocks leave one of four cores. After a network's last epoch, all are free.
+    assert validation_tasks() == [1, 4, 1, 4]
+
+
+@pytest.mark.parametrize("split, tasks_beside_waves", [("val", 1), ("train", 4)])
+def test_spare_cores_validate_only_what_they_can_finish_and_change_no_result(
+    spark, training_dir, validation_tasks, split, tasks_beside_waves
+):
+    data, settings = inputs.training_data(spark, training_dir), NetworkSettings(parallel_blocks=3)
+    rows = data.training_set(for_network=True)
+    trainer = network_training.Trainer(SMALL_CNN, rows, data.flows(split), settings)
+    state = TrainerState.new(SMALL_CNN, len(data.features.used), len(data.classes), settings)
+    assert trainer.validate(state, beside_waves=True) == trainer.validate(state)
+    assert validation_tasks() == [tasks_beside_waves, 4]
+
+
+@pytest.mark.parametrize("flows", [1, 300, 600])
+def test_threads_score_every_flow_as_one_thread_does(flows):
+    rng, architecture = np.random.default_rng(0), Recurrent((24, 40))
+    weights, values = architecture.new_weights(6, 3, rng), rng.normal(size=(flows, 6))
+    scoring = partial(tasks.class_scores, architecture, weights, values)
+    np.testing.assert_allclose(scoring(threads=2), scoring(), rtol=0, atol=1e-12)
+
+
+def test_adam_moves_every_weight_without_arrays_of_the_whole_size():
+    gradient = np.random.default_rng(0).choice(np.float32([-2, -0.5, 1, 3]), 300_001)
+    state = np.zeros((3, len(gradient)), np.float32)
+    assert peak_bytes(partial(tasks._adam_step, state, gradient, 1, 0.01)) < gradient.nbytes / 3
+    expected = [-0.01 * np.sign(gradient), 0.1 * gradient, 0.001 * gradient**2]
+    np.testing.assert_allclose(state, expected, rtol=1e-4)
